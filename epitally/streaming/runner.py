@@ -1,0 +1,128 @@
+"""Start streaming queries on sinks that take each batch once, and wait for them."""
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from epitally import session
+from epitally.sources import files
+from epitally.sources.replay import Replay
+from epitally.sources.snapshots import KeyedTable, SnapshotTable, progress_of
+from epitally.sources.topics import BatchId, Topic
+
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# State grows with the feed wherever no record counts as too late, so it lives on disk.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On a local disk, Spark's default checkpoint writer starts several processes for every rename.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+_POLL_SECONDS = 1
+
+
+@dataclass(frozen=True)
+class Sink:
+    """Where batches go: ``write`` stores one, and ``has`` tells whether that already happened."""
+
+    write: Callable[[DataFrame, BatchId], None]
+    has: Callable[[BatchId], bool]
+
+    def deliver(self, rows: DataFrame, batch: BatchId) -> None:
+        """Write the batch unless it was written before a failure."""
+        if self.has(batch):
+            # The batch must still be computed, since that is what commits its state.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.write(rows, batch)
+
+
+def topic_sink(topic: Topic) -> Sink:
+    """Publish each batch of messages to a topic."""
+    return Sink(topic.publish, topic.has)
+
+
+def upsert_sink(table: KeyedTable) -> Sink:
+    """Upsert each batch of changed rows into a keyed table."""
+    return Sink(table.upsert, table.has)
+
+
+def replacing_sink(table: SnapshotTable, content: Callable[[DataFrame], DataFrame]) -> Sink:
+    """Replace a table after each batch by what ``content`` makes of the batch."""
+    return Sink(lambda rows, batch: table.replace(content(rows), progress_of(batch)), table.has)
+
+
+def start(
+    stream: DataFrame,
+    sink: Sink,
+    checkpoint: str,
+    *,
+    mode: str = "append",
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Start the query, or resume it from its checkpoint.
+
+    With an ``interval`` such as ``"1 minute"`` it runs until stopped; without, it processes what
+    has arrived and ends.
+    """
+
+    def deliver(rows: DataFrame, number: int) -> None:
+        # The query's id survives restarts but not a new checkpoint, whose numbers start over.
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        sink.deliver(rows, BatchId(query_id, number))
+
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(deliver).outputMode(mode).trigger(**trigger)
+    with _stream_defaults(stream.sparkSession, checkpoint):
+        return writer.start(checkpointLocation=checkpoint)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+    finally:
+        for query in running:
+            query.stop()
+
+
+def play(replay: Replay, start_query: Callable[[DataFrame, str], StreamingQuery]) -> list[str]:
+    """Run a query on a replay with exactly one batch per load, and return the loads' labels.
+
+    ``start_query`` gets the stream of messages and the trigger interval to use.
+    """
+    only_data_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    with session.defaults(replay.topic.spark, only_data_batches):
+        query = start_query(replay.topic.stream(), "0 seconds")
+    labels = replay.waiting()
+    try:
+        for label in labels:
+            replay.deliver(label)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    return labels
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession, checkpoint: str) -> Iterator[None]:
+    """Fill in settings that the user has not chosen while a query starts, which copies them."""
+    defaults = dict(_STATE_SETTINGS)
+    if files.is_local(spark, checkpoint):
+        defaults |= _LOCAL_DISK_SETTINGS
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with session.defaults(spark, defaults):
+        yield
