@@ -5,6 +5,7 @@ WITH cut AS (
     SELECT
         fields[7] AS country_code,
         fields[8] AS country_name,
+        NOT regexp_matches(',' || fields[7] || ',' || fields[8] || ',', ',\\N,|[\r\n]') AS storable,
         list_transform(fields, lambda f: CASE
             WHEN regexp_full_match(f, ' *[+-]?[0-9]+ *') THEN TRY_CAST(f AS BIGINT)
         END) AS counts,
@@ -26,6 +27,13 @@ WITH cut AS (
         if(counts[13] <= 0, 0, counts[14] / counts[13] * 100),
         if(counts[13] <= 0, 0, counts[12] / counts[13] * 100)
     FROM records
+    WHERE storable
+), top_ten AS (
+    SELECT storable
+    FROM timed
+    GROUP BY country_code, country_name, period_start, storable
+    ORDER BY sum(counts[11]) DESC NULLS LAST, country_code, period_start, country_name
+    LIMIT 10
 )
 SELECT
     (row_number() OVER (ORDER BY cases DESC, country_name NULLS LAST))::INT AS place,
@@ -37,9 +45,9 @@ SELECT
     (SELECT count(DISTINCT (counts[1:6], moment)) FROM records) AS global_rows,
     (SELECT count(*) FROM countries) AS country_rows,
     (SELECT count(DISTINCT (continent, week_start)) FROM timed) AS continent_rows,
-    (SELECT count(DISTINCT (country_code, country_name, week_start)) FROM timed) AS weekly_rows,
-    (SELECT least(10, count(DISTINCT (country_code, country_name, period_start))) FROM timed)
-        AS top_rows
+    (SELECT count(DISTINCT (country_code, country_name, week_start)) FROM timed WHERE storable)
+        AS weekly_rows,
+    (SELECT count(*) FROM top_ten WHERE storable) AS top_rows
 FROM countries
 WHERE cases > 0
 QUALIFY place <= 3
