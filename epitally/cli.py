@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epitally import catalog
 from epitally.model import RESULTS, Result
 from epitally.plans.maintenance.backfill import monthly_overview, run_backfill
+from epitally.plans.maintenance.incremental import IncrementalWeekly
 from epitally.plans.reporting.chain import run_chain
 from epitally.plans.reporting.daily import RETRY_DELAY_SECONDS, DailyRun, run_daily
 from epitally.session import build_session
@@ -16,15 +17,17 @@ from epitally.sources.continents import iso_continents
 from epitally.sources.text_tables import TextTables
 from epitally.sources.topics import open_topic
 from epitally.streaming.analyses import Options, Sending, run_analyses
-from epitally.streaming.dedupe import start_dedupe
-from epitally.streaming.ingest import start_ingest
-from epitally.streaming.landing import start_landing
-from epitally.streaming.runner import await_all
+from epitally.streaming.closed_windows import ClosedWindows
+from epitally.streaming.corrected_weekly import CorrectedWeekly
+from epitally.streaming.dedupe import dedupe_job
+from epitally.streaming.heavy_countries import HeavyCountries
+from epitally.streaming.ingest import ingest_job
+from epitally.streaming.jobs import run_together
+from epitally.streaming.landing import landing_job
+from epitally.streaming.live_tables import LatestRecords, SilentCountries, SlidingSums
 
 Arguments = argparse.Namespace
 
-_RESULTS = {result.name: result for result in RESULTS}
-
 _OPTIONS = {
     "--polls": {"required": True, "help": "Parquet files of polled summary documents"},
     "--feed": {"required": True, "help": "the topic of feed lines"},
@@ -34,9 +37,10 @@ _OPTIONS = {
     "--tables": {"required": True, "help": "the folder of the five text tables"},
     "--output": {"required": True, "help": "the folder to write to"},
     "--checkpoint": {"required": True, "help": "the folder in which progress is kept"},
-    "--interval": {"help": "keep running with this trigger, e.g. '1 minute'; else catch up and end"},
+    "--interval": {"help": "keep running with this trigger, such as '1 minute'"},
     "--continents": {"help": "Parquet lookup of country_code and continent; default: ISO codes"},
-    "--only": {"nargs": "+", "choices": list(_RESULTS), "help": "some results instead of all five"},
+    "--registry": {"help": "Parquet list of country_code and country_name to watch for silence"},
+    "--only": {"nargs": "+", "choices": [result.name for result in RESULTS]},
     "--send": {"choices": [sending.name.lower() for sending in Sending], "default": "changes"},
     "--drop-late": {"action": "store_true", "help": "bound the state by dropping late records"},
     "--database": {"default": "epitally", "help": "the database to register the tables in"},
@@ -47,10 +51,14 @@ _OPTIONS = {
 }
 
 
+def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
+    return spark.read.schema(inputs.SCHEMAS[table]).parquet(path)
+
+
 def _continents(spark: SparkSession, args: Arguments) -> DataFrame:
     if not args.continents:
         return iso_continents(spark)
-    return spark.read.schema(inputs.SCHEMAS["continent_map"]).parquet(args.continents)
+    return _read(spark, args.continents, "continent_map")
 
 
 def _polls(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -69,20 +77,20 @@ def _show(run: DailyRun) -> None:
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Turn polled summary documents into feed lines."""
     feed, unusable = open_topic(spark, args.feed), open_topic(spark, args.unusable)
-    await_all([start_ingest(_polls(spark, args), feed, unusable, args.checkpoint, args.interval)])
+    ingest_job(_polls(spark, args), feed, unusable, args.checkpoint).run(args.interval)
 
 
 def dedupe(spark: SparkSession, args: Arguments) -> None:
     """Copy the feed without its replays."""
     messages, clean_feed = open_topic(spark, args.feed).stream(), open_topic(spark, args.clean_feed)
-    await_all([start_dedupe(messages, clean_feed, args.checkpoint, args.interval)])
+    dedupe_job(messages, clean_feed, args.checkpoint).run(args.interval)
 
 
 def analyse(spark: SparkSession, args: Arguments) -> None:
     """Run the five analyses on the feed and publish their results."""
-    options = Options(Sending[args.send.upper()], args.drop_late, args.interval)
+    options = Options(_results(args), Sending[args.send.upper()], args.drop_late)
     continents = _continents(spark, args)
-    run_analyses(spark, args.feed, args.topics, args.checkpoint, continents, _results(args), options)
+    run_analyses(spark, args.feed, args.topics, args.checkpoint, continents, options, args.interval)
 
 
 def land(spark: SparkSession, args: Arguments) -> None:
@@ -91,8 +99,7 @@ def land(spark: SparkSession, args: Arguments) -> None:
         result: open_topic(spark, f"{args.topics}/{result.name}").stream()
         for result in _results(args)
     }
-    tables = TextTables(spark, args.tables)
-    await_all([start_landing(topics, tables, args.checkpoint, args.interval)])
+    landing_job(topics, TextTables(spark, args.tables), args.checkpoint).run(args.interval)
 
 
 def report(spark: SparkSession, args: Arguments) -> None:
@@ -105,12 +112,33 @@ def chain(spark: SparkSession, args: Arguments) -> None:
     _show(run_chain(_polls(spark, args), _continents(spark, args), args.output, args.retry_delay))
 
 
+def track(spark: SparkSession, args: Arguments) -> None:
+    """Keep the live tables for dashboards current from the feed."""
+    messages, continents = open_topic(spark, args.feed).stream(), _continents(spark, args)
+    jobs = [
+        LatestRecords(spark, f"{args.output}/latest").job(messages),
+        CorrectedWeekly(spark, f"{args.output}/corrected").job(messages),
+        HeavyCountries(spark, f"{args.output}/heavy").job(messages),
+        SlidingSums(spark, f"{args.output}/sliding").job(messages, continents),
+        ClosedWindows(spark, f"{args.output}/closed").job(messages, continents),
+    ]
+    if args.registry:
+        registry = _read(spark, args.registry, "country_registry")
+        jobs.append(SilentCountries(spark, f"{args.output}/silent").job(messages, registry))
+    run_together(jobs, args.interval)
+
+
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the five results from the whole feed as typed tables."""
     messages = open_topic(spark, args.feed).read()
     monthly_overview(run_backfill(messages, _continents(spark, args), args.output)).show()
 
 
+def refresh(spark: SparkSession, args: Arguments) -> None:
+    """Apply the feed's new monthly loads to the corrected weekly table."""
+    IncrementalWeekly(spark, args.output).refresh(open_topic(spark, args.feed).read())
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run one named query on a folder of input tables."""
     queries = catalog.all_queries()
@@ -130,7 +158,9 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     land: "--topics --tables --checkpoint --only --interval",
     report: "--tables --output --database --retry-delay",
     chain: "--polls --output --continents --retry-delay",
+    track: "--feed --output --continents --registry --interval",
     backfill: "--feed --output --continents",
+    refresh: "--feed --output",
     query: "name --data --save",
 }
 
@@ -148,6 +178,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, function in catalog.all_queries().items():
-            print(f"{name:28} {function.__doc__}")
+            print(f"{name:33} {function.__doc__}")
     else:
         args.job(build_session(f"epitally {args.command}"), args)

@@ -7,6 +7,9 @@ SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
+# Before any real time: how far a job has got that has not started.
+EARLIEST_MICROS = -(2**55)
+
 # Window lengths of the analyses. Windows are aligned to 1970-01-01, so weeks start on Thursday.
 WEEK_DAYS = 7
 PERIOD_DAYS = 30

@@ -39,8 +39,15 @@ def with_continent(rows: DataFrame, continents: DataFrame) -> DataFrame:
 def with_group_totals(rows: DataFrame, key: Sequence[str], *totals: Column) -> DataFrame:
     """Give every row aggregates over all rows of its key, which must not be null.
 
-    A window would move each group into one task. Here the totals are pre-aggregated and joined
-    back. They are shuffled anew because adaptive execution splits a skewed join only if both sides
+    A window would move each group into one task. Here the totals are pre-aggregated and joined.
+    """
+    return join_totals(rows, rows.groupBy(*key).agg(*totals), key)
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join rows with an aggregation by the same key, in such a way that a frequent key is split.
+
+    The totals are shuffled anew because adaptive execution splits a skewed join only if both sides
     come straight from a shuffle.
     """
-    return rows.join(rows.groupBy(*key).agg(*totals).hint("rebalance"), list(key))
+    return rows.join(totals.hint("rebalance"), list(key))

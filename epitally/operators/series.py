@@ -25,7 +25,7 @@ def by_window() -> WindowSpec:
 def daily_counts(reports: DataFrame) -> DataFrame:
     """``daily_cases`` and ``daily_deaths`` per code and ``report_day`` with a standing report."""
     return (
-        standing(reports)
+        standing(reports, "new_confirmed", "new_deaths")
         .groupBy("country_code", utc.day_of("report_time").alias("report_day"))
         .agg(
             sum_or_zero("new_confirmed").alias("daily_cases"),
@@ -37,7 +37,7 @@ def daily_counts(reports: DataFrame) -> DataFrame:
 def window_cases(reports: DataFrame, days: int, name: str) -> DataFrame:
     """New cases, as column ``name``, per code and ``window_start`` with a standing report."""
     return (
-        standing(reports)
+        standing(reports, "new_confirmed")
         .groupBy("country_code", utc.window_start("report_time", days).alias("window_start"))
         .agg(sum_or_zero("new_confirmed").alias(name))
     )

@@ -1,4 +1,8 @@
-"""Pick the version of a row that stands, where replays and corrections have left several."""
+"""Pick the version of a row that stands, where replays and corrections have left several.
+
+A *report* is what one code says about one time. Sources send it again or correct it under a higher
+id, and the version with the highest id is the *standing* one.
+"""
 
 from collections.abc import Sequence
 
@@ -9,23 +13,29 @@ from epitally.model import COUNTS, GLOBAL_CODE
 
 REPORT_KEY = ("country_code", "report_time")
 
+# Up to this many columns of these types are picked one by one, which Spark does in a hash table.
+# Other rows are cheaper to pick whole, although that takes a sort.
+_NARROW_COLUMNS = 4
+_NARROW_TYPES = {"bigint", "timestamp"}
+
+
+def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str], **extra: Column) -> DataFrame:
+    """Per key, the whole row that is greatest in ``order``.
 
-def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
-    """Per key, the whole row that is greatest in ``order``, plus any ``extra`` aggregates.
+    Each ``extra`` aggregate over all of the key's rows adds or replaces the column of its name.
 
     This is an aggregation rather than a window, so each task reduces its own rows before the
     shuffle and a key with very many versions costs no more than others. The ``order`` columns must
     not be null, and rows of a key that tie in them must be copies.
     """
-    others = [name for name in rows.columns if name not in key]
-    if len(order) == 1:
-        # Separate aggregates can be pruned one by one, and numeric ones use a hash table.
-        newest = [F.max_by(name, order[0]).alias(name) for name in others]
-        return rows.groupBy(*key).agg(*newest, *extra)
-    ranked = F.struct(*order, *[name for name in others if name not in order])
-    reduced = rows.groupBy(*key).agg(F.max(ranked).alias("_row"), *extra)
-    extra_names = reduced.columns[len(key) + 1 :]
-    return reduced.select(*key, *[f"_row.{name}" for name in others], *extra_names)
+    types = {name: kind for name, kind in rows.dtypes if name not in {*key, *extra}}
+    extras = [aggregate.alias(name) for name, aggregate in extra.items()]
+    if len(order) == 1 and len(types) <= _NARROW_COLUMNS and {*types.values()} <= _NARROW_TYPES:
+        picks = [F.max_by(name, order[0]).alias(name) for name in types]
+        return rows.groupBy(*key).agg(*picks, *extras)
+    ranked = F.struct(*order, *[name for name in types if name not in order])
+    reduced = rows.groupBy(*key).agg(F.max(ranked).alias("_row"), *extras)
+    return reduced.select(*key, *[f"_row.{name}" for name in types], *extra)
 
 
 def as_reports(records: DataFrame, *keep: str) -> DataFrame:
@@ -45,9 +55,13 @@ def identified(reports: DataFrame) -> DataFrame:
     return reports.where("country_code IS NOT NULL AND report_time IS NOT NULL")
 
 
-def standing(reports: DataFrame, *extra: Column) -> DataFrame:
-    """One report per code and time: the version with the highest id."""
-    return latest(identified(reports), REPORT_KEY, ["report_id"], *extra)
+def standing(reports: DataFrame, *columns: str, **extra: Column) -> DataFrame:
+    """Per code and time, the id and the ``columns`` of the version with the highest id.
+
+    The ``extra`` aggregates are taken over all versions and may use those columns.
+    """
+    versions = identified(reports).select(*REPORT_KEY, "report_id", *columns)
+    return latest(versions, REPORT_KEY, ["report_id"], **extra)
 
 
 def countries_only(rows: DataFrame) -> DataFrame:
@@ -56,9 +70,9 @@ def countries_only(rows: DataFrame) -> DataFrame:
 
 
 def last_landed(
-    lines: DataFrame, key: Sequence[str], columns: Sequence[str], *extra: Column
+    lines: DataFrame, key: Sequence[str], columns: Sequence[str], **extra: Column
 ) -> DataFrame:
     """Per key without nulls, the ``columns`` of the stored line that was landed last."""
     order = ("landed_at", "line_id")
     keyed = lines.select(*key, *columns, *order).dropna(subset=list(key))
-    return latest(keyed, key, order, *extra).drop(*order)
+    return latest(keyed, key, order, **extra).drop(*order)

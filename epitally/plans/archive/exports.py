@@ -13,6 +13,10 @@ from epitally.sources.inputs import read_table
 from epitally.sources.workspace import materialize, run_folder
 
 
+def _standing_countries(reports: DataFrame) -> DataFrame:
+    return standing(countries_only(reports), "country_name", *COUNTS)
+
+
 def as_feed_lines(reports: DataFrame) -> DataFrame:
     """Each country's standing reports as feed lines, whose global counts sum their report time."""
     sums = [F.sum(count).alias(f"global_{count}") for count in COUNTS]
@@ -26,13 +30,13 @@ def as_feed_lines(reports: DataFrame) -> DataFrame:
             "extracted_timestamp": utc.iso_text("report_time"),
         }
     )
-    with_globals = with_group_totals(standing(countries_only(reports)), ["report_time"], *sums)
+    with_globals = with_group_totals(_standing_countries(reports), ["report_time"], *sums)
     return with_globals.select("report_id", line.alias("feed_line"))
 
 
 def as_documents(reports: DataFrame) -> DataFrame:
     """One summary document per report time, of the countries' standing reports."""
-    return summary_documents.build(standing(countries_only(reports)))
+    return summary_documents.build(_standing_countries(reports))
 
 
 def as_country_messages(reports: DataFrame) -> DataFrame:

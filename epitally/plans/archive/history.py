@@ -4,29 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.functions import utc
+from epitally.functions.measures import or_zero
 from epitally.model import COUNTS
 from epitally.operators import ordered
 from epitally.operators.components import connected_components
-from epitally.operators.lookups import with_group_totals
+from epitally.operators.lookups import join_totals, with_group_totals
 from epitally.operators.versions import REPORT_KEY, identified, standing
 from epitally.sources.inputs import read_table
 from epitally.sources.workspace import materialize
 
-# A task handles at most 2 ** 20 versions of one report.
-_VERSION_BLOCK_BITS = 20
+# The range of a report's ids is cut into one block per this many rows, and a task handles a block.
+_ROWS_PER_BLOCK = 100_000
 
 
 def revised_reports(reports: DataFrame) -> DataFrame:
     """The reports of which some version has other counts than the version before it."""
+    rows = identified(reports).select(*REPORT_KEY, "report_id", F.struct(*COUNTS).alias("counts"))
+    # Few reports have a second version, and only those are put in order.
+    resent = (
+        rows.groupBy(*REPORT_KEY)
+        .agg(
+            F.min("report_id").alias("first_id"),
+            F.max("report_id").alias("last_id"),
+            F.ceil(F.count("*") / _ROWS_PER_BLOCK).alias("blocks"),
+        )
+        .where("first_id < last_id")
+    )
+    block = or_zero(F.width_bucket("report_id", "first_id", "last_id", "blocks"))
     versions = (
-        identified(reports)
-        .select(*REPORT_KEY, "report_id", *COUNTS)
-        .distinct()
-        .withColumn("counts", F.struct(*COUNTS))
+        join_totals(rows, resent, REPORT_KEY).select(*rows.columns, block.alias("block")).distinct()
     )
-    block = F.shiftright("report_id", _VERSION_BLOCK_BITS)
     return (
-        ordered.runs(versions, REPORT_KEY, "report_id", block, "counts")
+        ordered.runs(versions, REPORT_KEY, "report_id", F.col("block"), "counts")
         .groupBy(*REPORT_KEY)
         .agg(
             F.sum("run_length").alias("version_count"),
@@ -41,7 +50,7 @@ def revised_reports(reports: DataFrame) -> DataFrame:
 
 def name_periods(reports: DataFrame) -> DataFrame:
     """The periods during which a code went by one name. A code's last period has no end."""
-    named = standing(reports).where(F.col("country_name") != "")
+    named = standing(reports, "country_name").where(F.col("country_name") != "")
     return ordered.runs(
         named, ["country_code"], "report_time", utc.week_start("report_time"), "country_name"
     ).selectExpr(

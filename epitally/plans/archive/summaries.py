@@ -32,7 +32,7 @@ def shared_slugs(registry: DataFrame) -> DataFrame:
 def sum_countries(reports: DataFrame) -> DataFrame:
     """The six counts summed over the countries' standing reports of each report time."""
     return (
-        standing(countries_only(reports))
+        standing(countries_only(reports), *COUNTS)
         .groupBy("report_time")
         .agg(F.count("*").alias("country_count"), *_count_sums())
     )
@@ -58,8 +58,9 @@ def latest_with_global(reports: DataFrame) -> DataFrame:
 def accumulate(reports: DataFrame) -> DataFrame:
     """Each country's cumulative counts at every standing report, summed from its new counts."""
     sums = {f"running_{measure}": f"new_{measure}" for measure in MEASURES}
+    new_counts = standing(reports, *sums.values())
     return ordered.running_sums(
-        standing(reports), ["country_code"], "report_time", utc.week_start("report_time"), sums
+        new_counts, ["country_code"], "report_time", utc.week_start("report_time"), sums
     ).select(*REPORT_KEY, *sums)
 
 

@@ -12,7 +12,8 @@ from epitally.sources.inputs import feed_records, read_table
 
 
 def _result(spark: SparkSession, data_dir: str, result: model.Result) -> DataFrame:
-    continents = read_table(spark, data_dir, "continent_map")
+    by_continent = result is model.CONTINENT_METRICS
+    continents = read_table(spark, data_dir, "continent_map") if by_continent else None
     return analyse(result, feed_records(spark, data_dir), continents)
 
 

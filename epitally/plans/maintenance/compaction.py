@@ -19,14 +19,15 @@ class CompactCountryTable:
     """The ``rows`` of the country table by date, and the lines ``set_aside`` for lack of a key."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.rows = SnapshotTable(spark, f"{path}/rows", utc.day_of("extracted_timestamp"))
+        day = utc.day_of("extracted_timestamp")
+        self.rows = SnapshotTable(spark, f"{path}/rows", day, gather=True)
         self.set_aside = SnapshotTable(spark, f"{path}/set_aside")
 
     def rebuild(self, landed_lines: DataFrame) -> None:
         """Keep the last landed line of each code and time, and count the lines that it replaces."""
         lines = stored_lines.parse_folder(landed_lines, COUNTRY_METRICS)
         figures = [name for name in COUNTRY_METRICS.stored_columns if name not in _KEY]
-        compacted = last_landed(lines, _KEY, figures, F.count("*").alias("line_count"))
+        compacted = last_landed(lines, _KEY, figures, line_count=F.count("*"))
         keyless = lines.where("country_code IS NULL OR extracted_timestamp IS NULL")
         in_parallel(
             landed_lines.sparkSession,

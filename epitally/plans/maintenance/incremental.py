@@ -1,18 +1,17 @@
-"""Keep corrected weekly figures current load by load, redoing only the weeks that a load touches."""
+"""Keep corrected weekly figures current load by load, redoing only the weeks that each touches."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.formats import feed_lines
 from epitally.functions import utc
-from epitally.operators.versions import REPORT_KEY, as_reports, identified, standing
+from epitally.operators.versions import REPORT_KEY, as_reports, identified, latest
 from epitally.sources.inputs import read_table
 from epitally.sources.snapshots import SnapshotTable
-from epitally.sources.workspace import cached, run_folder
+from epitally.sources.workspace import run_folder
 
-# The progress mark of both tables: the arrival, in microseconds, of the newest record they reflect.
+# The progress mark of both tables: the arrival, in microseconds, up to which they are complete.
 _ARRIVED = "arrived"
-_BEFORE_ALL = -(2**62)
 
 
 class IncrementalWeekly:
@@ -23,50 +22,57 @@ class IncrementalWeekly:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.records = SnapshotTable(spark, f"{path}/records", utc.week_of("report_time"))
-        self.weekly = SnapshotTable(spark, f"{path}/weekly", utc.day_of("window_start"))
+        week_of_record, week = utc.week_of("report_time"), utc.day_of("window_start")
+        self.records = SnapshotTable(spark, f"{path}/records", week_of_record, gather=True)
+        self.weekly = SnapshotTable(spark, f"{path}/weekly", week, gather=True)
 
     def refresh(self, messages: DataFrame) -> None:
         """Apply the messages that arrived after those already applied."""
-        applied = F.timestamp_micros(F.lit(self.weekly.progress.get(_ARRIVED, _BEFORE_ALL)))
-        records = feed_lines.parse(messages.where(F.col("broker_time") > applied))
-        pending = identified(as_reports(records, "broker_time")).select(
-            *REPORT_KEY, "report_id", "new_confirmed", "new_deaths", "broker_time"
-        )
-        self.weekly.create(_weekly_figures(pending).schema)
-        with cached(pending):
-            loads = _loads(pending)
-            if loads:
-                self._keep(pending, up_to=loads[-1][0])
-        for arrived, weeks in loads:
-            known = self.records.read(weeks).where(F.unix_micros("broker_time") <= arrived)
+        self._store_new_records(messages)
+        self.weekly.create(_weekly_figures(self.records.read()).schema)
+        for arrived, weeks in self._unfinished_loads():
+            known = self.records.read(weeks).where(F.col("arrival") <= arrived)
             self.weekly.replace_partitions(_weekly_figures(known), {_ARRIVED: arrived})
 
-    def _keep(self, pending: DataFrame, up_to: int) -> None:
-        kept = self.records.progress.get(_ARRIVED, _BEFORE_ALL)
-        if up_to > kept:
-            unseen = pending.where(F.unix_micros("broker_time") > kept)
-            self.records.append(unseen, {_ARRIVED: up_to})
-
+    def _store_new_records(self, messages: DataFrame) -> None:
+        stored = self.records.progress.get(_ARRIVED, utc.EARLIEST_MICROS)
+        new = messages.where(F.col("broker_time") > F.timestamp_micros(F.lit(stored)))
+        records = identified(as_reports(feed_lines.parse(new), "broker_time")).select(
+            *REPORT_KEY,
+            "report_id",
+            "new_confirmed",
+            "new_deaths",
+            F.unix_micros("broker_time").alias("arrival"),
+        )
+        self.records.create(records.schema)
+        newest = new.agg(F.unix_micros(F.max("broker_time"))).first()[0]
+        if newest is not None:
+            self.records.append(records, {_ARRIVED: newest})
 
-def _loads(reports: DataFrame) -> list[tuple[int, list[str]]]:
-    """For each month of arrival in order: its last arrival and the weeks that it touches."""
-    months = reports.groupBy(utc.month_of("broker_time")).agg(
-        F.max(F.unix_micros("broker_time")).alias("arrived"),
-        F.collect_set(utc.week_of("report_time")).cast("array<string>").alias("weeks"),
-    )
-    return sorted((month.arrived, month.weeks) for month in months.collect())
+    def _unfinished_loads(self) -> list[tuple[int, list[str]]]:
+        """For each such month in order: its last arrival and the weeks that it touches."""
+        applied = self.weekly.progress.get(_ARRIVED, utc.EARLIEST_MICROS)
+        months = (
+            self.records.read()
+            .where(F.col("arrival") > applied)
+            .groupBy(utc.month_of(F.timestamp_micros("arrival")))
+            .agg(
+                F.max("arrival").alias("arrived"),
+                F.collect_set(utc.week_of("report_time")).cast("array<string>").alias("weeks"),
+            )
+        )
+        return sorted((month.arrived, month.weeks) for month in months.collect())
 
 
-def _weekly_figures(reports: DataFrame) -> DataFrame:
+def _weekly_figures(records: DataFrame) -> DataFrame:
     return (
-        standing(reports, F.max("broker_time").alias("last_arrival"))
+        latest(records, REPORT_KEY, ["report_id"], arrival=F.max("arrival"))
         .groupBy("country_code", utc.week_start("report_time").alias("window_start"))
         .agg(
             F.count("*").alias("record_count"),
             F.sum("new_confirmed").alias("weekly_new_cases"),
             F.sum("new_deaths").alias("weekly_new_deaths"),
-            utc.month_of(F.max("last_arrival")).alias("last_load"),
+            utc.month_of(F.timestamp_micros(F.max("arrival"))).alias("last_load"),
         )
     )
 

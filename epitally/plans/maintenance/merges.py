@@ -1,6 +1,8 @@
-"""Merge changes into stored tables, rewriting only the months that they touch."""
+"""Merge changes into stored tables, rewriting only the months that they touch.
 
-from collections.abc import Callable, Sequence
+A merge puts the changes beside the stored rows of those months and lets one aggregation pick the
+winner of each key. That takes a single shuffle, however often a key was sent.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,38 +10,25 @@ from pyspark.sql import functions as F
 from epitally.formats import result_messages, stored_lines
 from epitally.functions import utc
 from epitally.model import COUNTS, WEEKLY_METRICS
-from epitally.operators.versions import REPORT_KEY, as_reports, last_landed, latest, standing
+from epitally.operators.versions import REPORT_KEY, as_reports, identified, latest
 from epitally.sources.inputs import feed_records, read_table
 from epitally.sources.snapshots import SnapshotTable
 from epitally.sources.workspace import cached, run_folder
 
 
-def merge_into(
-    table: SnapshotTable,
-    changes: DataFrame,
-    key: Sequence[str],
-    resolve: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Merge changes with distinct keys into a table in one commit.
-
-    ``resolve`` makes the table's rows from the key and the structs ``old`` and ``new``, of which
-    one is null where only the other side has the key.
-    """
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*key, F.struct(*rows.drop(*key).columns).alias(name))
-
-    with cached(changes):
-        touched = table.read(table.partitions_holding(changes))
-        pairs = side(touched, "old").join(side(changes, "new"), list(key), "full")
-        table.replace_partitions(resolve(pairs))
+def _beside_stored(changes: DataFrame, table: SnapshotTable) -> DataFrame:
+    """The changes, and the table's rows in the partitions that they touch."""
+    return table.read(table.partitions_holding(changes)).unionByName(changes)
 
 
 class WeeklyResults:
-    """One current weekly result per code, name and week, with the ``outcome`` of its last merge."""
+    """One current weekly result per code, name and week.
 
-    KEY = WEEKLY_METRICS.key
-    FIGURES = tuple(name for name in WEEKLY_METRICS.columns if name not in WEEKLY_METRICS.key)
+    A row remembers where it came from, so merging the same or older messages changes nothing.
+    """
+
+    # Any message outranks any landed line, and among each kind the later one wins.
+    _RANK = ("is_sent", "written_at", "written_id")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = SnapshotTable(spark, path, utc.month_of("window_start"))
@@ -47,61 +36,67 @@ class WeeklyResults:
     def rebuild(self, landed_lines: DataFrame) -> None:
         """Start over from the last landed line of each key."""
         lines = stored_lines.parse_folder(landed_lines, WEEKLY_METRICS)
-        base = last_landed(lines, self.KEY, self.FIGURES)
-        self.table.replace(base.withColumn("outcome", F.lit("kept")))
+        self.table.replace(self._winners(self._versions(lines, False, "landed_at", "line_id")))
 
     def merge(self, messages: DataFrame) -> None:
         """Let the last message sent for each key replace its whole row."""
-        order = ("broker_time", "message_id")
-        sent = result_messages.parse(messages, WEEKLY_METRICS).dropna(subset=list(self.KEY))
-        changes = latest(sent.select(*self.KEY, *self.FIGURES, *order), self.KEY, order)
-        merge_into(self.table, changes.drop(*order), self.KEY, self._resolve)
-
-    def _resolve(self, pairs: DataFrame) -> DataFrame:
-        return pairs.selectExpr(
-            *self.KEY,
-            *[f"if(new IS NULL, old.{name}, new.{name}) AS {name}" for name in self.FIGURES],
-            "CASE WHEN new IS NULL THEN old.outcome"
-            " WHEN old IS NULL THEN 'inserted' ELSE 'replaced' END AS outcome",
+        sent = result_messages.parse(messages, WEEKLY_METRICS)
+        with cached(self._versions(sent, True, "broker_time", "message_id")) as changes:
+            self.table.replace_partitions(self._winners(_beside_stored(changes, self.table)))
+
+    def read(self) -> DataFrame:
+        """The rows, each with the ``outcome`` that the merges had for the landed table."""
+        outcome = (
+            F.when(~F.col("is_sent"), "kept")
+            .when(F.col("was_landed"), "replaced")
+            .otherwise("inserted")
         )
+        return self.table.read().select(*WEEKLY_METRICS.columns, outcome.alias("outcome"))
+
+    def _versions(self, rows: DataFrame, is_sent: bool, time: str, number: str) -> DataFrame:
+        return (
+            rows.dropna(subset=list(WEEKLY_METRICS.key))
+            .select(*WEEKLY_METRICS.columns, F.lit(is_sent), time, number, F.lit(not is_sent))
+            .toDF(*WEEKLY_METRICS.columns, *self._RANK, "was_landed")
+        )
+
+    def _winners(self, versions: DataFrame) -> DataFrame:
+        return latest(versions, WEEKLY_METRICS.key, self._RANK, was_landed=F.bool_or("was_landed"))
 
 
 class CountryHistory:
-    """Archive and feed as one table of reports by month, with the ``origin`` of each."""
+    """Archive and feed as one table of standing reports, divided by month."""
+
+    _FIGURES = ("country_name", *COUNTS)
 
-    FIGURES = ("country_name", *COUNTS)
+    # Any feed record outranks any archived report, and among each kind the higher id wins.
+    _RANK = ("in_feed", "report_id")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = SnapshotTable(spark, path, utc.month_of("report_time"))
 
     def rebuild(self, reports: DataFrame) -> None:
         """Start over from the archive's standing reports."""
-        self.table.replace(
-            standing(reports).selectExpr(
-                *REPORT_KEY, *self.FIGURES, "bigint(NULL) AS message_id", "'archive' AS origin"
-            )
-        )
+        self.table.replace(self._winners(self._versions(reports, in_feed=False)))
 
     def merge(self, records: DataFrame) -> None:
         """Let feed records replace archived rows, and rows from messages with lower ids."""
-        changes = standing(as_reports(records)).withColumnRenamed("report_id", "message_id")
-        merge_into(self.table, changes, REPORT_KEY, self._resolve)
+        changes = self._versions(as_reports(records), in_feed=True)
+        self.table.replace_partitions(self._winners(_beside_stored(changes, self.table)))
 
     def read(self) -> DataFrame:
-        """One row per code and time."""
-        return self.table.read().drop("message_id")
-
-    def _resolve(self, pairs: DataFrame) -> DataFrame:
-        old_stands = "new IS NULL OR old.message_id > new.message_id"
-        return pairs.selectExpr(
-            *REPORT_KEY,
-            *[
-                f"if({old_stands}, old.{name}, new.{name}) AS {name}"
-                for name in (*self.FIGURES, "message_id")
-            ],
-            "CASE WHEN new IS NULL THEN old.origin"
-            " WHEN old.origin <> 'feed' THEN 'both' ELSE 'feed' END AS origin",
+        """One row per code and time, with its ``origin``: the sides that have that key."""
+        origin = (
+            F.when(~F.col("in_feed"), "archive").when(F.col("in_archive"), "both").otherwise("feed")
         )
+        return self.table.read().select(*REPORT_KEY, *self._FIGURES, origin.alias("origin"))
+
+    def _versions(self, reports: DataFrame, in_feed: bool) -> DataFrame:
+        rows = identified(reports).select(*REPORT_KEY, "report_id", *self._FIGURES)
+        return rows.withColumns({"in_feed": F.lit(in_feed), "in_archive": F.lit(not in_feed)})
+
+    def _winners(self, versions: DataFrame) -> DataFrame:
+        return latest(versions, REPORT_KEY, self._RANK, in_archive=F.bool_or("in_archive"))
 
 
 def upsert_weekly_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +105,7 @@ def upsert_weekly_table(spark: SparkSession, data_dir: str) -> DataFrame:
     weekly.rebuild(read_table(spark, data_dir, "landed_lines"))
     messages = read_table(spark, data_dir, "result_messages")
     weekly.merge(messages.where(F.col("topic") == WEEKLY_METRICS.name))
-    return weekly.table.read()
+    return weekly.read()
 
 
 def merge_feed_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:

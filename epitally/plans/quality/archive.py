@@ -26,7 +26,7 @@ def total_mismatches(reports: DataFrame) -> DataFrame:
     ]
     failures = [check.stated_total != check.expected_total for check in checks]
     suspects = ordered.adjacent_pairs(
-        standing(reports).select(*REPORT_KEY, *COUNTS),
+        standing(reports, *COUNTS).drop("report_id"),
         ["country_code"],
         "report_time",
         block=utc.week_start("report_time"),
@@ -65,7 +65,7 @@ def silent_stretches(reports: DataFrame, registry: DataFrame) -> DataFrame:
 
 def never_falling_totals(reports: DataFrame) -> DataFrame:
     """Mark as ``kept`` the most reports of each country whose total cases never fall over time."""
-    totals = standing(reports).where(F.col("total_confirmed").isNotNull())
+    totals = standing(reports, "total_confirmed").where("total_confirmed IS NOT NULL")
     return longest_non_decreasing(
         totals, *REPORT_KEY, "total_confirmed", block=utc.week_start("report_time")
     )

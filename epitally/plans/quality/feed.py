@@ -85,7 +85,7 @@ def code_coverage(records: DataFrame, registry: DataFrame, continents: DataFrame
 def inflation(records: DataFrame, continents: DataFrame) -> DataFrame:
     """Per continent and week, the cases of all messages against those of the standing ones."""
     reports = standing(
-        as_reports(records), F.count("*").alias("messages"), F.sum("new_confirmed").alias("raw")
+        as_reports(records), "new_confirmed", messages=F.count("*"), raw=F.sum("new_confirmed")
     )
     excess = F.col("raw_cases") - F.col("standing_cases")
     return (
@@ -106,7 +106,7 @@ def global_mismatches(records: DataFrame) -> DataFrame:
 
     The stated figure is that of the time's newest standing record.
     """
-    reports = countries_only(as_reports(records, *[f"global_{count}" for count in COUNTS]))
+    stated = [f"global_{count}" for count in COUNTS]
     checks = [
         F.struct(
             F.lit(count).alias("measure"),
@@ -116,7 +116,7 @@ def global_mismatches(records: DataFrame) -> DataFrame:
         for count in COUNTS
     ]
     return (
-        standing(reports)
+        standing(countries_only(as_reports(records, *stated)), *COUNTS, *stated)
         .groupBy(F.col("report_time").alias("extracted_timestamp"))
         .agg(F.array(*checks).alias("checks"), F.count("*").alias("country_count"))
         .select("extracted_timestamp", F.inline("checks"), "country_count")

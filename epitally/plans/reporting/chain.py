@@ -12,8 +12,9 @@ from epitally.sources.inputs import read_table, stream_table
 from epitally.sources.text_tables import TextTables
 from epitally.sources.topics import FolderTopic
 from epitally.sources.workspace import run_folder
-from epitally.streaming import analyses, ingest, landing
-from epitally.streaming.runner import await_all
+from epitally.streaming import landing
+from epitally.streaming.analyses import run_analyses
+from epitally.streaming.ingest import ingest_job
 
 _COUNT_COLUMNS = {
     "global_rows": model.GLOBAL_METRICS,
@@ -35,15 +36,11 @@ def run_chain(
     spark = polls.sparkSession
     feed = FolderTopic(spark, f"{folder}/feed")
     unusable = FolderTopic(spark, f"{folder}/unusable")
-    await_all([ingest.start_ingest(polls, feed, unusable, f"{folder}/checkpoints/ingest")])
+    checkpoints = f"{folder}/checkpoints"
+    ingest_job(polls, feed, unusable, f"{checkpoints}/ingest").run()
+    published = run_analyses(spark, feed.path, f"{folder}/topics", checkpoints, continents)
 
-    output = f"{folder}/results"
-    await_all(analyses.start_analyses(feed.stream(), continents, output, f"{folder}/checkpoints"))
-
-    final = {
-        result: analyses.final_messages(FolderTopic(spark, f"{output}/{result.name}"), result)
-        for result in model.RESULTS
-    }
+    final = {result: published.final_messages(result) for result in model.RESULTS}
     tables = TextTables(spark, f"{folder}/tables/{files.unique_name()}")
     landing.land(landing.as_stored_lines(final), tables, delivery="final")
     return run_daily(tables, run_database(), folder, retry_delay)

@@ -22,7 +22,7 @@ _TOTALS = [f"total_{measure}" for measure in MEASURES]
 def drill_down(reports: DataFrame, continents: DataFrame) -> DataFrame:
     """New counts per calendar month for each country, each continent and the world."""
     countries = (
-        standing(countries_only(reports))
+        standing(countries_only(reports), *_NEW_COUNTS.values())
         .groupBy(utc.month_of("report_time").alias("month_start"), "country_code")
         .agg(*[F.sum(count).alias(name) for name, count in _NEW_COUNTS.items()])
     )
@@ -76,7 +76,7 @@ def _daily_changes(reports: DataFrame) -> DataFrame:
     """By how much each reported day changes a code's totals, and the number of countries."""
     in_order = series.by_day()
     return (
-        standing(countries_only(reports))
+        standing(countries_only(reports), *_TOTALS)
         .where(F.col("total_confirmed").isNotNull())
         .groupBy("country_code", utc.day_of("report_time").alias("report_day"))
         .agg(*[or_zero(F.max_by(total, "report_time")).alias(total) for total in _TOTALS])

@@ -66,7 +66,7 @@ def spikes(
 def doubling_days(reports: DataFrame) -> DataFrame:
     """For each day's last positive total, the latest earlier day on which it was at most half."""
     totals = (
-        standing(reports)
+        standing(reports, "total_confirmed")
         .where("total_confirmed > 0")
         .groupBy("country_code", utc.day_of("report_time").alias("report_day"))
         .agg(F.max_by("total_confirmed", "report_time").alias("total"))

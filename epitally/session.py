@@ -26,6 +26,11 @@ def build_session(
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those settings for which the session has no explicit value."""

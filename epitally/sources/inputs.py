@@ -23,10 +23,19 @@ SCHEMAS = {
     "continent_map": "country_code string, continent string",
 }
 
+# A backlog is worked off in micro-batches of this many bytes per core, so that a failed run loses
+# only its last batch.
+_BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table is stored."""
+    return f"{data_dir}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as it is now."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,23 +43,23 @@ def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_lines.parse(read_table(spark, data_dir, "feed_messages"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, at_once: bool = False) -> DataFrame:
     """An input table as a stream: the files that it has, then those that are added."""
-    return stream_files(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], at_once)
 
 
-def stream_files(
-    spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None
-) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, schema: str, at_once: bool = False) -> DataFrame:
     """Stream the Parquet file at ``path``, or all those below it, from the earliest on.
 
-    Files that expire before they are read are passed over, like lost offsets of a topic.
+    Files that expire before they are read are passed over, like lost offsets of a topic. With
+    ``at_once``, a micro-batch takes all files that are waiting, however many they are.
     """
     reader = spark.readStream.schema(schema).options(
         recursiveFileLookup=True, ignoreMissingFiles=True
     )
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if not at_once:
+        limit = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+        reader = reader.option("maxBytesPerTrigger", limit)
     # The file source takes a plain path for an existing folder. A pattern may also match a single
     # file, or nothing yet.
     parent, slash, name = path.rstrip("/").rpartition("/")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 
+from epitally.functions import utc
 from epitally.sources import files
 from epitally.sources.topics import FolderTopic
 
@@ -9,23 +10,32 @@ from epitally.sources.topics import FolderTopic
 class Replay:
     """Feeds stored messages to a new ``topic`` below ``folder``, unchanged and in loads.
 
-    ``load`` labels each message; loads are delivered in the order of their labels as text. The
-    messages are sorted into loads in one pass, and a delivery is one atomic rename, so a running
-    stream gets each load as one micro-batch however many files it has.
+    ``load`` labels each message, and ``labels`` lists the loads in the order of their labels as
+    text. The messages are sorted into loads in one pass; a delivery only moves a folder.
     """
 
     def __init__(self, messages: DataFrame, load: Column, folder: str) -> None:
         self._spark = messages.sparkSession
         self._waiting = f"{folder}/waiting"
-        self.topic = FolderTopic(self._spark, f"{folder}/delivered")
+        self.topic = FolderTopic(self._spark, f"{folder}/delivered", at_once=True)
         messages.withColumn("load", load).write.partitionBy("load").parquet(self._waiting)
+        self.labels = self._still_waiting()
 
-    def waiting(self) -> list[str]:
-        """The labels of the loads that are still to come."""
-        return [name.removeprefix("load=") for name in files.names_in(self._spark, self._waiting)]
+    @classmethod
+    def by_month(cls, messages: DataFrame, folder: str) -> "Replay":
+        """One load per calendar month of arrival, labelled by the month's first day."""
+        return cls(messages, utc.month_of("broker_time"), folder)
 
     def deliver(self, label: str) -> None:
         """Let one load arrive. A label without messages delivers nothing."""
         source = f"{self._waiting}/load={label}"
         if files.exists(self._spark, source):
             files.move(self._spark, source, f"{self.topic.path}/{label}")
+
+    def deliver_next(self) -> None:
+        """Let the first load arrive that has not yet, if there is one."""
+        for label in self._still_waiting()[:1]:
+            self.deliver(label)
+
+    def _still_waiting(self) -> list[str]:
+        return [name.removeprefix("load=") for name in files.names_in(self._spark, self._waiting)]

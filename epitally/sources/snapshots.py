@@ -47,12 +47,19 @@ def progress_of(batch: BatchId) -> dict[str, int]:
 
 
 class SnapshotTable:
-    """A table at ``path``, optionally divided by a date or other short label computed per row."""
+    """A table at ``path``, optionally divided by a date or other short label computed per row.
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None) -> None:
+    Every task writes a file to each partition that it has rows of. Where there are many partitions,
+    ``gather`` spends a shuffle to give each a few files of a good size instead.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, partition: Column | None = None, gather: bool = False
+    ) -> None:
         self.spark = spark
         self.path = path
         self._partition = partition
+        self._gather = gather
         commits = files.names_in(spark, f"{path}/commits")
         newest = files.read_text(spark, f"{path}/commits/{commits[-1]}") if commits else "{}"
         self._commits = deque([_Commit(**json.loads(newest))], maxlen=_RETAINED_COMMITS)
@@ -130,8 +137,10 @@ class SnapshotTable:
         if self._partition is None:
             rows.write.parquet(folder.path)
             return {_DEFAULT_PARTITION: [folder.name]}
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        labelled = rows.withColumn("part", self._label()).hint("rebalance", "part")
+        labelled = rows.withColumn("part", self._label())
+        if self._gather:
+            # Unlike repartitioning, rebalancing spreads a large partition over many tasks.
+            labelled = labelled.hint("rebalance", "part")
         labelled.write.partitionBy("part").parquet(folder.path)
         return {
             name.removeprefix("part="): [f"{folder.name}/{name}"]
@@ -175,10 +184,11 @@ class KeyedTable:
         path: str,
         key: Sequence[str],
         partition: Column | None = None,
+        gather: bool = False,
         max_layers: int = 8,
     ) -> None:
         self.key = tuple(key)
-        self.layers = SnapshotTable(spark, path, partition)
+        self.layers = SnapshotTable(spark, path, partition, gather)
         self._max_layers = max_layers
 
     def has(self, batch: BatchId) -> bool:

@@ -57,16 +57,16 @@ class FolderTopic:
     """A topic in a folder. Each batch becomes one subfolder, a *sending*, exactly once.
 
     Messages carry the number of their ``sending``. Further columns are stored too; name them in
-    ``schema`` to read them.
+    ``schema`` to read them. With ``at_once``, a stream never splits what is waiting into batches.
     """
 
     spark: SparkSession
     path: str
     schema: str = MESSAGE_SCHEMA
-    files_per_trigger: int | None = None
+    at_once: bool = False
 
     def stream(self) -> DataFrame:
-        return inputs.stream_files(self.spark, self.path, self.schema, self.files_per_trigger)
+        return inputs.stream_files(self.spark, self.path, self.schema, self.at_once)
 
     def read(self, sendings: Sequence[str] | None = None) -> DataFrame:
         """The messages of the given sendings, or of all."""

@@ -1,6 +1,6 @@
 """Continuous jobs.
 
-A ``start_*`` function takes streams, outputs and a checkpoint folder and returns running queries.
-A function of ``(spark, data_dir)`` runs such a job over the stored input tables until it has caught
-up, and returns what it published.
+Each module turns streams and output locations into a ``jobs.Job``, which can be run once or kept
+running. A function of ``(spark, data_dir)`` runs such a job over the stored input tables until it
+has caught up, and returns what it published.
 """

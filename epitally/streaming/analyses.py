@@ -1,13 +1,12 @@
 """The five analyses as continuous queries, each with its own topic and checkpoint."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from epitally import model
 from epitally.formats import feed_lines, result_messages
@@ -17,11 +16,11 @@ from epitally.operators import analyses
 from epitally.operators.distinct import all_sightings, first_sightings
 from epitally.operators.versions import latest
 from epitally.sources.continents import iso_continents
-from epitally.sources.inputs import read_table, stream_table
+from epitally.sources.inputs import read_table, table_path
 from epitally.sources.snapshots import KeyedTable
 from epitally.sources.topics import BatchId, FolderTopic, Topic, open_topic
 from epitally.sources.workspace import run_folder
-from epitally.streaming import runner
+from epitally.streaming.jobs import Job, Sink, run_together, topic_sink, upsert_sink
 
 
 class Sending(Enum):
@@ -34,18 +33,18 @@ class Sending(Enum):
 
 @dataclass(frozen=True)
 class Options:
-    """How the analyses run. The top ten are always sent whole.
+    """Which analyses run, and how.
 
     Attributes:
+        results: The results to publish.
         sending: New and changed rows, the whole result so far, or each window once it is final.
         drop_late: Drop records that are more than 7 days late, or 30 for the top ten, which bounds
             the state. Otherwise every record counts.
-        interval: Time between triggers. Without one, a query ends when it has caught up.
     """
 
+    results: Sequence[Result] = RESULTS
     sending: Sending = Sending.CHANGES
     drop_late: bool = False
-    interval: str | None = None
 
     def __post_init__(self) -> None:
         if self.sending is Sending.FINAL and not self.drop_late:
@@ -53,79 +52,84 @@ class Options:
         if self.sending is Sending.EVERYTHING and self.drop_late:
             raise ValueError("sending everything needs all state, so no record can be too late")
 
+    def sending_of(self, result: Result) -> Sending:
+        """The top ten are always sent whole, and a row that is never revised is final at once."""
+        if result is model.TOP_COUNTRIES_METRICS:
+            return Sending.EVERYTHING
+        if self.sending is Sending.FINAL and not result.key:
+            return Sending.CHANGES
+        return self.sending
+
 
 DEFAULT_OPTIONS = Options()
 
 
-def start_analysis(
-    result: Result,
-    messages: DataFrame,
-    continents: DataFrame | None,
-    topic: Topic,
-    checkpoint: str,
-    options: Options = DEFAULT_OPTIONS,
-) -> StreamingQuery:
-    """Start or resume one analysis of a stream of feed messages, publishing to ``topic``."""
-    is_top = result is model.TOP_COUNTRIES_METRICS
-    records = feed_lines.parse(messages)
-    if options.drop_late:
-        lateness = utc.PERIOD_DAYS if is_top else utc.WEEK_DAYS
-        records = records.withWatermark("extracted_timestamp", f"{lateness} days")
-        if is_top:
-            return _start_bounded_top(records, topic, checkpoint, options.interval)
-    sending = Sending.EVERYTHING if is_top else options.sending
-    if sending is Sending.FINAL and not result.key:
-        # A row that is never revised is final when it is first seen.
-        sending = Sending.CHANGES
-    distinct = all_sightings if sending is Sending.EVERYTHING else first_sightings
-    rows = analyses.analyse(result, records, continents, distinct)
-    return runner.start(
-        result_messages.encode(rows, result),
-        runner.topic_sink(topic),
-        checkpoint,
-        mode=sending.value,
-        interval=options.interval,
-    )
+@dataclass(frozen=True)
+class Analyses:
+    """Each result has a topic of its name below ``output`` and a folder below ``checkpoint``."""
+
+    spark: SparkSession
+    output: str
+    checkpoint: str
+    options: Options = DEFAULT_OPTIONS
+
+    def jobs(self, messages: DataFrame, continents: DataFrame | None = None) -> list[Job]:
+        """A job per result on a stream of feed messages; ``continents`` defaults to ISO codes."""
+        if continents is None and model.CONTINENT_METRICS in self.options.results:
+            continents = iso_continents(self.spark)
+        records = feed_lines.parse(messages)
+        return [self._job(result, records, continents) for result in self.options.results]
+
+    def folder(self, result: Result) -> FolderTopic:
+        """The topic of a result, if the output is a folder."""
+        return FolderTopic(self.spark, f"{self.output}/{result.name}")
+
+    def final_messages(self, result: Result) -> DataFrame:
+        """The messages in a result's folder that no later sending has superseded."""
+        topic, sending = self.folder(result), self.options.sending_of(result)
+        sendings = topic.sendings()
+        if sending is Sending.EVERYTHING:
+            return topic.read(sendings[-1:])
+        if sending is Sending.CHANGES and result.key and len(sendings) > 1:
+            return latest(topic.read(sendings), ["message_key"], ["sending"])
+        return topic.read(sendings)
+
+    def final_rows(self, result: Result) -> DataFrame:
+        """The ``final_messages`` as typed rows."""
+        return result_messages.decode(self.final_messages(result).select("payload"), result)
+
+    def _job(self, result: Result, records: DataFrame, continents: DataFrame | None) -> Job:
+        topic = open_topic(self.spark, f"{self.output}/{result.name}")
+        checkpoint = f"{self.checkpoint}/{result.name}"
+        if self.options.drop_late:
+            if result is model.TOP_COUNTRIES_METRICS:
+                return _bounded_top_job(records, topic, checkpoint)
+            records = records.withWatermark("extracted_timestamp", f"{utc.WEEK_DAYS} days")
+        sending = self.options.sending_of(result)
+        distinct = all_sightings if sending is Sending.EVERYTHING else first_sightings
+        return Job(
+            result_messages.encode(analyses.analyse(result, records, continents, distinct), result),
+            topic_sink(topic),
+            checkpoint,
+            mode=sending.value,
+            small_state=result is model.CONTINENT_METRICS,
+        )
 
 
-def _start_bounded_top(
-    records: DataFrame, topic: Topic, checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    """Spark sorts a stream only if it keeps all state, so here the periods are ranked in a table."""
+def _bounded_top_job(records: DataFrame, topic: Topic, checkpoint: str) -> Job:
+    """Spark sorts a stream only if it keeps all state, so the periods are ranked in a table."""
     result = model.TOP_COUNTRIES_METRICS
     periods = KeyedTable(
         records.sparkSession, f"{checkpoint}/periods", result.key, utc.day_of("window_start")
     )
 
     def publish(changed: DataFrame, batch: BatchId) -> None:
-        runner.upsert_sink(periods).deliver(changed, batch)
+        upsert_sink(periods).deliver(changed, batch)
         topic.publish(result_messages.encode(analyses.top_periods(periods.read()), result), batch)
 
-    stream = analyses.country_periods(analyses.country_figures(records))
-    sink = runner.Sink(publish, topic.has)
-    return runner.start(stream, sink, checkpoint, mode="update", interval=interval)
-
-
-def start_analyses(
-    messages: DataFrame,
-    continents: DataFrame | None,
-    output: str,
-    checkpoint: str,
-    results: Sequence[Result] = RESULTS,
-    options: Options = DEFAULT_OPTIONS,
-) -> list[StreamingQuery]:
-    """Start the analyses side by side, under their result names in ``output`` and ``checkpoint``."""
-    queries: list[StreamingQuery] = []
-    try:
-        for result in results:
-            topic = open_topic(messages.sparkSession, f"{output}/{result.name}")
-            progress = f"{checkpoint}/{result.name}"
-            queries.append(start_analysis(result, messages, continents, topic, progress, options))
-    except Exception:
-        for query in queries:
-            query.stop()
-        raise
-    return queries
+    in_time = records.withWatermark("extracted_timestamp", f"{utc.PERIOD_DAYS} days")
+    changes = analyses.country_periods(analyses.country_figures(in_time))
+    return Job(changes, Sink(publish, topic.has), checkpoint, mode="update")
 
 
 def run_analyses(
@@ -134,32 +138,20 @@ def run_analyses(
     output: str,
     checkpoint: str,
     continents: DataFrame | None = None,
-    results: Sequence[Result] = RESULTS,
     options: Options = DEFAULT_OPTIONS,
-) -> None:
+    interval: str | None = None,
+) -> Analyses:
     """The streaming entry point: analyse the feed topic at ``source`` until all queries end.
 
     If one analysis fails, the others are stopped and its error is raised. Running again with the
-    same checkpoint resumes each where it was. ``continents`` defaults to the ISO lookup.
+    same checkpoint resumes each where it was.
     """
-    lookup = iso_continents(spark) if continents is None else continents
-    messages = open_topic(spark, source).stream()
-    runner.await_all(start_analyses(messages, lookup, output, checkpoint, results, options))
+    published = Analyses(spark, output, checkpoint, options)
+    run_together(published.jobs(open_topic(spark, source).stream(), continents), interval)
+    return published
 
 
-def final_messages(
-    topic: FolderTopic, result: Result, sending: Sending = Sending.CHANGES
-) -> DataFrame:
-    """The messages of an analysis's topic that no later sending has superseded."""
-    sendings = topic.sendings()
-    if sending is Sending.EVERYTHING or result is model.TOP_COUNTRIES_METRICS:
-        return topic.read(sendings[-1:])
-    if sending is Sending.CHANGES and result.key and len(sendings) > 1:
-        return latest(topic.read(sendings), ["message_key"], ["sending"])
-    return topic.read(sendings)
-
-
-def describe_results(results: dict[Result, DataFrame]) -> DataFrame:
+def describe_results(results: Mapping[Result, DataFrame]) -> DataFrame:
     """Each result's number of rows and its sums of new cases and deaths."""
     descriptions = [
         rows.agg(
@@ -173,24 +165,21 @@ def describe_results(results: dict[Result, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, descriptions)
 
 
-def _published(
-    spark: SparkSession, data_dir: str, results: Sequence[Result]
-) -> dict[Result, DataFrame]:
-    """Run analyses over the stored feed and read their final results back from their topics."""
+def _analyse_stored_feed(spark: SparkSession, data_dir: str, *results: Result) -> Analyses:
     folder = run_folder(spark, "analyses")
-    messages = stream_table(spark, data_dir, "feed_messages")
     by_continent = model.CONTINENT_METRICS in results
-    continents = read_table(spark, data_dir, "continent_map") if by_continent else None
-    runner.await_all(start_analyses(messages, continents, folder, f"{folder}/checkpoints", results))
-    topics = {result: FolderTopic(spark, f"{folder}/{result.name}") for result in results}
-    return {
-        result: result_messages.decode(final_messages(topic, result).select("payload"), result)
-        for result, topic in topics.items()
-    }
+    return run_analyses(
+        spark,
+        source=table_path(data_dir, "feed_messages"),
+        output=f"{folder}/topics",
+        checkpoint=f"{folder}/checkpoints",
+        continents=read_table(spark, data_dir, "continent_map") if by_continent else None,
+        options=Options(results),
+    )
 
 
 def _published_alone(spark: SparkSession, data_dir: str, result: Result) -> DataFrame:
-    return _published(spark, data_dir, [result])[result]
+    return _analyse_stored_feed(spark, data_dir, result).final_rows(result)
 
 
 def stream_country_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,4 +209,5 @@ def stream_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_all_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all five analyses together and describe what each finally published."""
-    return describe_results(_published(spark, data_dir, RESULTS))
+    published = _analyse_stored_feed(spark, data_dir, *RESULTS)
+    return describe_results({result: published.final_rows(result) for result in RESULTS})

@@ -7,7 +7,6 @@ time after its end as measured by arrival, and the outcome is the same for any b
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from epitally.formats import feed_lines
@@ -19,7 +18,7 @@ from epitally.sources.inputs import read_table, stream_table
 from epitally.sources.snapshots import SnapshotTable, progress_of
 from epitally.sources.topics import BatchId
 from epitally.sources.workspace import cached, run_folder
-from epitally.streaming import runner
+from epitally.streaming.jobs import Job, Sink
 
 WINDOW_SCHEMA = (
     "continent string, window_start timestamp, record_count bigint, "
@@ -32,7 +31,6 @@ LATE_SCHEMA = (
 
 # The progress mark that holds the latest arrival seen, in microseconds.
 _CLOCK = "clock"
-_BEFORE_ALL = -(2**62)
 
 
 class ClosedWindows:
@@ -47,18 +45,12 @@ class ClosedWindows:
         self._path = path
         self._grace_days = grace_days
 
-    def start(
-        self,
-        messages: DataFrame,
-        continents: DataFrame,
-        checkpoint: str,
-        interval: str | None = None,
-    ) -> StreamingQuery:
-        """Start or resume closing the windows of a stream of feed messages."""
+    def job(self, messages: DataFrame, continents: DataFrame) -> Job:
+        """Closes the windows of a stream of feed messages that come in order of arrival."""
         records = feed_lines.parse(messages).select(*StructType.fromDDL(LATE_SCHEMA).names)
         self.open_windows.create(StructType.fromDDL(WINDOW_SCHEMA))
-        sink = runner.Sink(self._apply, self.open_windows.has)
-        return runner.start(with_continent(records, continents), sink, checkpoint, interval=interval)
+        sink = Sink(self._apply, self.open_windows.has)
+        return Job(with_continent(records, continents), sink, f"{self._path}/checkpoint")
 
     def closed(self) -> DataFrame:
         """The final figures of every closed window."""
@@ -69,7 +61,7 @@ class ClosedWindows:
         return self._read("late", LATE_SCHEMA)
 
     def _apply(self, records: DataFrame, batch: BatchId) -> None:
-        clock_before = self.open_windows.progress.get(_CLOCK, _BEFORE_ALL)
+        clock_before = self.open_windows.progress.get(_CLOCK, utc.EARLIEST_MICROS)
         arrival = F.greatest(F.unix_micros("broker_time"), F.lit(clock_before))
         week = utc.week_start("extracted_timestamp")
         # Null for a record without a time, which thus moves the clock but goes to neither output.
@@ -107,9 +99,8 @@ class ClosedWindows:
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each continent's weeks that the feed has closed, without the records that came too late."""
-    folder = run_folder(spark, "closed-windows")
-    windows = ClosedWindows(spark, folder)
-    messages = stream_table(spark, data_dir, "feed_messages")
-    continents = read_table(spark, data_dir, "continent_map")
-    runner.await_all([windows.start(messages, continents, f"{folder}/checkpoint")])
+    windows = ClosedWindows(spark, run_folder(spark, "closed-windows"))
+    # The stored files need not be in order of arrival, so none may come in a later batch.
+    messages = stream_table(spark, data_dir, "feed_messages", at_once=True)
+    windows.job(messages, read_table(spark, data_dir, "continent_map")).run()
     return windows.closed()

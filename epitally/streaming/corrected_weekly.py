@@ -6,7 +6,6 @@ and each batch redoes just the countries and weeks that it touches.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from epitally.formats import feed_lines
 from epitally.functions import measures, utc
@@ -15,9 +14,10 @@ from epitally.sources.inputs import stream_table
 from epitally.sources.snapshots import KeyedTable
 from epitally.sources.topics import BatchId
 from epitally.sources.workspace import cached, run_folder
-from epitally.streaming import runner
+from epitally.streaming.jobs import Job, Sink
 
 _WEEK_KEY = ["country_code", "window_start"]
+_FIGURES = ("new_confirmed", "new_deaths", "window_start")
 
 
 class CorrectedWeekly:
@@ -25,13 +25,12 @@ class CorrectedWeekly:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         week, month = utc.week_of("report_time"), utc.month_of("window_start")
-        self.records = KeyedTable(spark, f"{path}/records", REPORT_KEY, week)
+        self.records = KeyedTable(spark, f"{path}/records", REPORT_KEY, week, gather=True)
         self.weekly = KeyedTable(spark, f"{path}/weekly", _WEEK_KEY, month)
+        self._checkpoint = f"{path}/checkpoint"
 
-    def start(
-        self, messages: DataFrame, checkpoint: str, interval: str | None = None
-    ) -> StreamingQuery:
-        """Start or resume keeping the tables current from a stream of feed messages."""
+    def job(self, messages: DataFrame) -> Job:
+        """Keeps both tables current from a stream of feed messages."""
         reports = identified(as_reports(feed_lines.parse(messages))).select(
             *REPORT_KEY,
             "report_id",
@@ -41,16 +40,15 @@ class CorrectedWeekly:
         )
         self.records.create(reports.schema)
         self.weekly.create(_weekly_figures(reports).schema)
-        sink = runner.Sink(self._apply, self.records.has)
-        return runner.start(reports, sink, checkpoint, interval=interval)
+        return Job(reports, Sink(self._apply, self.records.has), self._checkpoint)
 
     def _apply(self, reports: DataFrame, batch: BatchId) -> None:
         # The records are committed last, so a repeat after a failure starts from the same ones.
-        with cached(standing(reports)) as arrived:
+        with cached(standing(reports, *_FIGURES)) as arrived:
             nearby = self.records.read(self.records.partitions_holding(arrived))
             known = nearby.join(arrived, _WEEK_KEY, "semi")
             winners = _not_outranked(arrived, known)
-            revised = _weekly_figures(standing(known.unionByName(winners)))
+            revised = _weekly_figures(standing(known.unionByName(winners), *_FIGURES))
             self.weekly.upsert(revised.subtract(_weekly_figures(known)), batch)
             self.records.upsert(winners, batch)
 
@@ -75,8 +73,6 @@ def _weekly_figures(reports: DataFrame) -> DataFrame:
 
 def stream_weekly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the corrected weekly table from the feed and return it."""
-    folder = run_folder(spark, "corrected-weekly")
-    tables = CorrectedWeekly(spark, folder)
-    messages = stream_table(spark, data_dir, "feed_messages")
-    runner.await_all([tables.start(messages, f"{folder}/checkpoint")])
+    tables = CorrectedWeekly(spark, run_folder(spark, "corrected-weekly"))
+    tables.job(stream_table(spark, data_dir, "feed_messages")).run()
     return tables.weekly.read()

@@ -2,20 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from epitally.formats import feed_lines
 from epitally.operators.distinct import first_sightings
 from epitally.sources.inputs import stream_table
 from epitally.sources.topics import FolderTopic, Topic
 from epitally.sources.workspace import run_folder
-from epitally.streaming import runner
+from epitally.streaming.jobs import Job, topic_sink
 
 
-def start_dedupe(
-    messages: DataFrame, clean_feed: Topic, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Start or resume copying each non-empty payload to ``clean_feed`` when it is first seen.
+def dedupe_job(messages: DataFrame, clean_feed: Topic, checkpoint: str) -> Job:
+    """Copies each non-empty payload to ``clean_feed`` when it is first seen.
 
     Payloads are compared byte for byte and remembered for good, since a replay can come at any
     time. A line keeps the lowest id and the earliest arrival of its copies in the first batch.
@@ -25,8 +22,7 @@ def start_dedupe(
         earliest=["message_id", "broker_time"],
     )
     keyed = lines.withColumn("message_key", feed_lines.raw_field("country_code"))
-    sink = runner.topic_sink(clean_feed)
-    return runner.start(keyed, sink, checkpoint, mode="update", interval=interval)
+    return Job(keyed, topic_sink(clean_feed), checkpoint, mode="update")
 
 
 def stream_dedupe_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,5 +30,5 @@ def stream_dedupe_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "dedupe")
     clean_feed = FolderTopic(spark, f"{folder}/clean")
     messages = stream_table(spark, data_dir, "feed_messages")
-    runner.await_all([start_dedupe(messages, clean_feed, f"{folder}/checkpoint")])
+    dedupe_job(messages, clean_feed, f"{folder}/checkpoint").run()
     return clean_feed.read().selectExpr("make_valid_utf8(string(payload)) AS feed_line")

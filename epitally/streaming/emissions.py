@@ -1,43 +1,62 @@
-"""The history of a topic to which every trigger sends the whole continent result again."""
+"""What the analyses publish along the way, with the stored feed replayed a month at a time.
+
+Sending everything keeps all state and counts every record. A watermark bounds the state but drops
+the latest records. These queries show what each choice would have published for a given feed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from epitally.formats import result_messages
-from epitally.functions import utc
-from epitally.model import CONTINENT_METRICS
+from epitally.model import CONTINENT_METRICS, TOP_COUNTRIES_METRICS, Result
 from epitally.sources.inputs import read_table
 from epitally.sources.replay import Replay
-from epitally.sources.topics import FolderTopic
 from epitally.sources.workspace import run_folder
-from epitally.streaming import runner
-from epitally.streaming.analyses import Options, Sending, start_analysis
-
-
-def monthly_snapshots(messages: DataFrame, continents: DataFrame, folder: str) -> DataFrame:
-    """Replay the feed with one trigger per month of arrival, and return all that was sent."""
-    replay = Replay(messages, utc.month_of("broker_time"), f"{folder}/feed")
-    topic = FolderTopic(messages.sparkSession, f"{folder}/{CONTINENT_METRICS.name}")
-
-    def start(stream: DataFrame, interval: str) -> StreamingQuery:
-        options = Options(Sending.EVERYTHING, interval=interval)
-        checkpoint = f"{folder}/checkpoint"
-        return start_analysis(CONTINENT_METRICS, stream, continents, topic, checkpoint, options)
-
-    months = F.lit(runner.play(replay, start)).cast("array<date>")
-    return result_messages.decode(topic.read(), CONTINENT_METRICS).select(
-        months[F.col("sending")].alias("trigger_month"),
-        *CONTINENT_METRICS.key,
-        "continent_new_cases",
-        "continent_new_deaths",
-    )
+from epitally.streaming.analyses import Analyses, Options, Sending
+
+
+def monthly_sendings(
+    result: Result, sending: Sending, messages: DataFrame, continents: DataFrame | None, folder: str
+) -> DataFrame:
+    """Run one analysis with a trigger per month of arrival, and return every row that it sent.
+
+    Each row has the ``trigger_month`` that sent it. The watermark is in force unless everything is
+    sent. What the last month's watermark makes final is sent afterwards, under a null month.
+    """
+    replay = Replay.by_month(messages.select("payload", "broker_time"), f"{folder}/feed")
+    options = Options([result], sending, drop_late=sending is not Sending.EVERYTHING)
+    analyses = Analyses(messages.sparkSession, f"{folder}/topics", f"{folder}/checkpoints", options)
+    (job,) = analyses.jobs(replay.topic.stream(), continents)
+    job.play(replay)
+
+    months = F.lit(replay.labels).cast("array<date>")
+    sent = result_messages.decode(analyses.folder(result).read(), result)
+    month = F.get(months, F.col("sending").cast("int"))
+    return sent.select(month.alias("trigger_month"), *result.columns)
+
+
+def _continent_sendings(spark: SparkSession, data_dir: str, sending: Sending) -> DataFrame:
+    messages = read_table(spark, data_dir, "feed_messages")
+    continents = read_table(spark, data_dir, "continent_map")
+    folder = run_folder(spark, "emissions")
+    return monthly_sendings(CONTINENT_METRICS, sending, messages, continents, folder)
 
 
 def stream_emission_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The continent result as it stood after each month of the feed."""
-    return monthly_snapshots(
-        read_table(spark, data_dir, "feed_messages"),
-        read_table(spark, data_dir, "continent_map"),
-        run_folder(spark, "emissions"),
+    """The whole continent result as it stood after each month of the feed."""
+    return _continent_sendings(spark, data_dir, Sending.EVERYTHING).select(
+        "trigger_month", *CONTINENT_METRICS.key, "continent_new_cases", "continent_new_deaths"
     )
+
+
+def stream_final_continent_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each continent week once, in the month in which the 7-day watermark made it final."""
+    return _continent_sendings(spark, data_dir, Sending.FINAL)
+
+
+def stream_watermarked_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top ten after each month of the feed, with the 30-day watermark in force."""
+    messages = read_table(spark, data_dir, "feed_messages")
+    folder = run_folder(spark, "emissions")
+    sent = monthly_sendings(TOP_COUNTRIES_METRICS, Sending.CHANGES, messages, None, folder)
+    return sent.where(F.col("trigger_month").isNotNull())

@@ -1,37 +1,35 @@
 """Track the countries with a large share of all new cases, in a state of fixed size."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from epitally.formats import feed_lines
 from epitally.operators.heavy_hitters import add_weights, heavy_keys
 from epitally.sources.inputs import stream_table
 from epitally.sources.snapshots import SnapshotTable
 from epitally.sources.workspace import run_folder
-from epitally.streaming import runner
+from epitally.streaming.jobs import Job, replacing_sink
 
 
 class HeavyCountries:
     """A ``summary`` of ``counters`` rows. An estimate is low by less than all cases / counters."""
 
     def __init__(self, spark: SparkSession, path: str, counters: int = 800) -> None:
-        self.summary = SnapshotTable(spark, path)
+        self.summary = SnapshotTable(spark, f"{path}/summary")
+        self._checkpoint = f"{path}/checkpoint"
         self._counters = counters
 
-    def start(
-        self, messages: DataFrame, checkpoint: str, interval: str | None = None
-    ) -> StreamingQuery:
-        """Start or resume adding the positive new cases of a stream of feed messages."""
+    def job(self, messages: DataFrame) -> Job:
+        """Adds the positive new cases of a stream of feed messages to the summary."""
         weights = (
             feed_lines.parse(messages)
             .selectExpr("country_code AS key", "country_new_confirmed AS weight")
             .where("key IS NOT NULL AND weight > 0")
         )
         self.summary.create(weights.schema)
-        sink = runner.replacing_sink(
+        sink = replacing_sink(
             self.summary, lambda rows: add_weights(self.summary.read(), rows, self._counters)
         )
-        return runner.start(weights, sink, checkpoint, interval=interval)
+        return Job(weights, sink, self._checkpoint)
 
     def above(self, share: float) -> DataFrame:
         """All countries with at least ``share`` of the cases, and perhaps some just below it."""
@@ -41,8 +39,6 @@ class HeavyCountries:
 
 def approx_heavy_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries that carry at least one percent of the feed's new cases."""
-    folder = run_folder(spark, "heavy-countries")
-    countries = HeavyCountries(spark, f"{folder}/summary")
-    messages = stream_table(spark, data_dir, "feed_messages")
-    runner.await_all([countries.start(messages, f"{folder}/checkpoint")])
+    countries = HeavyCountries(spark, run_folder(spark, "heavy-countries"))
+    countries.job(stream_table(spark, data_dir, "feed_messages")).run()
     return countries.above(0.01)

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from epitally.formats import feed_lines, summary_documents
 from epitally.model import FEED_FIELDS
 from epitally.sources.inputs import stream_table
 from epitally.sources.topics import MESSAGE_SCHEMA, BatchId, FolderTopic, Topic
 from epitally.sources.workspace import cached, run_folder
-from epitally.streaming import runner
+from epitally.streaming.jobs import Job, Sink
 
 # Messages in a folder also say which poll and entry they came from.
 INGESTED_SCHEMA = f"{MESSAGE_SCHEMA}, poll_id bigint, entry_index int"
@@ -49,18 +48,15 @@ def as_messages(polls: DataFrame) -> DataFrame:
     )
 
 
-def start_ingest(
-    polls: DataFrame, feed: Topic, unusable: Topic, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Start or resume publishing a stream of polls to ``feed``, setting ``unusable`` ones aside."""
+def ingest_job(polls: DataFrame, feed: Topic, unusable: Topic, checkpoint: str) -> Job:
+    """Publishes the entries of a stream of polls to ``feed``, and sets ``unusable`` polls aside."""
 
     def publish(messages: DataFrame, batch: BatchId) -> None:
         with cached(messages):
             unusable.publish(messages.where("NOT usable").drop("usable", "entry_index"), batch)
             feed.publish(messages.where("usable").drop("usable"), batch)
 
-    sink = runner.Sink(publish, feed.has)
-    return runner.start(as_messages(polls), sink, checkpoint, interval=interval)
+    return Job(as_messages(polls), Sink(publish, feed.has), checkpoint)
 
 
 def ingest_summary_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +65,5 @@ def ingest_summary_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = FolderTopic(spark, f"{folder}/feed", INGESTED_SCHEMA)
     unusable = FolderTopic(spark, f"{folder}/unusable", INGESTED_SCHEMA)
     polls = stream_table(spark, data_dir, "summary_polls")
-    runner.await_all([start_ingest(polls, feed, unusable, f"{folder}/checkpoint")])
+    ingest_job(polls, feed, unusable, f"{folder}/checkpoint").run()
     return feed.read().selectExpr("poll_id", "entry_index", "string(payload) AS feed_line")

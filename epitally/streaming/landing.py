@@ -5,7 +5,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from epitally import model
 from epitally.formats import result_messages, stored_lines
@@ -14,7 +13,7 @@ from epitally.sources import files
 from epitally.sources.inputs import stream_table
 from epitally.sources.text_tables import TextTables
 from epitally.sources.workspace import run_folder
-from epitally.streaming import runner
+from epitally.streaming.jobs import Job, Sink
 
 # Beside the tables' folders lies this one, with a line of JSON for each message that was not landed.
 REJECTED_FOLDER = "rejected"
@@ -62,16 +61,11 @@ def rejected_messages(tables: TextTables) -> DataFrame:
     return tables.spark.read.json(folder, schema=REJECTED_SCHEMA, recursiveFileLookup=True)
 
 
-def start_landing(
-    topics: Mapping[Result, DataFrame],
-    tables: TextTables,
-    checkpoint: str,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Start or resume landing a stream of messages per result. Each is landed or rejected once."""
+def landing_job(topics: Mapping[Result, DataFrame], tables: TextTables, checkpoint: str) -> Job:
+    """Lands a stream of messages per result. Each message is landed or rejected exactly once."""
     # Which folders a batch goes to is known only after routing it, so a repeat is routed again.
-    sink = runner.Sink(lambda lines, batch: land(lines, tables, batch.name), has=lambda _: False)
-    return runner.start(as_stored_lines(topics), sink, checkpoint, interval=interval)
+    sink = Sink(lambda lines, batch: land(lines, tables, batch.name), has=lambda _: False)
+    return Job(as_stored_lines(topics), sink, checkpoint)
 
 
 def _landed(spark: SparkSession, data_dir: str, results: Sequence[Result]) -> TextTables:
@@ -79,7 +73,7 @@ def _landed(spark: SparkSession, data_dir: str, results: Sequence[Result]) -> Te
     messages = stream_table(spark, data_dir, "result_messages")
     topics = {result: messages.where(F.col("topic") == result.name) for result in results}
     tables = TextTables(spark, f"{folder}/tables")
-    runner.await_all([start_landing(topics, tables, f"{folder}/checkpoint")])
+    landing_job(topics, tables, f"{folder}/checkpoint").run()
     return tables
 
 

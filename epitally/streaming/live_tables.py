@@ -1,8 +1,10 @@
-"""Tables that a dashboard reads while the feed keeps them current."""
+"""Tables that a dashboard reads while the feed keeps them current.
+
+Each keeps its ``table`` and its checkpoint below the path that it is given.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from epitally.formats import feed_lines
 from epitally.functions import measures, utc
@@ -14,131 +16,129 @@ from epitally.sources.inputs import read_table, stream_table
 from epitally.sources.snapshots import KeyedTable, SnapshotTable, progress_of
 from epitally.sources.topics import BatchId
 from epitally.sources.workspace import cached, run_folder
-from epitally.streaming import runner
+from epitally.streaming.jobs import Job, Sink, replacing_sink, upsert_sink
 
 
 def _timed_records(messages: DataFrame) -> DataFrame:
     return feed_lines.parse(messages).where(F.col("extracted_timestamp").isNotNull())
 
 
-def start_latest_records(
-    messages: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep each country's record with the greatest time in a table keyed by ``country_code``."""
-    records = countries_only(_timed_records(messages)).select(
-        "country_code",
-        "message_id",
-        "country_name",
-        "extracted_timestamp",
-        *[f"country_total_{measure}" for measure in MEASURES],
-    )
-    newest = latest(records, ["country_code"], ["extracted_timestamp", "message_id"]).withColumn(
-        "death_rate", measures.outcome_rate("country_total_deaths", "country_total_confirmed")
-    )
-    table.create(newest.schema)
-    sink = runner.upsert_sink(table)
-    return runner.start(newest, sink, checkpoint, mode="update", interval=interval)
-
-
-def start_sliding_sums(
-    messages: DataFrame,
-    continents: DataFrame,
-    table: SnapshotTable,
-    checkpoint: str,
-    days: int = 14,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Keep each continent's sums over windows of ``days`` days that start at every midnight.
+class LatestRecords:
+    """Each country's record with the greatest time. A late record never displaces a newer one."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = KeyedTable(spark, f"{path}/table", ["country_code"])
+        self._checkpoint = f"{path}/checkpoint"
+
+    def job(self, messages: DataFrame) -> Job:
+        """Upserts the countries that each batch of feed messages brings."""
+        records = countries_only(_timed_records(messages)).select(
+            "country_code",
+            "message_id",
+            "country_name",
+            "extracted_timestamp",
+            *[f"country_total_{measure}" for measure in MEASURES],
+        )
+        death_rate = measures.outcome_rate("country_total_deaths", "country_total_confirmed")
+        newest = latest(records, self.table.key, ["extracted_timestamp", "message_id"])
+        rated = newest.withColumn("death_rate", death_rate)
+        self.table.create(rated.schema)
+        return Job(rated, upsert_sink(self.table), self._checkpoint, mode="update")
+
+
+class SlidingSums:
+    """Each continent's sums over windows of ``days`` days, of which one starts every midnight.
 
     The stream adds each record to its one day. Only those daily sums, a row per continent and
     calendar day, are spread over the overlapping windows.
     """
-    records = _timed_records(messages).select(
-        "country_code", "extracted_timestamp", "country_new_confirmed", "country_new_deaths"
-    )
-    sums = {
-        "record_count": F.count("*"),
-        "new_cases": F.try_sum("country_new_confirmed"),
-        "new_deaths": F.try_sum("country_new_deaths"),
-    }
-    daily = per_window(with_continent(records, continents), ["continent"], 1, **sums)
-
-    def slide(daily_sums: DataFrame) -> DataFrame:
+
+    def __init__(self, spark: SparkSession, path: str, days: int = 14) -> None:
+        self.table = SnapshotTable(spark, f"{path}/table")
+        self._checkpoint = f"{path}/checkpoint"
+        self._days = days
+
+    def job(self, messages: DataFrame, continents: DataFrame) -> Job:
+        """Replaces the table after each batch of feed messages."""
+        records = _timed_records(messages).select(
+            "country_code", "extracted_timestamp", "country_new_confirmed", "country_new_deaths"
+        )
+        daily = per_window(
+            with_continent(records, continents),
+            ["continent"],
+            days=1,
+            record_count=F.count("*"),
+            new_cases=F.try_sum("country_new_confirmed"),
+            new_deaths=F.try_sum("country_new_deaths"),
+        )
+        self.table.create(daily.schema)
+        sink = replacing_sink(self.table, self._slide)
+        return Job(daily, sink, self._checkpoint, mode="complete", small_state=True)
+
+    def _slide(self, daily: DataFrame) -> DataFrame:
+        sums = ("record_count", "new_cases", "new_deaths")
+        bounds = ("window.start AS window_start", "window.end AS window_end")
         return (
-            daily_sums.groupBy("continent", F.window("window_start", f"{days} days", "1 day"))
+            daily.groupBy("continent", F.window("window_start", f"{self._days} days", "1 day"))
             .agg(*[F.try_sum(name).alias(name) for name in sums])
-            .selectExpr(
-                "continent", "window.start AS window_start", "window.end AS window_end", *sums
-            )
+            .selectExpr("continent", *bounds, *sums)
         )
 
-    table.create(daily.schema)
-    sink = runner.replacing_sink(table, slide)
-    return runner.start(daily, sink, checkpoint, mode="complete", interval=interval)
-
-
-def silent_countries(last_reports: DataFrame, registry: DataFrame, limit_days: int) -> DataFrame:
-    """The listed countries whose ``last_report`` is missing or too far behind the newest of all."""
-    clock = last_reports.agg(F.max("last_report")).scalar()
-    silence = (F.unix_seconds(clock) - F.unix_seconds("last_report")) / utc.SECONDS_PER_DAY
-    return (
-        registry.join(last_reports, "country_code", "left")
-        .withColumn("silent_days", silence)
-        .where(F.col("last_report").isNull() | (F.col("silent_days") > limit_days))
-        .withColumn("silent_days", F.floor("silent_days").cast("int"))
-    )
-
-
-def start_silent_list(
-    messages: DataFrame,
-    registry: DataFrame,
-    table: SnapshotTable,
-    checkpoint: str,
-    limit_days: int = 7,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Refresh the table of ``silent_countries`` after each batch, from one row of state per code."""
-    last_reports = (
-        _timed_records(messages)
-        .groupBy("country_code")
-        .agg(F.max("extracted_timestamp").alias("last_report"))
-    )
-
-    def refresh(state: DataFrame, batch: BatchId) -> None:
-        with cached(state):
-            table.replace(silent_countries(state, registry, limit_days), progress_of(batch))
-
-    if not table.version:
-        nobody = messages.sparkSession.read.schema(last_reports.schema).parquet()
-        table.replace(silent_countries(nobody, registry, limit_days))
-    sink = runner.Sink(refresh, table.has)
-    return runner.start(last_reports, sink, checkpoint, mode="complete", interval=interval)
+
+class SilentCountries:
+    """The listed countries with no record, or none within ``limit_days`` of the newest of all."""
+
+    def __init__(self, spark: SparkSession, path: str, limit_days: int = 7) -> None:
+        self.table = SnapshotTable(spark, f"{path}/table")
+        self._checkpoint = f"{path}/checkpoint"
+        self._limit_days = limit_days
+
+    def job(self, messages: DataFrame, registry: DataFrame) -> Job:
+        """Refreshes the list after each batch of feed messages, from a row of state per code."""
+        last_reports = (
+            _timed_records(messages)
+            .groupBy("country_code")
+            .agg(F.max("extracted_timestamp").alias("last_report"))
+        )
+
+        def refresh(state: DataFrame, batch: BatchId) -> None:
+            with cached(state):
+                self.table.replace(self._silent(state, registry), progress_of(batch))
+
+        if not self.table.version:
+            never_heard = ("timestamp(NULL) AS last_report", "int(NULL) AS silent_days")
+            self.table.replace(registry.selectExpr("*", *never_heard))
+        return Job(last_reports, Sink(refresh, self.table.has), self._checkpoint, mode="complete")
+
+    def _silent(self, last_reports: DataFrame, registry: DataFrame) -> DataFrame:
+        clock = last_reports.agg(F.max("last_report")).scalar()
+        silence = (F.unix_seconds(clock) - F.unix_seconds("last_report")) / utc.SECONDS_PER_DAY
+        return (
+            registry.join(last_reports, "country_code", "left")
+            .withColumn("silent_days", silence)
+            .where(F.col("last_report").isNull() | (F.col("silent_days") > self._limit_days))
+            .withColumn("silent_days", F.floor("silent_days").cast("int"))
+        )
 
 
 def stream_latest_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the table of every country's latest record from the feed, and return it."""
-    folder = run_folder(spark, "latest-records")
-    table = KeyedTable(spark, f"{folder}/table", ["country_code"])
-    messages = stream_table(spark, data_dir, "feed_messages")
-    runner.await_all([start_latest_records(messages, table, f"{folder}/checkpoint")])
-    return table.read()
+    records = LatestRecords(spark, run_folder(spark, "latest-records"))
+    records.job(stream_table(spark, data_dir, "feed_messages")).run()
+    return records.table.read()
 
 
 def stream_sliding_14d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each continent's 14-day sums, moving on by one day, from the feed, and return them."""
-    folder = run_folder(spark, "sliding-sums")
-    table = SnapshotTable(spark, f"{folder}/table")
+    sums = SlidingSums(spark, run_folder(spark, "sliding-sums"))
     messages = stream_table(spark, data_dir, "feed_messages")
-    continents = read_table(spark, data_dir, "continent_map")
-    runner.await_all([start_sliding_sums(messages, continents, table, f"{folder}/checkpoint")])
-    return table.read()
+    sums.job(messages, read_table(spark, data_dir, "continent_map")).run()
+    return sums.table.read()
 
 
 def stream_silent_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the list of countries that stopped reporting or never started, and return it."""
-    folder = run_folder(spark, "silent-countries")
-    table = SnapshotTable(spark, f"{folder}/table")
+    silent = SilentCountries(spark, run_folder(spark, "silent-countries"))
     messages = stream_table(spark, data_dir, "feed_messages")
-    registry = read_table(spark, data_dir, "country_registry")
-    runner.await_all([start_silent_list(messages, registry, table, f"{folder}/checkpoint")])
-    return table.read()
+    silent.job(messages, read_table(spark, data_dir, "country_registry")).run()
+    return silent.table.read()

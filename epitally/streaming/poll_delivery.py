@@ -8,22 +8,23 @@ matching message turns up later.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from epitally.formats import feed_lines, summary_documents
 from epitally.functions import utc
+from epitally.operators.lookups import join_totals
 from epitally.operators.nearby import events_near
 from epitally.operators.versions import REPORT_KEY, identified
 from epitally.sources.inputs import stream_table
 from epitally.sources.snapshots import KeyedTable
 from epitally.sources.topics import BatchId
 from epitally.sources.workspace import cached, run_folder
-from epitally.streaming import runner
+from epitally.streaming.jobs import Job, Sink
 
 # A message matches an entry with its code and time if it arrived within this time of the poll.
 TOLERANCE_SECONDS = 3600
 
-_ENTRY = ("poll_id", "entry_index", *REPORT_KEY, "polled_at")
+_ENTRY_KEY = ("poll_id", "entry_index")
+_ENTRY = (*_ENTRY_KEY, *REPORT_KEY, "polled_at")
 _ARRIVAL = ("message_id", *REPORT_KEY, "broker_time")
 
 
@@ -31,17 +32,13 @@ class PollDelivery:
     """The keyed table ``deliveries`` with a row per polled entry, and the feed's ``arrivals``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.deliveries = KeyedTable(
-            spark, f"{path}/deliveries", ["poll_id", "entry_index"], utc.week_of("polled_at")
-        )
-        self.arrivals = KeyedTable(
-            spark, f"{path}/arrivals", ["message_id"], utc.week_of("broker_time")
-        )
-
-    def start(
-        self, polls: DataFrame, messages: DataFrame, checkpoint: str, interval: str | None = None
-    ) -> StreamingQuery:
-        """Start or resume matching a stream of polls with a stream of feed messages."""
+        polled, arrived = utc.week_of("polled_at"), utc.week_of("broker_time")
+        self.deliveries = KeyedTable(spark, f"{path}/deliveries", _ENTRY_KEY, polled, gather=True)
+        self.arrivals = KeyedTable(spark, f"{path}/arrivals", ["message_id"], arrived, gather=True)
+        self._checkpoint = f"{path}/checkpoint"
+
+    def job(self, polls: DataFrame, messages: DataFrame) -> Job:
+        """Matches a stream of polls with a stream of feed messages, whichever is ahead."""
 
         def side(records: DataFrame, columns: tuple[str, ...]) -> DataFrame:
             timed = records.withColumnRenamed("extracted_timestamp", "report_time")
@@ -52,8 +49,7 @@ class PollDelivery:
         self.arrivals.create(arrivals.schema)
         self.deliveries.create(match_entries(entries, arrivals).schema)
         both = entries.unionByName(arrivals, allowMissingColumns=True)
-        sink = runner.Sink(self._apply, self.deliveries.has)
-        return runner.start(both, sink, checkpoint, interval=interval)
+        return Job(both, Sink(self._apply, self.deliveries.has), self._checkpoint)
 
     def _apply(self, both: DataFrame, batch: BatchId) -> None:
         with cached(both):
@@ -81,16 +77,14 @@ def match_entries(entries: DataFrame, arrivals: DataFrame) -> DataFrame:
         REPORT_KEY,
         TOLERANCE_SECONDS,
     ).toDF(*REPORT_KEY, "polled_at", "match_count", "first_arrival")
-    return entries.join(matches.hint("rebalance"), [*REPORT_KEY, "polled_at"]).select(
+    return join_totals(entries, matches, [*REPORT_KEY, "polled_at"]).select(
         *_ENTRY, "match_count", "first_arrival"
     )
 
 
 def stream_poll_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every polled entry, the feed messages that carried it within an hour of the poll."""
-    folder = run_folder(spark, "poll-delivery")
-    tables = PollDelivery(spark, folder)
+    tables = PollDelivery(spark, run_folder(spark, "poll-delivery"))
     polls = stream_table(spark, data_dir, "summary_polls")
-    messages = stream_table(spark, data_dir, "feed_messages")
-    runner.await_all([tables.start(polls, messages, f"{folder}/checkpoint")])
+    tables.job(polls, stream_table(spark, data_dir, "feed_messages")).run()
     return tables.deliveries.read().drop("polled_at")

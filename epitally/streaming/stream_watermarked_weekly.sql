@@ -1,14 +1,4 @@
--- A batch drops records by the watermark under which the batch before it freed state.
--- needs: feed_records
-WITH batches AS (
-    SELECT
-        arrival_month,
-        max(max(extracted_timestamp)) OVER (
-            ORDER BY arrival_month ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING
-        ) - INTERVAL 7 DAYS AS freed_until
-    FROM feed_records
-    GROUP BY arrival_month
-)
+-- needs: feed_records, monthly_batches
 SELECT
     country_code,
     country_name,
@@ -16,6 +6,6 @@ SELECT
     count(*) AS record_count,
     sum(country_new_confirmed)::BIGINT AS weekly_new_cases
 FROM feed_records
-JOIN batches USING (arrival_month)
-WHERE week_start + INTERVAL 7 DAYS > coalesce(freed_until, '-infinity')
+JOIN monthly_batches USING (arrival_month)
+WHERE week_start + INTERVAL 7 DAYS > coalesce(newest_for_dropping - INTERVAL 7 DAYS, '-infinity')
 GROUP BY ALL

@@ -4,7 +4,6 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from epitally.formats import feed_lines
 from epitally.functions import utc
@@ -14,7 +13,7 @@ from epitally.sources.inputs import read_table
 from epitally.sources.replay import Replay
 from epitally.sources.snapshots import KeyedTable
 from epitally.sources.workspace import run_folder
-from epitally.streaming import runner
+from epitally.streaming.jobs import Job, upsert_sink
 
 _KEY = WEEKLY_METRICS.key
 
@@ -22,37 +21,33 @@ _KEY = WEEKLY_METRICS.key
 DRILL_STOP = datetime(2024, 6, 1, tzinfo=UTC)
 
 
-def weekly_counts_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that ``start_weekly_counts`` keeps."""
-    return KeyedTable(spark, path, _KEY, utc.month_of("window_start"))
-
-
-def start_weekly_counts(
-    messages: DataFrame,
-    table: KeyedTable,
-    checkpoint: str,
-    drop_late: bool = False,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Start or resume counting. Every message counts, and a batch writes only what it changed.
+class WeeklyCounts:
+    """A ``table`` in which every message counts, and its checkpoint, below ``path``.
 
     With ``drop_late``, a week's state is freed once the feed is 7 days past its end, and records
     that come after that are dropped.
     """
-    records = feed_lines.parse(messages)
-    if drop_late:
-        records = records.withWatermark("extracted_timestamp", f"{utc.WEEK_DAYS} days")
-    counts = per_window(
-        records,
-        ["country_code", "country_name"],
-        utc.WEEK_DAYS,
-        record_count=F.count("*"),
-        weekly_new_cases=F.try_sum("country_new_confirmed"),
-        weekly_new_deaths=F.try_sum("country_new_deaths"),
-    ).drop("window_end")
-    table.create(counts.schema)
-    sink = runner.upsert_sink(table)
-    return runner.start(counts, sink, checkpoint, mode="update", interval=interval)
+
+    def __init__(self, spark: SparkSession, path: str, drop_late: bool = False) -> None:
+        self.table = KeyedTable(spark, f"{path}/table", _KEY, utc.month_of("window_start"))
+        self._checkpoint = f"{path}/checkpoint"
+        self._drop_late = drop_late
+
+    def job(self, messages: DataFrame) -> Job:
+        """Writes only the rows that each batch of feed messages changes."""
+        records = feed_lines.parse(messages)
+        if self._drop_late:
+            records = records.withWatermark("extracted_timestamp", f"{utc.WEEK_DAYS} days")
+        counts = per_window(
+            records,
+            ["country_code", "country_name"],
+            utc.WEEK_DAYS,
+            record_count=F.count("*"),
+            weekly_new_cases=F.try_sum("country_new_confirmed"),
+            weekly_new_deaths=F.try_sum("country_new_deaths"),
+        ).drop("window_end")
+        self.table.create(counts.schema)
+        return Job(counts, upsert_sink(self.table), self._checkpoint, mode="update")
 
 
 def restart_drill(messages: DataFrame, folder: str, stop: datetime = DRILL_STOP) -> DataFrame:
@@ -61,14 +56,13 @@ def restart_drill(messages: DataFrame, folder: str, stop: datetime = DRILL_STOP)
     Returns the final counts, each with the ``records_at_stop`` that the first run had published.
     """
     phase = F.when(F.col("broker_time") < F.lit(stop), "before").otherwise("after")
-    replay = Replay(messages, phase, f"{folder}/feed")
-    table = weekly_counts_table(messages.sparkSession, f"{folder}/weekly")
+    replay = Replay(messages.select("payload", "broker_time"), phase, f"{folder}/feed")
 
     def run(load: str) -> DataFrame:
         replay.deliver(load)
-        stream = replay.topic.stream()
-        runner.await_all([start_weekly_counts(stream, table, f"{folder}/checkpoint")])
-        return table.read()
+        counts = WeeklyCounts(messages.sparkSession, folder)
+        counts.job(replay.topic.stream()).run()
+        return counts.table.read()
 
     at_stop = run("before").alias("at_stop")
     final = run("after").alias("final")
@@ -86,13 +80,8 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watermarked_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the feed a month at a time through the weekly count with bounded state."""
     folder = run_folder(spark, "watermarked")
-    messages = read_table(spark, data_dir, "feed_messages")
-    replay = Replay(messages, utc.month_of("broker_time"), f"{folder}/feed")
-    table = weekly_counts_table(spark, f"{folder}/weekly")
-    runner.play(
-        replay,
-        lambda stream, interval: start_weekly_counts(
-            stream, table, f"{folder}/checkpoint", drop_late=True, interval=interval
-        ),
-    )
-    return table.read().drop("weekly_new_deaths")
+    messages = read_table(spark, data_dir, "feed_messages").select("payload", "broker_time")
+    replay = Replay.by_month(messages, f"{folder}/feed")
+    counts = WeeklyCounts(spark, folder, drop_late=True)
+    counts.job(replay.topic.stream()).play(replay)
+    return counts.table.read().drop("weekly_new_deaths")
