@@ -50,7 +50,7 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 def add_file(folder: Path, table: str, rows: Iterable[Sequence]) -> None:
     """Add a file of an input table's rows to a folder that a stream reads."""
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     draft = folder / "_draft"
     pq.write_table(arrow_table(SCHEMAS[table], rows), draft)
     draft.rename(folder / f"{next(_ids)}.parquet")

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,20 +11,27 @@ from pyspark.sql import SparkSession
 from tests import awkward
 from tests.building import write_tables
 
+# The tests run many short queries, on which the optimizing compiler never pays off.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+_CONCURRENT_CASES = 6
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A plain session in a zone with daylight saving time, on which no result may depend."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -46,6 +54,23 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.set(key, value)
 
 
+@pytest.fixture(scope="module")
+def start_cases(request: pytest.FixtureRequest) -> Iterator[Callable[[Callable], dict]]:
+    """Start a function for the ``case`` of each selected test of a module, several at a time.
+
+    A small Spark job leaves most cores idle. Each test then waits for the future of its own case.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params["case"] for item in selected if "case" in item.fixturenames]
+    pool = ThreadPoolExecutor(_CONCURRENT_CASES)
+
+    def start(work: Callable) -> dict[object, Future]:
+        return {case: pool.submit(work, case) for case in dict.fromkeys(cases)}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 def _given(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 

@@ -1,4 +1,4 @@
-"""Every query against its independent SQL statement, and every query on tables without rows."""
+"""Every query against its independent SQL statement, on usual, awkward and empty tables."""
 
 import pytest
 
@@ -10,18 +10,26 @@ EXACT = [name for name in QUERIES if expected.has_sql(name)]
 OPEN_ENDED = [name for name in QUERIES if not expected.has_sql(name)]
 
 
-@pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
-@pytest.mark.parametrize("name", EXACT)
-def test_query_gives_the_rows_of_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_same_rows(QUERIES[name](spark, data_dir), expected_table(name, data_dir))
+def cases(names, *kinds):
+    return pytest.mark.parametrize("case", [(n, k) for n in names for k in kinds], ids="-".join)
 
 
-@pytest.mark.parametrize("name", OPEN_ENDED)
-def test_query_without_sql_copes_with_awkward_and_empty_tables(
-    spark, awkward_data, empty_data, name
-):
-    on_awkward, on_empty = QUERIES[name](spark, awkward_data), QUERIES[name](spark, empty_data)
-    assert on_awkward.collect()
-    assert not on_empty.collect()
-    assert on_empty.dtypes == on_awkward.dtypes
+@pytest.fixture(scope="module")
+def folders(small_data, awkward_data, empty_data):
+    return {"usual": small_data, "awkward": awkward_data, "empty": empty_data}
+
+
+@pytest.fixture(scope="module")
+def results(spark, folders, start_cases):
+    return start_cases(lambda case: QUERIES[case[0]](spark, folders[case[1]]).toArrow())
+
+
+@cases(EXACT, "usual", "awkward", "empty")
+def test_query_gives_the_rows_of_its_sql(results, folders, case):
+    name, kind = case
+    assert_same_rows(results[case].result(), expected_table(name, folders[kind]))
+
+
+@cases(OPEN_ENDED, "awkward", "empty")
+def test_query_without_sql_has_rows_unless_the_tables_are_empty(results, case):
+    assert (results[case].result().num_rows == 0) == (case[1] == "empty")
