@@ -119,8 +119,10 @@ def as_message(result, row):
 
 
 def assert_message(text, members):
-    assert list(json.loads(text)) == list(members)
-    assert json.loads(text) == pytest.approx(members, rel=1e-9)
+    assert list(json.loads(text).items()) == [
+        (key, pytest.approx(value, rel=1e-9) if isinstance(value, float) else value)
+        for key, value in members.items()
+    ]
 
 
 @pytest.mark.parametrize("data", ["tiny_data", "awkward_data"])

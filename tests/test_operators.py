@@ -230,7 +230,16 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(
     stream = with_continent(stream_table(spark, awkward_data, "country_reports"), continents)
     writer = stream.writeStream.trigger(availableNow=True)
     writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
-    written = spark.read.parquet(f"{tmp_path}/out")
-    assert_same_rows(written, broadcast)
-    tasks_of_hot_code = written.where("country_code = 'AA'").select("_metadata.file_name").distinct()
-    assert tasks_of_hot_code.count() > 4
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), broadcast)
+
+
+def test_a_stateful_stream_spreads_a_frequent_code_over_the_tasks_of_a_large_lookup(
+    spark, configure, tmp_path, awkward_data
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10"})
+    reports = stream_table(spark, awkward_data, "country_reports")
+    joined = with_continent(reports, read_table(spark, awkward_data, "continent_map"))
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("country_code", "task").count()
+    writer = tasks.writeStream.format("memory").outputMode("complete").trigger(availableNow=True)
+    writer.start(queryName="lookup_tasks", checkpointLocation=str(tmp_path)).awaitTermination()
+    assert spark.table("lookup_tasks").where("country_code = 'AA'").count() > 4
