@@ -2,23 +2,23 @@
 
 The vectors are divided among the cells of some pivots, and crowded cells into blocks of bounded
 size. Each vector first searches its own block. What it finds there sets a bar, and it then visits
-only the blocks of cells that could hold something above the bar: a vector of another cell lies
-behind the plane that bisects the two pivots, so it is at least as far away as that plane.
+only the cells that could hold something above the bar: a vector of another cell lies behind the
+plane that bisects the two pivots, so it is at least as far away as that plane.
 """
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitally.operators.lookups import join_totals
 from epitally.operators.ranking import top_per_group
 from epitally.sources.workspace import materialize
 
-# The pivots go to every task, so their number is bounded.
-_MAX_PIVOTS = 2048
+# The pivots, and tables with a row per cell, go to every task, so their number is bounded.
+_MAX_PIVOTS = 4096
 
 # A block's visitors are spread over enough tasks that none gets many more than this.
 _VISITORS_PER_TASK = 100_000
@@ -27,23 +27,9 @@ _VISITORS_PER_TASK = 100_000
 _CHUNK_ROWS = 512
 
 _MATCH_SCHEMA = "id string, neighbours array<string>, similarities array<double>"
-_SEARCHED_SCHEMA = f"{_MATCH_SCHEMA}, vector array<double>, block int, bar double, visits array<int>"
-
-
-@dataclass(frozen=True)
-class _Cells:
-    pivots: np.ndarray
-    cell_of_block: np.ndarray
-
-    def blocks_to_visit(self, vectors: np.ndarray, bars: np.ndarray, home: int) -> list[np.ndarray]:
-        """For each vector of the block ``home``, the other blocks that might beat its bar."""
-        towards_home = self.pivots[self.cell_of_block[home]] - self.pivots
-        lengths = np.linalg.norm(towards_home, axis=1)
-        to_plane = vectors @ towards_home.T / np.where(lengths > 1e-9, lengths, np.inf)
-        best_possible = np.sqrt(1 - np.clip(to_plane, 0, 1) ** 2)
-        promising = (best_possible > bars[:, None])[:, self.cell_of_block]
-        promising[:, home] = False
-        return [np.flatnonzero(blocks) for blocks in promising]
+_SEARCHED_SCHEMA = (
+    f"{_MATCH_SCHEMA}, vector array<double>, cell int, block bigint, bar double, visits array<int>"
+)
 
 
 def nearest_neighbours(
@@ -52,60 +38,92 @@ def nearest_neighbours(
     """For stored rows of a text ``id`` and a unit ``vector``, the ``count`` most similar others.
 
     Gives ``id``, ``neighbour``, their exact ``similarity`` and ``place``. A vector is passed over
-    only if it would beat the last place by no more than ``slack``. With some slack, a crowd of
-    nearly equal vectors needs no search beyond its own blocks.
-    """
-    total = points.count()
-    blocked, cells = _divide(points, total, block_rows)
-
-    def search_home(members: pd.DataFrame) -> pd.DataFrame:
-        found = _search(members.assign(bar=-np.inf), members, count)
-        last = [row[-1] if len(row) == count else -np.inf for row in found.similarities]
-        bars = np.array(last) + slack
-        visits = cells.blocks_to_visit(np.stack(members.vector), bars, members.block.iloc[0])
-        return found.assign(vector=members.vector, block=members.block, bar=bars, visits=visits)
-
-    def search_away(visitors: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-        return _search(visitors, members, count)
+    only if it would beat the last place by no more than ``slack``.
 
-    at_home = blocked.groupBy("block").applyInPandas(search_home, _SEARCHED_SCHEMA)
-    at_home = materialize(at_home, "neighbours")
-    lanes = max(1, math.ceil(total / _VISITORS_PER_TASK))
-    visitors = at_home.selectExpr(
-        "explode(visits) AS block", f"pmod(hash(id), {lanes}) AS lane", "id", "vector", "bar"
-    )
-    hosts = at_home.selectExpr("block", f"explode(sequence(0, {lanes - 1}))", "id", "vector")
-    away = (
-        visitors.groupBy("block", "lane")
-        .cogroup(hosts.toDF("block", "lane", "id", "vector").groupBy("block", "lane"))
-        .applyInPandas(search_away, _MATCH_SCHEMA)
+    Of a vector's copies, only the first ``count + 1`` are searched. The others can be nobody's
+    neighbour, and their own neighbours are the first copies.
+    """
+    shaped = points.withColumn("shape", F.col("vector").cast("array<float>"))
+    leading = materialize(top_per_group(shaped, "shape", [F.asc("id")], count + 1), "points")
+    crowds = leading.groupBy("shape").agg(F.sort_array(F.collect_list("id")).alias("first_ids"))
+    further_copies = (
+        join_totals(shaped, crowds.where(F.size("first_ids") > count), ["shape"])
+        .where(~F.array_contains("first_ids", F.col("id")))
+        .select("id", F.posexplode(F.slice("first_ids", 1, count)).alias("index", "neighbour"))
+        .selectExpr("id", "neighbour", "1D AS similarity", "index + 1 AS place")
     )
+    at_home = _search_at_home(leading.select("id", "vector"), count, slack, block_rows)
+    away = _search_away(at_home, count)
     matches = (
         away.unionByName(at_home.select(*away.columns))
         .select("id", F.inline(F.arrays_zip("neighbours", "similarities")))
         .toDF("id", "neighbour", "similarity")
     )
-    return top_per_group(matches, "id", [F.desc("similarity"), F.asc("neighbour")], count)
+    best = top_per_group(matches, "id", [F.desc("similarity"), F.asc("neighbour")], count)
+    return best.union(further_copies)
 
 
-def _divide(points: DataFrame, total: int, block_rows: int) -> tuple[DataFrame, _Cells]:
-    """Give each point the ``block`` in the cell of its nearest pivot."""
-    pivot_count = min(_MAX_PIVOTS, math.ceil(math.sqrt(total) / 2))
+def _search_at_home(points: DataFrame, count: int, slack: float, block_rows: int) -> DataFrame:
+    """Each point with its ``cell`` and ``block``, its matches there, and the cells it ``visits``."""
+    pivot_count = min(_MAX_PIVOTS, math.ceil(math.sqrt(points.count()) / 2))
     chosen = points.orderBy(F.xxhash64("id")).limit(pivot_count).collect()
     pivots = np.array([row.vector for row in chosen])
 
     @F.pandas_udf("int")
     def nearest_pivot(vectors: pd.Series) -> pd.Series:
-        return pd.Series((np.stack(vectors) @ pivots.T).argmax(axis=1))
+        chunks = np.array_split(np.stack(vectors), math.ceil(len(vectors) / _CHUNK_ROWS))
+        return pd.Series(np.concatenate([(chunk @ pivots.T).argmax(axis=1) for chunk in chunks]))
+
+    def search(members: pd.DataFrame) -> pd.DataFrame:
+        found = _search(members.assign(bar=-np.inf), members, count)
+        last = [row[-1] if len(row) == count else -np.inf for row in found.similarities]
+        bars = np.array(last) + slack
+        reach = _best_possible(np.stack(members.vector), pivots, members.cell.iloc[0])
+        visits = [np.flatnonzero(cells) for cells in reach > bars[:, None]]
+        return found.assign(**members.drop(columns="id"), bar=bars, visits=visits)
 
     placed = points.withColumn("cell", nearest_pivot("vector"))
-    sizes = dict(placed.groupBy("cell").count().collect())
-    blocks = [math.ceil(sizes.get(cell, 0) / block_rows) for cell in range(pivot_count)]
-    first_blocks = np.cumsum([0, *blocks]).tolist()
-    first, after = (F.lit(first_blocks)[F.col("cell") + step] for step in (0, 1))
-    block = (first + F.pmod(F.xxhash64("id", "cell"), after - first)).cast("int")
-    cells = _Cells(pivots, np.repeat(np.arange(pivot_count), blocks))
-    return placed.select("id", "vector", block.alias("block")), cells
+    cells = placed.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    blocked = placed.join(F.broadcast(cells), "cell", "left").select(
+        *placed.columns, F.pmod(F.xxhash64("id", "cell"), "blocks").alias("block")
+    )
+    searched = blocked.groupBy("cell", "block").applyInPandas(search, _SEARCHED_SCHEMA)
+    return materialize(searched, "neighbours")
+
+
+def _best_possible(vectors: np.ndarray, pivots: np.ndarray, home: int) -> np.ndarray:
+    """For each vector of the cell ``home`` and each cell, a similarity that no member exceeds."""
+    towards_home = pivots[home] - pivots
+    lengths = np.linalg.norm(towards_home, axis=1)
+    to_plane = vectors @ towards_home.T / np.where(lengths > 1e-9, lengths, np.inf)
+    return np.sqrt(1 - np.clip(to_plane, 0, 1) ** 2)
+
+
+def _search_away(points: DataFrame, count: int) -> DataFrame:
+    """The matches above each point's bar in every other block of the cells that it visits."""
+
+    def search(visitors: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        return _search(visitors, members, count)
+
+    visits = points.selectExpr(
+        "id", "vector", "bar", "struct(cell, block) AS home", "explode(visits) AS cell"
+    )
+    blocks = points.groupBy("cell").agg(F.max("block").alias("last_block"))
+    lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / _VISITORS_PER_TASK).alias("lanes"))
+    visitors = (
+        visits.join(F.broadcast(blocks), "cell")
+        .join(F.broadcast(lanes), "cell")
+        .selectExpr("*", "explode(sequence(0, last_block)) AS block")
+        .where("struct(cell, block) <> home")
+        .selectExpr("cell", "block", "pmod(hash(id), lanes) AS lane", "id", "vector", "bar")
+    )
+    task = ("cell", "block", "lane")
+    hosts = (
+        points.join(F.broadcast(lanes), "cell")
+        .selectExpr("cell", "block", "explode(sequence(0, lanes - 1))", "id", "vector")
+        .toDF(*task, "id", "vector")
+    )
+    return visitors.groupBy(*task).cogroup(hosts.groupBy(*task)).applyInPandas(search, _MATCH_SCHEMA)
 
 
 def _search(queries: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:

@@ -13,11 +13,6 @@ from epitally.model import COUNTS, GLOBAL_CODE
 
 REPORT_KEY = ("country_code", "report_time")
 
-# Up to this many columns of these types are picked one by one, which Spark does in a hash table.
-# Other rows are cheaper to pick whole, although that takes a sort.
-_NARROW_COLUMNS = 4
-_NARROW_TYPES = {"bigint", "timestamp"}
-
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str], **extra: Column) -> DataFrame:
     """Per key, the whole row that is greatest in ``order``.
@@ -28,14 +23,14 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str], **extra: C
     shuffle and a key with very many versions costs no more than others. The ``order`` columns must
     not be null, and rows of a key that tie in them must be copies.
     """
-    types = {name: kind for name, kind in rows.dtypes if name not in {*key, *extra}}
-    extras = [aggregate.alias(name) for name, aggregate in extra.items()]
-    if len(order) == 1 and len(types) <= _NARROW_COLUMNS and {*types.values()} <= _NARROW_TYPES:
-        picks = [F.max_by(name, order[0]).alias(name) for name in types]
-        return rows.groupBy(*key).agg(*picks, *extras)
-    ranked = F.struct(*order, *[name for name in types if name not in order])
-    reduced = rows.groupBy(*key).agg(F.max(ranked).alias("_row"), *extras)
-    return reduced.select(*key, *[f"_row.{name}" for name in types], *extra)
+    picked = [name for name in rows.columns if name not in {*key, *extra}]
+    ranked = F.struct(*order, *[name for name in picked if name not in order])
+    # The aggregation sorts by the key. Times go first, since rows come nearly in their order.
+    types = dict(rows.dtypes)
+    reduced = rows.groupBy(*sorted(key, key=lambda name: types[name] != "timestamp")).agg(
+        F.max(ranked).alias("_row"), *[aggregate.alias(name) for name, aggregate in extra.items()]
+    )
+    return reduced.select(*key, *[f"_row.{name}" for name in picked], *extra)
 
 
 def as_reports(records: DataFrame, *keep: str) -> DataFrame:

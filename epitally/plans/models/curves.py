@@ -54,7 +54,10 @@ def cluster(curves: DataFrame, clusters: int = 6) -> DataFrame:
         return curves.selectExpr("country_code", "0 AS cluster_id", "0D AS distance")
     points = curves.withColumn("features", array_to_vector("curve"))
     for seed, passes in enumerate(_SEEDING_PASSES):
-        k_means = KMeans(k=clusters, initSteps=passes, maxIter=100, tol=1e-3, seed=seed)
+        # The default block solver fails on fewer distinct curves than clusters.
+        k_means = KMeans(
+            k=clusters, initSteps=passes, maxIter=100, tol=1e-3, seed=seed, solver="row"
+        )
         assigned = k_means.fit(points).transform(points)
         means = assigned.groupBy("prediction").agg(Summarizer.mean(F.col("features"))).collect()
         if len(means) == clusters:

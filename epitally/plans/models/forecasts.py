@@ -1,4 +1,4 @@
-"""Predict each country's next week from the shape of its last four.
+"""Predict each country's next week from its recent growth and its place in the wave.
 
 One model serves all countries. Its features are ratios on a log scale, so it does not depend on a
 country's size, and small countries profit from what large ones show. It is trained on the weeks
@@ -6,6 +6,7 @@ before the test weeks, and every feature comes from reports before the week that
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -20,8 +21,12 @@ from epitally.sources.workspace import materialize
 TEST_WEEKS = 4
 SURGE_FACTOR = 1.25
 
+# A wave takes about a quarter. The features are the weekly growth rates of one wave, and how the
+# current level compares with those of the last two.
+_WAVE_WEEKS = 13
+
 # With fewer training examples than this, no model is fitted and a plain baseline stands in.
-_MIN_EXAMPLES = 50
+_MIN_EXAMPLES = 200
 
 # Log ratios are cut off here, so that a data error cannot dominate a fit or a prediction.
 _MAX_LOG_RATIO = 1.5
@@ -76,12 +81,17 @@ def _weekly_levels(reports: DataFrame) -> DataFrame:
 
 
 def _with_features(weeks: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("country_code").orderBy("week")
+
     def shifted(column: str, by: int) -> Column:
-        week = Window.partitionBy("country_code").orderBy("week").rangeBetween(by, by)
-        return F.max(column).over(week)
+        return F.max(column).over(in_order.rangeBetween(by, by))
 
+    levels = [shifted("level", -ago) for ago in range(_WAVE_WEEKS)]
+    height, two_waves = F.log1p("level"), in_order.rangeBetween(1 - 2 * _WAVE_WEEKS, 0)
     features = F.array(
-        *[_log_ratio(shifted("level", -ago), shifted("level", -ago - 1)) for ago in range(3)],
+        *[_log_ratio(later, earlier) for later, earlier in pairwise(levels)],
+        *[_clipped(height - usual(height).over(two_waves)) for usual in (F.min, F.avg, F.max)],
+        _log_ratio("early_level", shifted("early_level", -1)),
         _log_ratio("late_level", shifted("late_level", -1)),
         _log_ratio("late_level", "early_level"),
         _log_ratio("median_level", "level"),

@@ -66,21 +66,28 @@ class ClosedWindows:
         week = utc.week_start("extracted_timestamp")
         # Null for a record without a time, which thus moves the clock but goes to neither output.
         is_late = self._closing(week) <= arrival
-        counted = records.where(~is_late).select(
-            "continent", week, F.lit(1), "country_new_confirmed", "country_new_deaths"
+        # One pass sums the timely records and keeps each late one as a group of its own.
+        late = F.when(is_late, F.struct(*StructType.fromDDL(LATE_SCHEMA).names)).alias("late")
+        tallies = records.groupBy("continent", week.alias("window_start"), late).agg(
+            F.count("*").alias("record_count"),
+            F.try_sum("country_new_confirmed").alias("continent_new_cases"),
+            F.try_sum("country_new_deaths").alias("continent_new_deaths"),
+            F.max(arrival).alias("arrival"),
         )
         state = self.open_windows.read()
+        counted = tallies.where("late IS NULL AND window_start IS NOT NULL")
         windows = (
-            state.union(counted)
+            state.union(counted.select(*state.columns))
             .groupBy(*state.columns[:2])
             .agg(*[F.try_sum(name).alias(name) for name in state.columns[2:]])
         )
-        with cached(records), cached(windows):
-            clock = records.agg(F.coalesce(F.max(arrival), F.lit(clock_before))).first()[0]
+        late_records = tallies.where("late IS NOT NULL").select("late.*")
+        with cached(tallies):
+            clock = tallies.agg(F.coalesce(F.max("arrival"), F.lit(clock_before))).first()[0]
             is_closed = self._closing("window_start") <= clock
             in_parallel(
                 self._spark,
-                lambda: self._append("late", records.where(is_late), batch),
+                lambda: self._append("late", late_records, batch),
                 lambda: self._append("closed", windows.where(is_closed), batch),
             )
             progress = {**progress_of(batch), _CLOCK: clock}

@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, compress, groupby, pairwise
 
 import numpy as np
 import pytest
@@ -19,10 +19,11 @@ from epitally.operators.monotone import chain_lengths, longest_non_decreasing, p
 from epitally.operators.nearby import events_near
 from epitally.operators.neighbours import nearest_neighbours
 from epitally.operators.versions import latest
+from epitally.plans.quality.archive import repair_totals
 from epitally.sources.continents import iso_continents
 from epitally.sources.inputs import read_table, stream_table
 from tests.building import at, frame
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, expected_table, tuples
 
 SERIES = "key string, position bigint, value bigint"
 BLOCK_WIDTHS = [1, 7, 1000]
@@ -129,6 +130,20 @@ def test_longest_non_decreasing_is_exact_however_a_series_is_cut(spark, slab_row
         assert {row[-1] for row in found if row[0] == key} == {len(kept)}
 
 
+@pytest.mark.parametrize("data", ["tiny_data", "awkward_data"])
+def test_repaired_totals_keep_as_many_reports_as_possible(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    found = tuples(repair_totals(spark, data_dir))
+    reports = expected_table("standing_reports", data_dir)
+    totals = reports.select(["country_code", "report_time", "total_confirmed"]).drop_null()
+    assert [row[:3] for row in found] == tuples(totals)
+    for _, group in groupby(found, key=lambda row: row[0]):
+        _, _, values, marks, counts = zip(*group, strict=True)
+        kept = list(compress(values, marks))
+        assert kept == sorted(kept)
+        assert {*counts, len(kept)} == {longest_chain(values)}
+
+
 def test_components_follow_long_chains_hubs_and_cycles(spark):
     chain = random.Random(3).sample(range(100, 140), 40)
     hub = [(250, spoke) for spoke in range(200, 300)]
@@ -179,7 +194,8 @@ def test_heavy_hitters_stay_within_their_bound_over_many_batches(spark):
 
 
 @pytest.mark.parametrize(("points", "block_rows"), [(1, 10), (4, 10), (300, 12)])
-def test_nearest_neighbours_equal_a_comparison_of_all_pairs(spark, points, block_rows):
+def test_nearest_neighbours_equal_a_comparison_of_all_pairs(spark, monkeypatch, points, block_rows):
+    monkeypatch.setattr("epitally.operators.neighbours._VISITORS_PER_TASK", 40)
     vectors = np.random.default_rng(6).random((points, 5)) ** 3
     vectors[: points // 3] = vectors[0]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
