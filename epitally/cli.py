@@ -96,8 +96,7 @@ def analyse(spark: SparkSession, args: Arguments) -> None:
 def land(spark: SparkSession, args: Arguments) -> None:
     """Land the result topics as the files of the text tables."""
     topics = {
-        result: open_topic(spark, f"{args.topics}/{result.name}").stream()
-        for result in _results(args)
+        result: open_topic(spark, args.topics, result.name).stream() for result in _results(args)
     }
     landing_job(topics, TextTables(spark, args.tables), args.checkpoint).run(args.interval)
 

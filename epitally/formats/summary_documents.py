@@ -16,6 +16,9 @@ COUNT_KEYS = {
     "total_recovered": "TotalRecovered",
 }
 
+# A document is one value that one task builds. With this many entries it has about 250 MB.
+PAGE_ENTRIES = 1_000_000
+
 # Every leaf is read as text and typed afterwards, so that one bad value spoils no other.
 _FIGURES = ", ".join(f"{key}: string" for key in (*COUNT_KEYS.values(), "Date"))
 _GLOBAL = f"struct<{_FIGURES}>"
@@ -103,18 +106,26 @@ def flatten(polls: DataFrame) -> DataFrame:
     )
 
 
-def build(reports: DataFrame) -> DataFrame:
+def build(reports: DataFrame, page_entries: int = PAGE_ENTRIES) -> DataFrame:
     """One compact ``document`` per report time, from reports that are unique per code and time.
 
-    Global sums the counts. Countries lists the reports by code, so a document holds at most one
-    entry per country.
+    Global sums the counts and Countries lists the reports by code. A time with more than
+    ``page_entries`` countries gets several documents of about that size, each with the Global block
+    of the whole time, so they flatten to the same records.
     """
-    date = utc.iso_text("report_time").alias("Date")
+    sums = F.struct(*[F.sum(count).alias(key) for count, key in COUNT_KEYS.items()])
+    crowded = (
+        reports.groupBy("report_time")
+        .agg(F.ceil(F.count("*") / page_entries).alias("pages"), sums.alias("whole_sums"))
+        .where("pages > 1")
+    )
     report = F.struct("country_code", "country_name", *COUNT_KEYS)
-    per_time = reports.groupBy("report_time").agg(
-        F.count("*").alias("country_count"),
-        F.sort_array(F.collect_list(report)).alias("reports"),
-        *[F.sum(count).alias(key) for count, key in COUNT_KEYS.items()],
+    pages = (
+        # There is less than one crowded time per ``page_entries`` reports, and usually none.
+        reports.join(F.broadcast(crowded), "report_time", "left")
+        .groupBy("report_time", F.pmod(F.xxhash64("country_code"), "pages"), "whole_sums")
+        .agg(F.sort_array(F.collect_list(report)).alias("reports"), sums.alias("sums"))
+        .withColumn("Date", utc.iso_text("report_time"))
     )
 
     def entry(country: Column) -> Column:
@@ -127,11 +138,11 @@ def build(reports: DataFrame) -> DataFrame:
         )
 
     document = F.struct(
-        F.struct(*COUNT_KEYS.values(), "Date").alias("Global"),
+        F.coalesce("whole_sums", "sums").withField("Date", F.col("Date")).alias("Global"),
         F.transform("reports", entry).alias("Countries"),
     )
-    return per_time.select("*", date).select(
+    return pages.select(
         "report_time",
-        "country_count",
+        F.size("reports").cast("long").alias("country_count"),
         F.to_json(document, {"ignoreNullFields": "true"}).alias("document"),
     )

@@ -43,7 +43,8 @@ def nearest_neighbours(
     Of a vector's copies, only the first ``count + 1`` are searched. The others can be nobody's
     neighbour, and their own neighbours are the first copies.
     """
-    shaped = points.withColumn("shape", F.col("vector").cast("array<float>"))
+    # In single precision, copies that differ only by rounding are spelled alike.
+    shaped = points.withColumn("shape", F.col("vector").cast("array<float>").cast("string"))
     leading = materialize(top_per_group(shaped, "shape", [F.asc("id")], count + 1), "points")
     crowds = leading.groupBy("shape").agg(F.sort_array(F.collect_list("id")).alias("first_ids"))
     further_copies = (

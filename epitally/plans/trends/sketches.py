@@ -35,11 +35,14 @@ def weekly_sketches(records: DataFrame, continents: DataFrame) -> DataFrame:
 
 def merged_estimates() -> list[Column]:
     """Aggregates that estimate any set of ``weekly_sketches`` rows, such as a span of weeks."""
-    return [
-        F.sum("record_count").alias("record_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("countries")).alias("approx_countries"),
-        F.hll_sketch_estimate(F.hll_union_agg("reports")).alias("approx_reports"),
-    ]
+
+    def distinct(sketches: str) -> Column:
+        # A sketch's running estimate depends on the order of its values. United with itself, it
+        # is read from its registers alone, which no replay or partitioning changes.
+        merged = F.hll_union_agg(sketches)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(f"approx_{sketches}")
+
+    return [F.sum("record_count").alias("record_count"), distinct("countries"), distinct("reports")]
 
 
 def case_quantiles(reports: DataFrame, continents: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitally.formats import feed_lines
 from epitally.model import COUNTS
+from epitally.sources import files
 
 SCHEMAS = {
     "feed_messages": (
@@ -27,6 +28,12 @@ SCHEMAS = {
 # only its last batch.
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
+# The tables of JSON text, with their id columns. JSON compresses so well and parses so slowly that
+# a table too small to be split among the cores is still worth dealing out to them.
+_JSON_TABLES = {"summary_polls": "poll_id", "result_messages": "message_id"}
+_MIN_TASK_BYTES = 128 * 1024
+_SPLIT_BYTES = 8 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table is stored."""
@@ -35,7 +42,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as it is now."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return _spread_if_small(spark.read.schema(SCHEMAS[name]).parquet(path), name, path)
 
 
 def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +53,8 @@ def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, at_once: bool = False) -> DataFrame:
     """An input table as a stream: the files that it has, then those that are added."""
-    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], at_once)
+    path = table_path(data_dir, name)
+    return _spread_if_small(stream_files(spark, path, SCHEMAS[name], at_once), name, path)
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, at_once: bool = False) -> DataFrame:
@@ -64,3 +73,14 @@ def stream_files(spark: SparkSession, path: str, schema: str, at_once: bool = Fa
     # file, or nothing yet.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")
+
+
+def _spread_if_small(rows: DataFrame, name: str, path: str) -> DataFrame:
+    if name not in _JSON_TABLES:
+        return rows
+    spark = rows.sparkSession
+    size, cores = files.size_of(spark, path), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    if tasks < 2 or size > cores * _SPLIT_BYTES:
+        return rows
+    return rows.repartition(tasks, _JSON_TABLES[name])

@@ -7,6 +7,7 @@ take them as at least ``message_key`` and ``payload``, so every job runs on eith
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ KAFKA_SCHEME = "kafka://"
 # A Kafka message's id is its offset, followed by this many bits for its partition.
 _PARTITION_BITS = 16
 
+# A backlog in Kafka is worked off in micro-batches of this many messages per core.
+_BATCH_MESSAGES_PER_CORE = 4_000_000
+
 
 @dataclass(frozen=True)
 class BatchId:
@@ -98,7 +102,8 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector; a batch is published at least once.
 
-    ``options`` go to the connector, for example ``maxOffsetsPerTrigger`` or security settings.
+    Offset ranges are split among all cores, so a busy partition is not left to one task.
+    ``options`` go to the connector, for example security settings.
     """
 
     spark: SparkSession
@@ -107,7 +112,9 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self) -> DataFrame:
-        return from_kafka(self.spark.readStream.load(format="kafka", **self._read_options()))
+        limit = self.spark.sparkContext.defaultParallelism * _BATCH_MESSAGES_PER_CORE
+        options = {"maxOffsetsPerTrigger": str(limit), **self._read_options()}
+        return from_kafka(self.spark.readStream.load(format="kafka", **options))
 
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.load(format="kafka", **self._read_options()))
@@ -126,6 +133,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
 
@@ -146,11 +154,15 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(spark: SparkSession, location: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``location``."""
+def open_topic(spark: SparkSession, location: str, *below: str) -> Topic:
+    """The topic in the folder ``location``, or at ``kafka://servers/name[?option=value&...]``.
+
+    Names ``below`` the location become subfolders, or dotted suffixes of the Kafka topic's name.
+    """
     if not location.startswith(KAFKA_SCHEME):
-        return FolderTopic(spark, location)
-    servers, _, name = location.removeprefix(KAFKA_SCHEME).partition("/")
-    if not servers or not name:
-        raise ValueError(f"expected {KAFKA_SCHEME}servers/topic, got {location!r}")
-    return KafkaTopic(spark, servers, name.replace("/", "."))
+        return FolderTopic(spark, "/".join([location, *below]))
+    url = urlsplit(location)
+    name = ".".join(part for part in (*url.path.split("/"), *below) if part)
+    if not url.netloc or not name:
+        raise ValueError(f"expected {KAFKA_SCHEME}servers/topic, got {url.netloc + url.path!r}")
+    return KafkaTopic(spark, url.netloc, name, dict(parse_qsl(url.query)))

@@ -99,7 +99,7 @@ class Analyses:
         return result_messages.decode(self.final_messages(result).select("payload"), result)
 
     def _job(self, result: Result, records: DataFrame, continents: DataFrame | None) -> Job:
-        topic = open_topic(self.spark, f"{self.output}/{result.name}")
+        topic = open_topic(self.spark, self.output, result.name)
         checkpoint = f"{self.checkpoint}/{result.name}"
         if self.options.drop_late:
             if result is model.TOP_COUNTRIES_METRICS:

@@ -33,8 +33,8 @@ class PollDelivery:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         polled, arrived = utc.week_of("polled_at"), utc.week_of("broker_time")
-        self.deliveries = KeyedTable(spark, f"{path}/deliveries", _ENTRY_KEY, polled, gather=True)
-        self.arrivals = KeyedTable(spark, f"{path}/arrivals", ["message_id"], arrived, gather=True)
+        self.deliveries = KeyedTable(spark, f"{path}/deliveries", _ENTRY_KEY, polled)
+        self.arrivals = KeyedTable(spark, f"{path}/arrivals", ["message_id"], arrived)
         self._checkpoint = f"{path}/checkpoint"
 
     def job(self, polls: DataFrame, messages: DataFrame) -> Job:

@@ -69,7 +69,7 @@ def test_weekly_sketches_merge_over_any_span_and_ignore_replays(spark, medium_da
     found = estimate(records)
     in_span = [record for record in identified_records(medium_data) if first <= str(record[1]) < last]
     assert_estimates(found, in_span)
-    assert estimate(records.union(records))[1:] == found[1:]
+    assert estimate(records.union(records).repartition(5))[1:] == found[1:]
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):

@@ -95,6 +95,15 @@ def test_reports_survive_the_trip_through_files_of_documents(spark, tmp_path, aw
     assert_same_rows(records.select(*COUNTRY_FIELDS), standing_as_records(reports))
 
 
+def test_a_crowded_time_is_split_into_documents_that_flatten_to_the_same_records(spark, tiny_data):
+    reports = read_table(spark, tiny_data, "country_reports")
+    countries = standing(countries_only(reports), "country_name", *model.COUNTS)
+    whole, paged = summary_documents.build(countries), summary_documents.build(countries, 3)
+    assert paged.count() > 2 * whole.count()
+    bodies = [documents.selectExpr("document AS response_body") for documents in (paged, whole)]
+    assert_same_rows(*[summary_documents.flatten(rows).select(*model.FEED_FIELDS) for rows in bodies])
+
+
 @pytest.mark.parametrize("result", model.RESULTS, ids=lambda result: result.name)
 def test_result_rows_survive_the_trip_through_messages_and_stored_lines(spark, tiny_data, result):
     rows = analyse(result, feed_records(spark, tiny_data), iso_continents(spark))

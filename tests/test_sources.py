@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from epitally.sources import files, workspace
+from epitally.sources import files, inputs, workspace
 from epitally.sources.snapshots import KeyedTable, SnapshotTable
 from epitally.sources.topics import BatchId, FolderTopic, KafkaTopic, from_kafka, open_topic
 from tests.building import at, frame
@@ -89,17 +89,25 @@ def test_a_location_names_a_folder_or_a_kafka_topic(spark):
     assert open_topic(spark, "hdfs:///feed") == FolderTopic(spark, "hdfs:///feed")
     wanted = KafkaTopic(spark, "one:9092,two:9092", "results.weekly")
     assert open_topic(spark, "kafka://one:9092,two:9092/results/weekly") == wanted
+    secured = KafkaTopic(spark, "one:9092", "weekly", {"kafka.security.protocol": "SSL"})
+    assert open_topic(spark, "kafka://one:9092?kafka.security.protocol=SSL", "weekly") == secured
     with pytest.raises(ValueError, match="servers/topic"):
         open_topic(spark, "kafka://one:9092")
 
 
 def test_kafka_is_read_from_the_earliest_offset_and_past_lost_ones():
     session, messages = mock.Mock(), mock.Mock()
+    session.sparkContext.defaultParallelism = 10
     topic = KafkaTopic(session, "one:9092", "feed")
     servers = {"format": "kafka", "kafka.bootstrap.servers": "one:9092"}
     topic.stream()
     session.readStream.load.assert_called_once_with(
-        **servers, subscribe="feed", startingOffsets="earliest", failOnDataLoss="false"
+        **servers,
+        subscribe="feed",
+        startingOffsets="earliest",
+        failOnDataLoss="false",
+        minPartitions="10",
+        maxOffsetsPerTrigger="40000000",
     )
     topic.publish(messages, BatchId("stream", 0))
     messages.selectExpr().write.save.assert_called_once_with(**servers, mode="append", topic="feed")
@@ -114,6 +122,16 @@ def test_kafka_messages_get_ids_that_are_unique_and_grow_within_a_partition(spar
     assert ids[0] < ids[2]
 
 
+def test_only_a_json_table_with_too_few_splits_is_dealt_out(spark, monkeypatch, medium_data):
+    def tasks(name):
+        return inputs.read_table(spark, medium_data, name).rdd.getNumPartitions()
+
+    assert tasks("summary_polls") == min(4, spark.sparkContext.defaultParallelism)
+    assert tasks("landed_lines") == 1
+    monkeypatch.setattr(inputs, "_SPLIT_BYTES", 1)
+    assert tasks("summary_polls") == 1
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     rows = frame(spark, ROWS, [("a", 1)])
     shared = files.make_folder(spark, workspace.shared_folder(spark)).removeprefix("file:")
