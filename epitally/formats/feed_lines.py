@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.functions import values
+from epitally.functions import measures, values
 from epitally.model import FEED_FIELDS, Kind
 
 _LINE = "CAST(payload AS string)"
@@ -18,7 +18,28 @@ def parse(messages: DataFrame) -> DataFrame:
     No message is dropped. Missing and unreadable fields are null, surplus fields are ignored, and
     text stays as written, so a comma in a name shifts the fields behind it.
     """
-    return _with_fields(messages).drop("payload", "_fields")
+    return _with_fields(messages, _by_position()).drop("payload", "_fields")
+
+
+def parse_shifted(messages: DataFrame) -> DataFrame:
+    """Like ``parse``, but only for lines with commas in the name, whose fields are put back in place.
+
+    The slug repeats the name's commas, so half of the surplus pieces belong to each. A line is taken
+    only if the slug so found is that of the name.
+    """
+    surplus = F.size("_pieces") - len(FEED_FIELDS)
+    commas = F.shiftright(surplus, 1)
+    fields, start = [], F.lit(1)
+    for name in FEED_FIELDS:
+        length = 1 + commas if name in ("country_name", "country_slug") else 1
+        fields.append(F.array_join(F.slice("_pieces", start, length), ","))
+        start += length
+    pieces = messages.select("*", values.once(F.split(F.expr(_LINE), ",")).alias("_pieces"))
+    return (
+        _with_fields(pieces.where((surplus > 0) & (surplus == 2 * commas)), F.array(*fields))
+        .where(F.col("country_slug") == measures.slug("country_name"))
+        .drop("payload", "_pieces", "_fields")
+    )
 
 
 def validate(messages: DataFrame) -> DataFrame:
@@ -40,7 +61,7 @@ def validate(messages: DataFrame) -> DataFrame:
         .when(F.col("country_code") == "", "no_code")
     )
     return (
-        _with_fields(messages)
+        _with_fields(messages, _by_position())
         .withColumns({"field_count": F.expr(commas) + 1, "reason": reason})
         .drop("_fields")
     )
@@ -48,7 +69,7 @@ def validate(messages: DataFrame) -> DataFrame:
 
 def raw_field(name: str) -> Column:
     """The text of a single field of the ``payload``; null if the line is too short."""
-    return F.get(F.expr(values.split_sql(_LINE, FEED_FIELDS)), _POSITION[name])
+    return F.get(_by_position(), _POSITION[name])
 
 
 def render(fields: Mapping[str, Column]) -> Column:
@@ -57,10 +78,13 @@ def render(fields: Mapping[str, Column]) -> Column:
     return F.array_join(texts, ",", null_replacement="")
 
 
-def _with_fields(messages: DataFrame) -> DataFrame:
+def _by_position() -> Column:
+    return F.expr(values.split_sql(_LINE, FEED_FIELDS))
+
+
+def _with_fields(messages: DataFrame, fields: Column) -> DataFrame:
     """Add the raw ``_fields`` and the typed ones; unused typed fields are never computed."""
     readers = values.positional_sql("_fields", FEED_FIELDS)
-    fields = F.expr(values.split_sql(_LINE, FEED_FIELDS))
     time = F.expr(readers.pop("extracted_timestamp"))
     return (
         messages.select("*", values.once(fields).alias("_fields"))

@@ -73,6 +73,28 @@ def fill_calendar(daily: DataFrame) -> DataFrame:
     )
 
 
+def spread_over_pauses(daily: DataFrame) -> DataFrame:
+    """Share the cases of each of the ``daily_counts`` with the silent days before it.
+
+    Gives a row per calendar day, with ``reported_cases`` null on silent days. The ``spread_cases``
+    are whole numbers that keep the sum; the later days get the remainder.
+    """
+    since_last = F.datediff("report_day", F.lag("report_day").over(by_day()))
+    return (
+        daily.withColumn("days_covered", F.coalesce(since_last, F.lit(1)))
+        .selectExpr("*", "explode(sequence(0, days_covered - 1)) AS back")
+        .selectExpr(
+            "country_code",
+            "date_sub(report_day, back) AS report_day",
+            "if(back = 0, daily_cases, NULL) AS reported_cases",
+            "daily_cases div days_covered"
+            " + if(back < abs(daily_cases % days_covered), int(sign(daily_cases)), 0)"
+            " AS spread_cases",
+            "days_covered",
+        )
+    )
+
+
 def as_arrays(daily: DataFrame, value: str) -> DataFrame:
     """One row per code, with its ``days`` since 1970-01-01 in order and their ``values``."""
     point = F.struct(F.unix_date("report_day").alias("day"), F.col(value).alias("value"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.formats import summary_documents
+from epitally.formats import feed_lines, summary_documents
 from epitally.model import FEED_FIELDS
 from epitally.sources.inputs import feed_records, read_table
 
@@ -12,6 +12,12 @@ def parse_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_records(spark, data_dir).select("message_id", *FEED_FIELDS)
 
 
+def recover_shifted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true records of the lines that a comma in the name makes unreadable by position."""
+    messages = read_table(spark, data_dir, "feed_messages")
+    return feed_lines.parse_shifted(messages).select("message_id", *FEED_FIELDS)
+
+
 def flatten_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 16-field record per polled country entry, carrying its document's global counts."""
     polls = read_table(spark, data_dir, "summary_polls")

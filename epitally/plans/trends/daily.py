@@ -96,6 +96,12 @@ def smooth_daily_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothed_cases(read_table(spark, data_dir, "country_reports"))
 
 
+def spread_catch_up_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's daily cases, with a report after a pause spread over the days it covers."""
+    reports = read_table(spark, data_dir, "country_reports")
+    return series.spread_over_pauses(series.daily_counts(reports))
+
+
 def spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a country reports far more cases than is usual for it."""
     return spikes(read_table(spark, data_dir, "country_reports"))

@@ -1,4 +1,4 @@
-"""Neighbours, clusters and waves of case curves, against brute force and planted shapes."""
+"""Neighbours, clusters, waves and growth of case curves, against brute force and planted shapes."""
 
 from datetime import timedelta
 from itertools import pairwise
@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epitally.plans.models import curves
+from epitally.plans.models.reproduction import estimate_reproduction, serial_interval
 from epitally.plans.models.waves import detect_waves, find_waves
 from epitally.sources.inputs import read_table
 from tests.building import at, frame, report
@@ -120,3 +121,16 @@ def test_waves_follow_each_other_and_hold_the_cases_of_their_days(spark, request
     for before, after in pairwise(waves):
         if before.country_code == after.country_code:
             assert after.start_day == before.end_day + timedelta(days=1)
+
+
+def test_steady_growth_gives_the_reproduction_number_that_sustains_it(spark):
+    growths = {"UP": 1.05, "LEVEL": 1.0, "DOWN": 0.9}
+    rows = [row for code in growths for row in reports_of(code, 1e7 * growths[code] ** np.arange(40))]
+    rows += reports_of("NONE", [0] * 40) + reports_of("SHORT", [5] * 20)
+    found = estimate_reproduction(frame(spark, "country_reports", rows)).collect()
+    assert len(found) == 3 * 20
+    for row in found:
+        shares = enumerate(serial_interval(), start=1)
+        sustaining = 1 / sum(share / growths[row.country_code] ** days for days, share in shares)
+        assert row.reproduction == pytest.approx(sustaining, rel=1e-4)
+        assert row.low < sustaining < row.high

@@ -52,6 +52,19 @@ def test_a_comma_in_a_name_shifts_the_later_fields_despite_quotes(spark):
     assert (record["country_new_recovered"], record["extracted_timestamp"]) == (3, None)
 
 
+def test_only_lines_whose_slug_repeats_the_commas_of_the_name_are_recovered(spark):
+    names = {"One, Two": "one,-two", ",Ö,": ",ö,", "One, Three": "one,-two", "A,B": "ab", "C": "c"}
+    lines = [LINE.replace("Land NA", name).replace("land", slug) for name, slug in names.items()]
+    messages = frame(spark, "feed_messages", map(message, [*lines, f"{LINE},x,y", "", None]))
+    recovered = plain(feed_lines.parse_shifted(messages).select(*model.FEED_FIELDS)).to_pylist()
+    intact = parsed(spark, LINE)
+    assert sorted(recovered, key=lambda record: record["country_name"]) == [
+        {field: intact[field] for field in model.FEED_FIELDS}
+        | {"country_name": name, "country_slug": names[name]}
+        for name in (",Ö,", "One, Two")
+    ]
+
+
 def test_a_message_is_rejected_for_the_first_reason_that_applies(spark):
     verdicts = {
         None: ("no_payload", None),
