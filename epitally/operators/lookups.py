@@ -41,13 +41,19 @@ def with_group_totals(rows: DataFrame, key: Sequence[str], *totals: Column) -> D
 
     A window would move each group into one task. Here the totals are pre-aggregated and joined.
     """
-    return join_totals(rows, rows.groupBy(*key).agg(*totals), key)
+    return join_per_key(rows, rows.groupBy(*key).agg(*totals), key)
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Join rows with an aggregation by the same key, in such a way that a frequent key is split.
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Inner-join rows with one row per key, such that adaptive execution can split a frequent key.
 
-    The totals are shuffled anew because adaptive execution splits a skewed join only if both sides
-    come straight from a shuffle.
+    It splits a join only if no step before or after it relies on the join's partitioning. Joining
+    on a hash of the key as well gives a partitioning that no other step can use.
     """
-    return rows.join(totals.hint("rebalance"), list(key))
+    left, right = (side.withColumn("_hash", F.xxhash64(*key)) for side in (rows, per_key))
+    return left.join(right, ["_hash", *key]).drop("_hash")
+
+
+def sharing_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs among ``others``. A key may be frequent on both sides."""
+    return join_per_key(rows, others.select(*key).distinct(), key)

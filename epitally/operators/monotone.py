@@ -37,8 +37,9 @@ def longest_non_decreasing(
     if longest is None:
         picked = [_solve_whole(points)]
     else:
-        slabs = _cut(points.join(long_keys, "key", "semi"), slab_rows, longest)
-        short = points.join(long_keys, "key", "anti")
+        # There is less than one long key per ``slab_rows`` rows.
+        slabs = _cut(points.join(F.broadcast(long_keys), "key", "semi"), slab_rows, longest)
+        short = points.join(F.broadcast(long_keys), "key", "anti")
         picked = [_solve_whole(short), *_solve_slabs(slabs, slab_rows)]
     marked = [
         part.select("key", F.inline(F.arrays_zip("points", "kept")), "kept_count") for part in picked

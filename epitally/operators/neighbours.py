@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.operators.lookups import join_totals
+from epitally.operators.lookups import join_per_key
 from epitally.operators.ranking import top_per_group
 from epitally.sources.workspace import materialize
 
@@ -48,7 +48,7 @@ def nearest_neighbours(
     leading = materialize(top_per_group(shaped, "shape", [F.asc("id")], count + 1), "points")
     crowds = leading.groupBy("shape").agg(F.sort_array(F.collect_list("id")).alias("first_ids"))
     further_copies = (
-        join_totals(shaped, crowds.where(F.size("first_ids") > count), ["shape"])
+        join_per_key(shaped, crowds.where(F.size("first_ids") > count), ["shape"])
         .where(~F.array_contains("first_ids", F.col("id")))
         .select("id", F.posexplode(F.slice("first_ids", 1, count)).alias("index", "neighbour"))
         .selectExpr("id", "neighbour", "1D AS similarity", "index + 1 AS place")

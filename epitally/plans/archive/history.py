@@ -8,7 +8,7 @@ from epitally.functions.measures import or_zero
 from epitally.model import COUNTS
 from epitally.operators import ordered
 from epitally.operators.components import connected_components
-from epitally.operators.lookups import join_totals, with_group_totals
+from epitally.operators.lookups import join_per_key, with_group_totals
 from epitally.operators.versions import REPORT_KEY, identified, standing
 from epitally.sources.inputs import read_table
 from epitally.sources.workspace import materialize
@@ -31,11 +31,9 @@ def revised_reports(reports: DataFrame) -> DataFrame:
         .where("first_id < last_id")
     )
     block = or_zero(F.width_bucket("report_id", "first_id", "last_id", "blocks"))
-    versions = (
-        join_totals(rows, resent, REPORT_KEY).select(*rows.columns, block.alias("block")).distinct()
-    )
+    versions = join_per_key(rows, resent, REPORT_KEY).select(*rows.columns, block.alias("block"))
     return (
-        ordered.runs(versions, REPORT_KEY, "report_id", F.col("block"), "counts")
+        ordered.runs(versions.distinct(), REPORT_KEY, "report_id", F.col("block"), "counts")
         .groupBy(*REPORT_KEY)
         .agg(
             F.sum("run_length").alias("version_count"),

@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 # Used unless the cluster or the caller has set them.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Compressed text costs much more to parse than to open, so small inputs are split finely.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from epitally.formats import feed_lines
 from epitally.functions import measures, utc
+from epitally.operators.lookups import sharing_key
 from epitally.operators.versions import REPORT_KEY, as_reports, identified, standing
 from epitally.sources.inputs import stream_table
 from epitally.sources.snapshots import KeyedTable
@@ -46,7 +47,7 @@ class CorrectedWeekly:
         # The records are committed last, so a repeat after a failure starts from the same ones.
         with cached(standing(reports, *_FIGURES)) as arrived:
             nearby = self.records.read(self.records.partitions_holding(arrived))
-            known = nearby.join(arrived, _WEEK_KEY, "semi")
+            known = sharing_key(nearby, arrived, _WEEK_KEY)
             winners = _not_outranked(arrived, known)
             revised = _weekly_figures(standing(known.unionByName(winners), *_FIGURES))
             self.weekly.upsert(revised.subtract(_weekly_figures(known)), batch)

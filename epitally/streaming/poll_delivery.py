@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from epitally.formats import feed_lines, summary_documents
 from epitally.functions import utc
-from epitally.operators.lookups import join_totals
+from epitally.operators.lookups import join_per_key, sharing_key
 from epitally.operators.nearby import events_near
 from epitally.operators.versions import REPORT_KEY, identified
 from epitally.sources.inputs import stream_table
@@ -66,7 +66,7 @@ def _stored_near(table: KeyedTable, stored_time: str, rows: DataFrame, time: str
     """The table's rows for the same reports as ``rows``, from the weeks within reach of them."""
     reach = [utc.plus_seconds(time, seconds) for seconds in (-TOLERANCE_SECONDS, TOLERANCE_SECONDS)]
     weeks = table.partitions_holding(rows.select(F.explode(F.array(*reach)).alias(stored_time)))
-    return table.read(weeks).join(rows.select(*REPORT_KEY).distinct(), list(REPORT_KEY), "semi")
+    return sharing_key(table.read(weeks), rows, REPORT_KEY)
 
 
 def match_entries(entries: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def match_entries(entries: DataFrame, arrivals: DataFrame) -> DataFrame:
         REPORT_KEY,
         TOLERANCE_SECONDS,
     ).toDF(*REPORT_KEY, "polled_at", "match_count", "first_arrival")
-    return join_totals(entries, matches, [*REPORT_KEY, "polled_at"]).select(
+    return join_per_key(entries, matches, [*REPORT_KEY, "polled_at"]).select(
         *_ENTRY, "match_count", "first_arrival"
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from epitally.operators import ordered
 from epitally.operators.components import connected_components
 from epitally.operators.heavy_hitters import add_weights, heavy_keys
-from epitally.operators.lookups import fits_broadcast, with_continent
+from epitally.operators.lookups import fits_broadcast, with_continent, with_group_totals
 from epitally.operators.monotone import chain_lengths, longest_non_decreasing, pick_chain
 from epitally.operators.nearby import events_near
 from epitally.operators.neighbours import nearest_neighbours
@@ -224,6 +224,27 @@ def test_latest_keeps_the_nulls_of_the_winning_row(spark, kind):
     ]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_frequent_key_is_split_in_a_join_between_two_aggregations_by_it(
+    spark, configure, broadcast_limit
+):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": broadcast_limit,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        }
+    )
+    rows = spark.range(0, 100_000, 1, 8).selectExpr("greatest(id - 90000, 0) AS key", "id")
+    joined = with_group_totals(rows, ["key"], F.sum("id").alias("total"))
+    per_key = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "total")
+    found = per_key.agg(F.sum("id"), F.size(F.collect_set("task"))).collect()
+    assert all(total == summed for _, total, summed, _ in found)
+    assert min(found)[-1] >= 4
+
+
 def test_the_iso_lookup_matches_exact_codes_only(spark):
     codes = frame(spark, "country_code string", [("AF",), ("NA",), ("af",), ("XK",), (None,)])
     found = dict(with_continent(codes, iso_continents(spark)).collect())
