@@ -22,10 +22,10 @@ def parse(messages: DataFrame) -> DataFrame:
 
 
 def parse_shifted(messages: DataFrame) -> DataFrame:
-    """Like ``parse``, but only for lines with commas in the name, whose fields are put back in place.
+    """Like ``parse``, but for just the lines with commas in the name, with their fields in place.
 
-    The slug repeats the name's commas, so half of the surplus pieces belong to each. A line is taken
-    only if the slug so found is that of the name.
+    The slug repeats the name's commas, so half of the surplus pieces belong to each. A line is
+    taken only if the slug so found is that of the name.
     """
     surplus = F.size("_pieces") - len(FEED_FIELDS)
     commas = F.shiftright(surplus, 1)

@@ -62,9 +62,10 @@ def _part_by_part(body: Column) -> Column:
     """Read a document in two steps, because one entry that is no object fails a whole array."""
 
     def fill_in(outline: Column) -> Column:
+        countries = F.transform(outline.Countries, lambda text: F.from_json(text, _ENTRY))
         return F.struct(
             F.from_json(outline.Global, _GLOBAL).alias("Global"),
-            F.transform(outline.Countries, lambda text: F.from_json(text, _ENTRY)).alias("Countries"),
+            countries.alias("Countries"),
             outline.message.alias("message"),
         )
 
@@ -98,7 +99,7 @@ def entries(documents: DataFrame) -> DataFrame:
 
 
 def flatten(polls: DataFrame) -> DataFrame:
-    """One typed feed record per country entry of the usable polls, beside the poll's own columns."""
+    """One typed feed record per country entry of the usable polls, beside the poll's columns."""
     return (
         entries(parse(polls).drop("response_body", "status"))
         .where(F.col("entry_index").isNotNull())

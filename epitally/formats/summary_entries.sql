@@ -1,12 +1,12 @@
 -- Every country entry of a usable poll, as its 16 feed fields in order, raw and typed.
--- needs: judged_polls
+-- needs: poll_statuses
 WITH listed AS (
     SELECT
         poll_id,
         poll_time,
         json_extract(body, '$.Global') AS g,
         json_extract(body, '$.Countries[*]') AS entries
-    FROM judged_polls
+    FROM poll_statuses
     WHERE status = 'usable'
 ), numbered AS (
     SELECT poll_id, poll_time, g, unnest(entries) AS e, unnest(range(len(entries))) AS position

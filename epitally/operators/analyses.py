@@ -20,7 +20,7 @@ Distinct = Callable[[DataFrame], DataFrame]
 
 
 def with_rates(rows: DataFrame, prefix: str = "country_") -> DataFrame:
-    """Add ``recovery_rate`` and ``death_rate`` from the totals whose names start with ``prefix``."""
+    """Add ``recovery_rate`` and ``death_rate`` from the totals named with ``prefix``."""
     confirmed = f"{prefix}total_confirmed"
     return rows.withColumns(
         {

@@ -3,7 +3,8 @@
 WITH calendar AS (
     SELECT
         country_code,
-        unnest(generate_series(min(report_day), max(report_day), INTERVAL 1 DAY))::DATE AS report_day
+        unnest(generate_series(min(report_day), max(report_day), INTERVAL 1 DAY))::DATE
+            AS report_day
     FROM daily_counts
     GROUP BY country_code
 )

@@ -13,9 +13,9 @@ from epitally.sources.workspace import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From two columns of linked nodes, each ``node`` with the smallest of its component as ``root``.
+    """From two columns of linked nodes, each ``node`` with the ``root`` of its component.
 
-    Roots themselves get no row.
+    The root is the component's smallest node, and gets no row itself.
     """
     edges = links.toDF("a", "b").where("a <> b")
     edges = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS other")

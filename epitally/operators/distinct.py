@@ -14,7 +14,7 @@ def first_sightings(rows: DataFrame, earliest: Sequence[str] = ()) -> DataFrame:
     the first and the last batch that saw it are the same. Batches are told apart by
     ``current_timestamp``, which in a stream is the batch's time and is kept in the checkpoint.
 
-    The columns in ``earliest`` do not tell rows apart; a row gets the smallest of its copies' values.
+    The columns in ``earliest`` do not tell rows apart; a row gets the least value among its copies.
     """
     is_new = F.min("_batch_time") == F.max("_batch_time")
     return (

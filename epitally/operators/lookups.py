@@ -41,19 +41,21 @@ def with_group_totals(rows: DataFrame, key: Sequence[str], *totals: Column) -> D
 
     A window would move each group into one task. Here the totals are pre-aggregated and joined.
     """
-    return join_per_key(rows, rows.groupBy(*key).agg(*totals), key)
+    return join_per_key(rows, rows.groupBy(*key).agg(*totals), key, "left")
 
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Inner-join rows with one row per key, such that adaptive execution can split a frequent key.
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join rows with one row per key, such that adaptive execution can split a frequent key.
 
     It splits a join only if no step before or after it relies on the join's partitioning. Joining
     on a hash of the key as well gives a partitioning that no other step can use.
+
+    Prefer ``left`` or ``semi`` for ``how``: an inner join may broadcast the rows if they are few.
     """
     left, right = (side.withColumn("_hash", F.xxhash64(*key)) for side in (rows, per_key))
-    return left.join(right, ["_hash", *key]).drop("_hash")
+    return left.join(right, ["_hash", *key], how).drop("_hash")
 
 
 def sharing_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs among ``others``. A key may be frequent on both sides."""
-    return join_per_key(rows, others.select(*key).distinct(), key)
+    return join_per_key(rows, others.select(*key).distinct(), key, "semi")

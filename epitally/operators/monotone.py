@@ -42,7 +42,8 @@ def longest_non_decreasing(
         short = points.join(F.broadcast(long_keys), "key", "anti")
         picked = [_solve_whole(short), *_solve_slabs(slabs, slab_rows)]
     marked = [
-        part.select("key", F.inline(F.arrays_zip("points", "kept")), "kept_count") for part in picked
+        part.select("key", F.inline(F.arrays_zip("points", "kept")), "kept_count")
+        for part in picked
     ]
     return (
         reduce(DataFrame.union, marked)

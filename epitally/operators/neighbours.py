@@ -48,7 +48,7 @@ def nearest_neighbours(
     leading = materialize(top_per_group(shaped, "shape", [F.asc("id")], count + 1), "points")
     crowds = leading.groupBy("shape").agg(F.sort_array(F.collect_list("id")).alias("first_ids"))
     further_copies = (
-        join_per_key(shaped, crowds.where(F.size("first_ids") > count), ["shape"])
+        join_per_key(shaped, crowds.where(F.size("first_ids") > count), ["shape"], "inner")
         .where(~F.array_contains("first_ids", F.col("id")))
         .select("id", F.posexplode(F.slice("first_ids", 1, count)).alias("index", "neighbour"))
         .selectExpr("id", "neighbour", "1D AS similarity", "index + 1 AS place")
@@ -65,7 +65,7 @@ def nearest_neighbours(
 
 
 def _search_at_home(points: DataFrame, count: int, slack: float, block_rows: int) -> DataFrame:
-    """Each point with its ``cell`` and ``block``, its matches there, and the cells it ``visits``."""
+    """Each point with its ``cell`` and ``block``, its matches there, and its ``visits``."""
     pivot_count = min(_MAX_PIVOTS, math.ceil(math.sqrt(points.count()) / 2))
     chosen = points.orderBy(F.xxhash64("id")).limit(pivot_count).collect()
     pivots = np.array([row.vector for row in chosen])
@@ -124,7 +124,8 @@ def _search_away(points: DataFrame, count: int) -> DataFrame:
         .selectExpr("cell", "block", "explode(sequence(0, lanes - 1))", "id", "vector")
         .toDF(*task, "id", "vector")
     )
-    return visitors.groupBy(*task).cogroup(hosts.groupBy(*task)).applyInPandas(search, _MATCH_SCHEMA)
+    meetings = visitors.groupBy(*task).cogroup(hosts.groupBy(*task))
+    return meetings.applyInPandas(search, _MATCH_SCHEMA)
 
 
 def _search(queries: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:

@@ -40,7 +40,8 @@ def _running(
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    blocked = rows.withColumn("_block", block)
+    # The join would infer this filter for one side only, and the sides could then share no work.
+    blocked = rows.withColumn("_block", block).where("_block IS NOT NULL")
     earlier = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocked.groupBy(*key, "_block")
@@ -52,7 +53,7 @@ def _running(
         name: combine(F.col(name), aggregate(column).over(so_far))
         for name, column in columns.items()
     }
-    return blocked.join(carried, [*key, "_block"]).withColumns(totals).drop("_block")
+    return blocked.join(carried, [*key, "_block"], "left").withColumns(totals).drop("_block")
 
 
 def adjacent_pairs(

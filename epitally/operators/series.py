@@ -57,7 +57,7 @@ def weekly_cases(reports: DataFrame) -> DataFrame:
 
 
 def fill_calendar(daily: DataFrame) -> DataFrame:
-    """Add a row of zeros for each silent day between two ``daily_counts``; mark the ``reported``."""
+    """Add a row of zeros that is not ``reported`` for each silent day between ``daily_counts``."""
     last_covered = F.coalesce(F.date_sub(F.lead("report_day").over(by_day()), 1), "report_day")
     reported = F.col("_day") == F.col("report_day")
     return (

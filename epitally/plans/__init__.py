@@ -1,6 +1,6 @@
 """Batch jobs.
 
 Each job is a function of DataFrames, and of output folders if it writes any. Beside it stands a
-function of ``(spark, data_dir)`` that runs it on the input tables of a data folder, with its outputs
-in a new run folder, and where possible a ``.sql`` file that states the expected result.
+function of ``(spark, data_dir)`` that runs it on the input tables of a data folder, with its
+outputs in a new run folder, and where possible a ``.sql`` file that states the expected result.
 """

@@ -17,5 +17,7 @@ WITH fields AS (
     JOIN global_rollup AS g USING (report_time)
     WHERE r.country_code <> 'Global'
 )
-SELECT report_id, array_to_string(list_transform(texts, lambda f: coalesce(f, '')), ',') AS feed_line
+SELECT
+    report_id,
+    array_to_string(list_transform(texts, lambda f: coalesce(f, '')), ',') AS feed_line
 FROM fields

@@ -31,9 +31,10 @@ def revised_reports(reports: DataFrame) -> DataFrame:
         .where("first_id < last_id")
     )
     block = or_zero(F.width_bucket("report_id", "first_id", "last_id", "blocks"))
-    versions = join_per_key(rows, resent, REPORT_KEY).select(*rows.columns, block.alias("block"))
+    sendings = join_per_key(rows, resent, REPORT_KEY, "inner")
+    versions = sendings.select(*rows.columns, block.alias("block")).distinct()
     return (
-        ordered.runs(versions.distinct(), REPORT_KEY, "report_id", F.col("block"), "counts")
+        ordered.runs(versions, REPORT_KEY, "report_id", F.col("block"), "counts")
         .groupBy(*REPORT_KEY)
         .agg(
             F.sum("run_length").alias("version_count"),

@@ -9,7 +9,9 @@ WITH versions AS (
     FROM archived_reports
     WHERE country_code IS NOT NULL AND report_time IS NOT NULL
 ), compared AS (
-    SELECT *, lag(counts) OVER (PARTITION BY country_code, report_time ORDER BY report_id) AS earlier
+    SELECT
+        *,
+        lag(counts) OVER (PARTITION BY country_code, report_time ORDER BY report_id) AS earlier
     FROM versions
 )
 SELECT

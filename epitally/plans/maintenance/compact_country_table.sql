@@ -11,4 +11,6 @@ SELECT
     count(*) OVER (PARTITION BY texts[1], times[8]) AS line_count
 FROM stored_fields
 WHERE folder = 'country_metrics' AND texts[1] IS NOT NULL AND times[8] IS NOT NULL
-QUALIFY 1 = row_number() OVER (PARTITION BY texts[1], times[8] ORDER BY landed_at DESC, line_id DESC)
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY texts[1], times[8] ORDER BY landed_at DESC, line_id DESC
+)

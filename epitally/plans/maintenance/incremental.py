@@ -27,7 +27,7 @@ class IncrementalWeekly:
         self.weekly = SnapshotTable(spark, f"{path}/weekly", week, gather=True)
 
     def refresh(self, messages: DataFrame) -> None:
-        """Apply the messages that arrived after those already applied."""
+        """Apply the messages whose ``broker_time`` is after that of all those already applied."""
         self._store_new_records(messages)
         self.weekly.create(_weekly_figures(self.records.read()).schema)
         for arrived, weeks in self._unfinished_loads():

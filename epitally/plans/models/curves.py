@@ -49,7 +49,7 @@ def most_similar(curves: DataFrame, count: int = 5) -> DataFrame:
 
 
 def cluster(curves: DataFrame, clusters: int = 6) -> DataFrame:
-    """Each of the ``unit_curves`` with its k-means cluster and its distance from that one's mean."""
+    """Each of the ``unit_curves`` with its k-means cluster and its distance from the mean."""
     if curves.isEmpty():
         return curves.selectExpr("country_code", "0 AS cluster_id", "0D AS distance")
     points = curves.withColumn("features", array_to_vector("curve"))

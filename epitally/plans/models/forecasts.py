@@ -123,7 +123,7 @@ def _log_ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def _linear_score(training: DataFrame, family: str, label: Column, weight: Column) -> Column | None:
-    """Fit a linear model and give its score as an expression; None if there is too little to fit."""
+    """Fit a linear model and give its score as an expression; None with too few examples."""
     rows = training.select(
         array_to_vector("features").alias("features"),
         label.cast("double").alias("label"),
@@ -136,7 +136,8 @@ def _linear_score(training: DataFrame, family: str, label: Column, weight: Colum
         family=family, weightCol="weight", regParam=_RIDGE, tol=1e-2
     )
     model = learner.fit(rows)
-    terms = [F.col("features")[index] * float(beta) for index, beta in enumerate(model.coefficients)]
+    features = F.col("features")
+    terms = [features[index] * float(beta) for index, beta in enumerate(model.coefficients)]
     return sum(terms, start=F.lit(model.intercept))
 
 

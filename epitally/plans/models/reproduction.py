@@ -31,7 +31,7 @@ def serial_interval(mean: float = 4.7, deviation: float = 2.9, days: int = 14) -
 
 
 def estimate_reproduction(reports: DataFrame, interval: Sequence[float] | None = None) -> DataFrame:
-    """Per country and day, the ``reproduction`` number of the last week, and its ``low`` and ``high``.
+    """Per country and day, the ``reproduction`` number of the last week, with 95% bounds.
 
     A day needs a week and a whole ``serial_interval`` of history with some cases in it. The bounds
     allow for chance in the counts, but not for erratic reporting.

@@ -27,7 +27,7 @@ _MIN_ROOT_SWING = 1.0
 
 
 def smoothed_curve(days: np.ndarray, cases: np.ndarray) -> np.ndarray:
-    """Cases for every calendar day, with catch-up reports spread out, averaged twice over 7 days."""
+    """Cases for every day, with catch-up reports spread out, averaged twice over 7 days."""
     covered = np.diff(days, prepend=days[0] - 1)
     rates = np.maximum(cases, 0) / covered
     # What the first report covers is unknown, so it may not exceed the reports that follow it.

@@ -14,7 +14,7 @@ from epitally.sources.inputs import read_table
 
 
 def total_mismatches(reports: DataFrame) -> DataFrame:
-    """The reports and measures whose total is not the previous report's total plus the new count."""
+    """The reports and measures whose total is not the previous total plus the new count."""
     checks = [
         F.struct(
             F.lit(measure).alias("measure"),

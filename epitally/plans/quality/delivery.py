@@ -9,6 +9,7 @@ from epitally.functions.measures import sum_or_zero
 from epitally.operators import ordered
 from epitally.operators.versions import REPORT_KEY, as_reports, identified
 from epitally.sources.inputs import feed_records, read_table
+from epitally.sources.workspace import materialize
 
 # A topic has few partitions, so their offsets are searched in blocks of 2 ** 16.
 _OFFSET_BLOCK_BITS = 16
@@ -62,10 +63,11 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 def lateness_by_day(records: DataFrame) -> DataFrame:
     """Per day of arrival, how far records lagged behind the newest time seen until they arrived."""
-    arrivals = (
+    arrivals = materialize(
         records.where(F.col("extracted_timestamp").isNotNull())
         .groupBy("broker_time", F.unix_seconds("extracted_timestamp").alias("second"))
-        .agg(F.count("*").alias("records"))
+        .agg(F.count("*").alias("records")),
+        "arrivals",
     )
     block = F.floor(F.unix_seconds("broker_time") / _ARRIVAL_BLOCK_SECONDS)
     lag = F.col("newest_second") - F.col("second")
@@ -116,7 +118,7 @@ def feed_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late records arrive, to judge what a 7-day or 30-day lateness limit would drop."""
+    """How late records arrive, to see what a 7-day or 30-day lateness limit would drop."""
     return lateness_by_day(feed_records(spark, data_dir))
 
 

@@ -28,8 +28,8 @@ class ValidatedFeed:
     def rebuild(self, messages: DataFrame) -> None:
         """Validate the messages and replace both tables."""
         raw_if_rejected = F.when(F.col("reason").isNotNull(), F.col("payload"))
-        judged = feed_lines.validate(messages.select("message_id", "payload"))
-        self._tables.replace(judged.withColumn("payload", raw_if_rejected))
+        checked = feed_lines.validate(messages.select("message_id", "payload"))
+        self._tables.replace(checked.withColumn("payload", raw_if_rejected))
 
     def clean(self) -> DataFrame:
         """The accepted records, typed."""

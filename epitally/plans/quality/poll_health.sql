@@ -1,4 +1,4 @@
--- needs: judged_polls
+-- needs: poll_statuses
 SELECT
     source_id,
     count(*) AS poll_count,
@@ -7,5 +7,5 @@ SELECT
     count(*) FILTER (status = 'broken') AS broken_count,
     usable_count - count(DISTINCT response_body) FILTER (status = 'usable') AS repeat_count,
     max(poll_time) FILTER (status = 'usable') AS last_usable_at
-FROM judged_polls
+FROM poll_statuses
 GROUP BY source_id

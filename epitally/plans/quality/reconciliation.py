@@ -16,6 +16,7 @@ from epitally.operators.versions import (
     latest,
 )
 from epitally.sources.inputs import feed_records, read_table
+from epitally.sources.workspace import materialize
 
 
 def _compare(sides: dict[str, DataFrame], key: Sequence[str], same: Column) -> DataFrame:
@@ -39,16 +40,14 @@ def compare_polls_with_feed(polls: DataFrame, records: DataFrame) -> DataFrame:
         time = F.col("extracted_timestamp").alias("report_time")
         return identified(countries_only(rows.select("country_code", time, counts, *order)))
 
-    def within_span_of(other: DataFrame) -> Column:
-        first, last = (other.agg(bound("report_time")).scalar() for bound in (F.min, F.max))
-        return F.col("report_time").between(first, last)
-
     poll_order = ("poll_id", "entry_index")
-    polled = reports(summary_documents.flatten(polls), "polled", *poll_order)
-    feed = reports(records, "feed", "message_id")
+    polled = materialize(reports(summary_documents.flatten(polls), "polled", *poll_order), "polled")
+    nearby = _collapse_outside(reports(records, "feed", "message_id"), *_span(polled))
+    feed = materialize(latest(nearby, REPORT_KEY, ["message_id"]), "feed")
+    time = F.col("report_time")
     sides = {
-        "polled": latest(polled.where(within_span_of(feed)), REPORT_KEY, poll_order),
-        "feed": latest(feed.where(within_span_of(polled)), REPORT_KEY, ["message_id"]),
+        "polled": latest(polled.where(time.between(*_span(feed))), REPORT_KEY, poll_order),
+        "feed": identified(feed),
     }
     return _compare(sides, REPORT_KEY, F.col("polled") == F.col("feed")).selectExpr(
         *REPORT_KEY,
@@ -58,13 +57,31 @@ def compare_polls_with_feed(polls: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def _span(reports: DataFrame) -> list[Column]:
+    """The first and the last report time as constants, which are null if there is no report."""
+    bounds = reports.agg(*[F.unix_micros(bound("report_time")) for bound in (F.min, F.max)]).first()
+    return [F.timestamp_micros(F.lit(micros).cast("long")) for micros in bounds]
+
+
+def _collapse_outside(reports: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Turn all reports before the span into copies of one blank row, and all after it into another.
+
+    They then cost no shuffle, but still show that the data reaches beyond the span.
+    """
+    time = F.col("report_time")
+    clamped = F.least(F.greatest(time, utc.plus_seconds(first, -1)), utc.plus_seconds(last, 1))
+    blanked = {name: F.when(time.between(first, last), F.col(name)) for name in reports.columns}
+    return reports.withColumns({**blanked, "report_time": clamped})
+
+
 def compare_weekly_with_daily(landed_lines: DataFrame) -> DataFrame:
     """Compare each country's landed weekly cases with the sum of its landed daily rows."""
     key = ("country_code", "window_start")
     country_rows = stored_lines.parse_folder(landed_lines, COUNTRY_METRICS)
     weekly_rows = stored_lines.parse_folder(landed_lines, WEEKLY_METRICS)
+    daily_key = ("country_code", "extracted_timestamp")
     daily = (
-        last_landed(country_rows, ["country_code", "extracted_timestamp"], ["country_new_confirmed"])
+        last_landed(country_rows, daily_key, ["country_new_confirmed"])
         .groupBy("country_code", utc.week_start("extracted_timestamp").alias("window_start"))
         .agg(F.sum("country_new_confirmed").alias("daily_cases"))
     )

@@ -7,7 +7,9 @@ WITH calendar AS (
     EXCEPT
     SELECT country_code, report_day FROM archived_reports
 ), islands AS (
-    SELECT *, silent - (row_number() OVER (PARTITION BY country_code ORDER BY silent))::INT AS island
+    SELECT
+        *,
+        silent - (row_number() OVER (PARTITION BY country_code ORDER BY silent))::INT AS island
     FROM missing
 )
 SELECT country_code, min(silent) AS gap_start, max(silent) AS gap_end, count(*)::INT AS gap_days

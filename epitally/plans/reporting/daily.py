@@ -75,9 +75,8 @@ def _write_report(
     row = report.first()
     if row is None:
         return report, None
-    page_path = f"{output}/pages/report-{stored.version:06d}.html"
-    files.write_text(spark, page_path, row.html)
-    return report, page_path
+    page = files.write_text(spark, f"{output}/pages", f"report-{stored.version:06d}.html", row.html)
+    return report, page.path
 
 
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:

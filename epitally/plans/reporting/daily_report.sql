@@ -1,7 +1,9 @@
 -- needs: report_latest_global, report_top_countries
 WITH items AS (
     SELECT string_agg(
-        format('<li>{}: +{:,} new cases</li>', coalesce(country_name, 'None'), country_new_confirmed),
+        format(
+            '<li>{}: +{:,} new cases</li>', coalesce(country_name, 'None'), country_new_confirmed
+        ),
         '' ORDER BY place
     ) AS html
     FROM report_top_countries

@@ -32,10 +32,11 @@ def drill_down(reports: DataFrame, continents: DataFrame) -> DataFrame:
         .when(F.col("continent").isNotNull(), "continent")
         .otherwise("world")
     )
+    sums = [F.sum(name).alias(name) for name in _NEW_COUNTS]
     return (
         with_continent(countries, continents)
         .groupingSets([path, path[:2], path[:1]], *path)
-        .agg(*[F.sum(name).alias(name) for name in _NEW_COUNTS], F.count("*").alias("country_count"))
+        .agg(*sums, F.count("*").alias("country_count"))
         .select(path[0], level.alias("area_level"), *path[1:], *_NEW_COUNTS, "country_count")
     )
 

@@ -48,7 +48,7 @@ def period_leaders(reports: DataFrame, count: int = 10) -> DataFrame:
 
 
 def day_leaders(reports: DataFrame, registry: DataFrame, count: int = 3) -> DataFrame:
-    """Each day's codes with the most new cases, by their listed names, and the day's world total."""
+    """Each day's codes with the most new cases, by their listed names, and the world total."""
     daily = series.daily_counts(countries_only(reports))
     world = daily.groupBy("report_day").agg(F.sum("daily_cases").alias("global_new_cases"))
     order = [F.desc("daily_cases"), F.asc("country_code")]

@@ -7,6 +7,7 @@ visible by renaming a finished folder, which must be atomic, as it is on HDFS an
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -78,36 +79,46 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all. The path must be new."""
-    file_system, location = _resolve(spark, path)
-    draft = f"{location.getParent().toString()}/_draft-{unique_name()}"
-    stream = file_system.create(_resolve(spark, draft)[1], False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    move(spark, draft, path)
-
+@dataclass(frozen=True)
+class OwnPath:
+    """A file or folder that this run made: the only kind of path that the library deletes."""
 
-class OwnFolder:
-    """A folder with a fresh name below ``parent``: the only kind of path the library deletes."""
+    spark: SparkSession
+    path: str
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str = "") -> None:
-        self._spark = spark
-        self.name = prefix + unique_name()
-        self.path = f"{parent}/{self.name}"
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
 
     def delete(self) -> None:
-        """Remove the folder and what this run wrote into it."""
-        file_system, location = _resolve(self._spark, self.path)
+        """Remove it, with all that this run wrote into it."""
+        file_system, location = _resolve(self.spark, self.path)
         file_system.delete(location, True)
 
 
+def new_folder(spark: SparkSession, parent: str, prefix: str = "") -> OwnPath:
+    """A place with a fresh name below ``parent``, for this run to write to."""
+    return OwnPath(spark, f"{parent}/{prefix}{unique_name()}")
+
+
+def write_text(spark: SparkSession, folder: str, name: str, text: str) -> OwnPath:
+    """Create a small UTF-8 file that appears whole or not at all. The name must be new."""
+    draft, target = f"{folder}/_draft-{unique_name()}", f"{folder}/{name}"
+    file_system, location = _resolve(spark, draft)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, draft, target)
+    return OwnPath(spark, target)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new path below ``parent`` that readers skip. What is left in it is deleted on exit."""
-    folder = OwnFolder(spark, parent, prefix="_staging-")
+    folder = new_folder(spark, parent, prefix="_staging-")
     try:
         yield folder.path
     finally:

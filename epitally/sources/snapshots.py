@@ -40,6 +40,15 @@ class _Commit:
     folders: dict[str, list[str]] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def file_name(self) -> str:
+        return f"{self.version:012d}.json"
+
+    def names_used(self) -> set[str]:
+        """The names of its own file and of the writes that hold its rows."""
+        writes = (folder.partition("/")[0] for layers in self.folders.values() for folder in layers)
+        return {self.file_name, *writes}
+
 
 def progress_of(batch: BatchId) -> dict[str, int]:
     """The progress to commit with a micro-batch, so that the table ``has`` it afterwards."""
@@ -49,6 +58,8 @@ def progress_of(batch: BatchId) -> dict[str, int]:
 class SnapshotTable:
     """A table at ``path``, optionally divided by a date or other short label computed per row.
 
+    The object sees the table as it was when opened, and its own changes since.
+
     Every task writes a file to each partition that it has rows of. Where there are many partitions,
     ``gather`` spends a shuffle to give each a few files of a good size instead.
     """
@@ -63,7 +74,7 @@ class SnapshotTable:
         commits = files.names_in(spark, f"{path}/commits")
         newest = files.read_text(spark, f"{path}/commits/{commits[-1]}") if commits else "{}"
         self._commits = deque([_Commit(**json.loads(newest))], maxlen=_RETAINED_COMMITS)
-        self._written: list[files.OwnFolder] = []
+        self._written: list[files.OwnPath] = []
 
     @property
     def version(self) -> int:
@@ -132,7 +143,7 @@ class SnapshotTable:
         return F.coalesce(self._partition.cast("string"), default)
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        folder = files.OwnFolder(self.spark, f"{self.path}/data")
+        folder = files.new_folder(self.spark, f"{self.path}/data")
         self._written.append(folder)
         if self._partition is None:
             rows.write.parquet(folder.path)
@@ -153,22 +164,17 @@ class SnapshotTable:
         commit = _Commit(
             self.version + 1, schema.jsonValue(), folders, {**self.progress, **(progress or {})}
         )
-        path = f"{self.path}/commits/{commit.version:012d}.json"
-        files.write_text(self.spark, path, json.dumps(asdict(commit)))
+        folder, text = f"{self.path}/commits", json.dumps(asdict(commit))
+        self._written.append(files.write_text(self.spark, folder, commit.file_name, text))
         self._commits.append(commit)
         self._delete_superseded()
 
     def _delete_superseded(self) -> None:
-        """Delete data that this object wrote and no recent commit uses. Older runs' data stays."""
-        in_use = {
-            folder.partition("/")[0]
-            for commit in self._commits
-            for folders in commit.folders.values()
-            for folder in folders
-        }
-        for folder in [folder for folder in self._written if folder.name not in in_use]:
-            folder.delete()
-            self._written.remove(folder)
+        """Delete what this object wrote and no recent commit uses. Older runs' files stay."""
+        in_use = set().union(*(commit.names_used() for commit in self._commits))
+        for written in [written for written in self._written if written.name not in in_use]:
+            written.delete()
+            self._written.remove(written)
 
 
 class KeyedTable:

@@ -141,7 +141,7 @@ class Job:
 
 
 def run_together(jobs: Sequence[Job], interval: str | None = None) -> None:
-    """Run jobs side by side until all have ended. If one fails, stop the rest and raise its error."""
+    """Run jobs side by side until all end. If one fails, stop the rest and raise its error."""
     running: list[StreamingQuery] = []
     try:
         for job in jobs:

@@ -19,4 +19,5 @@ SELECT
     CASE WHEN topic = 'weekly_metrics' THEN doubles['weekly_growth_rate'] END AS growth_rate
 FROM message_fields
 JOIN layouts USING (topic)
-WHERE (clashes[layouts.area] OR topic <> 'continent_metrics' AND clashes['country_name']) IS NOT TRUE
+WHERE (clashes[layouts.area] OR topic <> 'continent_metrics' AND clashes['country_name'])
+    IS NOT TRUE

@@ -15,7 +15,7 @@ from epitally.sources.text_tables import TextTables
 from epitally.sources.workspace import run_folder
 from epitally.streaming.jobs import Job, Sink
 
-# Beside the tables' folders lies this one, with a line of JSON for each message that was not landed.
+# Beside the tables' folders lies this one, with a line of JSON for each message not landed.
 REJECTED_FOLDER = "rejected"
 REJECTED_SCHEMA = "message_id bigint, topic string, reason string, payload binary"
 

@@ -77,7 +77,7 @@ def match_entries(entries: DataFrame, arrivals: DataFrame) -> DataFrame:
         REPORT_KEY,
         TOLERANCE_SECONDS,
     ).toDF(*REPORT_KEY, "polled_at", "match_count", "first_arrival")
-    return join_per_key(entries, matches, [*REPORT_KEY, "polled_at"]).select(
+    return join_per_key(entries, matches, [*REPORT_KEY, "polled_at"], "left").select(
         *_ENTRY, "match_count", "first_arrival"
     )
 

@@ -50,7 +50,8 @@ def test_similar_curves_are_the_best_of_all_pairs_within_the_slack(spark, reques
 
 def test_the_size_of_a_country_changes_no_similarity(spark, small_data):
     reports = read_table(spark, small_data, "country_reports")
-    scaled = reports.withColumn("new_confirmed", F.expr("new_confirmed * (1 + ascii(country_code))"))
+    factor = 1 + F.ascii("country_code")
+    scaled = reports.withColumn("new_confirmed", F.col("new_confirmed") * factor)
     assert_same_rows(*[curves.most_similar(curves.unit_curves(rows)) for rows in (reports, scaled)])
 
 
@@ -125,8 +126,9 @@ def test_waves_follow_each_other_and_hold_the_cases_of_their_days(spark, request
 
 def test_steady_growth_gives_the_reproduction_number_that_sustains_it(spark):
     growths = {"UP": 1.05, "LEVEL": 1.0, "DOWN": 0.9}
-    rows = [row for code in growths for row in reports_of(code, 1e7 * growths[code] ** np.arange(40))]
-    rows += reports_of("NONE", [0] * 40) + reports_of("SHORT", [5] * 20)
+    rows = reports_of("NONE", [0] * 40) + reports_of("SHORT", [5] * 20)
+    for code, growth in growths.items():
+        rows += reports_of(code, 1e7 * growth ** np.arange(40))
     found = estimate_reproduction(frame(spark, "country_reports", rows)).collect()
     assert len(found) == 3 * 20
     for row in found:

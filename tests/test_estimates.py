@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from epitally.plans.trends import sketches
 from epitally.sources.inputs import feed_records, read_table
@@ -63,11 +62,11 @@ def test_weekly_sketches_merge_over_any_span_and_ignore_replays(spark, medium_da
 
     def estimate(rows):
         weeks = sketches.weekly_sketches(rows, read_table(spark, medium_data, "continent_map"))
-        span = weeks.where((F.col("window_start") >= at(first)) & (F.col("window_start") < at(last)))
+        span = weeks.where((weeks.window_start >= at(first)) & (weeks.window_start < at(last)))
         return span.agg(*sketches.merged_estimates()).first()
 
     found = estimate(records)
-    in_span = [record for record in identified_records(medium_data) if first <= str(record[1]) < last]
+    in_span = [row for row in identified_records(medium_data) if first <= str(row[1]) < last]
     assert_estimates(found, in_span)
     assert estimate(records.union(records).repartition(5))[1:] == found[1:]
 

@@ -75,8 +75,8 @@ def test_a_message_is_rejected_for_the_first_reason_that_applies(spark):
         LINE.replace(",NA,", ",,"): ("no_code", 16),
         LINE.replace("9,8,", ", -8 ,"): (None, 16),
     }
-    judged = feed_lines.validate(frame(spark, "feed_messages", map(message, verdicts)))
-    found = judged.selectExpr("string(payload)", "struct(reason, field_count)").collect()
+    checked = feed_lines.validate(frame(spark, "feed_messages", map(message, verdicts)))
+    found = checked.selectExpr("string(payload)", "struct(reason, field_count)").collect()
     assert {line: tuple(verdict) for line, verdict in found} == verdicts
 
 
@@ -94,7 +94,8 @@ def test_a_stream_is_parsed_like_a_table(spark, tmp_path, awkward_data):
 
 
 def test_reports_survive_the_trip_through_files_of_feed_lines(spark, tmp_path, awkward_data):
-    reports = read_table(spark, awkward_data, "country_reports").where("country_name NOT LIKE '%,%'")
+    reports = read_table(spark, awkward_data, "country_reports")
+    reports = reports.where("country_name NOT LIKE '%,%'")
     export_text(as_feed_lines(reports), "feed_line", f"{tmp_path}/lines")
     records = feed_lines.parse(spark.read.text(f"{tmp_path}/lines").toDF("payload"))
     assert_same_rows(records.select(*COUNTRY_FIELDS), standing_as_records(reports))
@@ -114,7 +115,8 @@ def test_a_crowded_time_is_split_into_documents_that_flatten_to_the_same_records
     whole, paged = summary_documents.build(countries), summary_documents.build(countries, 3)
     assert paged.count() > 2 * whole.count()
     bodies = [documents.selectExpr("document AS response_body") for documents in (paged, whole)]
-    assert_same_rows(*[summary_documents.flatten(rows).select(*model.FEED_FIELDS) for rows in bodies])
+    records = [summary_documents.flatten(rows).select(*model.FEED_FIELDS) for rows in bodies]
+    assert_same_rows(*records)
 
 
 @pytest.mark.parametrize("result", model.RESULTS, ids=lambda result: result.name)
@@ -150,7 +152,8 @@ def assert_message(text, members):
 @pytest.mark.parametrize("data", ["tiny_data", "awkward_data"])
 def test_country_messages_hold_each_reports_figures(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    rates = {row["report_id"]: row for row in expected_table("enrich_reports", data_dir).to_pylist()}
+    enriched = expected_table("enrich_reports", data_dir).to_pylist()
+    rates = {row["report_id"]: row for row in enriched}
     wanted = {}
     for row in expected_table("archived_reports", data_dir).to_pylist():
         row |= {f"country_{count}": row[count] for count in model.COUNTS}

@@ -59,7 +59,8 @@ def test_unreadable_values_are_null_in_either_ansi_mode(spark, configure, kind,
 
 def test_only_one_complete_json_object_is_read(spark):
     whole = ['{"a": 1}', ' {"a": "1"}\n']
-    others = ['{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 1}', '[{"a": 1}]', "{'a': 1}", "null", "5", ""]
+    others = ['{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 1}', '[{"a": 1}]']
+    others += ["{'a': 1}", "null", "5", ""]
     texts = frame(spark, "text string", [(text,) for text in whole + others])
     read = texts.select("text", values.whole_json(F.col("text"), "map<string, string>")["a"])
     assert dict(read.collect()) == dict.fromkeys(whole, "1") | dict.fromkeys(others)

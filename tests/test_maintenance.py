@@ -66,7 +66,7 @@ def test_merging_the_feed_leaves_other_months_alone_and_can_be_repeated(spark, t
     january = history.table.folders["2024-01-01"]
     for _ in range(2):
         history.merge(feed_lines.parse(frame(spark, "feed_messages", messages)))
-        merged = [row[1:] for row in tuples(history.read()["report_time", "new_confirmed", "origin"])]
+        merged = history.read().orderBy("report_time").select("new_confirmed", "origin").collect()
         assert merged == [(1, "archive"), (1, "archive"), (5, "both"), (5, "feed")]
     assert history.table.folders["2024-01-01"] == january
 
@@ -89,7 +89,8 @@ def test_a_weekly_merge_can_be_repeated_and_a_failed_one_changes_nothing(spark,
     ]
     weekly = WeeklyResults(spark, str(tmp_path))
     weekly.rebuild(frame(spark, "landed_lines", landed))
-    changes = frame(spark, "result_messages", [sent(2, "BB", 7), sent(1, "BB", 6), sent(3, "CC", 8)])
+    messages = [sent(2, "BB", 7), sent(1, "BB", 6), sent(3, "CC", 8)]
+    changes = frame(spark, "result_messages", messages)
     with (
         mock.patch("epitally.sources.files.move", side_effect=OSError("disk full")),
         pytest.raises(OSError, match="disk full"),

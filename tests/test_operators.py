@@ -1,4 +1,4 @@
-"""The operators that split a frequent key, against brute force, with splits forced on small data."""
+"""The operators that split a frequent key, against brute force, with splits forced on few rows."""
 
 import random
 from collections import Counter, defaultdict
@@ -184,12 +184,14 @@ def test_heavy_hitters_stay_within_their_bound_over_many_batches(spark):
         rows += [("steady", 400), (f"burst{batch}", 200 + 1500 * (batch == 4))]
         for key, weight in rows:
             exact[key] += weight
-        summary = frame(spark, schema, add_weights(summary, frame(spark, schema, rows), size).collect())
+        merged = add_weights(summary, frame(spark, schema, rows), size)
+        summary = frame(spark, schema, merged.collect())
         assert summary.count() <= size + 1
 
     counters = dict(summary.collect())
     assert counters.pop(None) == exact.total()
-    assert all(0 <= exact[key] - counters.get(key, 0) <= exact.total() / (size + 1) for key in exact)
+    bound = exact.total() / (size + 1)
+    assert all(0 <= exact[key] - counters.get(key, 0) <= bound for key in exact)
     assert {"steady", "burst4"} == {row.key for row in heavy_keys(summary, 0.1, size).collect()}
 
 
@@ -276,7 +278,7 @@ def test_a_stateful_stream_spreads_a_frequent_code_over_the_tasks_of_a_large_loo
     configure({"spark.sql.autoBroadcastJoinThreshold": "10"})
     reports = stream_table(spark, awkward_data, "country_reports")
     joined = with_continent(reports, read_table(spark, awkward_data, "continent_map"))
-    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("country_code", "task").count()
+    tasks = joined.selectExpr("country_code", "spark_partition_id() AS task").groupBy(1, 2).count()
     writer = tasks.writeStream.format("memory").outputMode("complete").trigger(availableNow=True)
     writer.start(queryName="lookup_tasks", checkpointLocation=str(tmp_path)).awaitTermination()
     assert spark.table("lookup_tasks").where("country_code = 'AA'").count() > 4

@@ -8,8 +8,6 @@ from epitally import catalog
 
 QUERIES = catalog.all_queries()
 
-ANALYSES = ["global_metrics", "country_metrics", "continent_weekly", "country_weekly", "top_countries"]
-
 
 @pytest.fixture
 def plan(spark, tiny_data, capsys):
@@ -24,7 +22,10 @@ def shuffles(plan: str) -> list[str]:
     return re.findall(r"\) Exchange\n.*\nArguments: (.*)", plan)
 
 
-@pytest.mark.parametrize("name", ANALYSES)
+@pytest.mark.parametrize(
+    "name",
+    ["global_metrics", "country_metrics", "continent_weekly", "country_weekly", "top_countries"],
+)
 def test_an_analysis_cuts_each_line_once_in_the_jvm_and_shuffles_once(plan, name):
     text = plan(name)
     assert "ReadSchema: struct<payload:binary>" in text
@@ -51,7 +52,9 @@ def test_rankings_keep_only_each_tasks_best_rows_for_the_shuffle(plan, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan(name))
 
 
-@pytest.mark.parametrize("name", ["check_running_totals", "country_name_history", "feed_offset_gaps"])
+@pytest.mark.parametrize(
+    "name", ["check_running_totals", "country_name_history", "feed_offset_gaps"]
+)
 def test_ordered_work_never_gathers_a_whole_key(plan, name):
     assert all(exchange.count("#") > 1 for exchange in shuffles(plan(name)))
 

@@ -1,4 +1,4 @@
-"""Forecasts, surge warnings and nowcasts, judged on data that they have not seen."""
+"""Forecasts, surge warnings and nowcasts, measured on data that they have not seen."""
 
 from datetime import timedelta
 
@@ -41,7 +41,8 @@ def stored(reports, folder):
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
 def test_forecasts_cover_the_held_out_weeks_and_beat_repeating_the_last(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    found, weeks = by_week(forecasts.forecast_weekly_cases(spark, data_dir)), held_out_weeks(data_dir)
+    found = by_week(forecasts.forecast_weekly_cases(spark, data_dir))
+    weeks = held_out_weeks(data_dir)
     assert found.actual_cases.to_dict() == weeks.weekly_cases.to_dict()
     assert found.previous_cases.to_dict() == weeks.previous_cases.to_dict()
     assert (np.isfinite(found.predicted_cases) & (found.predicted_cases >= 0)).all()

@@ -74,8 +74,9 @@ def test_a_failed_stage_is_tried_once_more(tables, tmp_path):
 
 
 def test_a_stage_that_fails_twice_stops_the_later_ones(tables, tmp_path):
+    failure = OSError("catalog is down")
     with (
-        mock.patch.object(TextTables, "register", side_effect=OSError("catalog is down")) as register,
+        mock.patch.object(TextTables, "register", side_effect=failure) as register,
         pytest.raises(OSError, match="catalog is down"),
     ):
         run_daily(tables, "unused", f"{tmp_path}/out", retry_delay=0)

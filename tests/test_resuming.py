@@ -60,7 +60,8 @@ def ingest(site):
     feed = FolderTopic(site.spark, f"{site.output}/feed", INGESTED_SCHEMA)
     unusable = FolderTopic(site.spark, f"{site.output}/unusable")
     job = ingest_job(site.stream("summary_polls"), feed, unusable, f"{site.output}/progress")
-    return job, lambda: feed.read().selectExpr("poll_id", "entry_index", "string(payload) feed_line")
+    columns = ("poll_id", "entry_index", "string(payload) AS feed_line")
+    return job, lambda: feed.read().selectExpr(*columns)
 
 
 def dedupe(site):

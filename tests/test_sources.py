@@ -16,7 +16,8 @@ ROWS = "key string, value bigint"
 
 
 def failing(rows):
-    return rows.withColumn("value", F.when(F.col("key") == "b", F.raise_error("disk full")).cast("long"))
+    error = F.when(F.col("key") == "b", F.raise_error("disk full"))
+    return rows.withColumn("value", error.cast("long"))
 
 
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
@@ -54,6 +55,8 @@ def test_a_writer_deletes_only_superseded_data_that_it_wrote_itself(spark, tmp_p
         table.replace(rows)
     assert earlier_run.exists()
     assert len(list((tmp_path / "data").iterdir())) == 11
+    versions = [int(path.stem) for path in sorted((tmp_path / "commits").glob("*.json"))]
+    assert versions == [1, *range(5, 15)]
 
 
 def test_upserts_keep_one_row_per_key_in_a_bounded_number_of_layers(spark, tmp_path):

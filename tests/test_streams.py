@@ -98,7 +98,11 @@ def test_final_windows_are_sent_once_the_watermark_has_passed_them(spark, tmp_pa
 
 @pytest.mark.parametrize(
     ("sending", "drop_late", "second_sending"),
-    [(Sending.CHANGES, False, [4]), (Sending.FINAL, True, [4]), (Sending.EVERYTHING, False, [3, 4])],
+    [
+        (Sending.CHANGES, False, [4]),
+        (Sending.FINAL, True, [4]),
+        (Sending.EVERYTHING, False, [3, 4]),
+    ],
 )
 def test_a_replayed_record_adds_no_row_but_a_correction_does(
     spark, tmp_path, sending, drop_late, second_sending
@@ -136,7 +140,7 @@ def test_starting_a_job_leaves_the_session_settings_alone(spark, tmp_path, feed)
     before = spark.conf.getAll
     feed.send(message(feed_line("FR", "2020-01-01", 1)))
     options = Options([model.GLOBAL_METRICS])
-    run_analyses(spark, str(feed.folder), f"{tmp_path}/out", f"{tmp_path}/progress", options=options)
+    run_analyses(spark, str(feed.folder), f"{tmp_path}/out", f"{tmp_path}/state", options=options)
     assert spark.conf.getAll == before
 
 
@@ -220,9 +224,9 @@ def test_unusable_polls_are_set_aside_with_their_bodies(spark, tmp_path, awkward
     polls = stream_table(spark, awkward_data, "summary_polls")
     ingest_job(polls, feed, unusable, f"{tmp_path}/progress").run()
 
-    judged = expected_table("judged_polls", awkward_data).to_pylist()
-    wanted = {poll["poll_id"]: poll["response_body"] for poll in judged if poll["status"] != "usable"}
-    assert tuples(unusable.read().selectExpr("poll_id", "string(payload)")) == sorted(wanted.items())
+    rows = expected_table("poll_statuses", awkward_data).to_pylist()
+    wanted = [(row["poll_id"], row["response_body"]) for row in rows if row["status"] != "usable"]
+    assert tuples(unusable.read().selectExpr("poll_id", "string(payload)")) == sorted(wanted)
 
 
 def test_every_result_message_is_either_landed_or_rejected(spark, tmp_path, awkward_data):
