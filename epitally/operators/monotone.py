@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.sequences import per_series
-from epitally.operators.ordered import running_sums
+from epitally.operators.ordered import running, total
 from epitally.sources.workspace import materialize
 
 
@@ -27,8 +27,8 @@ def longest_non_decreasing(
     """Mark as ``kept`` a largest set of each key's rows whose value never falls along ``order``.
 
     Gives key, order, value, ``kept`` and the set's size ``kept_count``. ``order`` must be unique
-    within a key, ``block`` is as for ``running_sums``, and no task holds over ``slab_rows`` rows of
-    a series.
+    within a key, ``block`` is as for ``ordered.running``, and no task holds over ``slab_rows`` rows
+    of a series.
     """
     points = rows.select(key, order, value, block).toDF("key", "order", "value", "block")
     points = materialize(points, "series")
@@ -102,7 +102,7 @@ def _solve_whole(points: DataFrame) -> DataFrame:
 
 def _cut(points: DataFrame, slab_rows: int, longest: int) -> list[DataFrame]:
     counted = points.withColumn("one", F.lit(1))
-    numbered = running_sums(counted, ["key"], "order", F.col("block"), {"position": "one"})
+    numbered = running(counted, ["key"], "order", F.col("block"), position=total("one"))
     slab = F.expr(f"int((position - 1) div {slab_rows})").alias("slab")
     stored = materialize(numbered.select("key", "order", "value", slab), "slabs", "slab")
     count = math.ceil(longest / slab_rows)

@@ -2,19 +2,20 @@
 
 A range join emits moments × events rows for a key that repeats on both sides. Here each moment
 becomes two marks, at the start and the end of its range, which are sorted in among the events.
-Time is cut into blocks as long as the range, so a range is always the tail of one block and the
-head of the next, and a frequent key is spread over its blocks.
+Time is cut into spans as long as the range, so a range is always the tail of one span and the head
+of the next. The events are tallied backwards for the tail and forwards for the head.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions import utc
+from epitally.operators import ordered
 
-# Sort order of rows at the same instant, which makes both ends of a range inclusive.
-_START, _EVENT, _END = 0, 1, 2
+# A burst of one key's events is tallied in blocks of 2 ** 20 microseconds, about a second.
+_BLOCK_BITS = 20
 
 
 def events_near(
@@ -25,47 +26,27 @@ def events_near(
     Gives ``event_count``, and ``first_event`` unless there is none.
     """
     reach = seconds * utc.MICROS_PER_SECOND
-    marks = (
-        moments.select(*key, "moment")
-        .distinct()
-        .selectExpr(
-            "*",
-            f"stack(2, {_START}, unix_micros(moment) - {reach},"
-            f" {_END}, unix_micros(moment) + {reach}) AS (kind, instant)",
-            "0L AS events",
-        )
-    )
-    tallies = (
-        events.groupBy(*key, "event_time")
-        .agg(F.count("*").alias("events"))
-        .selectExpr("*", f"{_EVENT} AS kind", "unix_micros(event_time) AS instant")
-    )
-    block = F.col("instant") - F.pmod("instant", F.lit(2 * reach))
-    backwards = Window.partitionBy(*key, "block").orderBy(F.desc("instant"), F.desc("kind"))
-    ahead = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marks = _both_directions(moments.select(*key, "moment").distinct(), "moment", reach)
+    tallies = events.groupBy(*key, "event_time").agg(F.count("*").alias("events"))
+    instant = F.col("instant")
+    places = {"span": instant - F.pmod(instant, 2 * reach), "place": F.col("direction") * instant}
+    rows = marks.unionByName(_both_directions(tallies, "event_time", 0), allowMissingColumns=True)
     return (
-        marks.unionByName(tallies, allowMissingColumns=True)
-        .withColumn("block", block)
-        .select(
-            *key,
-            "moment",
-            "kind",
-            F.sum("events").over(ahead).alias("count_ahead"),
-            F.sum("events").over(whole).alias("count_in_block"),
-            F.min("event_time").over(ahead).alias("first_ahead"),
-            F.min("event_time").over(whole).alias("first_in_block"),
-        )
-        .where(F.col("kind") != _EVENT)
-        .selectExpr(
-            *key,
-            "moment",
-            f"if(kind = {_START}, count_ahead, count_in_block - count_ahead) AS found",
-            f"if(kind = {_START}, first_ahead, first_in_block) AS earliest",
+        ordered.running(
+            rows.withColumns(places),
+            [*key, "direction", "span"],
+            "place",
+            block=F.shiftright("place", _BLOCK_BITS),
+            found=ordered.total("events"),
+            earliest=ordered.least("event_time"),
         )
+        .where("moment IS NOT NULL")
         .groupBy(*key, "moment")
-        .agg(
-            F.sum("found").alias("event_count"),
-            F.min(F.when(F.col("found") > 0, F.col("earliest"))).alias("first_event"),
-        )
+        .agg(F.sum("found").alias("event_count"), F.min("earliest").alias("first_event"))
     )
+
+
+def _both_directions(rows: DataFrame, time: str, reach: int) -> DataFrame:
+    """Each row ``reach`` before its time for going backwards, and after it for going forwards."""
+    before, after = f"unix_micros({time}) - {reach}", f"unix_micros({time}) + {reach}"
+    return rows.selectExpr("*", f"stack(2, -1, {before}, 1, {after}) AS (direction, instant)")

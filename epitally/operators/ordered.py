@@ -3,57 +3,81 @@
 A window partitioned by key alone sorts the busiest key on a single core. These operators cut each
 key's rows into *blocks*, work inside the blocks in parallel, and then connect the blocks using at
 most two rows from each. The caller supplies ``block``: an expression that is never null and never
-decreases along ``order``, such as the week of a time.
+decreases along ``order``, such as the week of a time, or the column that ``with_even_blocks`` adds.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from epitally.functions.measures import or_zero
 
+# The bounds of even blocks go to every task, so their number is bounded.
+_MAX_EVEN_BLOCKS = 10_000
 
-def running_sums(
-    rows: DataFrame, key: Sequence[str], order: str, block: Column, sums: Mapping[str, str]
-) -> DataFrame:
-    """Add, for each ``name: column``, the column's sum up to and including the row's ``order``.
 
-    Nulls add 0.
-    """
-    return _running(rows, key, order, block, sums, F.sum, lambda a, b: or_zero(a) + or_zero(b))
+class Fold(NamedTuple):
+    """An aggregate of a column, with the function that combines its values for two sets of rows."""
 
+    column: str
+    aggregate: Callable[[str], Column]
+    combine: Callable[[Column, Column], Column]
 
-def running_maxima(
-    rows: DataFrame, key: Sequence[str], order: str, block: Column, maxima: Mapping[str, str]
-) -> DataFrame:
-    """Add, for each ``name: column``, the column's maximum up to and including the row's order."""
-    return _running(rows, key, order, block, maxima, F.max, F.greatest)
-
-
-def _running(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: str,
-    block: Column,
-    columns: Mapping[str, str],
-    aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
+
+def total(column: str) -> Fold:
+    """The sum, to which nulls add 0."""
+    return Fold(column, F.sum, lambda left, right: or_zero(left) + or_zero(right))
+
+
+def greatest(column: str) -> Fold:
+    """The maximum."""
+    return Fold(column, F.max, F.greatest)
+
+
+def least(column: str) -> Fold:
+    """The minimum."""
+    return Fold(column, F.min, F.least)
+
+
+def with_even_blocks(rows: DataFrame, position: Column, block_rows: int = 20_000) -> DataFrame:
+    """Add to stored rows a ``block`` cut at quantiles of a number, however that is distributed."""
+    count = min(_MAX_EVEN_BLOCKS, rows.count() // block_rows)
+    if count < 2:
+        return rows.withColumn("block", F.lit(0))
+    cutter = QuantileDiscretizer(
+        numBuckets=count, relativeError=0.25 / count, inputCol="_position", outputCol="block"
+    )
+    placed = rows.withColumn("_position", position)
+    blocked = cutter.fit(placed).transform(placed)
+    return blocked.select(*rows.columns, F.col("block").cast("int"))
+
+
+def running(
+    rows: DataFrame, key: Sequence[str], order: str, block: Column, **folds: Fold
 ) -> DataFrame:
-    # The join would infer this filter for one side only, and the sides could then share no work.
-    blocked = rows.withColumn("_block", block).where("_block IS NOT NULL")
+    """Add each fold over the key's rows up to the row's ``order``, including those that tie.
+
+    The key must not be null.
+    """
+    # The join would infer these filters for one side only, and the sides could then share no work.
+    blocked = rows.withColumn("_block", block)
+    for name in (*key, "_block"):
+        blocked = blocked.where(F.col(name).isNotNull())
     earlier = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocked.groupBy(*key, "_block")
-        .agg(*[aggregate(column).alias(name) for name, column in columns.items()])
-        .withColumns({name: aggregate(name).over(earlier) for name in columns})
+        .agg(*[fold.aggregate(fold.column).alias(name) for name, fold in folds.items()])
+        .withColumns({name: fold.aggregate(name).over(earlier) for name, fold in folds.items()})
     )
     so_far = _in_block(key, order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {
-        name: combine(F.col(name), aggregate(column).over(so_far))
-        for name, column in columns.items()
+    combined = {
+        name: fold.combine(F.col(name), fold.aggregate(fold.column).over(so_far))
+        for name, fold in folds.items()
     }
-    return blocked.join(carried, [*key, "_block"], "left").withColumns(totals).drop("_block")
+    return blocked.join(carried, [*key, "_block"], "left").withColumns(combined).drop("_block")
 
 
 def adjacent_pairs(

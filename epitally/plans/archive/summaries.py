@@ -57,10 +57,10 @@ def latest_with_global(reports: DataFrame) -> DataFrame:
 
 def accumulate(reports: DataFrame) -> DataFrame:
     """Each country's cumulative counts at every standing report, summed from its new counts."""
-    sums = {f"running_{measure}": f"new_{measure}" for measure in MEASURES}
-    new_counts = standing(reports, *sums.values())
-    return ordered.running_sums(
-        new_counts, ["country_code"], "report_time", utc.week_start("report_time"), sums
+    sums = {f"running_{measure}": ordered.total(f"new_{measure}") for measure in MEASURES}
+    new_counts = standing(reports, *[fold.column for fold in sums.values()])
+    return ordered.running(
+        new_counts, ["country_code"], "report_time", utc.week_start("report_time"), **sums
     ).select(*REPORT_KEY, *sums)
 
 

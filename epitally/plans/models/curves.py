@@ -1,7 +1,7 @@
 """Compare and cluster countries by the shape of their weekly case curves, whatever their size."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,18 +53,16 @@ def cluster(curves: DataFrame, clusters: int = 6) -> DataFrame:
     if curves.isEmpty():
         return curves.selectExpr("country_code", "0 AS cluster_id", "0D AS distance")
     points = curves.withColumn("features", array_to_vector("curve"))
+    mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
     for seed, passes in enumerate(_SEEDING_PASSES):
         # The default block solver fails on fewer distinct curves than clusters.
         k_means = KMeans(
             k=clusters, initSteps=passes, maxIter=100, tol=1e-3, seed=seed, solver="row"
         )
         assigned = k_means.fit(points).transform(points)
-        means = assigned.groupBy("prediction").agg(Summarizer.mean(F.col("features"))).collect()
-        if len(means) == clusters:
+        centres = assigned.groupBy("prediction").agg(mean)
+        if centres.count() == clusters:
             break
-    centres = curves.sparkSession.createDataFrame(
-        [(number, mean.tolist()) for number, mean in means], "prediction int, mean array<double>"
-    )
     return assigned.join(F.broadcast(centres), "prediction").select(
         "country_code",
         F.col("prediction").alias("cluster_id"),

@@ -14,9 +14,6 @@ from epitally.sources.workspace import materialize
 # A topic has few partitions, so their offsets are searched in blocks of 2 ** 16.
 _OFFSET_BLOCK_BITS = 16
 
-# The feed's progress is one sequence over all messages, followed in blocks of this length.
-_ARRIVAL_BLOCK_SECONDS = 3600
-
 # Days after a week's end at which its cases are reproduced, by output column.
 _KNOWN_AFTER_DAYS = {"cases_at_end": 0, "cases_after_7d": 7, "cases_after_30d": 30}
 
@@ -69,14 +66,16 @@ def lateness_by_day(records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("records")),
         "arrivals",
     )
-    block = F.floor(F.unix_seconds("broker_time") / _ARRIVAL_BLOCK_SECONDS)
+    # A replayed backlog arrives in a burst, so blocks of a fixed duration would be uneven.
+    blocked = ordered.with_even_blocks(arrivals, F.unix_micros("broker_time"))
+    newest = ordered.greatest("second")
     lag = F.col("newest_second") - F.col("second")
 
     def later_than(days: int) -> Column:
         return sum_or_zero(F.when(lag > days * utc.SECONDS_PER_DAY, F.col("records")))
 
     return (
-        ordered.running_maxima(arrivals, [], "broker_time", block, {"newest_second": "second"})
+        ordered.running(blocked, [], "broker_time", F.col("block"), newest_second=newest)
         .groupBy(utc.day_of("broker_time").alias("arrival_day"))
         .agg(
             F.sum("records").alias("record_count"),

@@ -1,5 +1,7 @@
 """Every query against its independent SQL statement, on usual, awkward and empty tables."""
 
+from pathlib import Path
+
 import pytest
 
 from epitally import catalog, expected
@@ -15,8 +17,8 @@ def cases(names, *kinds):
 
 
 @pytest.fixture(scope="module")
-def folders(small_data, awkward_data, empty_data):
-    return {"usual": small_data, "awkward": awkward_data, "empty": empty_data}
+def folders(small_data, medium_data, awkward_data, empty_data):
+    return {"usual": small_data, "more": medium_data, "awkward": awkward_data, "empty": empty_data}
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +32,19 @@ def test_query_gives_the_rows_of_its_sql(results, folders, case):
     assert_same_rows(results[case].result(), expected_table(name, folders[kind]))
 
 
+@cases(["feed_lateness", "ingest_summary_to_feed", "land_window_metrics"], "more")
+def test_query_that_divides_more_data_differently_gives_the_rows_of_its_sql(results, folders, case):
+    name, kind = case
+    assert_same_rows(results[case].result(), expected_table(name, folders[kind]))
+
+
 @cases(OPEN_ENDED, "awkward", "empty")
 def test_query_without_sql_has_rows_unless_the_tables_are_empty(results, case):
     assert (results[case].result().num_rows == 0) == (case[1] == "empty")
+
+
+@cases(QUERIES, "empty")
+def test_the_guide_states_the_querys_purpose_and_columns(results, case):
+    guide = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text(encoding="utf-8")
+    name, columns = case[0], ", ".join(results[case].result().column_names)
+    assert f"| `{name}` | {QUERIES[name].__doc__} | {columns} |" in guide

@@ -49,9 +49,8 @@ def blocks(width):
 @pytest.mark.parametrize("width", BLOCK_WIDTHS)
 def test_running_sums_carry_over_blocks(spark, width):
     series = random_series([None, -4, 0, 1, 9])
-    found = ordered.running_sums(
-        series_frame(spark, series), ["key"], "position", blocks(width), {"total": "value"}
-    )
+    rows = series_frame(spark, series)
+    found = ordered.running(rows, ["key"], "position", blocks(width), total=ordered.total("value"))
     assert tuples(found.select("key", "position", "total")) == sorted(
         (key, place, total)
         for key, points in series.items()
@@ -62,12 +61,21 @@ def test_running_sums_carry_over_blocks(spark, width):
 def test_running_maxima_include_the_rows_that_tie_in_order(spark):
     points = [point for points in random_series(range(1000)).values() for point in points]
     rows = frame(spark, "position bigint, value bigint", points)
-    found = ordered.running_maxima(rows, [], "position", blocks(7), {"high": "value"})
+    found = ordered.running(rows, [], "position", blocks(7), high=ordered.greatest("value"))
     assert tuples(found.select("position", "high")) == sorted(
         (place, max(value for other, value in points if other <= place)) for place, _ in points
     )
 
 
+def test_even_blocks_split_a_burst_and_keep_the_order(spark):
+    positions = [*range(-10**9, 10**9, 10**7), *range(1, 801)]
+    rows = frame(spark, "position bigint", [(position,) for position in positions])
+    found = [block for _, block in tuples(ordered.with_even_blocks(rows, F.col("position"), 100))]
+    assert len(found) == len(positions)
+    assert found == sorted(found)
+    assert max(Counter(found).values()) <= 150
+
+
 @pytest.mark.parametrize("width", BLOCK_WIDTHS)
 def test_adjacent_pairs_reach_across_blocks(spark, width):
     series = random_series([None, 1, 2, 3])
