@@ -42,11 +42,11 @@ def as_documents(reports: DataFrame) -> DataFrame:
 def as_country_messages(reports: DataFrame) -> DataFrame:
     """Each version of a report as a message of the country topic, with the keys that it has."""
     message = result_messages.render(COUNTRY_METRICS)
+    keys = [F.when(F.col(key.lower()).isNotNull(), key) for key in COUNTRY_METRICS.message_keys]
     return (
         report_figures(reports)
         .distinct()
-        .select("report_id", message.alias("message"))
-        .withColumn("key_names", F.array_join(F.json_object_keys("message"), ","))
+        .select("report_id", message.alias("message"), F.concat_ws(",", *keys).alias("key_names"))
     )
 
 

@@ -6,6 +6,10 @@ from epitally.functions import utc
 from epitally.sources import files
 from epitally.sources.topics import FolderTopic
 
+# The messages are cut into enough files for the cores to share even a single load.
+_FILES_PER_CORE = 6
+_MIN_FILE_ROWS = 10_000
+
 
 class Replay:
     """Feeds stored messages to a new ``topic`` below ``folder``, unchanged and in loads.
@@ -18,7 +22,10 @@ class Replay:
         self._spark = messages.sparkSession
         self._waiting = f"{folder}/waiting"
         self.topic = FolderTopic(self._spark, f"{folder}/delivered", at_once=True)
-        messages.withColumn("load", load).write.partitionBy("load").parquet(self._waiting)
+        file_count = _FILES_PER_CORE * self._spark.sparkContext.defaultParallelism
+        file_rows = max(_MIN_FILE_ROWS, messages.count() // file_count)
+        writer = messages.withColumn("load", load).write.option("maxRecordsPerFile", file_rows)
+        writer.partitionBy("load").parquet(self._waiting)
         self.labels = self._still_waiting()
 
     @classmethod
