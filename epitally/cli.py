@@ -16,7 +16,7 @@ from epitally.sources import inputs
 from epitally.sources.continents import iso_continents
 from epitally.sources.text_tables import TextTables
 from epitally.sources.topics import open_topic
-from epitally.streaming.analyses import Options, Sending, run_analyses
+from epitally.streaming.analyses import Options, Sending, continents_for_topic, run_analyses
 from epitally.streaming.closed_windows import ClosedWindows
 from epitally.streaming.corrected_weekly import CorrectedWeekly
 from epitally.streaming.dedupe import dedupe_job
@@ -113,7 +113,8 @@ def chain(spark: SparkSession, args: Arguments) -> None:
 
 def track(spark: SparkSession, args: Arguments) -> None:
     """Keep the live tables for dashboards current from the feed."""
-    messages, continents = open_topic(spark, args.feed).stream(), _continents(spark, args)
+    feed = open_topic(spark, args.feed)
+    messages, continents = feed.stream(), continents_for_topic(_continents(spark, args), feed)
     jobs = [
         LatestRecords(spark, f"{args.output}/latest").job(messages),
         CorrectedWeekly(spark, f"{args.output}/corrected").job(messages),

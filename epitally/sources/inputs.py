@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitally.formats import feed_lines
 from epitally.model import COUNTS
+from epitally.operators.lookups import note_frequent
 from epitally.sources import files
 
 SCHEMAS = {
@@ -51,6 +52,12 @@ def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_lines.parse(read_table(spark, data_dir, "feed_messages"))
 
 
+def continents_for_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The continent lookup, prepared for a stateful stream of the stored feed."""
+    continents = read_table(spark, data_dir, "continent_map")
+    return note_frequent(continents, lambda: feed_records(spark, data_dir), "country_code")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, at_once: bool = False) -> DataFrame:
     """An input table as a stream: the files that it has, then those that are added."""
     path = table_path(data_dir, name)

@@ -14,6 +14,7 @@ from epitally.functions import utc
 from epitally.model import RESULTS, Result
 from epitally.operators import analyses
 from epitally.operators.distinct import all_sightings, first_sightings
+from epitally.operators.lookups import note_frequent
 from epitally.operators.versions import latest
 from epitally.sources.continents import iso_continents
 from epitally.sources.inputs import read_table, table_path
@@ -132,6 +133,11 @@ def _bounded_top_job(records: DataFrame, topic: Topic, checkpoint: str) -> Job:
     return Job(changes, Sink(publish, topic.has), checkpoint, mode="update")
 
 
+def continents_for_topic(continents: DataFrame, feed: Topic) -> DataFrame:
+    """The continent lookup, prepared for a stateful stream of the feed topic."""
+    return note_frequent(continents, lambda: feed_lines.parse(feed.read()), "country_code")
+
+
 def run_analyses(
     spark: SparkSession,
     source: str,
@@ -147,7 +153,10 @@ def run_analyses(
     same checkpoint resumes each where it was.
     """
     published = Analyses(spark, output, checkpoint, options)
-    run_together(published.jobs(open_topic(spark, source).stream(), continents), interval)
+    feed = open_topic(spark, source)
+    if continents is not None:
+        continents = continents_for_topic(continents, feed)
+    run_together(published.jobs(feed.stream(), continents), interval)
     return published
 
 

@@ -49,8 +49,11 @@ class ClosedWindows:
         """Closes the windows of a stream of feed messages that come in order of arrival."""
         records = feed_lines.parse(messages).select(*StructType.fromDDL(LATE_SCHEMA).names)
         self.open_windows.create(StructType.fromDDL(WINDOW_SCHEMA))
-        sink = Sink(self._apply, self.open_windows.has)
-        return Job(with_continent(records, continents), sink, f"{self._path}/checkpoint")
+
+        def write(rows: DataFrame, batch: BatchId) -> None:
+            self._apply(with_continent(rows, continents), batch)
+
+        return Job(records, Sink(write, self.open_windows.has), f"{self._path}/checkpoint")
 
     def closed(self) -> DataFrame:
         """The final figures of every closed window."""

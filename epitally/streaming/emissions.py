@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from epitally.formats import result_messages
 from epitally.model import CONTINENT_METRICS, TOP_COUNTRIES_METRICS, Result
-from epitally.sources.inputs import read_table
+from epitally.sources.inputs import continents_for_stream, read_table
 from epitally.sources.replay import Replay
 from epitally.sources.workspace import run_folder
 from epitally.streaming.analyses import Analyses, Options, Sending
@@ -37,7 +37,7 @@ def monthly_sendings(
 
 def _continent_sendings(spark: SparkSession, data_dir: str, sending: Sending) -> DataFrame:
     messages = read_table(spark, data_dir, "feed_messages")
-    continents = read_table(spark, data_dir, "continent_map")
+    continents = continents_for_stream(spark, data_dir)
     folder = run_folder(spark, "emissions")
     return monthly_sendings(CONTINENT_METRICS, sending, messages, continents, folder)
 

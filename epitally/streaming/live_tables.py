@@ -12,7 +12,7 @@ from epitally.model import MEASURES
 from epitally.operators.analyses import per_window
 from epitally.operators.lookups import with_continent
 from epitally.operators.versions import countries_only, latest
-from epitally.sources.inputs import read_table, stream_table
+from epitally.sources.inputs import continents_for_stream, read_table, stream_table
 from epitally.sources.snapshots import KeyedTable, SnapshotTable, progress_of
 from epitally.sources.topics import BatchId
 from epitally.sources.workspace import cached, run_folder
@@ -132,7 +132,7 @@ def stream_sliding_14d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each continent's 14-day sums, moving on by one day, from the feed, and return them."""
     sums = SlidingSums(spark, run_folder(spark, "sliding-sums"))
     messages = stream_table(spark, data_dir, "feed_messages")
-    sums.job(messages, read_table(spark, data_dir, "continent_map")).run()
+    sums.job(messages, continents_for_stream(spark, data_dir)).run()
     return sums.table.read()
 
 

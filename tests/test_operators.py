@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from epitally.operators import ordered
 from epitally.operators.components import connected_components
 from epitally.operators.heavy_hitters import add_weights, heavy_keys
-from epitally.operators.lookups import fits_broadcast, with_continent, with_group_totals
+from epitally.operators.lookups import (
+    fits_broadcast,
+    note_frequent,
+    with_continent,
+    with_group_totals,
+)
 from epitally.operators.monotone import chain_lengths, longest_non_decreasing, pick_chain
 from epitally.operators.nearby import events_near
 from epitally.operators.neighbours import nearest_neighbours
@@ -280,13 +285,33 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), broadcast)
 
 
+def lookup_tasks(spark, data_dir, continents, folder):
+    """For each code and continent, the number of tasks in which a stateful stream joins them."""
+    joined = with_continent(stream_table(spark, data_dir, "country_reports"), continents)
+    tasks = joined.selectExpr("country_code", "continent", "spark_partition_id()").groupBy(1, 2, 3)
+    writer = tasks.count().writeStream.format("memory").trigger(availableNow=True)
+    query = writer.start(outputMode="complete", queryName="tasks", checkpointLocation=str(folder))
+    query.awaitTermination()
+    return Counter(row[:2] for row in spark.table("tasks").collect())
+
+
 def test_a_stateful_stream_spreads_a_frequent_code_over_the_tasks_of_a_large_lookup(
     spark, configure, tmp_path, awkward_data
 ):
     configure({"spark.sql.autoBroadcastJoinThreshold": "10"})
-    reports = stream_table(spark, awkward_data, "country_reports")
-    joined = with_continent(reports, read_table(spark, awkward_data, "continent_map"))
-    tasks = joined.selectExpr("country_code", "spark_partition_id() AS task").groupBy(1, 2).count()
-    writer = tasks.writeStream.format("memory").outputMode("complete").trigger(availableNow=True)
-    writer.start(queryName="lookup_tasks", checkpointLocation=str(tmp_path)).awaitTermination()
-    assert spark.table("lookup_tasks").where("country_code = 'AA'").count() > 4
+    continents = read_table(spark, awkward_data, "continent_map")
+    assert lookup_tasks(spark, awkward_data, continents, tmp_path)["AA", "North"] > 4
+
+
+def test_a_lookup_too_large_to_copy_is_salted_only_for_frequent_codes(
+    spark, configure, monkeypatch, tmp_path, awkward_data
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10"})
+    monkeypatch.setattr("epitally.operators.lookups._SALTED_BYTES_PER_CORE", 0)
+    monkeypatch.setattr("epitally.operators.lookups._FREQUENT_ROWS", 250)
+    reports = read_table(spark, awkward_data, "country_reports")
+    continents = read_table(spark, awkward_data, "continent_map")
+    noted = note_frequent(continents, lambda: reports, "country_code")
+    tasks = lookup_tasks(spark, awkward_data, noted, tmp_path)
+    assert tasks["AA", "North"] > 4
+    assert (tasks["AA", "Other"], tasks["NA", "South"], tasks["NA", "Other"]) == (0, 1, 0)
