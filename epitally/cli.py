@@ -14,6 +14,7 @@ from epitally.plans.reporting.daily import RETRY_DELAY_SECONDS, DailyRun, run_da
 from epitally.session import build_session
 from epitally.sources import inputs
 from epitally.sources.continents import iso_continents
+from epitally.sources.snapshots import unused_paths
 from epitally.sources.text_tables import TextTables
 from epitally.sources.topics import open_topic
 from epitally.streaming.analyses import Options, Sending, continents_for_topic, run_analyses
@@ -35,6 +36,7 @@ _OPTIONS = {
     "--unusable": {"required": True, "help": "the topic for polls without a usable document"},
     "--topics": {"required": True, "help": "folder or Kafka prefix of the five result topics"},
     "--tables": {"required": True, "help": "the folder of the five text tables"},
+    "--table": {"required": True, "help": "the folder of a stored table"},
     "--output": {"required": True, "help": "the folder to write to"},
     "--checkpoint": {"required": True, "help": "the folder in which progress is kept"},
     "--interval": {"help": "keep running with this trigger, such as '1 minute'"},
@@ -139,6 +141,12 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
     IncrementalWeekly(spark, args.output).refresh(open_topic(spark, args.feed).read())
 
 
+def unused(spark: SparkSession, args: Arguments) -> None:
+    """List what earlier runs left in a stored table and readers no longer need."""
+    for path in unused_paths(spark, args.table):
+        print(path)
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run one named query on a folder of input tables."""
     queries = catalog.all_queries()
@@ -161,6 +169,7 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     track: "--feed --output --continents --registry --interval",
     backfill: "--feed --output --continents",
     refresh: "--feed --output",
+    unused: "--table",
     query: "name --data --save",
 }
 

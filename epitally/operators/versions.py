@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epitally.functions import utc
 from epitally.model import COUNTS, GLOBAL_CODE
 
 REPORT_KEY = ("country_code", "report_time")
@@ -59,6 +60,15 @@ def standing(reports: DataFrame, *columns: str, **extra: Column) -> DataFrame:
     return latest(versions, REPORT_KEY, ["report_id"], **extra)
 
 
+def report_block() -> Column:
+    """The block within which a code's ``standing`` reports are put in order: their week.
+
+    Sources stamp reports to the second and one version per time stands, so a block has at most
+    604,800 rows, however many the code has sent.
+    """
+    return utc.week_start("report_time")
+
+
 def countries_only(rows: DataFrame) -> DataFrame:
     """The rows that have a code other than the one for worldwide sums."""
     return rows.where(F.col("country_code") != GLOBAL_CODE)

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.functions import utc
 from epitally.functions.measures import or_zero
 from epitally.model import COUNTS
 from epitally.operators import ordered
 from epitally.operators.components import connected_components
 from epitally.operators.lookups import join_per_key, with_group_totals
-from epitally.operators.versions import REPORT_KEY, identified, standing
+from epitally.operators.versions import REPORT_KEY, identified, report_block, standing
 from epitally.sources.inputs import read_table
 from epitally.sources.workspace import materialize
 
@@ -50,9 +49,8 @@ def revised_reports(reports: DataFrame) -> DataFrame:
 def name_periods(reports: DataFrame) -> DataFrame:
     """The periods during which a code went by one name. A code's last period has no end."""
     named = standing(reports, "country_name").where(F.col("country_name") != "")
-    return ordered.runs(
-        named, ["country_code"], "report_time", utc.week_start("report_time"), "country_name"
-    ).selectExpr(
+    periods = ordered.runs(named, ["country_code"], "report_time", report_block(), "country_name")
+    return periods.selectExpr(
         "country_code",
         "run_start AS valid_from",
         "next_start AS valid_to",

@@ -3,11 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.functions import measures, utc
+from epitally.functions import measures
 from epitally.model import COUNTS, GLOBAL_CODE, MEASURES
 from epitally.operators import analyses, ordered
 from epitally.operators.lookups import with_continent, with_group_totals
-from epitally.operators.versions import REPORT_KEY, countries_only, identified, latest, standing
+from epitally.operators.versions import (
+    REPORT_KEY,
+    countries_only,
+    identified,
+    latest,
+    report_block,
+    standing,
+)
 from epitally.sources.inputs import read_table
 
 
@@ -59,9 +66,8 @@ def accumulate(reports: DataFrame) -> DataFrame:
     """Each country's cumulative counts at every standing report, summed from its new counts."""
     sums = {f"running_{measure}": ordered.total(f"new_{measure}") for measure in MEASURES}
     new_counts = standing(reports, *[fold.column for fold in sums.values()])
-    return ordered.running(
-        new_counts, ["country_code"], "report_time", utc.week_start("report_time"), **sums
-    ).select(*REPORT_KEY, *sums)
+    totals = ordered.running(new_counts, ["country_code"], "report_time", report_block(), **sums)
+    return totals.select(*REPORT_KEY, *sums)
 
 
 def enrich_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from epitally.functions import utc
 from epitally.model import COUNTS, MEASURES
 from epitally.operators import ordered
 from epitally.operators.monotone import longest_non_decreasing
-from epitally.operators.versions import REPORT_KEY, standing
+from epitally.operators.versions import REPORT_KEY, report_block, standing
 from epitally.sources.inputs import read_table
 
 
@@ -29,7 +29,7 @@ def total_mismatches(reports: DataFrame) -> DataFrame:
         standing(reports, *COUNTS).drop("report_id"),
         ["country_code"],
         "report_time",
-        block=utc.week_start("report_time"),
+        block=report_block(),
         where=reduce(lambda left, right: left | right, failures),
     )
     return (
@@ -66,9 +66,7 @@ def silent_stretches(reports: DataFrame, registry: DataFrame) -> DataFrame:
 def never_falling_totals(reports: DataFrame) -> DataFrame:
     """Mark as ``kept`` the most reports of each country whose total cases never fall over time."""
     totals = standing(reports, "total_confirmed").where("total_confirmed IS NOT NULL")
-    return longest_non_decreasing(
-        totals, *REPORT_KEY, "total_confirmed", block=utc.week_start("report_time")
-    )
+    return longest_non_decreasing(totals, *REPORT_KEY, "total_confirmed", block=report_block())
 
 
 def check_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,29 @@ class _Commit:
         return {self.file_name, *writes}
 
 
+def _newest_commits(spark: SparkSession, path: str, count: int) -> list[_Commit]:
+    names = files.names_in(spark, f"{path}/commits")[-count:]
+    texts = (files.read_text(spark, f"{path}/commits/{name}") for name in names)
+    return [_Commit(**json.loads(text)) for text in texts]
+
+
+def unused_paths(spark: SparkSession, path: str) -> list[str]:
+    """What earlier runs left in the table at ``path`` that no recent commit uses.
+
+    It is safe to remove while the table has no writer.
+    """
+    commits = _newest_commits(spark, path, _RETAINED_COMMITS)
+    if not commits:
+        raise FileNotFoundError(f"no table has been written to {path}")
+    in_use = set().union(*(commit.names_used() for commit in commits))
+    return [
+        f"{path}/{folder}/{name}"
+        for folder in ("commits", "data")
+        for name in files.names_in(spark, f"{path}/{folder}")
+        if name not in in_use
+    ]
+
+
 def progress_of(batch: BatchId) -> dict[str, int]:
     """The progress to commit with a micro-batch, so that the table ``has`` it afterwards."""
     return {batch.stream: batch.number}
@@ -71,9 +94,7 @@ class SnapshotTable:
         self.path = path
         self._partition = partition
         self._gather = gather
-        commits = files.names_in(spark, f"{path}/commits")
-        newest = files.read_text(spark, f"{path}/commits/{commits[-1]}") if commits else "{}"
-        self._commits = deque([_Commit(**json.loads(newest))], maxlen=_RETAINED_COMMITS)
+        self._commits = deque(_newest_commits(spark, path, 1) or [_Commit()], _RETAINED_COMMITS)
         self._written: list[files.OwnPath] = []
 
     @property

@@ -66,6 +66,12 @@ def test_the_batch_commands_write_their_tables(run, spark, tmp_path, tiny_data):
         assert_same_rows(rows, expected_table(name, tiny_data))
 
 
+def test_unused_lists_nothing_in_a_folder_that_is_no_table(run, tmp_path):
+    (tmp_path / "data" / "precious").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="no table"):
+        run("unused --table {out}")
+
+
 def test_list_shows_a_line_per_query(run, capsys):
     run("list")
     lines = capsys.readouterr().out.splitlines()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epitally.sources import files, inputs, workspace
-from epitally.sources.snapshots import KeyedTable, SnapshotTable
+from epitally.sources.snapshots import KeyedTable, SnapshotTable, unused_paths
 from epitally.sources.topics import BatchId, FolderTopic, KafkaTopic, from_kafka, open_topic
 from tests.building import at, frame
 from tests.comparing import tuples
@@ -57,6 +57,8 @@ def test_a_writer_deletes_only_superseded_data_that_it_wrote_itself(spark, tmp_p
     assert len(list((tmp_path / "data").iterdir())) == 11
     versions = [int(path.stem) for path in sorted((tmp_path / "commits").glob("*.json"))]
     assert versions == [1, *range(5, 15)]
+    left_over = [f"{tmp_path}/commits/000000000001.json", str(earlier_run)]
+    assert unused_paths(spark, str(tmp_path)) == left_over
 
 
 def test_upserts_keep_one_row_per_key_in_a_bounded_number_of_layers(spark, tmp_path):
