@@ -3,7 +3,8 @@
 A week's figure keeps changing for weeks: days are still to come, records arrive late, and sources
 correct themselves. The feed shows how settled weeks looked when they were exactly as old as an
 unfinished week is now. A country's known cases are multiplied by the factor by which settled weeks
-went on to grow from that age, given the same number of days reported.
+went on to grow from that age, given the same number of days reported. If no day is in yet, the
+factor applies to what is known of the week before.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from epitally.operators.versions import REPORT_KEY, as_reports, countries_only,
 from epitally.sources.inputs import read_table
 from epitally.sources.workspace import materialize
 
+_WEEK_KEY = ["country_code", "window_start"]
 _WEEK_MICROS = utc.WEEK_DAYS * utc.MICROS_PER_DAY
 
 # Eight in ten settled weeks ended between the low and the high estimate.
@@ -31,20 +33,22 @@ def estimate_final_cases(messages: DataFrame, settling_weeks: int = 11) -> DataF
     arrival = F.unix_micros("broker_time")
     first, now = messages.agg(or_zero(F.min(arrival)), or_zero(F.max(arrival))).first()
     settling_weeks = max(1, min(settling_weeks, (now - first) // _WEEK_MICROS // 2))
-    weeks = materialize(_development(messages, now, settling_weeks), "development")
-
-    known = F.col("known_cases")
-    estimate = known * F.coalesce("factor", F.lit(1.0))
-    bounds = [known * F.col("factor_range")[index] for index in (0, 1)]
-    unsettled = (
-        weeks.where(F.col("age_weeks").between(0, settling_weeks - 1))
-        .withColumn("view", F.col("views")[F.col("age_weeks")])
-        .select("country_code", "window_start", "age_weeks", "view.*")
-    )
+    development = materialize(_development(messages, now, settling_weeks + 1), "development")
+    age = F.floor((now - F.unix_micros("window_start")) / _WEEK_MICROS).cast("int")
+    weeks = _with_week_before(development).withColumn("age_weeks", age)
+
+    basis = F.col("basis")
+    estimate = F.coalesce(basis * F.col("factor"), "known_cases")
+    bounds = [basis * F.col("factor_range")[index] for index in (0, 1)]
+    unsettled = _as_known(weeks.where(F.col("age_weeks").between(0, settling_weeks - 1)))
+    settled = weeks.where(F.col("age_weeks") >= settling_weeks)
     # There is at most one factor per age and number of weekdays.
-    factors = F.broadcast(_growth_factors(weeks.where(F.col("age_weeks") >= settling_weeks)))
+    factors = F.broadcast(_growth_factors(settled, settling_weeks))
     return unsettled.join(factors, ["age_weeks", "reported_days"], "left").select(
-        *unsettled.columns,
+        *_WEEK_KEY,
+        "age_weeks",
+        "reported_days",
+        "known_cases",
         estimate.alias("estimated_cases"),
         F.least(estimate, *bounds).alias("low_cases"),
         F.greatest(estimate, *bounds).alias("high_cases"),
@@ -70,7 +74,6 @@ def _development(messages: DataFrame, now: int, ages: int) -> DataFrame:
         known_id = F.when(arrived_by(age), F.col("report_id"))
         return F.max_by("new_confirmed", known_id).alias(f"cases_{age}")
 
-    age_weeks = F.floor((now - F.unix_micros("window_start")) / _WEEK_MICROS).cast("int")
     return (
         identified(countries_only(as_reports(feed_lines.parse(messages), "broker_time")))
         .withColumn("delay", F.unix_micros("broker_time") - F.unix_micros(week))
@@ -86,19 +89,40 @@ def _development(messages: DataFrame, now: int, ages: int) -> DataFrame:
             sum_or_zero("cases").alias("latest_cases"),
             F.array(*map(view, range(ages))).alias("views"),
         )
-        .withColumn("age_weeks", age_weeks)
     )
 
 
-def _growth_factors(settled: DataFrame) -> DataFrame:
-    growth = F.col("latest_cases") / F.col("known_cases")
+def _with_week_before(weeks: DataFrame) -> DataFrame:
+    """Add the week before's known cases at each age, and a row for each first silent week."""
+    following = weeks.select(
+        "country_code",
+        utc.plus_days("window_start", utc.WEEK_DAYS).alias("window_start"),
+        F.col("views.known_cases").alias("known_before"),
+    )
+    return weeks.join(following, _WEEK_KEY, "full").fillna({"latest_cases": 0})
+
+
+def _as_known(weeks: DataFrame) -> DataFrame:
+    """Add what was known at ``age_weeks``, and the ``basis`` that a factor applies to."""
+    view = F.get("views", F.col("age_weeks"))
+    week_before = or_zero(F.get("known_before", F.col("age_weeks") + 1))
+    return weeks.withColumns(
+        {
+            "reported_days": or_zero(view.reported_days),
+            "known_cases": or_zero(view.known_cases),
+            "basis": F.when(view.reported_days > 0, view.known_cases).otherwise(week_before),
+        }
+    )
+
+
+def _growth_factors(settled: DataFrame, ages: int) -> DataFrame:
+    growth = F.col("latest_cases") / F.col("basis")
     return (
-        settled.select("latest_cases", F.posexplode("views").alias("age_weeks", "view"))
-        .select("latest_cases", "age_weeks", "view.*")
-        .where("known_cases > 0 AND latest_cases >= 0")
+        _as_known(settled.withColumn("age_weeks", F.explode(F.sequence(F.lit(0), F.lit(ages - 1)))))
+        .where("basis > 0 AND latest_cases >= 0")
         .groupBy("age_weeks", "reported_days")
         .agg(
-            (F.sum("latest_cases") / F.sum("known_cases")).alias("factor"),
+            (F.sum("latest_cases") / F.sum("basis")).alias("factor"),
             F.percentile_approx(growth, _RANGE_QUANTILES).alias("factor_range"),
             F.count("*").alias("examples"),
         )

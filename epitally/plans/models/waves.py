@@ -1,13 +1,15 @@
 """Split each country's case curve into epidemic waves.
 
-The daily cases are smoothed over the weekly reporting rhythm. A peak counts if the curve climbs to
-it from, or drops from it to, a clearly lower level, and a wave lasts from trough to trough.
+The daily cases are rid of one-day spikes and smoothed over the weekly reporting rhythm. A peak
+counts if the curve climbs to it from, or drops from it to, a clearly lower level, and a wave lasts
+from trough to trough.
 """
 
 from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,14 +27,17 @@ _WAVES = (
 # Counting noise is about equally large on the square root of any level; a swing must exceed this.
 _MIN_ROOT_SWING = 1.0
 
+# A backlog or a typing error is no wave, so a report shapes the curve only up to this multiple of
+# the third highest among the seven reports around it.
+_SPIKE_FACTOR = 1.5
+
 
 def smoothed_curve(days: np.ndarray, cases: np.ndarray) -> np.ndarray:
     """Cases for every day, with catch-up reports spread out, averaged twice over 7 days."""
     covered = np.diff(days, prepend=days[0] - 1)
     rates = np.maximum(cases, 0) / covered
-    # What the first report covers is unknown, so it may not exceed the reports that follow it.
-    rates[0] = min(rates[0], rates[1 : 1 + utc.WEEK_DAYS].max(initial=0))
-    curve = np.repeat(rates, covered)
+    around = sliding_window_view(np.pad(rates, utc.WEEK_DAYS // 2, "reflect"), utc.WEEK_DAYS)
+    curve = np.repeat(np.minimum(rates, _SPIKE_FACTOR * np.sort(around)[:, -3]), covered)
     weights = np.convolve(np.ones(utc.WEEK_DAYS), np.ones(utc.WEEK_DAYS))
     centred = slice(utc.WEEK_DAYS - 1, utc.WEEK_DAYS - 1 + len(curve))
     return (np.convolve(curve, weights) / np.convolve(np.ones(len(curve)), weights))[centred]

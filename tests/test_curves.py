@@ -83,7 +83,7 @@ def test_few_distinct_curves_each_get_a_cluster_of_their_own(spark, shapes, copi
     assert max(row.distance for row in found) < 1e-9
 
 
-def test_planted_waves_are_found_despite_noise_weekends_and_a_pause(spark):
+def test_planted_waves_are_found_despite_noise_weekends_spikes_and_a_pause(spark):
     days, chance = np.arange(200), np.random.default_rng(7)
 
     def bump(peak, width, height):
@@ -97,6 +97,7 @@ def test_planted_waves_are_found_despite_noise_weekends_and_a_pause(spark):
     two[80] = two[70:81].sum()
     rows = [row for day, row in enumerate(reports_of("TWO", two)) if not 70 <= day < 80]
     rows += reports_of("FLAT", noisy(np.full(200, 300))) + reports_of("NONE", [0] * 50)
+    rows += reports_of("SPIKY", noisy(np.where(np.isin(days, [0, 60, 62, 198]), 30_000, 300)))
     rows += reports_of("OPEN", noisy(5 + bump(220, 30, 800))) + reports_of("ONCE", [9])
     rows += [report("FLAT", None, 10**6), report(None, START, 10**6), report("NULL", START, None)]
 

@@ -117,11 +117,20 @@ def test_a_nowcast_learns_that_a_correction_doubles_every_report(spark):
     ]
 
 
+def test_a_week_without_any_record_yet_is_estimated_from_the_week_before(spark):
+    mondays = [f"{at('2024-01-08') + number * WEEK:%F}" for number in range(8)]
+    rows = [message(feed_line("AA", day, 3**number), day) for number, day in enumerate(mondays)]
+    friday = message(None, arrival="2024-03-01")
+    found = estimate_final_cases(frame(spark, "feed_messages", [*rows, friday]), settling_weeks=1)
+    assert tuples(found.select("reported_days", "known_cases", "estimated_cases")) == [(0, 0, 3**8)]
+
+
 def test_a_nowcast_is_nearer_to_the_final_cases_than_what_was_known(spark, medium_data):
     messages = read_table(spark, medium_data, "feed_messages")
     so_far = messages.where(F.col("broker_time") < F.lit(at("2024-07-08")))
     final = expected_table("weekly_cases_as_known", medium_data).to_pandas().set_index(KEY)
     found = by_week(estimate_final_cases(so_far)).join(final.cases_final)
+    found = found.fillna({"cases_final": 0})
 
     errors = found[["estimated_cases", "known_cases"]].sub(found.cases_final, axis=0).abs()
     assert errors.estimated_cases.sum() < 0.6 * errors.known_cases.sum()
