@@ -52,11 +52,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system's scheme."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create the folder unless it exists, and return its fully qualified path."""
     file_system, location = _resolve(spark, folder)
     file_system.mkdirs(location)
-    return file_system.makeQualified(location).toString()
+    return qualified(spark, folder)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
