@@ -66,10 +66,10 @@ class PrefixCounter:
 
     def _extend(self, counts: list[int], text: str) -> None:
         """Append the counts for more text that has no special token in it."""
-        previous, before_previous = "", 0
+        previous, before_previous, total = "", 0, counts[-1]
         for word, (start, end) in self._split(text):
-            before = counts[-1]
-            own = self._byte_counts(word, before)
+            own = self._byte_counts(word, total)
+            before, total = total, own[-1]
             if start and _TWO_SPACES.match(text, start - 1):
                 # At the end of a text, whitespace stays with the run before it.
                 width = len(text[start].encode())
