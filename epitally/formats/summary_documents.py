@@ -16,8 +16,8 @@ COUNT_KEYS = {
     "total_recovered": "TotalRecovered",
 }
 
-# A document is one value that one task builds. With this many entries it has about 250 MB.
-PAGE_ENTRIES = 1_000_000
+# Spark holds no value of 2 GB. Beside its texts, an entry takes about so many bytes.
+_MAX_DOCUMENT_BYTES, _ENTRY_BYTES = 2**31 - 1, 200
 
 # Every leaf is read as text and typed afterwards, so that one bad value spoils no other.
 _FIGURES = ", ".join(f"{key}: string" for key in (*COUNT_KEYS.values(), "Date"))
@@ -107,25 +107,22 @@ def flatten(polls: DataFrame) -> DataFrame:
     )
 
 
-def build(reports: DataFrame, page_entries: int = PAGE_ENTRIES) -> DataFrame:
+def build(reports: DataFrame) -> DataFrame:
     """One compact ``document`` per report time, from reports that are unique per code and time.
 
-    Global sums the counts and Countries lists the reports by code. A time with more than
-    ``page_entries`` countries gets several documents of about that size, each with the Global block
-    of the whole time, so they flatten to the same records.
+    Global sums the counts and Countries lists the reports by code. A document is a single value, so
+    a time with many millions of countries is an error.
     """
     sums = F.struct(*[F.sum(count).alias(key) for count, key in COUNT_KEYS.items()])
-    crowded = (
+    texts = F.concat_ws("", "country_code", "country_name", "country_name")
+    too_large = F.concat(F.lit("too many countries for a document: "), utc.iso_text("report_time"))
+    listed = F.when(
+        F.sum(F.octet_length(texts) + _ENTRY_BYTES) <= _MAX_DOCUMENT_BYTES,
+        F.sort_array(F.collect_list(F.struct("country_code", "country_name", *COUNT_KEYS))),
+    ).otherwise(F.raise_error(too_large))
+    times = (
         reports.groupBy("report_time")
-        .agg(F.ceil(F.count("*") / page_entries).alias("pages"), sums.alias("whole_sums"))
-        .where("pages > 1")
-    )
-    report = F.struct("country_code", "country_name", *COUNT_KEYS)
-    pages = (
-        # There is less than one crowded time per ``page_entries`` reports, and usually none.
-        reports.join(F.broadcast(crowded), "report_time", "left")
-        .groupBy("report_time", F.pmod(F.xxhash64("country_code"), "pages"), "whole_sums")
-        .agg(F.sort_array(F.collect_list(report)).alias("reports"), sums.alias("sums"))
+        .agg(listed.alias("reports"), sums.alias("sums"), F.count("*").alias("country_count"))
         .withColumn("Date", utc.iso_text("report_time"))
     )
 
@@ -139,11 +136,11 @@ def build(reports: DataFrame, page_entries: int = PAGE_ENTRIES) -> DataFrame:
         )
 
     document = F.struct(
-        F.coalesce("whole_sums", "sums").withField("Date", F.col("Date")).alias("Global"),
+        F.col("sums").withField("Date", F.col("Date")).alias("Global"),
         F.transform("reports", entry).alias("Countries"),
     )
-    return pages.select(
+    return times.select(
         "report_time",
-        F.size("reports").cast("long").alias("country_count"),
+        "country_count",
         F.to_json(document, {"ignoreNullFields": "true"}).alias("document"),
     )

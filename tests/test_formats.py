@@ -109,14 +109,16 @@ def test_reports_survive_the_trip_through_files_of_documents(spark, tmp_path, aw
     assert_same_rows(records.select(*COUNTRY_FIELDS), standing_as_records(reports))
 
 
-def test_a_crowded_time_is_split_into_documents_that_flatten_to_the_same_records(spark, tiny_data):
-    reports = read_table(spark, tiny_data, "country_reports")
-    countries = standing(countries_only(reports), "country_name", *model.COUNTS)
-    whole, paged = summary_documents.build(countries), summary_documents.build(countries, 3)
-    assert paged.count() > 2 * whole.count()
-    bodies = [documents.selectExpr("document AS response_body") for documents in (paged, whole)]
-    records = [summary_documents.flatten(rows).select(*model.FEED_FIELDS) for rows in bodies]
-    assert_same_rows(*records)
+def test_a_crowded_time_is_one_document_or_an_error(spark, monkeypatch):
+    counts = [f"1L AS {count}" for count in model.COUNTS]
+    reports = spark.range(20_000).selectExpr(
+        "string(id) AS country_code", "'Land' AS country_name", "timestamp(0) report_time", *counts
+    )
+    (row,) = summary_documents.build(reports).collect()
+    assert row.country_count == len(json.loads(row.document)["Countries"]) == 20_000
+    monkeypatch.setattr(summary_documents, "_MAX_DOCUMENT_BYTES", len(row.document) - 1)
+    with pytest.raises(Exception, match="too many countries for a document: 1970"):
+        summary_documents.build(reports).collect()
 
 
 @pytest.mark.parametrize("result", model.RESULTS, ids=lambda result: result.name)
