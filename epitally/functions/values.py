@@ -7,6 +7,7 @@ Each reader checks the spelling before it casts: Spark's casts accept more than
 (``NaN``, ``1d``, a bare year, a trailing ``\t``), and a failed cast costs an exception.
 """
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -23,6 +24,7 @@ _SPELLING = {Kind.COUNT: _COUNT, Kind.DOUBLE: _NUMBER, Kind.DECIMAL: _NUMBER, Ki
 _UNZONED_TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK_KEY = "_end_of_text"
 
 
 def read_sql(text: str, kind: Kind) -> str:
@@ -59,12 +61,19 @@ def as_text(column: str, kind: Kind) -> Column:
 def whole_json(text: Column, schema: str) -> Column:
     """``text`` read with a struct or map schema; null unless it is exactly one JSON object.
 
-    ``from_json`` stops after the first value and would accept anything behind it. Inside brackets,
-    trailing text is a syntax error or a second element.
+    ``from_json`` stops after the first value and would accept anything behind it. So the text is
+    read as the first element of an array, whose second must then be a mark that no text knows.
     """
-    bracketed = F.concat(F.lit("["), text, F.lit("]"))
-    values = F.from_json(bracketed, f"array<{schema}>", _STRICT_JSON)
-    return F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+    is_struct, mark = schema.startswith("struct<"), uuid.uuid4().hex
+    marked_schema = f"{schema[:-1]}, {_MARK_KEY}: string>" if is_struct else schema
+    bracketed = F.concat(F.lit("["), text, F.lit(f',{{"{_MARK_KEY}":"{mark}"}}]'))
+
+    def first_if_whole(found: Column) -> Column:
+        first = found[0].dropFields(_MARK_KEY) if is_struct else found[0]
+        return F.when(F.get(found, 1)[_MARK_KEY] == mark, first)
+
+    values = F.from_json(bracketed, f"array<{marked_schema}>", _STRICT_JSON)
+    return F.transform(F.array(values), first_if_whole)[0]
 
 
 def once(value: Column) -> Column:

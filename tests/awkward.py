@@ -61,6 +61,7 @@ class _Maker(random.Random):
     def damaged_json(self, value: object) -> str | None:
         text = json.dumps(value, indent=self.choice([None, 2]))
         broken = [None, "", "null", "{}", text[:-1], f"[{text}]", f"{text} x", 2 * text, "<html>"]
+        broken += [f"{text}]", f"{text}]<html>502", f"{text},{{}}]"]
         return self.choice(broken) if self.random() < 0.15 else text
 
     def feed_message(self, number: int) -> tuple:
