@@ -6,6 +6,7 @@ before the test weeks, and every feature comes from reports before the week that
 """
 
 from dataclasses import dataclass
+from datetime import date
 from itertools import pairwise
 
 from pyspark.ml.functions import array_to_vector
@@ -25,12 +26,13 @@ SURGE_FACTOR = 1.25
 # current level compares with those of the last two.
 _WAVE_WEEKS = 13
 
-# With fewer training examples than this, no model is fitted and a plain baseline stands in.
-_MIN_EXAMPLES = 200
+# A week is under way once it has this share of the countries that the busiest week has.
+_UNDER_WAY_SHARE = 0.1
 
 # Log ratios are cut off here, so that a data error cannot dominate a fit or a prediction.
 _MAX_LOG_RATIO = 1.5
 
+# The penalty on the coefficients. The weight of one example is added, which steadies small fits.
 _RIDGE = 1e-3
 
 
@@ -40,24 +42,31 @@ class Examples:
 
     training: DataFrame
     test: DataFrame
-    upcoming: DataFrame
 
 
-def weekly_examples(reports: DataFrame, test_weeks: int = TEST_WEEKS) -> Examples:
-    """Rows of ``features`` of one week with the ``actual_cases`` of the next, at ``window_start``.
+def weekly_examples(reports: DataFrame) -> DataFrame:
+    """The ``features`` of each week with the ``actual_cases`` of the next, at ``window_start``."""
+    return materialize(_with_features(_weekly_levels(reports)), "examples")
 
-    The newest week is usually unfinished, so it is ``upcoming``; the test weeks lie just before it.
-    """
-    examples = materialize(_with_features(_weekly_levels(reports)), "examples")
+
+def hold_out(examples: DataFrame, test_weeks: int = TEST_WEEKS) -> Examples:
+    """The test weeks lie just before the newest week with a report, which is usually unfinished."""
     newest = (examples.agg(F.max("week")).first()[0] or 0) - 1
     known = examples.where(F.col("actual_cases").isNotNull())
     return Examples(
         training=known.where(F.col("week") < newest - test_weeks),
         test=known.where(F.col("week").between(newest - test_weeks, newest - 1)),
-        upcoming=examples.where(F.col("week") == newest),
     )
 
 
+def _week_under_way(examples: DataFrame) -> int:
+    """The newest week in which a fair share of the countries, and two if possible, report again."""
+    weeks = examples.groupBy("week").agg(F.count("actual_cases")).collect()
+    busiest = max((countries for _, countries in weeks), default=0)
+    needed = max(_UNDER_WAY_SHARE * busiest, min(busiest, 2))
+    return max((week for week, countries in weeks if countries >= needed), default=0)
+
+
 def _weekly_levels(reports: DataFrame) -> DataFrame:
     """Per code and week: its cases, and weekly rates that a catch-up report does not distort."""
     day = F.unix_date("report_day")
@@ -123,17 +132,20 @@ def _log_ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def _linear_score(training: DataFrame, family: str, label: Column, weight: Column) -> Column | None:
-    """Fit a linear model and give its score as an expression; None with too few examples."""
+    """Fit a linear model and give its score as an expression.
+
+    There is nothing to fit, and so no score, if there is no example or all have the same label.
+    """
     rows = training.select(
         array_to_vector("features").alias("features"),
         label.cast("double").alias("label"),
         weight.alias("weight"),
     )
     count, varies = rows.agg(F.count("*"), F.min("label") < F.max("label")).first()
-    if count < _MIN_EXAMPLES or not varies:
+    if not varies:
         return None
     learner = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=_RIDGE, tol=1e-2
+        family=family, weightCol="weight", regParam=_RIDGE + 1 / count, tol=1e-2
     )
     model = learner.fit(rows)
     features = F.col("features")
@@ -142,7 +154,10 @@ def _linear_score(training: DataFrame, family: str, label: Column, weight: Colum
 
 
 def learn_cases(training: DataFrame) -> Column:
-    """An expression that predicts an example's cases: its level times a learned growth."""
+    """An expression that predicts an example's cases: its level times a learned growth.
+
+    If no growth can be learned, the level stays.
+    """
     weight = F.sqrt(1 + F.col("level"))
     growth = _linear_score(training, "gaussian", _log_ratio("actual_cases", "level"), weight)
     if growth is None:
@@ -156,7 +171,10 @@ def surged() -> Column:
 
 
 def learn_surges(training: DataFrame) -> Column:
-    """An expression for the probability that an example with ``previous_cases`` above 0 surges."""
+    """An expression for the probability that an example with ``previous_cases`` above 0 surges.
+
+    Unless both outcomes have been seen, it is the smoothed share of surges so far.
+    """
     with_cases = training.where("previous_cases > 0")
     log_odds = _linear_score(with_cases, "binomial", surged(), F.lit(1.0))
     if log_odds is None:
@@ -164,9 +182,27 @@ def learn_surges(training: DataFrame) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
+def outlook(reports: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Forecasts and surge warnings for the week that holds ``as_of``, from the weeks before it.
+
+    By default that is the week in which the countries are reporting now, which no single mistyped
+    date can move.
+    """
+    examples = weekly_examples(reports)
+    week = (as_of - date(1970, 1, 1)).days // utc.WEEK_DAYS if as_of else _week_under_way(examples)
+    training = examples.where(F.col("actual_cases").isNotNull() & (F.col("week") < week))
+    return examples.where(F.col("week") == week).select(
+        "country_code",
+        "window_start",
+        "previous_cases",
+        learn_cases(training).alias("predicted_cases"),
+        F.when(F.col("previous_cases") > 0, learn_surges(training)).alias("surge_probability"),
+    )
+
+
 def forecast_weekly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for the last four finished weeks, beside the actual cases and the week before's."""
-    examples = weekly_examples(read_table(spark, data_dir, "country_reports"))
+    examples = hold_out(weekly_examples(read_table(spark, data_dir, "country_reports")))
     predicted = learn_cases(examples.training).alias("predicted_cases")
     return examples.test.select(
         "country_code", "window_start", "actual_cases", "previous_cases", predicted
@@ -175,7 +211,7 @@ def forecast_weekly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_surge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surge warnings for the last four finished weeks, beside what happened."""
-    examples = weekly_examples(read_table(spark, data_dir, "country_reports"))
+    examples = hold_out(weekly_examples(read_table(spark, data_dir, "country_reports")))
     return examples.test.where("previous_cases > 0").select(
         "country_code",
         "window_start",
@@ -186,12 +222,4 @@ def predict_surge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast and surge warning for the week under way, learned from all finished weeks."""
-    examples = weekly_examples(read_table(spark, data_dir, "country_reports"), test_weeks=0)
-    surge_probability = F.when(F.col("previous_cases") > 0, learn_surges(examples.training))
-    return examples.upcoming.select(
-        "country_code",
-        "window_start",
-        "previous_cases",
-        learn_cases(examples.training).alias("predicted_cases"),
-        surge_probability.alias("surge_probability"),
-    )
+    return outlook(read_table(spark, data_dir, "country_reports"))

@@ -27,12 +27,10 @@ _RANGE_QUANTILES = [0.1, 0.9]
 def estimate_final_cases(messages: DataFrame, settling_weeks: int = 11) -> DataFrame:
     """Known and estimated final cases per country and week younger than ``settling_weeks``.
 
-    On a short feed, the older half of the weeks counts as settled. ``examples`` is the number of
-    settled country weeks behind an estimate; without any, the estimate is what is known.
+    ``examples`` is the number of settled country weeks behind an estimate. Without any, as on a
+    feed that is younger than ``settling_weeks``, the estimate is what is known.
     """
-    arrival = F.unix_micros("broker_time")
-    first, now = messages.agg(or_zero(F.min(arrival)), or_zero(F.max(arrival))).first()
-    settling_weeks = max(1, min(settling_weeks, (now - first) // _WEEK_MICROS // 2))
+    now = messages.agg(or_zero(F.max(F.unix_micros("broker_time")))).first()[0]
     development = materialize(_development(messages, now, settling_weeks + 1), "development")
     age = F.floor((now - F.unix_micros("window_start")) / _WEEK_MICROS).cast("int")
     weeks = _with_week_before(development).withColumn("age_weeks", age)

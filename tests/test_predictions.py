@@ -102,6 +102,29 @@ def test_the_outlook_for_an_unfinished_week_comes_true(spark, tmp_path, medium_d
     assert area_under_curve(warned.surge_probability, surged) >= 0.75
 
 
+def test_a_small_archive_gets_a_fitted_model_too(spark, tiny_data):
+    probabilities = [row[-1] for row in tuples(forecasts.predict_surge(spark, tiny_data))]
+    assert len(set(probabilities)) == len(probabilities) > 20
+
+
+def test_a_mistyped_date_does_not_move_the_outlook(spark, tiny_data):
+    reports = read_table(spark, tiny_data, "country_reports")
+    usual = forecasts.outlook(reports).toArrow()
+    mistyped = reports.union(frame(spark, "country_reports", [report("XQ", at("2042-03-01"), 5)]))
+    assert usual.num_rows
+    assert_same_rows(forecasts.outlook(mistyped), usual)
+    first_day = plain(usual)["window_start"][0].as_py().date()
+    assert_same_rows(forecasts.outlook(mistyped, as_of=first_day), usual)
+
+
+def test_a_short_feed_gets_a_nowcast_for_every_unfinished_week(spark):
+    days = [f"{at('2024-01-04') + number * WEEK:%F}" for number in range(6)]
+    rows = [message(feed_line("AA", day, 10), day) for day in days]
+    found = estimate_final_cases(frame(spark, "feed_messages", rows))
+    wanted = [(age, 10, 0) for age in range(6)]
+    assert tuples(found.select("age_weeks", "estimated_cases", "examples")) == wanted
+
+
 def test_a_nowcast_learns_that_a_correction_doubles_every_report(spark):
     days = [at("2024-01-04") + number * WEEK for number in range(12)]
 
