@@ -1,6 +1,6 @@
 """Keep corrected weekly figures current load by load, redoing only the weeks that each touches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.formats import feed_lines
@@ -8,10 +8,11 @@ from epitally.functions import utc
 from epitally.operators.versions import REPORT_KEY, as_reports, identified, latest
 from epitally.sources.inputs import read_table
 from epitally.sources.snapshots import SnapshotTable
-from epitally.sources.workspace import run_folder
+from epitally.sources.workspace import cached, run_folder
 
-# The progress mark of both tables: the arrival, in microseconds, up to which they are complete.
-_ARRIVED = "arrived"
+# Progress marks: the arrival in microseconds up to which a table has got, and for the weekly table
+# also the intake, which numbers the refreshes that found new records.
+_ARRIVED, _INTAKE = "arrived", "intake"
 
 
 class IncrementalWeekly:
@@ -27,41 +28,55 @@ class IncrementalWeekly:
         self.weekly = SnapshotTable(spark, f"{path}/weekly", week, gather=True)
 
     def refresh(self, messages: DataFrame) -> None:
-        """Apply the messages whose ``broker_time`` is after that of all those already applied."""
+        """Apply the messages not yet stored, from the last month that has been begun onwards."""
         self._store_new_records(messages)
         self.weekly.create(_weekly_figures(self.records.read()).schema)
-        for arrived, weeks in self._unfinished_loads():
-            known = self.records.read(weeks).where(F.col("arrival") <= arrived)
-            self.weekly.replace_partitions(_weekly_figures(known), {_ARRIVED: arrived})
+        for intake, arrived, weeks in self._unfinished_loads():
+            known = self.records.read(weeks).where(~_after(intake, arrived))
+            progress = {_INTAKE: intake, _ARRIVED: arrived}
+            self.weekly.replace_partitions(_weekly_figures(known), progress)
 
     def _store_new_records(self, messages: DataFrame) -> None:
-        stored = self.records.progress.get(_ARRIVED, utc.EARLIEST_MICROS)
-        new = messages.where(F.col("broker_time") > F.timestamp_micros(F.lit(stored)))
-        records = identified(as_reports(feed_lines.parse(new), "broker_time")).select(
+        stored = self.records.progress.get(_ARRIVED)
+        if stored is not None:
+            # A message can turn up after others that arrived with it or later.
+            month = utc.month_of(F.timestamp_micros(F.lit(stored)))
+            begun = F.unix_date(month).cast("long") * utc.MICROS_PER_DAY
+            messages = messages.where(F.col("broker_time") >= F.timestamp_micros(begun))
+            known = self.records.read().where(F.col("arrival") >= begun)
+            messages = messages.join(known, F.col("message_id") == F.col("report_id"), "anti")
+        records = identified(as_reports(feed_lines.parse(messages), "broker_time")).select(
             *REPORT_KEY,
             "report_id",
             "new_confirmed",
             "new_deaths",
             F.unix_micros("broker_time").alias("arrival"),
+            F.lit(self.records.version).alias("intake"),
         )
         self.records.create(records.schema)
-        newest = new.agg(F.unix_micros(F.max("broker_time"))).first()[0]
-        if newest is not None:
-            self.records.append(records, {_ARRIVED: newest})
+        with cached(records):
+            newest = records.agg(F.max("arrival")).first()[0]
+            if newest is not None:
+                self.records.append(records, {_ARRIVED: newest})
 
-    def _unfinished_loads(self) -> list[tuple[int, list[str]]]:
-        """For each such month in order: its last arrival and the weeks that it touches."""
-        applied = self.weekly.progress.get(_ARRIVED, utc.EARLIEST_MICROS)
+    def _unfinished_loads(self) -> list[tuple[int, int, list[str]]]:
+        """For each such load in order: its intake, its last arrival and the weeks it touches."""
+        applied = self.weekly.progress
         months = (
             self.records.read()
-            .where(F.col("arrival") > applied)
-            .groupBy(utc.month_of(F.timestamp_micros("arrival")))
+            .where(_after(applied.get(_INTAKE, 0), applied.get(_ARRIVED, utc.EARLIEST_MICROS)))
+            .groupBy("intake", utc.month_of(F.timestamp_micros("arrival")))
             .agg(
                 F.max("arrival").alias("arrived"),
                 F.collect_set(utc.week_of("report_time")).cast("array<string>").alias("weeks"),
             )
         )
-        return sorted((month.arrived, month.weeks) for month in months.collect())
+        return sorted((month.intake, month.arrived, month.weeks) for month in months.collect())
+
+
+def _after(intake: int, arrived: int) -> Column:
+    """Whether a stored record comes after this point in the order in which records are applied."""
+    return F.expr(f"intake > {intake} OR (intake = {intake} AND arrival > {arrived})")
 
 
 def _weekly_figures(records: DataFrame) -> DataFrame:

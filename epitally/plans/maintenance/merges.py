@@ -1,7 +1,7 @@
 """Merge changes into stored tables, rewriting only the months that they touch.
 
 A merge puts the changes beside the stored rows of those months and lets one aggregation pick the
-winner of each key. That takes a single shuffle, however often a key was sent.
+winner of each key, however often it was sent.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from epitally.model import COUNTS, WEEKLY_METRICS
 from epitally.operators.versions import REPORT_KEY, as_reports, identified, latest
 from epitally.sources.inputs import feed_records, read_table
 from epitally.sources.snapshots import SnapshotTable
-from epitally.sources.workspace import cached, run_folder
+from epitally.sources.workspace import cached, run_folder, staged
 
 
 def _beside_stored(changes: DataFrame, table: SnapshotTable) -> DataFrame:
@@ -81,8 +81,8 @@ class CountryHistory:
 
     def merge(self, records: DataFrame) -> None:
         """Let feed records replace archived rows, and rows from messages with lower ids."""
-        changes = self._versions(as_reports(records), in_feed=True)
-        self.table.replace_partitions(self._winners(_beside_stored(changes, self.table)))
+        with staged(self._winners(self._versions(as_reports(records), in_feed=True))) as changes:
+            self.table.replace_partitions(self._winners(_beside_stored(changes, self.table)))
 
     def read(self) -> DataFrame:
         """One row per code and time, with its ``origin``: the sides that have that key."""

@@ -128,3 +128,16 @@ def test_a_refresh_redoes_only_touched_weeks_and_resumes_after_a_failed_load(spa
     assert weekly.folders["2024-01-04"] == untouched
     assert [(row[3], row[5].month) for row in tuples(weekly.read())] == [(1, 1), (30, 2), (4, 3)]
     assert refreshed(4).version == weekly.version
+
+
+def test_a_refresh_counts_messages_that_turn_up_with_an_arrival_already_passed(spark, tmp_path):
+    def sent(code, arrival):
+        return message(feed_line(code, "2024-01-04", 1), arrival)
+
+    first = [sent("AA", "2024-01-05"), sent("BB", "2024-01-20")]
+    later = [sent("CC", "2024-01-20"), sent("DD", "2024-01-06"), sent("AA", "2024-02-01")]
+    stepwise, whole = (IncrementalWeekly(spark, f"{tmp_path}/{name}") for name in "ab")
+    for tables, messages in [(stepwise, first), (stepwise, first + later), (whole, first + later)]:
+        tables.refresh(frame(spark, "feed_messages", messages))
+    assert stepwise.records.read().count() == 5
+    assert_same_rows(stepwise.weekly.read(), whole.weekly.read())
