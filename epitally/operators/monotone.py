@@ -1,74 +1,84 @@
-"""The longest non-decreasing subsequence of each key's series, exact for series of any length.
-
-A forward pass finds for every row the length of the longest chain that ends there (patience
-sorting). A backward pass then picks the last row of each length, from the greatest length down.
-
-Most series fit one task. A longer one is cut into slabs that are solved one after another. All that
-a slab needs of the earlier ones is the smallest value that ends a chain of each length, and those
-*tails* stay in a table, since they can be as many as the rows.
+"""The longest non-decreasing subsequence of each key's series, exactly and in n log n work.
+
+A series is sorted and packed into pages in parallel. It is then cut between pages wherever no
+earlier value exceeds a later one, and the pieces are solved independently. Within a piece the
+recurrence is sequential by nature, so its pages stream through one task twice. The forward pass
+finds the length of the longest chain that ends at each value (patience sorting), and holds only the
+smallest value that ends a chain of each length: 8 bytes for each row that will be kept. The
+backward pass picks the last row of each length, from the greatest length down.
 """
 
-import math
+from array import array
 from bisect import bisect_right
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, MutableSequence, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitally.functions.sequences import per_series
-from epitally.operators.ordered import running, total
-from epitally.sources.workspace import materialize
+from epitally.operators.lookups import with_group_totals
+from epitally.sources.workspace import materialize, staged
+
+_PIECE = ("key", "piece")
 
 
 def longest_non_decreasing(
-    rows: DataFrame, key: str, order: str, value: str, block: Column, slab_rows: int = 500_000
+    rows: DataFrame, key: str, order: str, value: str, block: Column
 ) -> DataFrame:
     """Mark as ``kept`` a largest set of each key's rows whose value never falls along ``order``.
 
     Gives key, order, value, ``kept`` and the set's size ``kept_count``. ``order`` must be unique
-    within a key, ``block`` is as for ``ordered.running``, and no task holds over ``slab_rows`` rows
-    of a series.
+    within a key. ``block`` is as for ``ordered.running``, and makes the pages.
     """
     points = rows.select(key, order, value, block).toDF("key", "order", "value", "block")
-    points = materialize(points, "series")
-    long_keys = points.groupBy("key").count().where(F.col("count") > slab_rows)
-    longest = long_keys.agg(F.max("count")).first()[0]
-    if longest is None:
-        picked = [_solve_whole(points)]
-    else:
-        # There is less than one long key per ``slab_rows`` rows.
-        slabs = _cut(points.join(F.broadcast(long_keys), "key", "semi"), slab_rows, longest)
-        short = points.join(F.broadcast(long_keys), "key", "anti")
-        picked = [_solve_whole(short), *_solve_slabs(slabs, slab_rows)]
-    marked = [
-        part.select("key", F.inline(F.arrays_zip("points", "kept")), "kept_count")
-        for part in picked
-    ]
+    pages = (
+        points.groupBy("key", "block")
+        .agg(F.sort_array(F.collect_list(F.struct("order", "value"))).alias("points"))
+        .selectExpr("key", "block", "points.order AS orders", "points.value AS values")
+        .withColumns({"lowest": F.array_min("values"), "highest": F.array_max("values")})
+    )
+    with staged(pages) as stored:
+        pieces = stored.drop("lowest", "highest").join(_pieces(stored), ["key", "block"])
+        columns = pieces.schema.toDDL()
+        solved = (
+            pieces.repartition(*_PIECE)
+            .sortWithinPartitions(*_PIECE, "block")
+            .mapInArrow(_forward, f"{columns}, lengths array<long>, longest long")
+            .sortWithinPartitions(*_PIECE, F.desc("block"))
+            .mapInArrow(_backward, f"{columns}, kept array<boolean>")
+        )
+        marked = materialize(solved, "chains")
+    kept_count = F.sum(F.size(F.array_remove("kept", False))).alias("kept_count")
     return (
-        reduce(DataFrame.union, marked)
-        .select("key", "points.*", "kept", F.col("kept_count").cast("long"))
+        with_group_totals(marked, ["key"], kept_count)
+        .select("key", F.inline(F.arrays_zip("orders", "values", "kept")), "kept_count")
         .toDF(key, order, value, "kept", "kept_count")
     )
 
 
-def chain_lengths(values: Sequence[int], floors: Sequence[int] | None = None) -> list[int]:
+def _pieces(pages: DataFrame) -> DataFrame:
+    """The ``piece`` of each page, from nothing but the pages' lowest and highest values."""
+    forwards = Window.partitionBy("key").orderBy("block")
+    highest_before = F.max("highest").over(forwards.rowsBetween(Window.unboundedPreceding, -1))
+    lowest_from_here = F.min("lowest").over(Window.partitionBy("key").orderBy(F.desc("block")))
+    return pages.withColumn("is_cut", highest_before <= lowest_from_here).select(
+        "key", "block", F.count_if("is_cut").over(forwards).alias("piece")
+    )
+
+
+def chain_lengths(values: Sequence[int], tails: MutableSequence[int]) -> list[int]:
     """The length of the longest non-decreasing chain that ends at each value.
 
-    ``floors`` gives, for each value, the longest chain among earlier slabs that it can extend.
+    ``tails`` holds the smallest value that ends a chain of each length so far, and is updated.
     """
-    tail_values: list[int] = []
-    tail_lengths: list[int] = []
     lengths = []
-    for index, value in enumerate(values):
-        slot = bisect_right(tail_values, value)
-        length = 1 + max(floors[index] if floors else 0, tail_lengths[slot - 1] if slot else 0)
-        if slot < len(tail_lengths) and tail_lengths[slot] == length:
-            tail_values[slot] = value
+    for value in values:
+        before = bisect_right(tails, value)
+        if before == len(tails):
+            tails.append(value)
         else:
-            tail_values.insert(slot, value)
-            tail_lengths.insert(slot, length)
-        lengths.append(length)
+            tails[before] = value
+        lengths.append(before + 1)
     return lengths
 
 
@@ -82,77 +92,36 @@ def pick_chain(lengths: Sequence[int], wanted: int) -> list[bool]:
     return kept
 
 
-def _packed(points: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("order", "value")))
-    return points.groupBy("key").agg(in_order.alias("points"))
-
-
-def _count_true(flags: str) -> Column:
-    return F.size(F.array_remove(flags, False))
-
-
-def _solve_whole(points: DataFrame) -> DataFrame:
-    def solve(values: Sequence[int]) -> list[bool]:
-        lengths = chain_lengths(values)
-        return pick_chain(lengths, max(lengths))
-
-    kept = per_series(solve, "array<boolean>")("points.value")
-    return _packed(points).withColumn("kept", kept).withColumn("kept_count", _count_true("kept"))
-
-
-def _cut(points: DataFrame, slab_rows: int, longest: int) -> list[DataFrame]:
-    counted = points.withColumn("one", F.lit(1))
-    numbered = running(counted, ["key"], "order", F.col("block"), position=total("one"))
-    slab = F.expr(f"int((position - 1) div {slab_rows})").alias("slab")
-    stored = materialize(numbered.select("key", "order", "value", slab), "slabs", "slab")
-    count = math.ceil(longest / slab_rows)
-    return [_packed(stored.where(F.col("slab") == number)) for number in range(count)]
-
-
-def _solve_slabs(slabs: list[DataFrame], slab_rows: int) -> list[DataFrame]:
-    measure = per_series(chain_lengths, "array<bigint>")
-    tails = slabs[0].selectExpr("key", "0L AS length", "points[0].value AS value").limit(0)
-    measured = []
-    for slab in slabs:
-        with_floors = slab.join(_floors(slab, tails, slab_rows), "key", "left")
-        lengths = measure("points.value", "floors").alias("lengths")
-        measured.append(materialize(with_floors.select("key", "points", lengths), "chains"))
-        ends = measured[-1].select("key", F.inline(F.arrays_zip("lengths", "points.value")))
-        lowest = tails.union(ends).groupBy("key", "length").agg(F.min("value").alias("value"))
-        tails = materialize(lowest, "tails")
-
-    pick = per_series(pick_chain, "array<boolean>")
-    totals = materialize(tails.groupBy("key").agg(F.max("length").alias("kept_count")), "totals")
-    remaining = totals.toDF("key", "remaining")
-    picked = []
-    for slab in reversed(measured):
-        wanted = F.coalesce("remaining", "kept_count")
-        marked = (
-            slab.join(totals, "key")
-            .join(remaining, "key", "left")
-            .withColumn("kept", pick("lengths", wanted))
-            .withColumn("remaining", wanted - _count_true("kept"))
-        )
-        picked.append(materialize(marked.drop("lengths"), "picked"))
-        remaining = picked[-1].select("key", "remaining")
-    return picked
-
-
-def _floors(slab: DataFrame, tails: DataFrame, page_rows: int) -> DataFrame:
-    """For each value of the slab, the number of tails not above it, counted page by page."""
-
-    def count_not_above(page: Sequence[int], values: Sequence[int]) -> list[int]:
-        return [bisect_right(page, value) for value in values]
-
-    pages = tails.groupBy("key", F.expr(f"length div {page_rows}")).agg(
-        F.sort_array(F.collect_list("value")).alias("page")
-    )
-    counts = per_series(count_not_above, "array<bigint>")("page", "points.value")
-    return (
-        pages.join(slab, "key")
-        .select("key", F.posexplode(counts).alias("index", "count"))
-        .groupBy("key", "index")
-        .agg(F.sum("count").alias("floor"))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("index", "floor")))["floor"].alias("floors"))
-    )
+def _pages(batch: pa.RecordBatch, column: str) -> Iterator[tuple[tuple, list[int]]]:
+    """Each page's piece and its numbers in the column, unpacked one page at a time."""
+    pieces = zip(*(batch[name].to_pylist() for name in _PIECE), strict=True)
+    for piece, page in zip(pieces, batch[column], strict=True):
+        yield piece, page.values.to_numpy().tolist()
+
+
+def _forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    current, tails = None, array("q")
+    for batch in batches:
+        lengths, bounds, longest = array("q"), [0], []
+        for piece, values in _pages(batch, "values"):
+            if piece != current:
+                current, tails = piece, array("q")
+            lengths.extend(chain_lengths(values, tails))
+            bounds.append(len(lengths))
+            longest.append(len(tails))
+        flat = pa.Array.from_buffers(pa.int64(), len(lengths), [None, pa.py_buffer(lengths)])
+        measured = batch.append_column("lengths", pa.ListArray.from_arrays(bounds, flat))
+        yield measured.append_column("longest", pa.array(longest, pa.int64()))
+
+
+def _backward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    current, wanted = None, 0
+    for batch in batches:
+        marks, longest = [], batch["longest"].to_pylist()
+        for row, (piece, lengths) in enumerate(_pages(batch, "lengths")):
+            if piece != current:
+                current, wanted = piece, longest[row]
+            marks.append(pick_chain(lengths, wanted))
+            wanted -= sum(marks[-1])
+        pages = batch.drop_columns(["lengths", "longest"])
+        yield pages.append_column("kept", pa.array(marks, pa.list_(pa.bool_())))
