@@ -1,48 +1,38 @@
-"""Nearest neighbours by cosine, without comparing all pairs.
+"""Approximate nearest neighbours by cosine, with a fixed number of comparisons per vector.
 
-The vectors are divided among the cells of some pivots, and crowded cells into blocks of bounded
-size. Each vector first searches its own block. What it finds there sets a bar, and it then visits
-only the cells that could hold something above the bar: a vector of another cell lies behind the
-plane that bisects the two pivots, so it is at least as far away as that plane.
+Several random trees divide the vectors into small leaves, and a vector is compared with the others
+of its leaves. Spark splits a tree's cells by random pivots until they fit a task, which goes on by
+random projections (Dasgupta and Freund, STOC 2008). One pass over the neighbours' neighbours then
+finds most of what all trees have cut off (Dong et al., WWW 2011).
 """
 
-import math
+from functools import reduce
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.operators.lookups import join_per_key
+from epitally.operators.lookups import join_per_key, with_group_totals
 from epitally.operators.ranking import top_per_group
 from epitally.sources.workspace import materialize
 
-# The pivots, and tables with a row per cell, go to every task, so their number is bounded.
-_MAX_PIVOTS = 4096
-
-# A block's visitors are spread over enough tasks that none gets many more than this.
-_VISITORS_PER_TASK = 100_000
-
-# Vectors compared with a block at a time, which bounds the size of the similarity matrix.
-_CHUNK_ROWS = 512
-
-_MATCH_SCHEMA = "id string, neighbours array<string>, similarities array<double>"
-_SEARCHED_SCHEMA = (
-    f"{_MATCH_SCHEMA}, vector array<double>, cell int, block bigint, bar double, visits array<int>"
-)
+_PIVOTS = 16
 
 
 def nearest_neighbours(
-    points: DataFrame, count: int, slack: float = 0.0, block_rows: int = 4096
+    points: DataFrame, count: int, trees: int = 8, leaf_rows: int = 512, task_rows: int = 100_000
 ) -> DataFrame:
-    """For stored rows of a text ``id`` and a unit ``vector``, the ``count`` most similar others.
+    """For stored rows of a text ``id`` and a unit ``vector``, ``count`` very similar others.
 
-    Gives ``id``, ``neighbour``, their exact ``similarity`` and ``place``. A vector is passed over
-    only if it would beat the last place by no more than ``slack``.
+    Gives ``id``, ``neighbour``, their exact ``similarity`` and ``place``. More ``trees`` or larger
+    leaves find more of the truly nearest.
 
     Of a vector's copies, only the first ``count + 1`` are searched. The others can be nobody's
     neighbour, and their own neighbours are the first copies.
     """
+    if not 2 * count < leaf_rows <= task_rows:
+        raise ValueError("a leaf must hold over twice the count, and a task at least one leaf")
     # In single precision, copies that differ only by rounding are spelled alike.
     shaped = points.withColumn("shape", F.col("vector").cast("array<float>").cast("string"))
     leading = materialize(top_per_group(shaped, "shape", [F.asc("id")], count + 1), "points")
@@ -53,108 +43,112 @@ def nearest_neighbours(
         .select("id", F.posexplode(F.slice("first_ids", 1, count)).alias("index", "neighbour"))
         .selectExpr("id", "neighbour", "1D AS similarity", "index + 1 AS place")
     )
-    at_home = _search_at_home(leading.select("id", "vector"), count, slack, block_rows)
-    away = _search_away(at_home, count)
-    matches = (
-        away.unionByName(at_home.select(*away.columns))
-        .select("id", F.inline(F.arrays_zip("neighbours", "similarities")))
-        .toDF("id", "neighbour", "similarity")
-    )
-    best = top_per_group(matches, "id", [F.desc("similarity"), F.asc("neighbour")], count)
-    return best.union(further_copies)
-
-
-def _search_at_home(points: DataFrame, count: int, slack: float, block_rows: int) -> DataFrame:
-    """Each point with its ``cell`` and ``block``, its matches there, and its ``visits``."""
-    pivot_count = min(_MAX_PIVOTS, math.ceil(math.sqrt(points.count()) / 2))
-    chosen = points.orderBy(F.xxhash64("id")).limit(pivot_count).collect()
-    pivots = np.array([row.vector for row in chosen])
-
-    @F.pandas_udf("int")
-    def nearest_pivot(vectors: pd.Series) -> pd.Series:
-        chunks = np.array_split(np.stack(vectors), math.ceil(len(vectors) / _CHUNK_ROWS))
-        return pd.Series(np.concatenate([(chunk @ pivots.T).argmax(axis=1) for chunk in chunks]))
-
-    def search(members: pd.DataFrame) -> pd.DataFrame:
-        found = _search(members.assign(bar=-np.inf), members, count)
-        last = [row[-1] if len(row) == count else -np.inf for row in found.similarities]
-        bars = np.array(last) + slack
-        reach = _best_possible(np.stack(members.vector), pivots, members.cell.iloc[0])
-        visits = [np.flatnonzero(cells) for cells in reach > bars[:, None]]
-        return found.assign(**members.drop(columns="id"), bar=bars, visits=visits)
-
-    placed = points.withColumn("cell", nearest_pivot("vector"))
-    cells = placed.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    blocked = placed.join(F.broadcast(cells), "cell", "left").select(
-        *placed.columns, F.pmod(F.xxhash64("id", "cell"), "blocks").alias("block")
+
+    def search(cell: pa.Table) -> pa.Table:
+        return _search_cell(cell, 2 * count, leaf_rows)
+
+    vectors = leading.select("id", "vector")
+    cells = _cells(vectors, trees, task_rows, count + 1).groupBy("cell")
+    in_leaves = cells.applyInArrow(search, "id string, neighbour string, similarity double")
+    first = materialize(_best(in_leaves, 2 * count), "neighbours")
+    return _best(first.drop("place").union(_two_steps(first, vectors, count)), count).union(
+        further_copies
     )
-    searched = blocked.groupBy("cell", "block").applyInPandas(search, _SEARCHED_SCHEMA)
-    return materialize(searched, "neighbours")
 
 
-def _best_possible(vectors: np.ndarray, pivots: np.ndarray, home: int) -> np.ndarray:
-    """For each vector of the cell ``home`` and each cell, a similarity that no member exceeds."""
-    towards_home = pivots[home] - pivots
-    lengths = np.linalg.norm(towards_home, axis=1)
-    to_plane = vectors @ towards_home.T / np.where(lengths > 1e-9, lengths, np.inf)
-    return np.sqrt(1 - np.clip(to_plane, 0, 1) ** 2)
+def _best(matches: DataFrame, count: int) -> DataFrame:
+    # Rounding lets copies tie, in whatever order their products were summed.
+    similarity = F.least(F.rint(F.max("similarity") * 1e12) / 1e12, F.lit(1.0))
+    distinct = matches.repartition("id").groupBy("id", "neighbour")
+    order = [F.desc("similarity"), F.asc("neighbour")]
+    return top_per_group(distinct.agg(similarity.alias("similarity")), "id", order, count)
 
 
-def _search_away(points: DataFrame, count: int) -> DataFrame:
-    """The matches above each point's bar in every other block of the cells that it visits."""
+def _sum(terms: Column) -> Column:
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
+def _cells(vectors: DataFrame, trees: int, most: int, fewest: int) -> DataFrame:
+    """Each vector once per tree, in a ``cell`` of ``fewest`` to ``most`` rows if there are enough.
+
+    A crowded cell is split among its pivots. Each part also gets ``fewest`` of the cell's vectors,
+    so that even an outlier has enough to compare itself with.
+    """
+
+    def drawn(number: int) -> Column:
+        return F.min_by("vector", F.xxhash64("cell", "id", F.lit(number)))
+
+    def distance(pivot: Column) -> Column:
+        return _sum(F.zip_with("vector", pivot, lambda a, b: (a - b) * (a - b)))
+
+    crowded = vectors.withColumn("cell", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(trees))))
+    if vectors.count() <= most:
+        return crowded
+    finished = []
+    while not crowded.isEmpty():
+        pivots = F.array(*map(drawn, range(_PIVOTS))).alias("pivots")
+        parts = (
+            with_group_totals(crowded, ["cell"], pivots)
+            .select("id", "vector", "cell", F.transform("pivots", distance).alias("distances"))
+            .withColumnRenamed("cell", "parent")
+            .withColumn("nearest", F.array_position("distances", F.array_min("distances")))
+            .selectExpr("id", "vector", "parent", "xxhash64(parent, nearest) AS cell")
+        )
+        parts = materialize(parts, "cells")
+        sized = with_group_totals(parts, ["cell"], F.count("*").alias("size"))
+        lonely = sized.where(F.col("size") < fewest).select("parent", "cell").distinct()
+        company = top_per_group(parts.drop("cell"), "parent", [F.asc("id")], fewest)
+        finished += [sized.where(F.col("size") <= most), company.join(lonely, "parent")]
+        crowded = sized.where(F.col("size") > most).select("id", "vector", "cell")
+    return reduce(DataFrame.union, [rows.select("id", "vector", "cell") for rows in finished])
+
+
+def _search_cell(cell: pa.Table, count: int, leaf_rows: int) -> pa.Table:
+    """Halve the cell along random directions, and match each vector within its leaf."""
+    ids, rows = np.unique(cell["id"].to_numpy(), return_index=True)
+    vectors = cell["vector"].take(rows).combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    random = np.random.default_rng(abs(cell["cell"][0].as_py()))
+    nodes, found = [np.arange(len(ids))], []
+    while nodes:
+        members = nodes.pop()
+        if len(members) > leaf_rows:
+            one, other = vectors[random.choice(members, 2, replace=False)]
+            along = np.argsort(vectors[members] @ (one - other), kind="stable")
+            nodes += map(np.sort, np.array_split(members[along], 2))
+            continue
+        scores, everyone = vectors[members] @ vectors[members].T, np.arange(len(members))
+        np.fill_diagonal(scores, -np.inf)
+        for _ in range(min(count, len(members) - 1)):
+            best = scores.argmax(axis=1)
+            found.append((members, members[best], scores[everyone, best]))
+            scores[everyone, best] = -np.inf
+    nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    seekers, matches, similarities = map(np.concatenate, zip(nothing, *found, strict=True))
+    names = pa.array(ids, pa.string())
+    return pa.table(
+        {"id": names.take(seekers), "neighbour": names.take(matches), "similarity": similarities}
+    )
 
-    def search(visitors: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-        return _search(visitors, members, count)
 
-    visits = points.selectExpr(
-        "id", "vector", "bar", "struct(cell, block) AS home", "explode(visits) AS cell"
+def _two_steps(matches: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
+    """The neighbours of each vector's neighbours that are as good as its last place so far."""
+    onward = (
+        join_per_key(matches, vectors.toDF("neighbour", "target"), ["neighbour"], "left")
+        .groupBy(F.col("id").alias("via"))
+        .agg(F.collect_list(F.struct("neighbour", "target")).alias("onward"))
     )
-    blocks = points.groupBy("cell").agg(F.max("block").alias("last_block"))
-    lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / _VISITORS_PER_TASK).alias("lanes"))
-    visitors = (
-        visits.join(F.broadcast(blocks), "cell")
-        .join(F.broadcast(lanes), "cell")
-        .selectExpr("*", "explode(sequence(0, last_block)) AS block")
-        .where("struct(cell, block) <> home")
-        .selectExpr("cell", "block", "pmod(hash(id), lanes) AS lane", "id", "vector", "bar")
+    bar = F.min(F.when(F.col("place") <= count, F.col("similarity"))).alias("bar")
+    steps = (
+        matches.groupBy("id")
+        .agg(bar, F.collect_list("neighbour").alias("known"))
+        .join(vectors, "id", "left")
+        .withColumn("via", F.explode("known"))
     )
-    task = ("cell", "block", "lane")
-    hosts = (
-        points.join(F.broadcast(lanes), "cell")
-        .selectExpr("cell", "block", "explode(sequence(0, lanes - 1))", "id", "vector")
-        .toDF(*task, "id", "vector")
+    return (
+        join_per_key(steps, onward, ["via"], "left")
+        .select("id", "vector", "bar", "known", F.inline("onward"))
+        .where("id <> neighbour AND NOT array_contains(known, neighbour)")
+        .withColumn("similarity", _sum(F.zip_with("vector", "target", lambda a, b: a * b)))
+        .where("similarity >= bar")
+        .select("id", "neighbour", "similarity")
     )
-    meetings = visitors.groupBy(*task).cogroup(hosts.groupBy(*task))
-    return meetings.applyInPandas(search, _MATCH_SCHEMA)
-
-
-def _search(queries: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:
-    """Each query's best ``count`` other members above its ``bar``; ties go to the smaller id."""
-    rows = []
-    if len(members):
-        members = members.sort_values("id")
-        ids, vectors = members.id.to_numpy(), np.stack(members.vector)
-        positions = pd.Index(ids)
-        for start in range(0, len(queries), _CHUNK_ROWS):
-            chunk = queries.iloc[start : start + _CHUNK_ROWS]
-            scores = np.stack(chunk.vector) @ vectors.T
-            own = positions.get_indexer(chunk.id)
-            scores[own >= 0, own[own >= 0]] = -np.inf
-            best, similarities = _row_maxima(scores, count)
-            found = (similarities > chunk.bar.to_numpy()[:, None]).sum(axis=1)
-            rows += [
-                (query, ids[best[row, :size]], np.minimum(similarities[row, :size], 1.0))
-                for row, (query, size) in enumerate(zip(chunk.id, found, strict=True))
-            ]
-    return pd.DataFrame(rows, columns=["id", "neighbours", "similarities"])
-
-
-def _row_maxima(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The columns and values of each row's ``count`` greatest scores. Overwrites ``scores``."""
-    rows = np.arange(len(scores))
-    columns, values = [], []
-    for _ in range(count):
-        columns.append(scores.argmax(axis=1))
-        values.append(scores[rows, columns[-1]])
-        scores[rows, columns[-1]] = -np.inf
-    return np.column_stack(columns), np.column_stack(values)

@@ -12,9 +12,6 @@ from epitally.operators.neighbours import nearest_neighbours
 from epitally.sources.inputs import read_table
 from epitally.sources.workspace import materialize
 
-# A neighbour may be passed over for one whose similarity is lower by at most this.
-SIMILARITY_SLACK = 0.0009
-
 # Seeding passes for k-means. More are tried only if a cluster stays empty, as on very few curves.
 _SEEDING_PASSES = (2, 5, 8)
 
@@ -42,8 +39,8 @@ def unit_curves(reports: DataFrame, min_weeks: int = 8) -> DataFrame:
 
 
 def most_similar(curves: DataFrame, count: int = 5) -> DataFrame:
-    """For each of the ``unit_curves``, the others with the greatest cosine similarity."""
-    return nearest_neighbours(curves.toDF("id", "vector"), count, SIMILARITY_SLACK).selectExpr(
+    """For each of the ``unit_curves``, the most similar others by cosine that a search finds."""
+    return nearest_neighbours(curves.toDF("id", "vector"), count).selectExpr(
         "id AS country_code", "place", "neighbour AS neighbour_code", "similarity"
     )
 
