@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from epitally.operators.ranking import top
 
+# Wide enough for any number of 64-bit weights.
+_WEIGHT_TYPE = "decimal(38,0)"
+
 
 def add_weights(summary: DataFrame, rows: DataFrame, size: int) -> DataFrame:
     """The summary after adding rows of a non-null ``key`` and a positive ``weight``.
@@ -17,7 +20,8 @@ def add_weights(summary: DataFrame, rows: DataFrame, size: int) -> DataFrame:
     the null key. The empty summary has no rows.
     """
     with_total = rows.select(F.explode(F.array("key", F.lit(None))).alias("key"), "weight")
-    merged = summary.unionByName(with_total).groupBy("key").agg(F.sum("weight").alias("weight"))
+    weight = F.sum(F.col("weight").cast(_WEIGHT_TYPE)).alias("weight")
+    merged = summary.unionByName(with_total).groupBy("key").agg(weight)
     is_total = F.col("key").isNull()
     # After the total and the counters that stay comes the one whose weight all of them give up.
     first_evicted = size + 2

@@ -32,9 +32,13 @@ class HeavyCountries:
         return Job(weights, sink, self._checkpoint)
 
     def above(self, share: float) -> DataFrame:
-        """All countries with at least ``share`` of the cases, and perhaps some just below it."""
+        """All countries with at least ``share`` of the cases, and perhaps some just below it.
+
+        An estimate beyond 64 bits is given as the greatest count that there is.
+        """
         heavy = heavy_keys(self.summary.read(), share, self._counters)
-        return heavy.toDF("country_code", "approx_cases")
+        cases = f"bigint(least(weight, {2**63 - 1})) AS approx_cases"
+        return heavy.selectExpr("key AS country_code", cases)
 
 
 def approx_heavy_countries(spark: SparkSession, data_dir: str) -> DataFrame:
