@@ -27,10 +27,9 @@ def outcome_rate(outcomes: str, confirmed: str) -> Column:
     return F.when(F.col(confirmed) <= 0, 0.0).otherwise(percent(outcomes, confirmed))
 
 
-def growth_rate(count: str) -> Column:
-    """Aggregate: by how many percent a group's greatest count exceeds its smallest."""
-    smallest = F.min(count).cast("double")
-    return percent(F.max(count) - smallest, smallest)
+def growth_rate(smallest: Column, greatest: Column) -> Column:
+    """By how many percent a group's greatest count exceeds its smallest."""
+    return percent(greatest - smallest.cast("double"), smallest)
 
 
 def slug(name: Column | str) -> Column:

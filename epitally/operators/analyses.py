@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from epitally import model
 from epitally.functions import measures, utc
 from epitally.operators.lookups import with_continent
+from epitally.operators.tallies import OF_TALLIES, OF_VALUES, Aggregates, tally
 
 TOP_COUNT = 10
 
+# What the windowed analyses aggregate of ``country_figures``.
+MEASURES = (*(f"country_new_{name}" for name in model.MEASURES), "death_rate", "recovery_rate")
+
 Distinct = Callable[[DataFrame], DataFrame]
 
 
@@ -52,48 +56,71 @@ def global_figures(records: DataFrame) -> DataFrame:
 
 def continent_weekly(records: DataFrame, continents: DataFrame) -> DataFrame:
     """New counts and the unweighted means of the records' rates, per continent and week."""
+    return continent_weeks(with_continent(country_figures(records), continents))
+
+
+def continent_weeks(figures: DataFrame, of: Aggregates = OF_VALUES) -> DataFrame:
+    """``continent_weekly`` from ``country_figures``, or tallies of them, with their continent."""
     return per_window(
-        with_continent(country_figures(records), continents),
+        figures,
         ["continent"],
         utc.WEEK_DAYS,
-        continent_new_cases=F.try_sum("country_new_confirmed"),
-        continent_new_deaths=F.try_sum("country_new_deaths"),
-        continent_new_recovered=F.try_sum("country_new_recovered"),
-        avg_death_rate=F.avg("death_rate"),
-        avg_recovery_rate=F.avg("recovery_rate"),
+        continent_new_cases=of.total("country_new_confirmed"),
+        continent_new_deaths=of.total("country_new_deaths"),
+        continent_new_recovered=of.total("country_new_recovered"),
+        avg_death_rate=of.mean("death_rate"),
+        avg_recovery_rate=of.mean("recovery_rate"),
     )
 
 
-def country_weekly(records: DataFrame) -> DataFrame:
-    """New counts, mean death rate and growth rate, per code, name and week.
+def country_weeks(figures: DataFrame, of: Aggregates = OF_VALUES) -> DataFrame:
+    """New counts, mean death rate and growth rate of ``country_figures``, per code, name and week.
 
     The growth rate is the spread of new cases within the week, not a change between weeks.
     """
+    cases = "country_new_confirmed"
     return per_window(
-        country_figures(records),
+        figures,
         ["country_code", "country_name"],
         utc.WEEK_DAYS,
-        weekly_new_cases=F.try_sum("country_new_confirmed"),
-        weekly_new_deaths=F.try_sum("country_new_deaths"),
-        weekly_death_rate=F.avg("death_rate"),
-        weekly_growth_rate=measures.growth_rate("country_new_confirmed"),
+        weekly_new_cases=of.total(cases),
+        weekly_new_deaths=of.total("country_new_deaths"),
+        weekly_death_rate=of.mean("death_rate"),
+        weekly_growth_rate=measures.growth_rate(of.least(cases), of.greatest(cases)),
     )
 
 
-def country_periods(figures: DataFrame) -> DataFrame:
+def country_periods(figures: DataFrame, of: Aggregates = OF_VALUES) -> DataFrame:
     """Sums and per-record means of ``country_figures``, per code, name and 30-day window."""
     return per_window(
         figures,
         ["country_code", "country_name"],
         utc.PERIOD_DAYS,
-        total_cases=F.try_sum("country_new_confirmed"),
-        total_deaths=F.try_sum("country_new_deaths"),
-        average_death_rate=F.avg("death_rate"),
-        monthly_avg_cases=F.avg("country_new_confirmed"),
-        monthly_avg_deaths=F.avg("country_new_deaths"),
+        total_cases=of.total("country_new_confirmed"),
+        total_deaths=of.total("country_new_deaths"),
+        average_death_rate=of.mean("death_rate"),
+        monthly_avg_cases=of.mean("country_new_confirmed"),
+        monthly_avg_deaths=of.mean("country_new_deaths"),
     )
 
 
+def window_tallies(records: DataFrame) -> DataFrame:
+    """Tallies per code, name and stretch of days that lies in one week and one 30-day window."""
+    time = "extracted_timestamp"
+    start = F.greatest(utc.week_start(time), utc.window_start(time, utc.PERIOD_DAYS)).alias(time)
+    timed = country_figures(records).dropna(subset=time)
+    return tally(timed, ["country_code", "country_name", start], MEASURES)
+
+
+def windowed_results(tallies: DataFrame, continents: DataFrame) -> dict[model.Result, DataFrame]:
+    """All three windowed results from the same ``window_tallies``."""
+    return {
+        model.CONTINENT_METRICS: continent_weeks(with_continent(tallies, continents), OF_TALLIES),
+        model.WEEKLY_METRICS: country_weeks(tallies, OF_TALLIES),
+        model.TOP_COUNTRIES_METRICS: top_periods(country_periods(tallies, OF_TALLIES)),
+    }
+
+
 def top_periods(periods: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The ``country_periods`` with the most cases across all windows; a country can recur."""
     return periods.orderBy(
@@ -121,7 +148,7 @@ def analyse(
                 raise ValueError(f"{result.name} needs a continent lookup")
             return continent_weekly(records, continents)
         case model.WEEKLY_METRICS:
-            return country_weekly(records)
+            return country_weeks(country_figures(records))
         case model.TOP_COUNTRIES_METRICS:
             return top_periods(country_periods(country_figures(records)))
     raise ValueError(f"no analysis produces {result.name}")

@@ -1,18 +1,17 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
-from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.model import OTHER_CONTINENT
 
-# Salting every key multiplies the table, which may grow to this many bytes per core.
-_SALTED_BYTES_PER_CORE = 16 * 1024 * 1024
+# A stream spreads every key of a large lookup over so many tasks, and copies the lookup as often.
+STREAM_SALTS = 64
 
-# A key is frequent if it has this many of the rows that are looked at to find out.
-_FREQUENT_ROWS, _INSPECTED_ROWS = 100, 100_000
+# The most values that are written into a filter, and the most keys that are broadcast.
+_PUSHED_VALUES, _BROADCAST_KEYS = 200, 1_000_000
 
 
 def _size_in_bytes(table: DataFrame) -> int:
@@ -29,36 +28,20 @@ def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Add the columns of ``table``, which has one row per key; null where it lacks the key.
 
     A small table is broadcast. Any other is shuffled, and adaptive execution splits a frequent key.
-    Stateful streams run without it, so there a salt spreads the keys: those of ``note_frequent``
-    over all cores, and the others as far as the size of the table allows.
+    Stateful streams run without it, so there every key is salted. Where a stream's state need not
+    follow the join, tally each batch by the key first instead.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
     if not rows.isStreaming:
         return rows.join(table, key, "left")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    affordable = cores * _SALTED_BYTES_PER_CORE // max(_size_in_bytes(table), 1)
-    is_frequent = F.col(key).isNull() | F.col(key).isin(table.schema[key].metadata.get("hot", []))
-    # Salts are hashed to tasks, so it takes several per core to reach them all.
-    salts = F.when(is_frequent, 4 * cores).otherwise(max(1, min(affordable, 4 * cores)))
     # The reading task's number is part of the salt, so that copies of one row are spread too.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), STREAM_SALTS)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+    salted = rows.withColumn("_salt", salt)
     return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
 
 
-def note_frequent(table: DataFrame, past: Callable[[], DataFrame], key: str) -> DataFrame:
-    """Prepare a table for ``lookup`` by a stream whose rows so far ``past`` gives.
-
-    This changes only how the work is spread, and reads nothing if the table can be broadcast.
-    """
-    if fits_broadcast(table):
-        return table
-    counts = Counter(row[0] for row in past().select(key).dropna().take(_INSPECTED_ROWS))
-    frequent = [value for value, count in counts.items() if count >= _FREQUENT_ROWS]
-    return table.withMetadata(key, {"hot": frequent})
-
-
 def with_continent(rows: DataFrame, continents: DataFrame) -> DataFrame:
     """Add the ``continent`` of each row's exact code; ``Other`` for a null or unlisted one."""
     return lookup(rows, continents, "country_code").withColumn(
@@ -87,5 +70,18 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: s
 
 
 def sharing_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs among ``others``. A key may be frequent on both sides."""
-    return join_per_key(rows, others.select(*key).distinct(), key, "semi")
+    """The rows whose key occurs among ``others``. A key may be frequent on both sides.
+
+    A bounded number of keys is broadcast, so that the rows are not shuffled. If the key's first
+    column has only a few values, they also reach the scan, which skips files and pages by them.
+    """
+    keys = others.select(*key).distinct()
+    first_values = keys.groupBy(key[0]).count().take(_PUSHED_VALUES + 1)
+    if len(first_values) <= _PUSHED_VALUES:
+        rows = rows.where(F.col(key[0]).isin([value for value, _ in first_values]))
+        count = sum(count for _, count in first_values)
+    else:
+        count = keys.count()
+    if count <= _BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), list(key), "semi")
+    return join_per_key(rows, keys, key, "semi")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from epitally import model
 from epitally.formats import result_messages
-from epitally.operators.analyses import analyse
+from epitally.operators.analyses import analyse, window_tallies, windowed_results
 from epitally.sources.inputs import feed_records, read_table
+from epitally.sources.workspace import materialize
 
 
 def _result(spark: SparkSession, data_dir: str, result: model.Result) -> DataFrame:
@@ -50,10 +51,10 @@ def global_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three windowed results as the JSON messages of their topics."""
+    tallies = materialize(window_tallies(feed_records(spark, data_dir)), "tallies")
+    results = windowed_results(tallies, read_table(spark, data_dir, "continent_map"))
     topics = [
-        _result(spark, data_dir, result).select(
-            F.lit(result.name).alias("topic"), result_messages.render(result).alias("message")
-        )
-        for result in model.WINDOWED_RESULTS
+        rows.select(F.lit(result.name), result_messages.render(result)).toDF("topic", "message")
+        for result, rows in results.items()
     ]
     return reduce(DataFrame.union, topics)

@@ -1,11 +1,10 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder)."""
+"""Inputs: the tables ``<name>.parquet`` of a data folder, and folders of text or JSON files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from epitally.formats import feed_lines
 from epitally.model import COUNTS
-from epitally.operators.lookups import note_frequent
-from epitally.sources import files
 
 SCHEMAS = {
     "feed_messages": (
@@ -29,11 +28,8 @@ SCHEMAS = {
 # only its last batch.
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
-# The tables of JSON text, with their id columns. JSON compresses so well and parses so slowly that
-# a table too small to be split among the cores is still worth dealing out to them.
-_JSON_TABLES = {"summary_polls": "poll_id", "result_messages": "message_id"}
-_MIN_TASK_BYTES = 128 * 1024
-_SPLIT_BYTES = 8 * 1024 * 1024
+# By default a stream ignores files that are a week older than the newest that it has seen.
+_ANY_AGE = "365000d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,8 +39,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as it is now."""
-    path = table_path(data_dir, name)
-    return _spread_if_small(spark.read.schema(SCHEMAS[name]).parquet(path), name, path)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,42 +47,51 @@ def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_lines.parse(read_table(spark, data_dir, "feed_messages"))
 
 
-def continents_for_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The continent lookup, prepared for a stateful stream of the stored feed."""
-    continents = read_table(spark, data_dir, "continent_map")
-    return note_frequent(continents, lambda: feed_records(spark, data_dir), "country_code")
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, at_once: bool = False) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream: the files that it has, then those that are added."""
     path = table_path(data_dir, name)
-    return _spread_if_small(stream_files(spark, path, SCHEMAS[name], at_once), name, path)
+    return stream_files(spark, path, SCHEMAS[name], past_losses=name == "feed_messages")
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, at_once: bool = False) -> DataFrame:
-    """Stream the Parquet file at ``path``, or all those below it, from the earliest on.
+def stream_files(
+    spark: SparkSession, path: str, schema: str, at_once: bool = False, past_losses: bool = False
+) -> DataFrame:
+    """Stream the Parquet file at ``path``, or all those below it, each once and however old.
 
-    Files that expire before they are read are passed over, like lost offsets of a topic. With
+    A file that disappears before it is read is an error, unless ``past_losses`` is set. With
     ``at_once``, a micro-batch takes all files that are waiting, however many they are.
     """
-    reader = spark.readStream.schema(schema).options(
-        recursiveFileLookup=True, ignoreMissingFiles=True
+    return _file_reader(spark, at_once, past_losses).schema(schema).parquet(_as_pattern(path))
+
+
+def stream_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the text files below a folder, as the ``payload`` of a feed message.
+
+    A line ends at LF, CR or both. Compressed files are read by their extension.
+    """
+    lines = _file_reader(spark, past_losses=True).text(_as_pattern(folder))
+    return lines.selectExpr("binary(value) AS payload")
+
+
+def stream_documents(spark: SparkSession, folder: str, one_per_file: bool = False) -> DataFrame:
+    """The JSON files below a folder, as ``file_name`` and a ``response_body`` per line or file."""
+    bodies = _file_reader(spark).text(_as_pattern(folder), wholetext=one_per_file)
+    # Spark gives the name as it stands in a URI, where a plus sign is no space.
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+    return bodies.selectExpr(name, "value AS response_body")
+
+
+def _file_reader(
+    spark: SparkSession, at_once: bool = False, past_losses: bool = False
+) -> DataStreamReader:
+    reader = spark.readStream.options(
+        recursiveFileLookup=True, ignoreMissingFiles=past_losses, maxFileAge=_ANY_AGE
     )
-    if not at_once:
-        limit = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-        reader = reader.option("maxBytesPerTrigger", limit)
-    # The file source takes a plain path for an existing folder. A pattern may also match a single
-    # file, or nothing yet.
+    limit = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return reader if at_once else reader.option("maxBytesPerTrigger", limit)
+
+
+def _as_pattern(path: str) -> str:
+    """A plain path must be an existing folder. A pattern may also match a file, or nothing yet."""
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
-
-
-def _spread_if_small(rows: DataFrame, name: str, path: str) -> DataFrame:
-    if name not in _JSON_TABLES:
-        return rows
-    spark = rows.sparkSession
-    size, cores = files.size_of(spark, path), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    if tasks < 2 or size > cores * _SPLIT_BYTES:
-        return rows
-    return rows.repartition(tasks, _JSON_TABLES[name])
+    return f"{parent}{slash}{{{name}}}"

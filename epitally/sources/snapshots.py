@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from epitally.operators.lookups import sharing_key
 from epitally.operators.versions import latest
 from epitally.sources import files
 from epitally.sources.topics import BatchId
@@ -84,16 +85,23 @@ class SnapshotTable:
     The object sees the table as it was when opened, and its own changes since.
 
     Every task writes a file to each partition that it has rows of. Where there are many partitions,
-    ``gather`` spends a shuffle to give each a few files of a good size instead.
+    ``gather`` spends a shuffle to give each a few files of a good size instead. Files are sorted
+    by ``order``, which lets scans skip what a filter on those columns excludes.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition: Column | None = None, gather: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        partition: Column | None = None,
+        gather: bool = False,
+        order: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
         self._partition = partition
         self._gather = gather
+        self._order = order
         self._commits = deque(_newest_commits(spark, path, 1) or [_Commit()], _RETAINED_COMMITS)
         self._written: list[files.OwnPath] = []
 
@@ -167,13 +175,15 @@ class SnapshotTable:
         folder = files.new_folder(self.spark, f"{self.path}/data")
         self._written.append(folder)
         if self._partition is None:
-            rows.write.parquet(folder.path)
+            ordered = rows.sortWithinPartitions(*self._order) if self._order else rows
+            ordered.write.parquet(folder.path)
             return {_DEFAULT_PARTITION: [folder.name]}
         labelled = rows.withColumn("part", self._label())
         if self._gather:
             # Unlike repartitioning, rebalancing spreads a large partition over many tasks.
             labelled = labelled.hint("rebalance", "part")
-        labelled.write.partitionBy("part").parquet(folder.path)
+        ordered = labelled.sortWithinPartitions("part", *self._order)
+        ordered.write.partitionBy("part").parquet(folder.path)
         return {
             name.removeprefix("part="): [f"{folder.name}/{name}"]
             for name in files.names_in(self.spark, folder.path)
@@ -213,9 +223,10 @@ class KeyedTable:
         partition: Column | None = None,
         gather: bool = False,
         max_layers: int = 8,
+        order: Sequence[str] = (),
     ) -> None:
         self.key = tuple(key)
-        self.layers = SnapshotTable(spark, path, partition, gather)
+        self.layers = SnapshotTable(spark, path, partition, gather, order)
         self._max_layers = max_layers
 
     def has(self, batch: BatchId) -> bool:
@@ -234,6 +245,21 @@ class KeyedTable:
         """The current rows of the given partitions, or of all."""
         return self._newest(partitions).drop("_layer")
 
+    def read_sharing(
+        self, partitions: Collection[str], others: DataFrame, columns: Sequence[str]
+    ) -> DataFrame:
+        """The current rows of these partitions that equal some of ``others`` in the columns.
+
+        The columns must follow from the key. Each layer is narrowed down before the layers are
+        resolved, so only the wanted rows are shuffled.
+        """
+        rows = self.layers.read(partitions)
+        if partitions:
+            rows = sharing_key(rows, others, columns)
+        if self._partitions_with(2).intersection(partitions):
+            rows = latest(rows, self.key, ["_layer"])
+        return rows.drop("_layer")
+
     def upsert(self, changes: DataFrame, batch: BatchId) -> None:
         """Insert or replace the rows, which have distinct keys. A repeated batch is ignored."""
         if self.has(batch):

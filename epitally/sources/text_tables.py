@@ -1,6 +1,7 @@
 """The five result tables as folders of stored lines, and their registration in the catalog."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,25 +13,39 @@ from epitally.sources import files
 
 @dataclass(frozen=True)
 class TextTables:
-    """The result tables below ``root``, each in a folder of its name."""
+    """The result tables. Each is named after its result and lies in such a folder below ``root``,
+    unless ``names`` or ``locations`` say otherwise.
+    """
 
     spark: SparkSession
     root: str
+    locations: Mapping[Result, str] = field(default_factory=dict)
+    names: Mapping[Result, str] = field(default_factory=dict)
 
-    def add_lines(self, lines: DataFrame, delivery: str) -> None:
-        """Store rows of ``folder`` and ``line_text`` as text files, once per delivery name.
+    def deliver(self, lines: DataFrame, delivery: str) -> None:
+        """Write rows of ``folder`` and ``line_text`` below ``root``, once per delivery name.
 
-        Lines of folders that are no result table are ignored.
+        A table with a location of its own then gets its files there, beside those that it has, so
+        that readers which ignore subfolders see them too.
         """
+        files.route_text_once(lines, self.root, delivery)
+        for result, location in self.locations.items():
+            written = f"{self.root}/{result.name}/{delivery}"
+            files.hand_over(self.spark, written, location, prefix=f"{delivery}-")
+
+    def add_lines(self, lines: DataFrame, delivery: str) -> None:
+        """Like ``deliver``, but lines of folders that are no result table are ignored."""
         known = lines.where(F.col("folder").isin([result.name for result in RESULTS]))
-        files.route_text_once(known, self.root, delivery)
+        self.deliver(known, delivery)
 
     def read(self, result: Result) -> DataFrame:
         """The typed rows of one table, straight from its files."""
         lines = self.spark.read.text(self._folder(result), lineSep="\n", recursiveFileLookup=True)
         return stored_lines.parse(lines.toDF("line_text"), result).drop("line_text")
 
-    def register(self, database: str) -> dict[Result, DataFrame]:
+    def register(
+        self, database: str, results: Sequence[Result] = RESULTS
+    ) -> dict[Result, DataFrame]:
         """Register the tables in ``database`` unless they exist, and return them from the catalog.
 
         Each result gets an external table ``<name>_lines`` on its folder and a view ``<name>`` with
@@ -41,9 +56,27 @@ class TextTables:
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :location",
             {"database": database, "location": files.make_folder(self.spark, f"{self.root}/_db")},
         )
-        return {result: self._register(result, f"{database}.{result.name}") for result in RESULTS}
+        names = {result: self._name(database, result) for result in results}
+        for result, name in names.items():
+            if not self.spark.catalog.tableExists(name):
+                self._create(result, name)
+                continue
+            for table in filter(self.spark.catalog.tableExists, (f"{name}_lines", name)):
+                self.spark.catalog.refreshTable(table)
+        return {result: self.spark.table(name) for result, name in names.items()}
+
+    def take_over(self, database: str) -> None:
+        """Point the tables that an earlier ``register`` made in ``database`` at these folders."""
+        for result in RESULTS:
+            name = f"{self._name(database, result)}_lines"
+            if self.spark.catalog.tableExists(name):
+                location = {"location": self._folder(result)}
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION :location", location)
+
+    def _name(self, database: str, result: Result) -> str:
+        return f"{database}.{self.names.get(result, result.name)}"
 
-    def _register(self, result: Result, name: str) -> DataFrame:
+    def _create(self, result: Result, name: str) -> None:
         self.spark.sql(
             rf"""
             CREATE EXTERNAL TABLE IF NOT EXISTS {name}_lines (line_text string)
@@ -57,8 +90,7 @@ class TextTables:
             SELECT {", ".join(stored_lines.columns_sql(result))}
             FROM (SELECT {stored_lines.fields_sql(result)} FROM {name}_lines)
         """)
-        self.spark.catalog.refreshTable(f"{name}_lines")
-        return self.spark.table(name)
 
     def _folder(self, result: Result) -> str:
-        return files.make_folder(self.spark, f"{self.root}/{result.name}")
+        folder = self.locations.get(result, f"{self.root}/{result.name}")
+        return files.make_folder(self.spark, folder)

@@ -39,12 +39,18 @@ class BatchId:
         """A folder name under which one stream's batches sort in order."""
         return f"{self.number:012d}-{self.stream}"
 
+    @classmethod
+    def from_name(cls, name: str) -> "BatchId":
+        """The id that has this ``name``."""
+        number, _, stream = name.partition("-")
+        return cls(stream, int(number))
+
 
 class Topic(Protocol):
     """What jobs need of a topic."""
 
-    def stream(self) -> DataFrame:
-        """All messages from the earliest on, as a stream that goes on past lost ones."""
+    def stream(self, past_losses: bool = False) -> DataFrame:
+        """All messages from the earliest on. Lost ones are an error unless ``past_losses``."""
 
     def read(self) -> DataFrame:
         """The messages that the topic holds now."""
@@ -69,8 +75,8 @@ class FolderTopic:
     schema: str = MESSAGE_SCHEMA
     at_once: bool = False
 
-    def stream(self) -> DataFrame:
-        return inputs.stream_files(self.spark, self.path, self.schema, self.at_once)
+    def stream(self, past_losses: bool = False) -> DataFrame:
+        return inputs.stream_files(self.spark, self.path, self.schema, self.at_once, past_losses)
 
     def read(self, sendings: Sequence[str] | None = None) -> DataFrame:
         """The messages of the given sendings, or of all."""
@@ -111,13 +117,14 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def stream(self) -> DataFrame:
+    def stream(self, past_losses: bool = False) -> DataFrame:
         limit = self.spark.sparkContext.defaultParallelism * _BATCH_MESSAGES_PER_CORE
-        options = {"maxOffsetsPerTrigger": str(limit), **self._read_options()}
+        options = {"maxOffsetsPerTrigger": str(limit), **self._read_options(past_losses)}
         return from_kafka(self.spark.readStream.load(format="kafka", **options))
 
     def read(self) -> DataFrame:
-        return from_kafka(self.spark.read.load(format="kafka", **self._read_options()))
+        options = self._read_options(past_losses=True)
+        return from_kafka(self.spark.read.load(format="kafka", **options))
 
     def has(self, batch: BatchId) -> bool:
         return False
@@ -127,12 +134,12 @@ class KafkaTopic:
         records = messages.selectExpr("message_key AS key", "payload AS value")
         records.write.save(format="kafka", mode="append", **options)
 
-    def _read_options(self) -> dict[str, str]:
+    def _read_options(self, past_losses: bool) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            "failOnDataLoss": "false",
+            "failOnDataLoss": "false" if past_losses else "true",
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
         }

@@ -1,7 +1,7 @@
 """The five analyses as continuous queries, each with its own topic and checkpoint."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import Enum
 from functools import reduce
 
@@ -14,13 +14,15 @@ from epitally.functions import utc
 from epitally.model import RESULTS, Result
 from epitally.operators import analyses
 from epitally.operators.distinct import all_sightings, first_sightings
-from epitally.operators.lookups import note_frequent
+from epitally.operators.tallies import OF_TALLIES
 from epitally.operators.versions import latest
+from epitally.sources import files
 from epitally.sources.continents import iso_continents
-from epitally.sources.inputs import read_table, table_path
+from epitally.sources.inputs import read_table, stream_feed_lines, stream_files, table_path
 from epitally.sources.snapshots import KeyedTable
 from epitally.sources.topics import BatchId, FolderTopic, Topic, open_topic
 from epitally.sources.workspace import run_folder
+from epitally.streaming.continent_tallies import ContinentTallies
 from epitally.streaming.jobs import Job, Sink, run_together, topic_sink, upsert_sink
 
 
@@ -41,11 +43,16 @@ class Options:
         sending: New and changed rows, the whole result so far, or each window once it is final.
         drop_late: Drop records that are more than 7 days late, or 30 for the top ten, which bounds
             the state. Otherwise every record counts.
+        topic_names: The topic of each result that is not to be named after it.
+        parse_once: Parse the feed in a job of its own, whose typed records the analyses share. A
+            checkpoint can only be resumed with the same choice.
     """
 
     results: Sequence[Result] = RESULTS
     sending: Sending = Sending.CHANGES
     drop_late: bool = False
+    topic_names: Mapping[Result, str] = field(default_factory=dict)
+    parse_once: bool = True
 
     def __post_init__(self) -> None:
         if self.sending is Sending.FINAL and not self.drop_late:
@@ -67,28 +74,44 @@ DEFAULT_OPTIONS = Options()
 
 @dataclass(frozen=True)
 class Analyses:
-    """Each result has a topic of its name below ``output`` and a folder below ``checkpoint``."""
+    """Each result has a topic below ``output`` and a folder below ``checkpoint``."""
 
     spark: SparkSession
     output: str
     checkpoint: str
     options: Options = DEFAULT_OPTIONS
 
+    def run(
+        self, messages: DataFrame, continents: DataFrame | None = None, interval: str | None = None
+    ) -> None:
+        """Analyse a stream of feed messages until all queries end.
+
+        If one fails, the others are stopped and its error is raised. Running again with the same
+        checkpoint resumes each where it was.
+        """
+        if not self.options.parse_once:
+            run_together(self.jobs(messages, continents), interval)
+            return
+        parsing, records = self._parsed_once(messages)
+        jobs = self._jobs_on(records, continents)
+        if interval:
+            jobs.append(parsing)
+        else:
+            parsing.run()
+        run_together(jobs, interval)
+
     def jobs(self, messages: DataFrame, continents: DataFrame | None = None) -> list[Job]:
         """A job per result on a stream of feed messages; ``continents`` defaults to ISO codes."""
-        if continents is None and model.CONTINENT_METRICS in self.options.results:
-            continents = iso_continents(self.spark)
-        records = feed_lines.parse(messages)
-        return [self._job(result, records, continents) for result in self.options.results]
+        return self._jobs_on(feed_lines.parse(messages), continents)
 
     def folder(self, result: Result) -> FolderTopic:
         """The topic of a result, if the output is a folder."""
-        return FolderTopic(self.spark, f"{self.output}/{result.name}")
+        return FolderTopic(self.spark, f"{self.output}/{self._topic_name(result)}")
 
-    def final_messages(self, result: Result) -> DataFrame:
-        """The messages in a result's folder that no later sending has superseded."""
+    def final_messages(self, result: Result, sendings: Sequence[str] | None = None) -> DataFrame:
+        """The messages of these sendings, or of all, that no later one has superseded."""
         topic, sending = self.folder(result), self.options.sending_of(result)
-        sendings = topic.sendings()
+        sendings = topic.sendings() if sendings is None else sendings
         if sending is Sending.EVERYTHING:
             return topic.read(sendings[-1:])
         if sending is Sending.CHANGES and result.key and len(sendings) > 1:
@@ -99,14 +122,36 @@ class Analyses:
         """The ``final_messages`` as typed rows."""
         return result_messages.decode(self.final_messages(result).select("payload"), result)
 
+    def _topic_name(self, result: Result) -> str:
+        return self.options.topic_names.get(result, result.name)
+
+    def _parsed_once(self, messages: DataFrame) -> tuple[Job, DataFrame]:
+        """The job that stores the typed records by column, and the stream of what it stores."""
+        folder = f"{self.checkpoint}/records"
+        records = feed_lines.parse(messages.select("payload")).drop("country_slug")
+
+        def store(rows: DataFrame, batch: BatchId) -> None:
+            files.write_once(self.spark, folder, batch.name, rows.write.parquet)
+
+        # Part of a stored batch could move the watermark past the rest of it.
+        stored = stream_files(self.spark, folder, records.schema.toDDL(), self.options.drop_late)
+        return Job(records, Sink(store, has=lambda _: False), f"{self.checkpoint}/parsing"), stored
+
+    def _jobs_on(self, records: DataFrame, continents: DataFrame | None) -> list[Job]:
+        if continents is None and model.CONTINENT_METRICS in self.options.results:
+            continents = iso_continents(self.spark)
+        return [self._job(result, records, continents) for result in self.options.results]
+
     def _job(self, result: Result, records: DataFrame, continents: DataFrame | None) -> Job:
-        topic = open_topic(self.spark, self.output, result.name)
+        topic = open_topic(self.spark, self.output, self._topic_name(result))
+        sending = self.options.sending_of(result)
         checkpoint = f"{self.checkpoint}/{result.name}"
         if self.options.drop_late:
             if result is model.TOP_COUNTRIES_METRICS:
                 return _bounded_top_job(records, topic, checkpoint)
             records = records.withWatermark("extracted_timestamp", f"{utc.WEEK_DAYS} days")
-        sending = self.options.sending_of(result)
+        elif result is model.CONTINENT_METRICS:
+            return _continent_job(records, continents, topic, checkpoint, sending)
         distinct = all_sightings if sending is Sending.EVERYTHING else first_sightings
         return Job(
             result_messages.encode(analyses.analyse(result, records, continents, distinct), result),
@@ -117,6 +162,22 @@ class Analyses:
         )
 
 
+def _continent_job(
+    records: DataFrame, continents: DataFrame, topic: Topic, checkpoint: str, sending: Sending
+) -> Job:
+    """Without a watermark no state of Spark's is needed, so the lookup can follow the tallying."""
+    tallies = ContinentTallies(continents, f"{checkpoint}/weeks", utc.WEEK_DAYS, analyses.MEASURES)
+
+    def publish(figures: DataFrame, batch: BatchId) -> None:
+        weeks = tallies.add(figures, batch)
+        weeks = weeks if sending is Sending.EVERYTHING else weeks.where("changed")
+        rows = analyses.continent_weeks(weeks, OF_TALLIES)
+        topic.publish(result_messages.encode(rows, model.CONTINENT_METRICS), batch)
+
+    figures = analyses.country_figures(records).drop("country_name")
+    return Job(figures, Sink(publish, topic.has), checkpoint)
+
+
 def _bounded_top_job(records: DataFrame, topic: Topic, checkpoint: str) -> Job:
     """Spark sorts a stream only if it keeps all state, so the periods are ranked in a table."""
     result = model.TOP_COUNTRIES_METRICS
@@ -133,11 +194,6 @@ def _bounded_top_job(records: DataFrame, topic: Topic, checkpoint: str) -> Job:
     return Job(changes, Sink(publish, topic.has), checkpoint, mode="update")
 
 
-def continents_for_topic(continents: DataFrame, feed: Topic) -> DataFrame:
-    """The continent lookup, prepared for a stateful stream of the feed topic."""
-    return note_frequent(continents, lambda: feed_lines.parse(feed.read()), "country_code")
-
-
 def run_analyses(
     spark: SparkSession,
     source: str,
@@ -146,17 +202,18 @@ def run_analyses(
     continents: DataFrame | None = None,
     options: Options = DEFAULT_OPTIONS,
     interval: str | None = None,
+    text_files: bool = False,
 ) -> Analyses:
-    """The streaming entry point: analyse the feed topic at ``source`` until all queries end.
+    """The streaming entry point: analyse the feed at ``source`` as ``Analyses.run`` does.
 
-    If one analysis fails, the others are stopped and its error is raised. Running again with the
-    same checkpoint resumes each where it was.
+    The source is a topic or, with ``text_files``, any folder of files of feed lines.
     """
+    if text_files:
+        messages = stream_feed_lines(spark, source)
+    else:
+        messages = open_topic(spark, source).stream(past_losses=True)
     published = Analyses(spark, output, checkpoint, options)
-    feed = open_topic(spark, source)
-    if continents is not None:
-        continents = continents_for_topic(continents, feed)
-    run_together(published.jobs(feed.stream(), continents), interval)
+    published.run(messages, continents, interval)
     return published
 
 
@@ -183,7 +240,7 @@ def _analyse_stored_feed(spark: SparkSession, data_dir: str, *results: Result) -
         output=f"{folder}/topics",
         checkpoint=f"{folder}/checkpoints",
         continents=read_table(spark, data_dir, "continent_map") if by_continent else None,
-        options=Options(results),
+        options=Options(results, parse_once=len(results) > 1),
     )
 
 

@@ -14,7 +14,8 @@ from epitally.functions import utc
 from epitally.operators.lookups import with_continent
 from epitally.session import in_parallel
 from epitally.sources import files
-from epitally.sources.inputs import read_table, stream_table
+from epitally.sources.inputs import read_table
+from epitally.sources.replay import Replay
 from epitally.sources.snapshots import SnapshotTable, progress_of
 from epitally.sources.topics import BatchId
 from epitally.sources.workspace import cached, run_folder
@@ -51,7 +52,8 @@ class ClosedWindows:
         self.open_windows.create(StructType.fromDDL(WINDOW_SCHEMA))
 
         def write(rows: DataFrame, batch: BatchId) -> None:
-            self._apply(with_continent(rows, continents), batch)
+            with cached(rows):
+                self._apply(rows, continents, batch)
 
         return Job(records, Sink(write, self.open_windows.has), f"{self._path}/checkpoint")
 
@@ -63,34 +65,33 @@ class ClosedWindows:
         """The records that arrived after their window had closed."""
         return self._read("late", LATE_SCHEMA)
 
-    def _apply(self, records: DataFrame, batch: BatchId) -> None:
+    def _apply(self, records: DataFrame, continents: DataFrame, batch: BatchId) -> None:
         clock_before = self.open_windows.progress.get(_CLOCK, utc.EARLIEST_MICROS)
         arrival = F.greatest(F.unix_micros("broker_time"), F.lit(clock_before))
         week = utc.week_start("extracted_timestamp")
         # Null for a record without a time, which thus moves the clock but goes to neither output.
         is_late = self._closing(week) <= arrival
-        # One pass sums the timely records and keeps each late one as a group of its own.
-        late = F.when(is_late, F.struct(*StructType.fromDDL(LATE_SCHEMA).names)).alias("late")
-        tallies = records.groupBy("continent", week.alias("window_start"), late).agg(
-            F.count("*").alias("record_count"),
-            F.try_sum("country_new_confirmed").alias("continent_new_cases"),
-            F.try_sum("country_new_deaths").alias("continent_new_deaths"),
-            F.max(arrival).alias("arrival"),
+        clock = records.agg(F.coalesce(F.max(arrival), F.lit(clock_before))).first()[0]
+        by_code = (
+            records.where(~is_late)
+            .groupBy("country_code", week.alias("window_start"))
+            .agg(
+                F.count("*").alias("record_count"),
+                F.try_sum("country_new_confirmed").alias("continent_new_cases"),
+                F.try_sum("country_new_deaths").alias("continent_new_deaths"),
+            )
         )
         state = self.open_windows.read()
-        counted = tallies.where("late IS NULL AND window_start IS NOT NULL")
         windows = (
-            state.union(counted.select(*state.columns))
+            state.union(with_continent(by_code, continents).select(*state.columns))
             .groupBy(*state.columns[:2])
             .agg(*[F.try_sum(name).alias(name) for name in state.columns[2:]])
         )
-        late_records = tallies.where("late IS NOT NULL").select("late.*")
-        with cached(tallies):
-            clock = tallies.agg(F.coalesce(F.max("arrival"), F.lit(clock_before))).first()[0]
-            is_closed = self._closing("window_start") <= clock
+        is_closed = self._closing("window_start") <= clock
+        with cached(windows):
             in_parallel(
                 self._spark,
-                lambda: self._append("late", late_records, batch),
+                lambda: self._append("late", records.where(is_late), batch),
                 lambda: self._append("closed", windows.where(is_closed), batch),
             )
             progress = {**progress_of(batch), _CLOCK: clock}
@@ -109,8 +110,10 @@ class ClosedWindows:
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each continent's weeks that the feed has closed, without the records that came too late."""
-    windows = ClosedWindows(spark, run_folder(spark, "closed-windows"))
-    # The stored files need not be in order of arrival, so none may come in a later batch.
-    messages = stream_table(spark, data_dir, "feed_messages", at_once=True)
-    windows.job(messages, read_table(spark, data_dir, "continent_map")).run()
+    folder = run_folder(spark, "closed-windows")
+    # The stored files need not be in order of arrival, so they are replayed month by month.
+    messages = read_table(spark, data_dir, "feed_messages")
+    replay = Replay.by_month(messages.select("message_id", "payload", "broker_time"), folder)
+    windows = ClosedWindows(spark, folder)
+    windows.job(replay.topic.stream(), read_table(spark, data_dir, "continent_map")).play(replay)
     return windows.closed()

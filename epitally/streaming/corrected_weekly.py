@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from epitally.formats import feed_lines
 from epitally.functions import measures, utc
-from epitally.operators.lookups import sharing_key
 from epitally.operators.versions import REPORT_KEY, as_reports, identified, standing
 from epitally.sources.inputs import stream_table
 from epitally.sources.snapshots import KeyedTable
@@ -26,7 +25,9 @@ class CorrectedWeekly:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         week, month = utc.week_of("report_time"), utc.month_of("window_start")
-        self.records = KeyedTable(spark, f"{path}/records", REPORT_KEY, week, gather=True)
+        self.records = KeyedTable(
+            spark, f"{path}/records", REPORT_KEY, week, gather=True, order=REPORT_KEY
+        )
         self.weekly = KeyedTable(spark, f"{path}/weekly", _WEEK_KEY, month)
         self._checkpoint = f"{path}/checkpoint"
 
@@ -46,12 +47,12 @@ class CorrectedWeekly:
     def _apply(self, reports: DataFrame, batch: BatchId) -> None:
         # The records are committed last, so a repeat after a failure starts from the same ones.
         with cached(standing(reports, *_FIGURES)) as arrived:
-            nearby = self.records.read(self.records.partitions_holding(arrived))
-            known = sharing_key(nearby, arrived, _WEEK_KEY)
-            winners = _not_outranked(arrived, known)
-            revised = _weekly_figures(standing(known.unionByName(winners), *_FIGURES))
-            self.weekly.upsert(revised.subtract(_weekly_figures(known)), batch)
-            self.records.upsert(winners, batch)
+            weeks = self.records.partitions_holding(arrived)
+            with cached(self.records.read_sharing(weeks, arrived, _WEEK_KEY)) as known:
+                winners = _not_outranked(arrived, known)
+                revised = _weekly_figures(standing(known.unionByName(winners), *_FIGURES))
+                self.weekly.upsert(revised.subtract(_weekly_figures(known)), batch)
+                self.records.upsert(winners, batch)
 
 
 def _not_outranked(arrived: DataFrame, known: DataFrame) -> DataFrame:
@@ -64,11 +65,12 @@ def _not_outranked(arrived: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _weekly_figures(reports: DataFrame) -> DataFrame:
+    growth_rate = measures.growth_rate(F.min("new_confirmed"), F.max("new_confirmed"))
     return reports.groupBy(*_WEEK_KEY).agg(
         F.count("*").alias("record_count"),
         F.try_sum("new_confirmed").alias("weekly_new_cases"),
         F.try_sum("new_deaths").alias("weekly_new_deaths"),
-        measures.growth_rate("new_confirmed").alias("weekly_growth_rate"),
+        growth_rate.alias("weekly_growth_rate"),
     )
 
 

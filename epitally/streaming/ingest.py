@@ -1,11 +1,11 @@
-"""Turn a stream of polled summary documents into the feed."""
+"""Turn a stream of summary documents, polled or saved as files, into the feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.formats import feed_lines, summary_documents
 from epitally.model import FEED_FIELDS
-from epitally.sources.inputs import stream_table
+from epitally.sources.inputs import stream_documents, stream_table
 from epitally.sources.topics import MESSAGE_SCHEMA, BatchId, FolderTopic, Topic
 from epitally.sources.workspace import cached, run_folder
 from epitally.streaming.jobs import Job, Sink
@@ -13,22 +13,25 @@ from epitally.streaming.jobs import Job, Sink
 # Messages in a folder also say which poll and entry they came from.
 INGESTED_SCHEMA = f"{MESSAGE_SCHEMA}, poll_id bigint, entry_index int"
 
-# A line's id is its poll's, followed by this many bits for its entry, so later polls rank higher.
+# A line's id is its poll's, followed by bits for its entry, so later polls rank higher.
 _ENTRY_BITS = 20
 
+# Saved documents have no ids. There a line's id is its batch, its task and its number in the task.
+_TASK_BITS, _LINE_BITS = 17, 24
 
-def as_messages(polls: DataFrame) -> DataFrame:
-    """A feed message per country entry, and a message with the body of each poll not ``usable``.
 
-    Feed messages are keyed by country code and the others by ``poll_id``. An entry's Date goes into
-    its line as written, even if it is no time.
+def as_messages(bodies: DataFrame, origin: str) -> DataFrame:
+    """A feed message per country entry, and a message with each body that is not ``usable``.
+
+    Feed messages are keyed by country code and the others by the column ``origin``. An entry's Date
+    goes into its line as written, even if it is no time.
     """
     usable = F.col("status") == "usable"
     line = feed_lines.render(
         {name: F.col(name) for name in FEED_FIELDS} | {"extracted_timestamp": F.col("date_text")}
     )
-    documents = summary_documents.parse(polls).select(
-        "poll_id",
+    documents = summary_documents.parse(bodies).select(
+        origin,
         "document",
         usable.alias("usable"),
         F.when(~usable, F.col("response_body")).alias("unusable_body"),
@@ -38,25 +41,61 @@ def as_messages(polls: DataFrame) -> DataFrame:
         .where("entry_index IS NOT NULL OR NOT usable")
         .withColumn("line", line)
         .selectExpr(
-            f"shiftleft(poll_id, {_ENTRY_BITS}) | coalesce(entry_index, 0) AS message_id",
-            "if(usable, country_code, string(poll_id)) AS message_key",
+            f"if(usable, country_code, string({origin})) AS message_key",
             "binary(if(usable, line, unusable_body)) AS payload",
-            "poll_id",
+            origin,
             "entry_index",
             "usable",
         )
     )
 
 
+def _joined_id(high: Column, low: Column, low_bits: int) -> Column:
+    """Two numbers as one id that sorts like the pair. It is an error if either does not fit."""
+    limit = 2 ** (63 - low_bits)
+    fits = high.between(-limit, limit - 1) & (low < 2**low_bits)
+    error = F.raise_error(F.format_string("%d and %d do not fit one message id", high, low))
+    return F.when(fits, high.cast("long") * 2**low_bits + low).otherwise(error)
+
+
+def _publish(messages: DataFrame, feed: Topic, unusable: Topic, batch: BatchId) -> None:
+    with cached(messages):
+        unusable.publish(messages.where("NOT usable").drop("usable", "entry_index"), batch)
+        feed.publish(messages.where("usable").drop("usable"), batch)
+
+
 def ingest_job(polls: DataFrame, feed: Topic, unusable: Topic, checkpoint: str) -> Job:
     """Publishes the entries of a stream of polls to ``feed``, and sets ``unusable`` polls aside."""
+    message_id = _joined_id(F.col("poll_id"), F.coalesce("entry_index", F.lit(0)), _ENTRY_BITS)
+    messages = as_messages(polls, "poll_id").withColumn("message_id", message_id)
+    sink = Sink(lambda rows, batch: _publish(rows, feed, unusable, batch), feed.has)
+    return Job(messages, sink, checkpoint)
+
+
+def ingest_files_job(
+    spark: SparkSession,
+    folder: str,
+    feed: Topic,
+    unusable: Topic,
+    checkpoint: str,
+    one_per_file: bool = False,
+) -> Job:
+    """Like ``ingest_job``, for any folder of JSON files with a document per line or per file.
+
+    Unusable documents are set aside under the name of their file.
+    """
 
     def publish(messages: DataFrame, batch: BatchId) -> None:
-        with cached(messages):
-            unusable.publish(messages.where("NOT usable").drop("usable", "entry_index"), batch)
-            feed.publish(messages.where("usable").drop("usable"), batch)
+        task = _joined_id(F.lit(batch.number), F.col("task"), _TASK_BITS)
+        numbered = (
+            messages.withColumn("task", F.spark_partition_id())
+            .withColumn("line", F.monotonically_increasing_id() % 2**33)
+            .withColumn("message_id", _joined_id(task, F.col("line"), _LINE_BITS))
+        )
+        _publish(numbered.drop("task", "line"), feed, unusable, batch)
 
-    return Job(as_messages(polls), Sink(publish, feed.has), checkpoint)
+    messages = as_messages(stream_documents(spark, folder, one_per_file), "file_name")
+    return Job(messages, Sink(publish, feed.has), checkpoint)
 
 
 def ingest_summary_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from epitally import session
-from epitally.sources import files
 from epitally.sources.replay import Replay
 from epitally.sources.snapshots import KeyedTable, SnapshotTable, progress_of
 from epitally.sources.topics import BatchId, Topic
@@ -22,15 +21,6 @@ _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# On a local disk, Spark's default checkpoint writer starts several processes for every rename, and
-# Hadoop already keeps a checksum beside every file.
-_LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 # A checkpoint fixes the number of state partitions for good, and a cluster may still grow.
 _MIN_CLUSTER_PARTITIONS = 200
 
@@ -136,7 +126,6 @@ class Job:
         return {
             "spark.sql.shuffle.partitions": str(partitions),
             **({} if self.small_state else _LARGE_STATE_SETTINGS),
-            **(_LOCAL_DISK_SETTINGS if files.is_local(spark, self.checkpoint) else {}),
         }
 
 

@@ -50,11 +50,6 @@ def as_stored_lines(topics: Mapping[Result, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, [lines(result, rows) for result, rows in topics.items()])
 
 
-def land(lines: DataFrame, tables: TextTables, delivery: str) -> None:
-    """Write ``as_stored_lines`` to their folders, once per delivery name."""
-    files.route_text_once(lines, tables.root, delivery)
-
-
 def rejected_messages(tables: TextTables) -> DataFrame:
     """The messages that could not be landed in the tables, and why."""
     folder = files.make_folder(tables.spark, f"{tables.root}/{REJECTED_FOLDER}")
@@ -64,7 +59,7 @@ def rejected_messages(tables: TextTables) -> DataFrame:
 def landing_job(topics: Mapping[Result, DataFrame], tables: TextTables, checkpoint: str) -> Job:
     """Lands a stream of messages per result. Each message is landed or rejected exactly once."""
     # Which folders a batch goes to is known only after routing it, so a repeat is routed again.
-    sink = Sink(lambda lines, batch: land(lines, tables, batch.name), has=lambda _: False)
+    sink = Sink(lambda lines, batch: tables.deliver(lines, batch.name), has=lambda _: False)
     return Job(as_stored_lines(topics), sink, checkpoint)
 
 

@@ -5,18 +5,24 @@ Each keeps its ``table`` and its checkpoint below the path that it is given.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from epitally.formats import feed_lines
 from epitally.functions import measures, utc
 from epitally.model import MEASURES
-from epitally.operators.analyses import per_window
-from epitally.operators.lookups import with_continent
+from epitally.operators.tallies import OF_TALLIES
 from epitally.operators.versions import countries_only, latest
-from epitally.sources.inputs import continents_for_stream, read_table, stream_table
+from epitally.sources.inputs import read_table, stream_table
 from epitally.sources.snapshots import KeyedTable, SnapshotTable, progress_of
 from epitally.sources.topics import BatchId
 from epitally.sources.workspace import cached, run_folder
-from epitally.streaming.jobs import Job, Sink, replacing_sink, upsert_sink
+from epitally.streaming.continent_tallies import ContinentTallies
+from epitally.streaming.jobs import Job, Sink, upsert_sink
+
+_SLIDING_SCHEMA = (
+    "continent string, window_start timestamp, window_end timestamp, "
+    "record_count bigint, new_cases bigint, new_deaths bigint"
+)
 
 
 def _timed_records(messages: DataFrame) -> DataFrame:
@@ -55,33 +61,31 @@ class SlidingSums:
 
     def __init__(self, spark: SparkSession, path: str, days: int = 14) -> None:
         self.table = SnapshotTable(spark, f"{path}/table")
-        self._checkpoint = f"{path}/checkpoint"
+        self._path = path
         self._days = days
 
     def job(self, messages: DataFrame, continents: DataFrame) -> Job:
         """Replaces the table after each batch of feed messages."""
+        counts = ("country_new_confirmed", "country_new_deaths")
         records = _timed_records(messages).select(
-            "country_code", "extracted_timestamp", "country_new_confirmed", "country_new_deaths"
-        )
-        daily = per_window(
-            with_continent(records, continents),
-            ["continent"],
-            days=1,
-            record_count=F.count("*"),
-            new_cases=F.try_sum("country_new_confirmed"),
-            new_deaths=F.try_sum("country_new_deaths"),
+            "country_code", "extracted_timestamp", *counts, F.lit(1).alias("one")
         )
-        self.table.create(daily.schema)
-        sink = replacing_sink(self.table, self._slide)
-        return Job(daily, sink, self._checkpoint, mode="complete", small_state=True)
+        daily = ContinentTallies(continents, f"{self._path}/days", 1, [*counts, "one"])
+        self.table.create(StructType.fromDDL(_SLIDING_SCHEMA))
+
+        def refresh(rows: DataFrame, batch: BatchId) -> None:
+            self.table.replace(self._slide(daily.add(rows, batch)), progress_of(batch))
+
+        return Job(records, Sink(refresh, self.table.has), f"{self._path}/checkpoint")
 
     def _slide(self, daily: DataFrame) -> DataFrame:
-        sums = ("record_count", "new_cases", "new_deaths")
-        bounds = ("window.start AS window_start", "window.end AS window_end")
+        sums = map(OF_TALLIES.total, ("one", "country_new_confirmed", "country_new_deaths"))
+        window = F.window("extracted_timestamp", f"{self._days} days", "1 day")
         return (
-            daily.groupBy("continent", F.window("window_start", f"{self._days} days", "1 day"))
-            .agg(*[F.try_sum(name).alias(name) for name in sums])
-            .selectExpr("continent", *bounds, *sums)
+            daily.groupBy("continent", window)
+            .agg(F.struct(*sums).alias("sums"))
+            .select("continent", "window.*", "sums.*")
+            .toDF(*StructType.fromDDL(_SLIDING_SCHEMA).names)
         )
 
 
@@ -132,7 +136,7 @@ def stream_sliding_14d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each continent's 14-day sums, moving on by one day, from the feed, and return them."""
     sums = SlidingSums(spark, run_folder(spark, "sliding-sums"))
     messages = stream_table(spark, data_dir, "feed_messages")
-    sums.job(messages, continents_for_stream(spark, data_dir)).run()
+    sums.job(messages, read_table(spark, data_dir, "continent_map")).run()
     return sums.table.read()
 
 

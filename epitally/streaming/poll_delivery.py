@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from epitally.formats import feed_lines, summary_documents
 from epitally.functions import utc
-from epitally.operators.lookups import join_per_key, sharing_key
+from epitally.operators.lookups import join_per_key
 from epitally.operators.nearby import events_near
 from epitally.operators.versions import REPORT_KEY, identified
 from epitally.sources.inputs import stream_table
@@ -23,6 +23,7 @@ from epitally.streaming.jobs import Job, Sink
 # A message matches an entry with its code and time if it arrived within this time of the poll.
 TOLERANCE_SECONDS = 3600
 
+_CODE = ("country_code",)
 _ENTRY_KEY = ("poll_id", "entry_index")
 _ENTRY = (*_ENTRY_KEY, *REPORT_KEY, "polled_at")
 _ARRIVAL = ("message_id", *REPORT_KEY, "broker_time")
@@ -33,8 +34,8 @@ class PollDelivery:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         polled, arrived = utc.week_of("polled_at"), utc.week_of("broker_time")
-        self.deliveries = KeyedTable(spark, f"{path}/deliveries", _ENTRY_KEY, polled)
-        self.arrivals = KeyedTable(spark, f"{path}/arrivals", ["message_id"], arrived)
+        self.deliveries = KeyedTable(spark, f"{path}/deliveries", _ENTRY_KEY, polled, order=_CODE)
+        self.arrivals = KeyedTable(spark, f"{path}/arrivals", ["message_id"], arrived, order=_CODE)
         self._checkpoint = f"{path}/checkpoint"
 
     def job(self, polls: DataFrame, messages: DataFrame) -> Job:
@@ -57,16 +58,16 @@ class PollDelivery:
             new_arrivals = both.where(F.col("poll_id").isNull()).select(*_ARRIVAL)
             self.arrivals.upsert(new_arrivals, batch)
             revisited = _stored_near(self.deliveries, "polled_at", new_arrivals, "broker_time")
-            entries = new_entries.union(revisited.select(*_ENTRY))
-            arrivals = _stored_near(self.arrivals, "broker_time", entries, "polled_at")
-            self.deliveries.upsert(match_entries(entries, arrivals), batch)
+            with cached(new_entries.union(revisited.select(*_ENTRY))) as entries:
+                arrivals = _stored_near(self.arrivals, "broker_time", entries, "polled_at")
+                self.deliveries.upsert(match_entries(entries, arrivals), batch)
 
 
 def _stored_near(table: KeyedTable, stored_time: str, rows: DataFrame, time: str) -> DataFrame:
     """The table's rows for the same reports as ``rows``, from the weeks within reach of them."""
     reach = [utc.plus_seconds(time, seconds) for seconds in (-TOLERANCE_SECONDS, TOLERANCE_SECONDS)]
     weeks = table.partitions_holding(rows.select(F.explode(F.array(*reach)).alias(stored_time)))
-    return sharing_key(table.read(weeks), rows, REPORT_KEY)
+    return table.read_sharing(weeks, rows, REPORT_KEY)
 
 
 def match_entries(entries: DataFrame, arrivals: DataFrame) -> DataFrame:

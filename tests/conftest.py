@@ -14,6 +14,11 @@ from tests.building import write_tables
 # The tests run many short queries, on which the optimizing compiler never pays off.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+# On a local disk, Spark's default checkpoint writer starts several processes for every rename.
+_PLAIN_CHECKPOINTS = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 _CONCURRENT_CASES = 6
 
 
@@ -27,6 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_CHECKPOINTS,
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -72,6 +79,8 @@ def start_cases(request: pytest.FixtureRequest) -> Iterator[Callable[[Callable],
 
 
 def _given(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 4)
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 

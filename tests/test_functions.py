@@ -60,7 +60,7 @@ def test_unreadable_values_are_null_in_either_ansi_mode(spark, configure, kind,
 def test_only_one_complete_json_object_is_read(spark):
     whole = ['{"a": 1}', ' {"a": "1"}\n']
     others = ['{"a": 1', '{"a": 1} x', '{"a": 1},{"a": 1}', '[{"a": 1}]']
-    others += ["{'a': 1}", "null", "5", ""]
+    others += ["{'a': 1}", "null", "5", "", '{"a": 1}]', '{"a": 1}]junk', '{"a": 1},{}]']
     texts = frame(spark, "text string", [(text,) for text in whole + others])
     read = texts.select("text", values.whole_json(F.col("text"), "map<string, string>")["a"])
     assert dict(read.collect()) == dict.fromkeys(whole, "1") | dict.fromkeys(others)
@@ -83,7 +83,7 @@ def test_outcome_rate_equals_plain_arithmetic_to_the_last_bit(spark):
 def test_growth_rate_is_the_spread_relative_to_the_smallest_count(spark):
     groups = {"usual": [10, 30], "zero": [0, 30], "one": [10], "minus": [-10, 30], "none": [None]}
     rows = frame(spark, "name string, n bigint", [(g, n) for g in groups for n in groups[g]])
-    found = dict(rows.groupBy("name").agg(measures.growth_rate("n")).collect())
+    found = dict(rows.groupBy("name").agg(measures.growth_rate(F.min("n"), F.max("n"))).collect())
     assert found == {"usual": 200.0, "zero": None, "one": 0.0, "minus": -400.0, "none": None}
 
 

@@ -14,12 +14,7 @@ from pyspark.sql import functions as F
 from epitally.operators import ordered
 from epitally.operators.components import connected_components
 from epitally.operators.heavy_hitters import add_weights, heavy_keys
-from epitally.operators.lookups import (
-    fits_broadcast,
-    note_frequent,
-    with_continent,
-    with_group_totals,
-)
+from epitally.operators.lookups import fits_broadcast, with_continent, with_group_totals
 from epitally.operators.monotone import chain_lengths, longest_non_decreasing, pick_chain
 from epitally.operators.nearby import events_near
 from epitally.operators.neighbours import nearest_neighbours
@@ -118,23 +113,23 @@ def longest_chain(values):
 
 @given(st.lists(st.integers(0, 9), min_size=1, max_size=40))
 def test_the_picked_chain_is_a_longest_one(values):
-    lengths = chain_lengths(values)
+    lengths = chain_lengths(values, [])
     marks = pick_chain(lengths, max(lengths))
     kept = [value for value, mark in zip(values, marks, strict=True) if mark]
     assert kept == sorted(kept)
     assert len(kept) == longest_chain(values)
 
 
-@pytest.mark.parametrize("slab_rows", [55, 1000])
-def test_longest_non_decreasing_is_exact_however_a_series_is_cut(spark, slab_rows):
+@pytest.mark.parametrize("width", BLOCK_WIDTHS)
+def test_longest_non_decreasing_is_exact_however_a_series_is_cut(spark, configure, width):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     series = random_series(range(12))
     series["rising"] = [(place, place // 2 if place % 9 else 999) for place in range(140)]
-    series["two slabs"] = [(place, -place) for place in range(60)]
-    found = tuples(
-        longest_non_decreasing(
-            series_frame(spark, series), "key", "position", "value", blocks(7), slab_rows
-        )
-    )
+    series["falling"] = [(place, -place) for place in range(60)]
+    series["interleaved"] = [(place, place % 3 * 20 + place) for place in range(150)]
+    series["in pieces"] = [(place, place // 14 * 13 - place % 14) for place in range(150)]
+    rows = series_frame(spark, series)
+    found = tuples(longest_non_decreasing(rows, "key", "position", "value", blocks(width)))
     assert [row[:3] for row in found] == sorted((k, *point) for k in series for point in series[k])
     for key, points in series.items():
         kept = [value for name, _, value, is_kept, _ in found if name == key and is_kept]
@@ -198,7 +193,7 @@ def test_heavy_hitters_stay_within_their_bound_over_many_batches(spark):
         for key, weight in rows:
             exact[key] += weight
         merged = add_weights(summary, frame(spark, schema, rows), size)
-        summary = frame(spark, schema, merged.collect())
+        summary = spark.createDataFrame(merged.toArrow())
         assert summary.count() <= size + 1
 
     counters = dict(summary.collect())
@@ -208,16 +203,14 @@ def test_heavy_hitters_stay_within_their_bound_over_many_batches(spark):
     assert {"steady", "burst4"} == {row.key for row in heavy_keys(summary, 0.1, size).collect()}
 
 
-@pytest.mark.parametrize(("points", "block_rows"), [(1, 10), (4, 10), (300, 12)])
-def test_nearest_neighbours_equal_a_comparison_of_all_pairs(spark, monkeypatch, points, block_rows):
-    monkeypatch.setattr("epitally.operators.neighbours._VISITORS_PER_TASK", 40)
+@pytest.mark.parametrize(("points", "task_rows"), [(1, 40), (4, 40), (300, 1000), (300, 60)])
+def test_nearest_neighbours_equal_a_comparison_of_all_pairs(spark, points, task_rows):
     vectors = np.random.default_rng(6).random((points, 5)) ** 3
     vectors[: points // 3] = vectors[0]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     rows = [(str(number), vector.tolist()) for number, vector in enumerate(vectors)]
-    found = nearest_neighbours(
-        spark.createDataFrame(rows, "id string, vector array<double>"), 5, block_rows=block_rows
-    )
+    table = spark.createDataFrame(rows, "id string, vector array<double>")
+    found = nearest_neighbours(table, 5, leaf_rows=40, task_rows=task_rows)
     similarities, by_id = vectors @ vectors.T, defaultdict(dict)
     for row in found.orderBy("place").collect():
         assert row.id != row.neighbour
@@ -301,17 +294,3 @@ def test_a_stateful_stream_spreads_a_frequent_code_over_the_tasks_of_a_large_loo
     configure({"spark.sql.autoBroadcastJoinThreshold": "10"})
     continents = read_table(spark, awkward_data, "continent_map")
     assert lookup_tasks(spark, awkward_data, continents, tmp_path)["AA", "North"] > 4
-
-
-def test_a_lookup_too_large_to_copy_is_salted_only_for_frequent_codes(
-    spark, configure, monkeypatch, tmp_path, awkward_data
-):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "10"})
-    monkeypatch.setattr("epitally.operators.lookups._SALTED_BYTES_PER_CORE", 0)
-    monkeypatch.setattr("epitally.operators.lookups._FREQUENT_ROWS", 250)
-    reports = read_table(spark, awkward_data, "country_reports")
-    continents = read_table(spark, awkward_data, "continent_map")
-    noted = note_frequent(continents, lambda: reports, "country_code")
-    tasks = lookup_tasks(spark, awkward_data, noted, tmp_path)
-    assert tasks["AA", "North"] > 4
-    assert (tasks["AA", "Other"], tasks["NA", "South"], tasks["NA", "Other"]) == (0, 1, 0)

@@ -13,7 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
-from epitally import model
+from epitally import expected, model
 from epitally.sources.inputs import read_table, stream_table
 from epitally.sources.text_tables import TextTables
 from epitally.sources.topics import FolderTopic
@@ -21,14 +21,16 @@ from epitally.streaming.analyses import Analyses, Options
 from epitally.streaming.closed_windows import ClosedWindows
 from epitally.streaming.corrected_weekly import CorrectedWeekly
 from epitally.streaming.dedupe import dedupe_job
+from epitally.streaming.heavy_countries import HeavyCountries
 from epitally.streaming.ingest import INGESTED_SCHEMA, ingest_job
 from epitally.streaming.jobs import Job, Sink
 from epitally.streaming.landing import landing_job
 from epitally.streaming.live_tables import LatestRecords, SilentCountries, SlidingSums
 from epitally.streaming.poll_delivery import PollDelivery
+from epitally.streaming.weekly_counts import WeeklyCounts
 from tests import awkward
 from tests.building import add_file
-from tests.comparing import assert_same_rows, expected_table
+from tests.comparing import assert_same_rows, duck, expected_table
 
 PARTS = 3
 STREAMED = ("feed_messages", "summary_polls", "result_messages")
@@ -108,6 +110,28 @@ def poll_delivery(site):
     return job, lambda: tables.deliveries.read().drop("polled_at")
 
 
+def weekly_counts(site):
+    counts = WeeklyCounts(site.spark, site.output)
+    return counts.job(site.stream()), counts.table.read
+
+
+def heavy_countries(site):
+    countries = HeavyCountries(site.spark, site.output)
+    return countries.job(site.stream()), lambda: countries.above(0)
+
+
+def wanted_rows(name, data_dir):
+    if name == "approx_heavy_countries":
+        # With fewer codes than counters, the estimates are exact.
+        return duck(data_dir).sql(f"""
+            SELECT country_code, sum(country_new_confirmed)::BIGINT AS approx_cases
+            FROM ({expected.sql_for("feed_records")})
+            WHERE country_code IS NOT NULL AND country_new_confirmed > 0 GROUP BY ALL
+        """).to_arrow_table()
+    rows = expected_table(name, data_dir)
+    return rows.drop_columns("records_at_stop") if name == "stream_restart_recovery" else rows
+
+
 # For the query whose result is expected: how to set up the job and read what it wrote.
 SET_UPS = {
     "stream_poll_delivery": poll_delivery,
@@ -124,6 +148,8 @@ SET_UPS = {
     "stream_latest_per_country": latest_records,
     "stream_sliding_14d": sliding_sums,
     "stream_silent_countries": silent_countries,
+    "stream_restart_recovery": weekly_counts,
+    "approx_heavy_countries": heavy_countries,
 }
 
 
@@ -167,4 +193,4 @@ def outcomes(spark, tmp_path_factory, start_cases):
 def test_nothing_is_lost_or_repeated(outcomes, case):
     rows, data_dir = outcomes[case].result()
     assert rows.num_rows
-    assert_same_rows(rows, expected_table(case, data_dir))
+    assert_same_rows(rows, wanted_rows(case, data_dir))

@@ -1,15 +1,17 @@
 """Stored tables, topics and the shared folder: atomic, repeatable, and deleting only their own."""
 
+from contextlib import nullcontext
 from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from epitally.sources import files, inputs, workspace
+from epitally.sources import files, workspace
 from epitally.sources.snapshots import KeyedTable, SnapshotTable, unused_paths
 from epitally.sources.topics import BatchId, FolderTopic, KafkaTopic, from_kafka, open_topic
-from tests.building import at, frame
+from epitally.streaming.jobs import Job, Sink
+from tests.building import add_file, at, frame, message
 from tests.comparing import tuples
 
 ROWS = "key string, value bigint"
@@ -105,7 +107,7 @@ def test_kafka_is_read_from_the_earliest_offset_and_past_lost_ones():
     session.sparkContext.defaultParallelism = 10
     topic = KafkaTopic(session, "one:9092", "feed")
     servers = {"format": "kafka", "kafka.bootstrap.servers": "one:9092"}
-    topic.stream()
+    topic.stream(past_losses=True)
     session.readStream.load.assert_called_once_with(
         **servers,
         subscribe="feed",
@@ -127,14 +129,31 @@ def test_kafka_messages_get_ids_that_are_unique_and_grow_within_a_partition(spar
     assert ids[0] < ids[2]
 
 
-def test_only_a_json_table_with_too_few_splits_is_dealt_out(spark, monkeypatch, medium_data):
-    def tasks(name):
-        return inputs.read_table(spark, medium_data, name).rdd.getNumPartitions()
-
-    assert tasks("summary_polls") == min(4, spark.sparkContext.defaultParallelism)
-    assert tasks("landed_lines") == 1
-    monkeypatch.setattr(inputs, "_SPLIT_BYTES", 1)
-    assert tasks("summary_polls") == 1
+@pytest.mark.parametrize("past_losses", [False, True])
+def test_a_vanished_file_is_an_error_unless_losses_are_expected(spark, tmp_path, past_losses):
+    def lose_then_count(rows, _):
+        (path,) = (tmp_path / "feed").iterdir()
+        path.unlink()
+        rows.count()
+
+    add_file(tmp_path / "feed", "feed_messages", [message("a line")])
+    messages = FolderTopic(spark, f"{tmp_path}/feed").stream(past_losses)
+    job = Job(messages, Sink(lose_then_count, lambda _: False), f"{tmp_path}/progress")
+    with nullcontext() if past_losses else pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        job.run()
+
+
+@pytest.mark.parametrize(("pushed", "broadcast"), [(9, 9), (0, 9), (0, 0)])
+def test_rows_that_share_a_key_are_found_in_every_layer(
+    spark, tmp_path, monkeypatch, pushed, broadcast
+):
+    monkeypatch.setattr("epitally.operators.lookups._PUSHED_VALUES", pushed)
+    monkeypatch.setattr("epitally.operators.lookups._BROADCAST_KEYS", broadcast)
+    table = KeyedTable(spark, str(tmp_path), ["key"], order=["key"])
+    for number, keys in enumerate(["abc", "bc"]):
+        table.upsert(frame(spark, ROWS, [(key, number) for key in keys]), BatchId("s", number))
+    wanted = frame(spark, ROWS, [(key, 9) for key in "aabx"])
+    assert tuples(table.read_sharing(table.layers.folders, wanted, ["key"])) == [("a", 0), ("b", 1)]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -1,5 +1,7 @@
 """What the streaming jobs publish from batch to batch, what they keep, and what they set aside."""
 
+import json
+import os
 import time
 
 import pytest
@@ -14,12 +16,13 @@ from epitally.sources.topics import FolderTopic
 from epitally.streaming.analyses import Analyses, Options, Sending, run_analyses
 from epitally.streaming.closed_windows import ClosedWindows
 from epitally.streaming.corrected_weekly import CorrectedWeekly
-from epitally.streaming.ingest import INGESTED_SCHEMA, ingest_job
+from epitally.streaming.heavy_countries import HeavyCountries
+from epitally.streaming.ingest import INGESTED_SCHEMA, ingest_files_job, ingest_job
 from epitally.streaming.jobs import Job, Sink, run_together
 from epitally.streaming.landing import landing_job, rejected_messages
-from epitally.streaming.live_tables import SilentCountries
+from epitally.streaming.live_tables import LatestRecords, SilentCountries, SlidingSums
 from epitally.streaming.weekly_counts import WeeklyCounts
-from tests.building import add_file, feed_line, frame, message
+from tests.building import add_file, at, feed_line, frame, message
 from tests.comparing import expected_table, tuples
 
 # Five batches of code, day and cases. The fourth is later than the 7-day watermark allows.
@@ -171,6 +174,76 @@ def test_a_resumed_job_reads_only_new_messages_and_frees_old_weeks(spark, tmp_pa
     assert WeeklyCounts(spark, str(tmp_path)).table.read().count() == 3
 
 
+def test_a_resumed_job_reads_a_file_however_old_it_is(spark, tmp_path, feed):
+    counts = WeeklyCounts(spark, str(tmp_path))
+    counts.job(feed.send(message(feed_line("FR", "2020-01-02", 1)))).run()
+    before = set(feed.folder.iterdir())
+    messages = feed.send(message(feed_line("JP", "2020-01-02", 1)))
+    os.utime(*set(feed.folder.iterdir()) - before, (1, 1))
+    counts.job(messages).run()
+    assert tuples(counts.table.read()["country_code", "record_count"]) == [("FR", 1), ("JP", 1)]
+
+
+def test_only_the_continent_weeks_that_a_batch_touches_are_sent(spark, tmp_path):
+    sent = cases_sent(spark, tmp_path, LATE_FEED[:4], Options([model.CONTINENT_METRICS]))
+    assert sent == {0: [10, 20], 1: [5], 2: [6], 3: [100]}
+
+
+def test_the_greatest_count_stops_no_live_table(spark, tmp_path, feed):
+    lines = [feed_line("FR", "2020-01-02", 2**63 - 1), feed_line("FR", "2020-01-03", 1)]
+    messages, continents = feed.send(*map(message, lines)), frame(spark, "continent_map", [])
+    heavy, sliding = HeavyCountries(spark, f"{tmp_path}/a"), SlidingSums(spark, f"{tmp_path}/b")
+    jobs = [
+        heavy.job(messages),
+        sliding.job(messages, continents),
+        LatestRecords(spark, f"{tmp_path}/c").job(messages),
+        CorrectedWeekly(spark, f"{tmp_path}/d").job(messages),
+        ClosedWindows(spark, f"{tmp_path}/e").job(messages, continents),
+    ]
+    run_together(jobs)
+    assert tuples(heavy.above(0.01)) == [("FR", 2**63 - 1)]
+    assert {row.new_cases for row in sliding.table.read().collect()} == {2**63 - 1, None, 1}
+
+
+def test_text_files_are_analysed_once_each_whatever_their_line_ends(spark, tmp_path):
+    def analysed(name, text):
+        (tmp_path / "lines").mkdir(exist_ok=True)
+        (tmp_path / "lines" / name).write_bytes(text.encode())
+        os.utime(tmp_path / "lines" / name, (1, 1) if name == "old" else None)
+        places = (f"{tmp_path}/{name}" for name in ("lines", "topics", "progress"))
+        options = Options([model.WEEKLY_METRICS], topic_names={model.WEEKLY_METRICS: "trends"})
+        published = run_analyses(spark, *places, options=options, text_files=True)
+        return published.final_rows(model.WEEKLY_METRICS).first().weekly_new_cases
+
+    line = feed_line("FR", "2020-01-02", 1)
+    assert analysed("new.csv", f"{line}\r{line}\r\n{line}\n\n{line}") == 4
+    assert analysed("old", line) == 5
+    assert [path.name for path in (tmp_path / "topics").iterdir()] == ["trends"]
+
+
+def test_saved_documents_get_rising_ids_and_unusable_ones_keep_their_file_name(spark, tmp_path):
+    feed, unusable = FolderTopic(spark, f"{tmp_path}/feed"), FolderTopic(spark, f"{tmp_path}/bad")
+    document = json.dumps({"Countries": [{"CountryCode": "FR"}] * 2}, indent=2)
+    (tmp_path / "saved").mkdir()
+    for files in [{"a.json": document, "cut 1+1.json": document[:-1]}, {"b.json": document}]:
+        for name, text in files.items():
+            (tmp_path / "saved" / name).write_text(text)
+        ingest_files_job(spark, f"{tmp_path}/saved", feed, unusable, f"{tmp_path}/done", True).run()
+    sendings = dict(tuples(feed.read().select("message_id", "sending")))
+    assert list(sendings.values()) == [0, 0, 1, 1]
+    set_aside = unusable.read().selectExpr("message_key", "string(payload)")
+    assert tuples(set_aside) == [("cut 1+1.json", document[:-1])]
+
+
+def test_a_poll_id_that_does_not_fit_a_message_id_is_an_error(spark, tmp_path):
+    poll = (2**43, 1, at("2020-01-01"), '{"Countries":[{}]}')
+    add_file(tmp_path / "polls", "summary_polls", [poll])
+    polls = stream_files(spark, f"{tmp_path}/polls", SCHEMAS["summary_polls"])
+    topics = [FolderTopic(spark, f"{tmp_path}/{name}") for name in ("feed", "unusable")]
+    with pytest.raises(StreamingQueryException, match="do not fit one message id"):
+        ingest_job(polls, *topics, f"{tmp_path}/progress").run()
+
+
 def test_a_closed_window_leaves_the_state_and_its_late_records_go_aside(spark, tmp_path, feed):
     continents = frame(spark, "continent_map", [("FR", "Europe")])
     windows = ClosedWindows(spark, str(tmp_path))
