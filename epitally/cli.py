@@ -11,26 +11,35 @@ from epitally.plans.maintenance.backfill import monthly_overview, run_backfill
 from epitally.plans.maintenance.incremental import IncrementalWeekly
 from epitally.plans.reporting.chain import run_chain
 from epitally.plans.reporting.daily import RETRY_DELAY_SECONDS, DailyRun, run_daily
+from epitally.plans.reporting.delivery import Installation, Route
 from epitally.session import build_session
 from epitally.sources import inputs
 from epitally.sources.continents import iso_continents
 from epitally.sources.snapshots import unused_paths
 from epitally.sources.text_tables import TextTables
 from epitally.sources.topics import open_topic
-from epitally.streaming.analyses import Options, Sending, continents_for_topic, run_analyses
+from epitally.streaming.analyses import Options, Sending, run_analyses
 from epitally.streaming.closed_windows import ClosedWindows
 from epitally.streaming.corrected_weekly import CorrectedWeekly
 from epitally.streaming.dedupe import dedupe_job
 from epitally.streaming.heavy_countries import HeavyCountries
-from epitally.streaming.ingest import ingest_job
+from epitally.streaming.ingest import ingest_files_job, ingest_job
 from epitally.streaming.jobs import run_together
 from epitally.streaming.landing import landing_job
 from epitally.streaming.live_tables import LatestRecords, SilentCountries, SlidingSums
 
 Arguments = argparse.Namespace
 
+_RESULTS = {result.name: result for result in RESULTS}
+_PER_RESULT = {"nargs": 2, "action": "append", "default": []}
+
 _OPTIONS = {
     "--polls": {"required": True, "help": "Parquet files of polled summary documents"},
+    "--json": {"choices": ["lines", "files"], "help": "the polls are JSON, one per line or file"},
+    "--text": {"action": "store_true", "help": "the feed is a folder of plain text files"},
+    "--topic-name": {**_PER_RESULT, "metavar": ("RESULT", "NAME"), "help": "a result's topic"},
+    "--table-name": {**_PER_RESULT, "metavar": ("RESULT", "NAME"), "help": "a result's table"},
+    "--location": {**_PER_RESULT, "metavar": ("RESULT", "FOLDER"), "help": "a table's folder"},
     "--feed": {"required": True, "help": "the topic of feed lines"},
     "--clean-feed": {"required": True, "help": "the topic for the feed without replays"},
     "--unusable": {"required": True, "help": "the topic for polls without a usable document"},
@@ -42,7 +51,7 @@ _OPTIONS = {
     "--interval": {"help": "keep running with this trigger, such as '1 minute'"},
     "--continents": {"help": "Parquet lookup of country_code and continent; default: ISO codes"},
     "--registry": {"help": "Parquet list of country_code and country_name to watch for silence"},
-    "--only": {"nargs": "+", "choices": [result.name for result in RESULTS]},
+    "--only": {"nargs": "+", "choices": list(_RESULTS)},
     "--send": {"choices": [sending.name.lower() for sending in Sending], "default": "changes"},
     "--drop-late": {"action": "store_true", "help": "bound the state by dropping late records"},
     "--database": {"default": "epitally", "help": "the database to register the tables in"},
@@ -71,6 +80,12 @@ def _results(args: Arguments) -> list[Result]:
     return [result for result in RESULTS if not args.only or result.name in args.only]
 
 
+def _per_result(pairs: Sequence[Sequence[str]]) -> dict[Result, str]:
+    if unknown := {name for name, _ in pairs} - {*_RESULTS}:
+        raise SystemExit(f"There is no result {min(unknown)!r}; choose from {', '.join(_RESULTS)}.")
+    return {_RESULTS[name]: value for name, value in pairs}
+
+
 def _show(run: DailyRun) -> None:
     run.counts.show(truncate=False)
     print(run.page_path or "No report: the global table is empty.")
@@ -79,44 +94,71 @@ def _show(run: DailyRun) -> None:
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Turn polled summary documents into feed lines."""
     feed, unusable = open_topic(spark, args.feed), open_topic(spark, args.unusable)
-    ingest_job(_polls(spark, args), feed, unusable, args.checkpoint).run(args.interval)
+    if args.json:
+        one_per_file = args.json == "files"
+        job = ingest_files_job(spark, args.polls, feed, unusable, args.checkpoint, one_per_file)
+    else:
+        job = ingest_job(_polls(spark, args), feed, unusable, args.checkpoint)
+    job.run(args.interval)
 
 
 def dedupe(spark: SparkSession, args: Arguments) -> None:
     """Copy the feed without its replays."""
-    messages, clean_feed = open_topic(spark, args.feed).stream(), open_topic(spark, args.clean_feed)
-    dedupe_job(messages, clean_feed, args.checkpoint).run(args.interval)
+    messages = open_topic(spark, args.feed).stream(past_losses=True)
+    dedupe_job(messages, open_topic(spark, args.clean_feed), args.checkpoint).run(args.interval)
 
 
 def analyse(spark: SparkSession, args: Arguments) -> None:
     """Run the five analyses on the feed and publish their results."""
-    options = Options(_results(args), Sending[args.send.upper()], args.drop_late)
-    continents = _continents(spark, args)
-    run_analyses(spark, args.feed, args.topics, args.checkpoint, continents, options, args.interval)
+    sending, names = Sending[args.send.upper()], _per_result(args.topic_name)
+    options = Options(_results(args), sending, args.drop_late, names)
+    places = args.feed, args.topics, args.checkpoint
+    run_analyses(spark, *places, _continents(spark, args), options, args.interval, args.text)
 
 
 def land(spark: SparkSession, args: Arguments) -> None:
     """Land the result topics as the files of the text tables."""
+    names = _per_result(args.topic_name)
     topics = {
-        result: open_topic(spark, args.topics, result.name).stream() for result in _results(args)
+        result: open_topic(spark, args.topics, names.get(result, result.name)).stream()
+        for result in _results(args)
     }
-    landing_job(topics, TextTables(spark, args.tables), args.checkpoint).run(args.interval)
+    tables = TextTables(spark, args.tables, _per_result(args.location))
+    landing_job(topics, tables, args.checkpoint).run(args.interval)
 
 
 def report(spark: SparkSession, args: Arguments) -> None:
     """Register the text tables, record their row counts and write the daily report."""
-    _show(run_daily(TextTables(spark, args.tables), args.database, args.output, args.retry_delay))
+    locations, names = _per_result(args.location), _per_result(args.table_name)
+    tables = TextTables(spark, args.tables, locations, names)
+    _show(run_daily(tables, args.database, args.output, args.retry_delay))
 
 
 def chain(spark: SparkSession, args: Arguments) -> None:
     """Run every stage from the polls to the report."""
-    _show(run_chain(_polls(spark, args), _continents(spark, args), args.output, args.retry_delay))
+    polls, continents = _polls(spark, args), _continents(spark, args)
+    _show(run_chain(polls, continents, args.output, args.database, args.retry_delay))
+
+
+def deliver(spark: SparkSession, args: Arguments) -> None:
+    """Analyse the feed, and send each final row once through existing topics into their tables."""
+    topics, locations, tables = map(_per_result, (args.topic_name, args.location, args.table_name))
+    routes = {
+        result: Route(
+            topics.get(result, result.name),
+            locations.get(result, f"{args.tables}/{result.name}"),
+            tables.get(result, result.name),
+        )
+        for result in _results(args)
+    }
+    installation = Installation(spark, routes, args.topics, args.database, args.checkpoint)
+    installation.deliver(args.feed, _continents(spark, args)).show(truncate=False)
 
 
 def track(spark: SparkSession, args: Arguments) -> None:
     """Keep the live tables for dashboards current from the feed."""
-    feed = open_topic(spark, args.feed)
-    messages, continents = feed.stream(), continents_for_topic(_continents(spark, args), feed)
+    messages = open_topic(spark, args.feed).stream(past_losses=True)
+    continents = _continents(spark, args)
     jobs = [
         LatestRecords(spark, f"{args.output}/latest").job(messages),
         CorrectedWeekly(spark, f"{args.output}/corrected").job(messages),
@@ -160,12 +202,15 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
-    ingest: "--polls --feed --unusable --checkpoint --interval",
+    ingest: "--polls --json --feed --unusable --checkpoint --interval",
     dedupe: "--feed --clean-feed --checkpoint --interval",
-    analyse: "--feed --topics --checkpoint --continents --only --send --drop-late --interval",
-    land: "--topics --tables --checkpoint --only --interval",
-    report: "--tables --output --database --retry-delay",
-    chain: "--polls --output --continents --retry-delay",
+    analyse: "--feed --text --topics --topic-name --checkpoint --continents --only --send"
+    " --drop-late --interval",
+    land: "--topics --topic-name --tables --location --checkpoint --only --interval",
+    report: "--tables --location --table-name --output --database --retry-delay",
+    chain: "--polls --output --database --continents --retry-delay",
+    deliver: "--feed --topics --topic-name --tables --location --table-name --database"
+    " --checkpoint --continents --only",
     track: "--feed --output --continents --registry --interval",
     backfill: "--feed --output --continents",
     refresh: "--feed --output",

@@ -7,7 +7,6 @@ from epitally import model
 from epitally.plans.reporting.daily import RETRY_DELAY_SECONDS, DailyRun, run_daily
 from epitally.plans.reporting.report import leading_rows, newest_global
 from epitally.plans.reporting.tables import run_database
-from epitally.sources import files
 from epitally.sources.inputs import read_table, stream_table
 from epitally.sources.text_tables import TextTables
 from epitally.sources.topics import FolderTopic
@@ -26,12 +25,17 @@ _COUNT_COLUMNS = {
 
 
 def run_chain(
-    polls: DataFrame, continents: DataFrame, folder: str, retry_delay: float = RETRY_DELAY_SECONDS
+    polls: DataFrame,
+    continents: DataFrame,
+    folder: str,
+    database: str,
+    retry_delay: float = RETRY_DELAY_SECONDS,
 ) -> DailyRun:
     """Take a stream of polls through ingestion, the five analyses, landing and the daily run.
 
-    A later run in the same folder ingests and analyses only the new polls. Each run lands the final
-    results once, in tables of its own.
+    A later run in the same folder handles only the new polls and keeps the tables' names. It adds
+    to the country and global tables, and gives the windowed ones, whose rows get revised, a new
+    folder with their final rows.
     """
     spark = polls.sparkSession
     feed = FolderTopic(spark, f"{folder}/feed")
@@ -40,10 +44,17 @@ def run_chain(
     ingest_job(polls, feed, unusable, f"{checkpoints}/ingest").run()
     published = run_analyses(spark, feed.path, f"{folder}/topics", checkpoints, continents)
 
-    final = {result: published.final_messages(result) for result in model.RESULTS}
-    tables = TextTables(spark, f"{folder}/tables/{files.unique_name()}")
-    landing.land(landing.as_stored_lines(final), tables, delivery="final")
-    return run_daily(tables, run_database(), folder, retry_delay)
+    growing = [result for result in model.RESULTS if not result.key]
+    streams = {result: published.folder(result).stream() for result in growing}
+    root = f"{folder}/tables"
+    landing.landing_job(streams, TextTables(spark, root), f"{checkpoints}/landing").run()
+
+    edition = f"{root}/as-of-{max(feed.sendings(), default='start')}"
+    final = {result: published.final_messages(result) for result in model.WINDOWED_RESULTS}
+    TextTables(spark, edition).deliver(landing.as_stored_lines(final), "final")
+    tables = TextTables(spark, root, {result: f"{edition}/{result.name}" for result in final})
+    tables.take_over(database)
+    return run_daily(tables, database, folder, retry_delay)
 
 
 def headline_figures(run: DailyRun) -> DataFrame:
@@ -67,4 +78,5 @@ def polls_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain on the stored polls and return the report's figures."""
     polls = stream_table(spark, data_dir, "summary_polls")
     continents = read_table(spark, data_dir, "continent_map")
-    return headline_figures(run_chain(polls, continents, run_folder(spark, "chain"), retry_delay=0))
+    folder = run_folder(spark, "chain")
+    return headline_figures(run_chain(polls, continents, folder, run_database(), retry_delay=0))

@@ -2,16 +2,22 @@
 
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from epitally import catalog, cli, model
+from epitally.formats import feed_lines
+from epitally.operators.analyses import analyse
+from epitally.plans.archive.exports import as_documents, as_feed_lines, export_text
 from epitally.plans.maintenance.incremental import IncrementalWeekly
 from epitally.plans.reporting.tables import run_database
+from epitally.sources.inputs import read_table
 from epitally.sources.snapshots import SnapshotTable
 from epitally.sources.topics import FolderTopic
 from epitally.streaming.corrected_weekly import CorrectedWeekly
 from epitally.streaming.live_tables import LatestRecords, SilentCountries
-from tests.comparing import assert_same_rows, expected_table
+from tests.building import add_file, feed_line, message
+from tests.comparing import assert_same_rows, expected_table, tuples
 
 
 @pytest.fixture
@@ -34,6 +40,64 @@ def test_the_single_stages_give_the_report_of_the_whole_chain(run, tmp_path):
     assert staged == chained
 
 
+def test_a_second_chain_run_updates_the_same_tables(run, spark, tmp_path, tiny_data):
+    polls, database = pq.read_table(f"{tiny_data}/summary_polls.parquet"), run_database()
+    (tmp_path / "polls").mkdir()
+    for number, part in enumerate([polls[: len(polls) // 2], polls[len(polls) // 2 :]]):
+        pq.write_table(part, tmp_path / "polls" / f"{number}.parquet")
+        run(
+            "chain --polls {out}/polls --output {out}/chain --retry-delay 0"
+            " --continents {data}/continent_map.parquet --database " + database
+        )
+    wanted = expected_table("polls_to_report", tiny_data).to_pylist()[0]
+    for name in ("global", "country", "continent", "weekly"):
+        assert spark.table(f"{database}.{name}_metrics").count() == wanted[f"{name}_rows"]
+
+
+def test_exported_files_are_read_by_the_commands(run, spark, tmp_path, tiny_data):
+    reports = read_table(spark, tiny_data, "country_reports")
+    lines = export_text(as_feed_lines(reports), "feed_line", f"{tmp_path}/lines")
+    export_text(as_documents(reports), "document", f"{tmp_path}/documents")
+    run(
+        "ingest --polls {out}/documents --json lines"
+        " --feed {out}/feed --unusable {out}/bad --checkpoint {out}/ingest"
+    )
+    feed = FolderTopic(spark, f"{tmp_path}/feed").read()
+    assert tuples(feed.selectExpr("string(payload)")) == tuples(lines.select("feed_line"))
+    run(
+        "analyse --feed {out}/lines --text --only global_metrics --topics {out}"
+        " --topic-name global_metrics world --checkpoint {out}/analyse"
+    )
+    wanted = analyse(model.GLOBAL_METRICS, feed_lines.parse(feed))
+    assert FolderTopic(spark, f"{tmp_path}/world").read().count() == wanted.count()
+
+
+def test_deliver_adds_only_what_is_new_to_an_existing_table(run, spark, tmp_path):
+    database, theirs = run_database(), tmp_path / "theirs"
+    theirs.mkdir()
+    (theirs / "old.csv").write_text("PE,Land PE,2.0,7\n")
+    spark.sql(f"CREATE DATABASE {database}")
+    columns = "code string, name string, rate double, weekly_new_cases bigint"
+    spark.sql(f"CREATE TABLE {database}.by_week ({columns}) USING csv LOCATION '{theirs}'")
+
+    def delivered(*records):
+        if records:
+            rows = [message(feed_line(code, "2020-01-02", cases)) for code, cases in records]
+            add_file(tmp_path / "feed", "feed_messages", rows)
+        run(
+            "deliver --feed {out}/feed --only weekly_metrics --checkpoint {out}/work"
+            " --topics {out}/topics --topic-name weekly_metrics trends --tables {out}/tables"
+            " --location weekly_metrics {out}/theirs --table-name weekly_metrics by_week"
+            " --database " + database
+        )
+        return tuples(spark.table(f"{database}.by_week").select("code", "weekly_new_cases"))
+
+    first = delivered(("FR", 1), ("FR", 2), ("JP", 5))
+    assert first == delivered() == [("FR", 3), ("JP", 5), ("PE", 7)]
+    assert delivered(("JP", 1)) == sorted([*first, ("JP", 6)])
+    assert FolderTopic(spark, f"{tmp_path}/topics/trends").read().count() == 3
+
+
 def test_track_keeps_the_live_tables(run, spark, tmp_path, tiny_data):
     run(
         "track --feed {data}/feed_messages.parquet --output {out}"
