@@ -35,6 +35,18 @@ class JaccardJoin:
     membership: DataFrame
     # Pairs of linked sets: set_id and the greater other.
     links: DataFrame
+    all_links: bool
+
+    def link_counts(self) -> DataFrame:
+        """Each row's ``n_links``: the other rows that it links to, its copies among them."""
+        if not self.all_links:
+            raise ValueError("links can be counted only after a join with all_links")
+        copies = self.membership.where("n_shingles > 0").groupBy("set_id").count()
+        ends = self.links.selectExpr("stack(2, set_id, other, other, set_id) AS (counted, set_id)")
+        linked = join_per_key(ends, copies, ["set_id"], "left").select("counted", "count")
+        totals = copies.union(linked).groupBy("set_id").agg((F.sum("count") - 1).alias("n_links"))
+        counted = join_per_key(self.membership, totals, ["set_id"], "left")
+        return counted.select("doc_id", "text_hash", "n_links").fillna({"n_links": 0})
 
     def components(self) -> DataFrame:
         """Each row's ``component_id``: the smallest ``doc_id`` that links reach, or its own."""
@@ -68,7 +80,7 @@ def jaccard_join(
     roles = {"seeker": F.lit(all_links) | ~F.col("linked"), "partner": F.lit(True)}
     links = to_pivots.union(join_regions(members.withColumns(roles), sets, space, all_links))
     ordered = links.selectExpr("least(set_id, other) AS set_id", "greatest(set_id, other) AS other")
-    return JaccardJoin(membership, ordered.distinct())
+    return JaccardJoin(membership, ordered.distinct(), all_links)
 
 
 def _linkable_sets(

@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 import string
+from collections import Counter
 
 import pytest
 
@@ -68,28 +69,30 @@ def outcomes(spark, start_cases):
     def run(case):
         space, all_links = SETTINGS[case]
         joined = jaccard_join(documents(spark, enumerate(TEXTS)).coalesce(2), 5, space, all_links)
-        components = None if all_links else tuples(joined.components().drop("text_hash"))
+        per_row = joined.link_counts() if all_links else joined.components()
         set_ids = dict(joined.membership.select("doc_id", "set_id").collect())
-        return set_ids, set(tuples(joined.links)), components
+        return set_ids, set(tuples(joined.links)), tuples(per_row.drop("text_hash"))
 
     return start_cases(run)
 
 
 @pytest.mark.parametrize("case", SETTINGS)
 def test_links_and_components_equal_a_comparison_of_all_pairs(outcomes, case):
-    set_ids, links, components = outcomes[case].result()
+    set_ids, links, per_row = outcomes[case].result()
     space, all_links = SETTINGS[case]
     pairs = true_links(space.percent)
     wanted = {tuple(sorted((set_ids[i], set_ids[j]))) for i, j in pairs if SETS[i] != SETS[j]}
     if all_links:
         assert links == wanted
+        counts = Counter(itertools.chain(*pairs))
+        assert per_row == [(i, counts[i]) for i in range(len(TEXTS))]
         return
     assert links <= wanted
     labels = list(range(len(TEXTS)))
     for i, j in pairs:
         low, high = sorted((labels[i], labels[j]))
         labels = [low if label == high else label for label in labels]
-    assert components == [(i, len(SETS[i]), label) for i, label in enumerate(labels)]
+    assert per_row == [(i, len(SETS[i]), label) for i, label in enumerate(labels)]
 
 
 def test_a_large_group_of_near_copies_needs_only_a_few_links_each(spark):
