@@ -9,6 +9,7 @@ import string
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +25,14 @@ from epitally.llm.corpus import (
     whole_text,
     without,
 )
-from epitally.llm.words import Words, byte_set, split_words
+from epitally.llm.words import Words, byte_set, ranges, split_words
 
 _MATCHES = "doc_id long, text_hash long, item_id long, item_words long, edits long"
 _ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 
+# Edit distance is quadratic in the length, so a longer item is searched for part by part.
+_PART_WORDS = 255
+
 _SEPARATORS = byte_set(bytes(range(33)) + string.punctuation.encode())
 _WIDE_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
 _UNSPACED_SCRIPT = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
@@ -54,9 +58,10 @@ def find_items(
     and spacing. Every row is verified exactly and has the ``edits`` of the closest stretch found.
     Unedited occurrences are always found, and those at the limit with the given ``recall``.
 
-    An item without words occurs nowhere, and a repeated item counts once. The corpus is read once
-    per ``block_chars`` of benchmark text, whose index takes about 50 times as many bytes. The
-    shared rules of this package cover the other odd inputs.
+    An item of more than 255 words is cut into equal parts, any of which counts; ``item_words`` is
+    then that of the best part. An item without words occurs nowhere, and a repeated item counts
+    once. The corpus is read once per ``block_chars`` of benchmark text, whose index takes about 50
+    times as many bytes. The shared rules of this package cover the other odd inputs.
     """
     if not (0 <= edit_percent < 50 and 0 < recall < 1):
         raise ValueError("edit_percent must lie from 0 to 49, and recall between 0 and 1")
@@ -81,19 +86,32 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
     yield pa.Table.from_pylist(block, _ITEMS)
 
 
+def _in_parts(items: Words) -> tuple[Words, np.ndarray]:
+    """The items cut into parts of a bounded length, and the item of each part."""
+    lengths = np.diff(items.bounds)
+    counts = -(-lengths // _PART_WORDS)
+    owners, numbers = np.repeat(np.arange(len(counts)), counts), ranges(0 * counts, counts)
+    starts = items.bounds[owners] + lengths[owners] * numbers // counts[owners]
+    return Words(items.hashes, np.append(starts, len(items.hashes))), owners
+
+
 def _search(texts: DataFrame, block: pa.Table, edit_percent: int, recall: float) -> DataFrame:
     item_ids = block["item_id"].combine_chunks()
-    index = ItemIndex(plain_words(block["text"].combine_chunks()), edit_percent, recall)
+    all_parts, owners = _in_parts(plain_words(block["text"].combine_chunks()))
+    index = ItemIndex(all_parts, edit_percent, recall)
 
     def search_partition(batches: Batches) -> Batches:
         for batch in batches:
-            rows, items, edits = index.search(plain_words(batch["text"]))
+            found = index.search(plain_words(batch["text"]))
+            found = found[:, np.argsort(found[2], kind="stable")]
+            _, best = np.unique([found[0], owners[found[1]]], axis=1, return_index=True)
+            rows, parts, edits = found[:, best]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),
                     "text_hash": batch["text_hash"].take(rows),
-                    "item_id": item_ids.take(items),
-                    "item_words": index.lengths[items],
+                    "item_id": item_ids.take(owners[parts]),
+                    "item_words": index.lengths[parts],
                     "edits": edits,
                 }
             )

@@ -85,6 +85,14 @@ def test_odd_items_and_documents_in_several_blocks(spark):
     assert [row[0] for row in tuples(kept)] == [1, 2, 3, 4, 6, 11, 20, 21]
 
 
+def test_any_part_of_a_very_long_item_counts(spark):
+    item = prose(1, 20_000)
+    quote = " ".join(item.split()[9000:9600])
+    table = documents(spark, [(1, item), (2, f"{prose(2, 50)} {quote}"), (3, prose(3, 999))])
+    found = find_items(table, frame(spark, ITEMS, [(7, item)]))
+    assert tuples(found.select("doc_id", "item_id", "edits")) == [(1, 7, 0), (2, 7, 0)]
+
+
 def test_without_documents_or_items_nothing_is_found(spark):
     assert not tuples(find_items(documents(spark, []), frame(spark, ITEMS, [(1, "a b")])))
     assert not tuples(find_items(documents(spark, [(1, "a b")]), frame(spark, ITEMS, [])))
