@@ -61,7 +61,11 @@ def find_items(
     An item of more than 255 words is cut into equal parts, any of which counts; ``item_words`` is
     then that of the best part. An item without words occurs nowhere, and a repeated item counts
     once. The corpus is read once per ``block_chars`` of benchmark text, whose index takes about 50
-    times as many bytes. The shared rules of this package cover the other odd inputs.
+    times as many bytes.
+
+    Texts of any length are searched whole, and an empty or null one contains nothing. A null id is
+    carried along, a repeated row matches again, other columns are ignored, and if either table is
+    empty there are no rows.
     """
     if not (0 <= edit_percent < 50 and 0 < recall < 1):
         raise ValueError("edit_percent must lie from 0 to 49, and recall between 0 and 1")

@@ -75,7 +75,8 @@ def pack(
     little-endian unsigned 32-bit numbers. A repeated row is packed again.
 
     A partition is packed in the order of its ids, so a task that is run again places every piece
-    as before. The shared rules of this package cover the other odd inputs.
+    as before. A null id is carried along, other columns are ignored, and an empty table gives
+    no rows.
     """
     if capacity < 1 or open_sequences < 1:
         raise ValueError("capacity and open_sequences must be positive")

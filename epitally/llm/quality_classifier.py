@@ -31,7 +31,8 @@ class QualityModel:
         """Each row's ``doc_id`` and ``score``: the chance, from its text alone, that it is good.
 
         An empty or null text is scored like any other, from a vector of zeros. Without a network
-        every score is 0.5. The shared rules of this package cover the other odd inputs.
+        every score is 0.5. Texts of any length are pooled whole. A null id is carried along, a
+        repeated row is scored again, other columns are ignored, and an empty table gives no rows.
         """
 
         def score_partition(batches: Batches) -> Batches:

@@ -239,7 +239,9 @@ def judge_quality(
 ) -> DataFrame:
     """Each row's signals and verdict, with cutoffs calibrated on the rows that have labels.
 
-    ``text_signals``, ``calibrate`` and the shared rules of this package cover odd inputs.
+    Texts of any length are judged whole, and an empty or null one fails the base rules. A null id
+    is carried along, a repeated row is judged again, other columns are ignored, and an empty table
+    gives no rows. ``calibrate`` says how ties and odd labels are treated.
     """
     signals = stored(text_signals(documents, stratum), "signals")
     cutoffs = stored(calibrate(signals, labels, rules, guarantee), "cutoffs")

@@ -172,7 +172,8 @@ def scan(
     A finding has its ``start`` (from 0) and ``length`` in characters, its ``kind``, and as its
     ``score`` the share of trees that take it for a secret. It is one from ``threshold`` on.
     ``path`` names a column that says where a text is from; a null there is empty. An empty or null
-    text has no findings and stays as it is. The shared rules of this package cover the rest.
+    text has no findings and stays as it is, and any other is scanned whole. A null id is carried
+    along, a repeated row is scanned again, other columns are ignored, and no rows give no rows.
     """
     found = F.col("scanned.findings")
     scanned = _scanned(whole_text(), _path(path), forest, threshold).alias("scanned")
