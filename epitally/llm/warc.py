@@ -132,7 +132,7 @@ def write_files(parts: DataFrame, folder: str) -> None:
     lines = parts.select("file", F.substring(whole, 1, F.length(whole) - 1).cast("string"))
     files.make_folder(spark, folder)
     with files.staging_folder(spark, folder) as staging:
-        lines.write.partitionBy("file").text(staging, lineSep="\0")
+        lines.write.option("maxRecordsPerFile", 0).partitionBy("file").text(staging, lineSep="\0")
         for partition in files.names_in(spark, staging):
             (part,) = files.names_in(spark, f"{staging}/{partition}")
             name = partition.removeprefix("file=")
