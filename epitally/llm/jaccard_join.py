@@ -49,13 +49,24 @@ class JaccardJoin:
         return counted.select("doc_id", "text_hash", "n_links").fillna({"n_links": 0})
 
     def components(self) -> DataFrame:
-        """Each row's ``component_id``: the smallest ``doc_id`` that links reach, or its own."""
+        """Each row's ``component_id``: the smallest ``doc_id`` that links reach, or its own.
+
+        In each component, one id and text ``is_first``. A null id is first only if all are null.
+        """
         roots = connected_components(self.links).toDF("set_id", "root")
-        rooted = join_per_key(self.membership, roots, ["set_id"], "left")
-        rooted = rooted.withColumn("root", F.coalesce("root", "set_id"))
-        smallest = F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
-        return with_group_totals(rooted, ["root"], F.min("doc_id").alias("smallest")).select(
-            "doc_id", "text_hash", "n_shingles", smallest.alias("component_id")
+        rooted = join_per_key(self.membership, roots, ["set_id"], "left").withColumns(
+            {
+                "root": F.coalesce("root", "set_id"),
+                "rank": F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash"),
+            }
+        )
+        first = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("rank"))
+        return with_group_totals(rooted, ["root"], F.min("rank").alias("first")).select(
+            "doc_id",
+            "text_hash",
+            "n_shingles",
+            first["doc_id"].alias("component_id"),
+            (first == F.col("rank")).alias("is_first"),
         )
 
 
@@ -68,11 +79,11 @@ def jaccard_join(
     of near copies its quadratic number of pairs. With ``all_links`` every linked pair of different
     sets is returned.
 
-    ``shingle_sets`` defines the sets. An empty or null text links with nothing, not even its like.
-    Rows that share an id are separate documents. The shared rules of this package cover the rest.
+    ``shingle_sets`` defines the sets, on texts of any length. An empty or null text links with
+    nothing, not even its like. Repeated rows are copies, rows that merely share an id or have none
+    are separate documents, other columns are ignored, and an empty table gives no rows.
     """
-    texts = keyed_texts(documents)
-    membership = stored(with_sets(texts, width, whole=False), "membership")
+    membership = stored(with_sets(keyed_texts(documents), width, whole=False), "membership")
     sets = stored(_linkable_sets(documents, membership, width, space), "sets")
     members = stored(_first_regions(sets, space), "members")
 
@@ -146,19 +157,10 @@ def _rarest_shingles(sets: DataFrame, space: Space) -> DataFrame:
 
 
 def keep_one_per_component(documents: DataFrame, components: DataFrame) -> DataFrame:
-    """Of each component, the row with the smallest ``doc_id``, with all its columns.
-
-    Ids are expected to name documents, so of several such rows with one id only one stays. A row
-    without an id stays if no row with one is in its component, once for each text.
-    """
-    rows = components.groupBy("doc_id", "text_hash", "component_id").count()
-    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    chosen = F.min(F.when(is_first, F.col("text_hash"))).alias("chosen")
-    rows = stored(with_group_totals(rows, ["doc_id"], chosen), "firsts")
-    stays = is_first & (F.col("doc_id").isNull() | (F.col("text_hash") == F.col("chosen")))
-
-    kept = without(documents, rows.where(~stays | (F.col("count") > 1)))
-    repeated = rows.where(stays & (F.col("count") > 1))
+    """The first row of each of the ``components``, with all its columns, and only once."""
+    rows = stored(components.groupBy("doc_id", "text_hash", "is_first").count(), "firsts")
+    kept = without(documents, rows.where("NOT is_first OR count > 1"))
+    repeated = rows.where("is_first AND count > 1")
     if repeated.isEmpty():
         return kept
     return kept.union(only(documents, repeated).dropDuplicates(["doc_id", "text"]))
@@ -166,7 +168,7 @@ def keep_one_per_component(documents: DataFrame, components: DataFrame) -> DataF
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at a similarity of 0.8 on shingles of 5 words."""
-    return jaccard_join(read_corpus(spark, data_dir)).components().drop("text_hash")
+    return jaccard_join(read_corpus(spark, data_dir)).components().drop("text_hash", "is_first")
 
 
 NEAR_DUPLICATE_COMPONENTS_SQL = r"""

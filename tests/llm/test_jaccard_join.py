@@ -71,7 +71,7 @@ def outcomes(spark, start_cases):
         joined = jaccard_join(documents(spark, enumerate(TEXTS)).coalesce(2), 5, space, all_links)
         per_row = joined.link_counts() if all_links else joined.components()
         set_ids = dict(joined.membership.select("doc_id", "set_id").collect())
-        return set_ids, set(tuples(joined.links)), tuples(per_row.drop("text_hash"))
+        return set_ids, set(tuples(joined.links)), tuples(per_row.drop("text_hash", "is_first"))
 
     return start_cases(run)
 
@@ -108,7 +108,7 @@ def test_of_odd_documents_one_per_group_stays(spark):
     assert tuples(moved.select("doc_id", "component_id")) == [(None, 12), (10, 0)]
     kept = keep_one_per_component(table, components)
     assert kept.columns == table.columns
-    assert [row[0] for row in tuples(kept)] == [None, 0, 1, 2, 3, 4, 5, 6, 9, 11, 12]
+    assert [row[0] for row in tuples(kept)] == [None, 0, 1, 2, 3, 4, 5, 6, 6, 9, 11, 12]
 
 
 def test_an_empty_table_has_no_components(spark):

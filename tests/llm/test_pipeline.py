@@ -1,6 +1,7 @@
 """The whole pipeline on a corpus with planted cases. The credential is made up for the test."""
 
 import hashlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -41,7 +42,7 @@ def data_dir(spark, tmp_path_factory):
 def outcomes(spark, data_dir, start_cases):
     def run(case):
         if case == "all":
-            return corpus_pipeline.run(spark, data_dir).orderBy("piece").collect()
+            return corpus_pipeline.run(spark, data_dir).orderBy("doc_id", "piece").collect()
         name, kind = case
         table = with_clashing_columns(documents(spark, odd_rows(3000) if kind == "odd" else []))
         return table.dtypes, stored(STAGES[name](spark, table.coalesce(1), data_dir), name)
@@ -51,13 +52,13 @@ def outcomes(spark, data_dir, start_cases):
 
 @pytest.mark.parametrize("case", ["all"])
 def test_the_sequences_hold_each_clean_document_once_and_no_secret(outcomes, tokenizer, case):
-    ids = {}
+    found = []
     for piece in outcomes[case].result():
-        ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
-    texts = {key: tokenizer.decode(tokens[:-1]) for key, tokens in ids.items()}
-    assert texts.pop(6) in (prose(6, 40), prose(7, 40))
-    others = {5: prose(5, 40), None: prose(8, 40), 10: prose(10, 3000)}
-    assert texts == {**dict(CLEAN), **others, 405: PLANTED[-1][1].replace(SECRET, MASK)}
+        found += [(piece.doc_id, [])] * (piece.piece == 0)
+        found[-1][1].extend(np.frombuffer(piece.ids, "<u4").tolist())
+    odd = [(5, prose(5, 40)), (6, prose(6, 40)), (6, prose(7, 40)), (None, prose(8, 40))]
+    wanted = [*CLEAN, *odd, (10, prose(10, 3000)), (405, PLANTED[-1][1].replace(SECRET, MASK))]
+    assert Counter((key, tokenizer.decode(ids[:-1])) for key, ids in found) == Counter(wanted)
 
 
 @pytest.mark.parametrize("case", [(n, k) for n in STAGES for k in ("odd", "empty")], ids="-".join)
@@ -68,5 +69,5 @@ def test_each_stage_takes_odd_rows_and_empty_tables(outcomes, case):
         rows = rows.where("piece = 0")
     else:
         assert rows.dtypes == columns
-    kept = {"quality_rules": 6, "jaccard_join": 10}.get(name, len(odd_rows()))
+    kept = {"quality_rules": 6, "jaccard_join": 11}.get(name, len(odd_rows()))
     assert rows.count() == (kept if kind == "odd" else 0)
