@@ -12,7 +12,7 @@ from epitally.llm.jaccard_join import jaccard_join, keep_one_per_component
 from epitally.llm.packing import pack
 from epitally.llm.quality_rules import drop_rejected, judge_quality
 from epitally.llm.secret_examples import starter_findings
-from epitally.llm.secret_scan import fit_forest, redact
+from epitally.llm.secret_scan import MASK, fit_forest, redact
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,9 +31,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in every text and count its characters again. A null text stays null."""
+    """Mask the credentials in a text and recount its characters. Other rows stay as they are."""
     redacted = redact(docs, fit_forest(starter_findings(spark)), path="source")
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    recounted = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", recounted)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
