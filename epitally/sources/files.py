@@ -126,21 +126,6 @@ def write_once(spark: SparkSession, parent: str, name: str, write: Callable[[str
             move(spark, staging, target)
 
 
-def hand_over(spark: SparkSession, source: str, target: str, prefix: str) -> None:
-    """Copy the files of the folder ``source`` into ``target``, with a prefix to their names.
-
-    The folders may be on different file systems. Each file appears whole, and one that is already
-    there is left alone, so a repeat after a failure only adds what is missing.
-    """
-    copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
-    for name in names_in(spark, source):
-        if not exists(spark, f"{target}/{prefix}{name}"):
-            with staging_folder(spark, target) as staging:
-                ends = *_resolve(spark, f"{source}/{name}"), *_resolve(spark, f"{staging}/{name}")
-                copy(*ends, False, spark._jsc.hadoopConfiguration())
-                move(spark, f"{staging}/{name}", f"{target}/{prefix}{name}")
-
-
 def route_text_once(lines: DataFrame, root: str, name: str) -> None:
     """Write rows of ``folder`` and ``line_text`` to ``root/<folder>/name``, in a single pass.
 

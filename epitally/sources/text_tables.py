@@ -13,8 +13,9 @@ from epitally.sources import files
 
 @dataclass(frozen=True)
 class TextTables:
-    """The result tables. Each is named after its result and lies in such a folder below ``root``,
-    unless ``names`` or ``locations`` say otherwise.
+    """The result tables, each named after its result and in a folder of that name below ``root``.
+
+    ``names`` and ``locations`` override this. All folders must be on the same file system.
     """
 
     spark: SparkSession
@@ -25,13 +26,14 @@ class TextTables:
     def deliver(self, lines: DataFrame, delivery: str) -> None:
         """Write rows of ``folder`` and ``line_text`` below ``root``, once per delivery name.
 
-        A table with a location of its own then gets its files there, beside those that it has, so
-        that readers which ignore subfolders see them too.
+        The files of a table with a location of its own are then moved there, beside those that it
+        has, so that readers which ignore subfolders see them too. A repeat moves what is left.
         """
         files.route_text_once(lines, self.root, delivery)
         for result, location in self.locations.items():
             written = f"{self.root}/{result.name}/{delivery}"
-            files.hand_over(self.spark, written, location, prefix=f"{delivery}-")
+            for name in files.names_in(self.spark, written):
+                files.move(self.spark, f"{written}/{name}", f"{location}/{delivery}-{name}")
 
     def add_lines(self, lines: DataFrame, delivery: str) -> None:
         """Like ``deliver``, but lines of folders that are no result table are ignored."""
@@ -56,30 +58,32 @@ class TextTables:
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :location",
             {"database": database, "location": files.make_folder(self.spark, f"{self.root}/_db")},
         )
-        names = {result: self._name(database, result) for result in results}
-        for result, name in names.items():
-            if not self.spark.catalog.tableExists(name):
-                self._create(result, name)
-                continue
-            for table in filter(self.spark.catalog.tableExists, (f"{name}_lines", name)):
-                self.spark.catalog.refreshTable(table)
-        return {result: self.spark.table(name) for result, name in names.items()}
+        return {result: self._register(database, result) for result in results}
 
     def take_over(self, database: str) -> None:
         """Point the tables that an earlier ``register`` made in ``database`` at these folders."""
         for result in RESULTS:
-            name = f"{self._name(database, result)}_lines"
+            name = self._name(database, result, "_lines")
             if self.spark.catalog.tableExists(name):
                 location = {"location": self._folder(result)}
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION :location", location)
 
-    def _name(self, database: str, result: Result) -> str:
-        return f"{database}.{self.names.get(result, result.name)}"
+    def _name(self, database: str, result: Result, suffix: str = "") -> str:
+        return f"{database}.`{self.names.get(result, result.name).replace('`', '``')}{suffix}`"
+
+    def _register(self, database: str, result: Result) -> DataFrame:
+        name, lines = self._name(database, result), self._name(database, result, "_lines")
+        catalog = self.spark.catalog
+        if catalog.tableExists(name):
+            catalog.refreshTable(lines if catalog.tableExists(lines) else name)
+        else:
+            self._create(result, name, lines)
+        return self.spark.table(name)
 
-    def _create(self, result: Result, name: str) -> None:
+    def _create(self, result: Result, name: str, lines: str) -> None:
         self.spark.sql(
             rf"""
-            CREATE EXTERNAL TABLE IF NOT EXISTS {name}_lines (line_text string)
+            CREATE EXTERNAL TABLE IF NOT EXISTS {lines} (line_text string)
             USING text OPTIONS (lineSep '\n', recursiveFileLookup 'true')
             LOCATION :location
             """,
@@ -88,7 +92,7 @@ class TextTables:
         self.spark.sql(f"""
             CREATE VIEW IF NOT EXISTS {name} AS
             SELECT {", ".join(stored_lines.columns_sql(result))}
-            FROM (SELECT {stored_lines.fields_sql(result)} FROM {name}_lines)
+            FROM (SELECT {stored_lines.fields_sql(result)} FROM {lines})
         """)
 
     def _folder(self, result: Result) -> str:
