@@ -97,6 +97,7 @@ class _Table:
             # Walks that have met stay together, so one can go on for all.
             leads = np.flatnonzero(np.r_[True, (np.diff(places) > 0) | (keys[1:] != keys[:-1])])
             places, keys = places[leads], keys[leads]
+        places, keys = places[places < len(words)], keys[places < len(words)]
         first = np.searchsorted(self._keys, keys)
         counts = np.searchsorted(self._keys, keys, "right") - first
         return np.array([np.repeat(places, counts), self.anchors[ranges(first, counts)]])

@@ -64,6 +64,11 @@ def test_recall_reaches_its_target_and_every_match_is_true():
     assert len(at_limit) > 300 and np.mean(at_limit) >= 0.95
 
 
+def test_a_walk_that_runs_off_the_last_text_matches_nothing():
+    index = ItemIndex(plain_words(pa.array([prose(1, 12) + " end" * 20])), 15, 0.999)
+    assert not index.search(plain_words(pa.array([prose(1, 12) + " end"]))).size
+
+
 def test_odd_items_and_documents_in_several_blocks(spark):
     last_words = " ".join(prose(10, 70_000).split()[-20:])
     items = [(1, None), (2, " ?! "), (3, last_words), (3, last_words), (None, prose(8, 30))]
