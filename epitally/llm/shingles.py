@@ -8,12 +8,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from epitally.llm.corpus import Batches, map_texts
 from epitally.llm.words import GOLDEN, mix, packed, split_words, text_bytes
 
 _SETS = "doc_id long, text_hash long, set_id long, n_shingles long"
+_PACKS = "bucket long, owners binary, numbers binary"
 
 # Shingles are brought together in buckets of about this many.
 _BUCKET_SHINGLES = 2_000_000
@@ -87,39 +87,54 @@ def count_own_shingles(texts: DataFrame, width: int, total: int, share: float) -
             shingles, owners = shingles[shingles <= highest], owners[shingles <= highest]
             keys = (shingles >> 32) % buckets << 32 | shingles & 0xFFFFFFFF
             keys, owners = _sole_owners(keys, owners)
-            # Runs of the same owner compress well.
-            order = np.lexsort((owners, keys >> 32))
-            numbers, starts = np.unique(keys >> 32, return_index=True)
-            bounds = np.append(starts, len(keys))
-            yield pa.record_batch(
-                {
-                    "bucket": numbers.view(np.int64),
-                    "keys": packed(keys[order].astype(np.uint32), bounds),
-                    "owners": packed(owners[order], bounds),
-                }
-            )
+            yield _by_bucket((keys >> 32).view(np.int64), owners, keys)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, owners = [], []
         for batch in batches:
-            keys.append(text_bytes(batch["keys"])[0].view(np.uint32))
-            owners.append(text_bytes(batch["owners"])[0].view(np.int64))
+            keys.append(_unpacked(batch["numbers"], np.uint32))
+            owners.append(_unpacked(batch["owners"], np.int64))
             if sum(map(len, keys[1:])) > _BUCKET_SHINGLES:
                 merged = _sole_owners(np.concatenate(keys), np.concatenate(owners))
                 keys, owners = [merged[0]], [merged[1]]
         _, sole = _sole_owners(np.concatenate(keys), np.concatenate(owners))
         set_ids, counts = np.unique(sole[sole != _SHARED], return_counts=True)
-        yield pa.record_batch({"set_id": set_ids, "n_own": counts})
+        yield _by_bucket(set_ids % buckets, set_ids, counts)
+
+    def add_up(counts: pa.Table) -> pa.Table:
+        set_ids, places = np.unique(_unpacked(counts["owners"], np.int64), return_inverse=True)
+        sums = np.bincount(places, _unpacked(counts["numbers"], np.uint32))
+        return pa.table({"set_id": set_ids, "n_own": sums.astype(np.int64)})
 
     return (
-        map_texts(texts.select("text"), send, "bucket long, keys binary, owners binary")
+        map_texts(texts.select("text"), send, _PACKS)
+        .groupBy("bucket")
+        .applyInArrow(count, _PACKS)
         .groupBy("bucket")
-        .applyInArrow(count, "set_id long, n_own long")
-        .groupBy("set_id")
-        .agg(F.sum("n_own").alias("n_own"))
+        .applyInArrow(add_up, "set_id long, n_own long")
     )
 
 
+def _by_bucket(buckets: np.ndarray, owners: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with its owners and the low 32 bits of a number for each."""
+    # Runs of the same owner compress well.
+    order = np.lexsort((owners, buckets))
+    distinct, starts = np.unique(buckets[order], return_index=True)
+    bounds = np.append(starts, len(order))
+    return pa.record_batch(
+        {
+            "bucket": distinct,
+            "owners": packed(owners[order], bounds),
+            "numbers": packed(numbers[order].astype(np.uint32), bounds),
+        }
+    )
+
+
+def _unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return text_bytes(whole)[0].view(dtype)
+
+
 def _sole_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, each with its owner if it has only one."""
     order = np.argsort(keys)
