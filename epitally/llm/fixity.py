@@ -108,7 +108,7 @@ def suspect_leaves(expected: DataFrame, found: DataFrame) -> DataFrame:
     reached = nodes.where(F.col("level") == FILE_LEVEL)
     for level in reversed(range(FILE_LEVEL)):
         versions = reached.groupBy("file", F.col("node").alias("parent"), "digest").count()
-        differing = versions.where("count = 1")
+        differing = stored(versions.where("count = 1").select("file", "parent"), "branches")
         reached = nodes.where(F.col("level") == level).join(differing, ["file", "parent"], "semi")
     return reached
 
