@@ -12,6 +12,7 @@
 No step loses a link, barring collisions of the 64-bit hashes that stand for shingles and sets.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -53,13 +54,8 @@ class JaccardJoin:
 
         In each component, one id and text ``is_first``. A null id is first only if all are null.
         """
-        roots = connected_components(self.links).toDF("set_id", "root")
-        rooted = join_per_key(self.membership, roots, ["set_id"], "left").withColumns(
-            {
-                "root": F.coalesce("root", "set_id"),
-                "rank": F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash"),
-            }
-        )
+        rank = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")
+        rooted = _with_roots(self.membership, self.links).withColumn("rank", rank)
         first = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("rank"))
         return with_group_totals(rooted, ["root"], F.min("rank").alias("first")).select(
             "doc_id",
@@ -87,9 +83,12 @@ def jaccard_join(
     sets = stored(_linkable_sets(documents, membership, width, space), "sets")
     members = stored(_first_regions(sets, space), "members")
 
-    to_pivots = members.where("linked").select("set_id", F.col("region").alias("other"))
+    links = members.where("linked").select("set_id", F.col("region").alias("other"))
     roles = {"seeker": F.lit(all_links) | ~F.col("linked"), "partner": F.lit(True)}
-    links = to_pivots.union(join_regions(members.withColumns(roles), sets, space, all_links))
+    members = members.withColumns(roles).drop("linked")
+    if not all_links:
+        members, links = _settle_crowds(members, links, sets, space)
+    links = links.union(join_regions(members, sets, space, all_links))
     ordered = links.selectExpr("least(set_id, other) AS set_id", "greatest(set_id, other) AS other")
     return JaccardJoin(membership, ordered.distinct(), all_links)
 
@@ -139,6 +138,45 @@ def _first_regions(sets: DataFrame, space: Space) -> DataFrame:
     )
 
 
+def _settle_crowds(
+    members: DataFrame, links: DataFrame, sets: DataFrame, space: Space
+) -> tuple[DataFrame, DataFrame]:
+    """The members with fewer seekers in the crowded regions, and the links that allow for that.
+
+    In a dense group nearly every set links to some of any thousand others. So a crowded region is
+    first joined in random parts, in linear work. The sets of its largest component then need not
+    seek, because every other member still seeks among them. This is repeated while it pays off.
+    """
+    before = math.inf
+    while True:
+        crowds = members.groupBy("region").agg(
+            space.tasks_for(F.col("seeker")).alias("seeking"),
+            space.tasks_for(F.col("partner")).alias("parts"),
+        )
+        crowds = crowds.where("seeking > 1")
+        seeking = crowds.agg(F.sum("seeking")).first()[0]
+        if not seeking or 2 * seeking > before:
+            return members, links
+        before = seeking
+
+        part = F.xxhash64("region", F.pmod(F.xxhash64("set_id", F.lit(seeking)), "parts"))
+        parts = join_per_key(members, crowds, ["region"], "inner").withColumn("region", part)
+        links = links.union(join_regions(parts, sets, space, all_links=False))
+        rooted = _with_roots(members, links)
+        sizes = rooted.groupBy("region", "root").count()
+        largest = sizes.groupBy("region").agg(F.max(F.struct("count", "root")).alias("largest"))
+        rooted = join_per_key(rooted, largest, ["region"], "left")
+        seeker = F.col("root") != F.col("largest.root")
+        members = stored(rooted.withColumn("seeker", seeker).select(members.columns), "members")
+
+
+def _with_roots(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add as ``root`` the smallest ``set_id`` that the links connect with the row's."""
+    roots = connected_components(links).toDF("set_id", "root")
+    rooted = join_per_key(rows, roots, ["set_id"], "left")
+    return rooted.withColumn("root", F.coalesce("root", "set_id"))
+
+
 def _rarest_shingles(sets: DataFrame, space: Space) -> DataFrame:
     """The shingles of each set that can be the rarest one that it shares with a linked set.
 

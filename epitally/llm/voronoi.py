@@ -9,7 +9,7 @@ to a partner. A few seekers become pivots and are compared with all members. Eve
 to the Voronoi cell of its nearest pivot. By the triangle inequality it can only link to a partner
 that is at most ``2r`` farther from this pivot than from the partner's own nearest one, so that
 window of partners is copied to the cell. The cells are regions again. They are split by Spark while
-they are too large for a task, and then within one.
+they are far too large for a task, and then within tasks.
 """
 
 from collections.abc import Iterator
@@ -65,6 +65,11 @@ class Space:
         """Whether two sets link that have so many shingles in common, and so many together."""
         return 100 * common >= self.percent * (sizes - common)
 
+    def tasks_for(self, role: Column) -> Column:
+        """Aggregate: the number of tasks that a region's members of this role fill."""
+        weight = F.sum(F.when(role, F.col("n_shingles") + _SET_WEIGHT))
+        return F.least(F.ceil(weight / self.task_shingles), F.count_if(role))
+
 
 class _Tile:
     """The members of a region that one task holds."""
@@ -195,15 +200,11 @@ def _process(tile: _Tile, region: int) -> Iterator[pa.Table]:
 def _tiles(members: DataFrame, space: Space, may_split: bool) -> DataFrame:
     """Deal each region's members to tiles of a bounded weight.
 
-    If the seekers are too many for a task, the region is to be split: each member goes to one tile
-    and the pivots to all. Otherwise, or if no split is left, seekers are cut into rows and partners
-    into columns of a grid, so that each seeker meets each partner in one tile.
+    Seekers are cut into the rows and partners into the columns of a grid, so that each seeker meets
+    each partner in one tile. If that would copy a partner more often than a split can, the region
+    is split instead: each member goes to one tile and the pivots to all.
     """
 
-    def parts(role: Column) -> Column:
-        weight = F.sum(F.when(role, F.col("n_shingles") + _SET_WEIGHT))
-        return F.least(F.ceil(weight / space.task_shingles), F.count_if(role))
-
     def numbers(count: Column) -> Column:
         return F.sequence(F.lit(0), count - 1)
 
@@ -212,14 +213,14 @@ def _tiles(members: DataFrame, space: Space, may_split: bool) -> DataFrame:
     sized = with_group_totals(
         members,
         ["region"],
-        parts(seeker).alias("rows"),
-        parts(partner).alias("columns"),
+        space.tasks_for(seeker).alias("rows"),
+        space.tasks_for(partner).alias("columns"),
         F.array(*(F.min_by("set_id", draw) for draw in draws)).alias("pivots"),
     ).where((rows > 0) & (columns > 0))
 
     lot = F.xxhash64("region", "set_id")
     row, column, tile = F.pmod(lot, rows), F.pmod(lot, columns), F.col("tile")
-    splitting = F.lit(may_split) & (rows > 1)
+    splitting = F.lit(may_split) & (rows > 2 * space.pivots)
     pivot = splitting & F.array_contains("pivots", F.col("set_id"))
     in_row = F.when(seeker, F.transform(numbers(columns), lambda other: row * columns + other))
     in_column = F.when(partner, F.transform(numbers(rows), lambda other: other * columns + column))
