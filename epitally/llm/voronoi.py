@@ -71,7 +71,7 @@ class Space:
         return F.least(F.ceil(weight / self.task_shingles), F.count_if(role))
 
 
-class _Tile:
+class Tile:
     """The members of a region that one task holds."""
 
     def __init__(self, rows: pa.Table, space: Space, all_links: bool):
@@ -93,14 +93,14 @@ class _Tile:
         regions = [(np.arange(len(self.ids)), self.is_seeker, self.is_partner)]
         while regions:
             members, is_seeker, is_partner = regions.pop()
-            if self._all_links or np.ptp(self._component[members]):
+            if is_seeker.any() and is_partner.any() and np.ptp(self._component[members]):
                 pivots = np.flatnonzero(is_seeker)[: self._space.pivots]
                 regions += self.split(members, is_seeker, is_partner, pivots).values()
 
     def split(
         self, members: np.ndarray, is_seeker: np.ndarray, is_partner: np.ndarray, pivots: np.ndarray
     ) -> dict[int, tuple[np.ndarray, ...]]:
-        """Note the pivots' links, and return the members and roles of each cell with work left.
+        """Note the pivots' links, and return the members and roles of each cell.
 
         Each Voronoi cell is two regions: a core of seekers that link to the pivot, and a rim.
         """
@@ -120,8 +120,8 @@ class _Tile:
                 (2 * number, own & in_core, near_core),
                 (2 * number + 1, own & ~in_core, window),
             ):
-                if seekers.any() and partners.any():
-                    inside = seekers | partners
+                # A cell's seekers and partners may come from different tiles of the region.
+                if (inside := seekers | partners).any():
                     cells[cell] = members[inside], seekers[inside], partners[inside]
         return cells
 
@@ -160,7 +160,7 @@ def join_regions(members: DataFrame, sets: DataFrame, space: Space, all_links: b
     """
 
     def work(rows: pa.Table) -> pa.Table:
-        parts = _process(_Tile(rows, space, all_links), rows["region"][0].as_py())
+        parts = _process(Tile(rows, space, all_links), rows["region"][0].as_py())
         return pa.concat_tables([_OUTPUT.empty_table(), *parts], promote_options="default")
 
     links = []
@@ -176,7 +176,7 @@ def join_regions(members: DataFrame, sets: DataFrame, space: Space, all_links: b
     return reduce(DataFrame.union, links)
 
 
-def _process(tile: _Tile, region: int) -> Iterator[pa.Table]:
+def _process(tile: Tile, region: int) -> Iterator[pa.Table]:
     """Split a tile by its region's pivots if it has any, and otherwise join it."""
     if tile.is_pivot.any():
         everyone, pivots = np.arange(len(tile.ids)), np.flatnonzero(tile.is_pivot)

@@ -6,7 +6,11 @@ import re
 import string
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from epitally.llm.jaccard_join import (
     NEAR_DUPLICATE_COMPONENTS_SQL,
@@ -14,7 +18,7 @@ from epitally.llm.jaccard_join import (
     keep_one_per_component,
     near_duplicate_components,
 )
-from epitally.llm.voronoi import Space
+from epitally.llm.voronoi import Space, Tile
 from tests.comparing import assert_same_rows, tuples
 from tests.llm.building import WORDS, by_sql, documents, odd_rows, prose, with_clashing_columns
 
@@ -24,8 +28,8 @@ LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 SETTINGS = {
     "in tasks": (Space(pivots=2), False),
     "in tasks, all links": (Space(pivots=2), True),
-    "split by Spark": (Space(pivots=3, task_shingles=12_000, splits=2), False),
-    "split by Spark, all links": (Space(pivots=3, task_shingles=12_000, splits=2), True),
+    "split by Spark": (Space(pivots=1, task_shingles=2000, splits=2), False),
+    "split by Spark, all links": (Space(pivots=2, task_shingles=3000, splits=2), True),
     "tiles only, all links": (Space(task_shingles=12_000, splits=0), True),
     "low threshold, all links": (Space(percent=45), True),
 }
@@ -118,3 +122,22 @@ def test_an_empty_table_has_no_components(spark):
 def test_the_query_gives_the_rows_of_its_sql(spark, small_data):
     wanted = by_sql(NEAR_DUPLICATE_COMPONENTS_SQL, small_data)
     assert_same_rows(near_duplicate_components(spark, small_data), wanted)
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(st.frozensets(st.integers(0, 11), min_size=1), min_size=2, max_size=25, unique=True),
+    st.sampled_from([40, 60, 80, 100]),
+    st.integers(1, 3),
+)
+def test_the_recursion_in_a_task_finds_every_link_of_any_sets(sets, percent, pivots):
+    roles = {"seeker": True, "partner": True, "pivot": False}
+    rows = [
+        {"set_id": number, "n_shingles": len(members), "shingles": sorted(members), **roles}
+        for number, members in enumerate(sets)
+    ]
+    tile = Tile(pa.Table.from_pylist(rows), Space(percent, pivots), all_links=True)
+    tile.join()
+    pairs = itertools.combinations(enumerate(sets), 2)
+    wanted = {(i, j) for (i, a), (j, b) in pairs if 100 * len(a & b) >= percent * len(a | b)}
+    assert {tuple(sorted(pair)) for pair in np.hstack(tile.links).T} == wanted
