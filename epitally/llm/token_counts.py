@@ -11,6 +11,8 @@ tokenizer. Documents are counted independently, so nothing is shuffled.
 """
 
 import re
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,101 +23,117 @@ from pyspark.sql import functions as F
 from epitally.llm.corpus import Batches, keyed_texts, map_texts, read_corpus
 from epitally.llm.tokenizing import ChunkCache, is_plain_byte_bpe, load_tokenizer, read_tokenizer
 
-# The split into words keeps these together, but not their first two characters.
-_LONG_CONTRACTIONS = frozenset({"'re", "'ve", "'ll"})
+# Where the end of a prefix is split into words differently from the whole text: after whitespace
+# that follows whitespace, and within three contractions. Python counts four separators as
+# whitespace that Unicode does not.
+_OPEN_END = re.compile(r"'(?=re|ve|ll)|[^\S\x1c-\x1f](?<=[^\S\x1c-\x1f]{2})")
 
-# Two whitespace characters. Python counts four separators as whitespace that Unicode does not.
-_TWO_SPACES = re.compile(r"[^\S\x1c-\x1f]{2}")
+_REMEMBERED_PAIRS = 1_000_000
 
-_REMEMBERED_PAIRS = 500_000
+
+class _Memo(dict):
+    """A dictionary that computes a missing value from its key."""
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key):
+        value = self[key] = self._compute(key)
+        return value
 
 
 class PrefixCounter:
-    """Counts the tokens of all prefixes of a text for a plain byte-level BPE tokenizer."""
+    """Counts the tokens of all prefixes of a text for a plain byte-level BPE tokenizer.
+
+    Tokens and words are spelled with one character per byte. The tokens that end at each place come
+    from an Aho-Corasick automaton whose states are made when they are first reached.
+    """
 
     def __init__(self, definition: str):
         tokenizer = load_tokenizer(definition)
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._merge = tokenizer.model.tokenize
-        self._tokens = set(tokenizer.get_vocab(with_added_tokens=False))
+        self._tokens = {token: token for token in tokenizer.get_vocab(with_added_tokens=False)}
         self._stems = {token[:n] for token in self._tokens for n in range(len(token) + 1)}
+        if sum(len(token) == 1 for token in self._tokens) < 256:
+            raise ValueError("the tokenizer cannot spell every byte")
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         longest_first = sorted(added, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-        self._can_follow: dict[tuple[str, str], bool] = {}
-        # For each prefix of the latest word: its count, its last token, and the earliest place at
-        # which a token that reaches its end can start.
-        self._word, self._counts, self._last_tokens, self._earliest = "", [0], [""], [0]
+        self._forget()
 
-    def counts(self, text: str) -> list[int]:
+    def counts(self, text: str) -> np.ndarray:
         """The number of tokens of ``text[:n]`` for every ``n`` from 0 to the length."""
-        counts, done = [0], 0
+        counts, done = np.zeros(len(text) + 1, np.int64), 0
         for special in self._special.finditer(text):
             # Until its last character, a special token is ordinary text.
-            self._extend(counts, text[done : special.end() - 1])
-            counts.append(counts[special.start()] + 1)
-            done = special.end()
-        self._extend(counts, text[done:])
+            start, end = special.span()
+            counts[done:end] = counts[done] + self._ordinary_counts(text[done : end - 1])
+            counts[end], done = counts[start] + 1, end
+        counts[done:] = counts[done] + self._ordinary_counts(text[done:])
         return counts
 
     def steps(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each character of the texts, what it adds to the count, and its length in bytes."""
-        points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
-        widths = np.searchsorted([0, 0x80, 0x800, 0x10000], points, "right")
+        if self._pairs > _REMEMBERED_PAIRS:
+            self._forget()
+        widths = np.diff(_character_offsets("".join(texts)))
         return np.concatenate([np.diff(self.counts(text)) for text in texts]), widths
 
-    def _extend(self, counts: list[int], text: str) -> None:
-        """Append the counts for more text that has no special token in it."""
-        previous, before_previous, total = "", 0, counts[-1]
-        for word, (start, end) in self._split(text):
-            own = self._byte_counts(word, total)
-            before, total = total, own[-1]
-            if start and _TWO_SPACES.match(text, start - 1):
-                # At the end of a text, whitespace stays with the run before it.
-                width = len(text[start].encode())
-                own[width] = self._byte_counts(previous + word[:width], before_previous)[-1]
-            elif word in _LONG_CONTRACTIONS:
-                own[2] = before + 2
-            if len(word) > end - start:
-                following = text[start:end].encode() + b" "
-                own = [n for n, byte in zip(own, following, strict=True) if byte & 0xC0 != 0x80]
-            counts += own[1:]
-            previous, before_previous = word, before
-
-    def _byte_counts(self, word: str, before: int) -> list[int]:
-        """The recurrence over the prefixes of one word, spelled with a character per byte.
-
-        Words mostly come in sorted order, so the prefixes shared with the latest one are kept.
-        """
-        counts, last_tokens, earliest = self._counts, self._last_tokens, self._earliest
-        known = 1
-        for old, new in zip(self._word, word, strict=False):
-            if old != new:
-                break
-            known += 1
-        del counts[known:], last_tokens[known:], earliest[known:]
-        for end in range(known, len(word) + 1):
-            first = earliest[-1]
-            while word[first:end] not in self._stems:
-                first += 1
-            for start in range(first, end):
-                if (token := word[start:end]) in self._tokens:
-                    fits = self._can_follow.get(pair := (last_tokens[start], token))
-                    if fits or (fits is None and self._check_pair(pair)):
+    def _ordinary_counts(self, text: str) -> np.ndarray:
+        split, offsets = self._split(text), _character_offsets(text)
+        words = [word for word, _ in split]
+        within_text = np.array(self._byte_counts(words))[offsets]
+        counts = within_text.copy()
+        if open_ends := {match.start() for match in _OPEN_END.finditer(text)}:
+            for number, (word, (start, end)) in enumerate(split):
+                if start in open_ends and text[start] == "'":
+                    counts[end - 1] = within_text[start] + 2
+                elif start in open_ends:
+                    # At the end of a text, whitespace stays with the run before it.
+                    run, (run_start, _) = split[number - 1]
+                    run += word[: offsets[start + 1] - offsets[start]]
+                    counts[start + 1] = within_text[run_start] + self._byte_counts([run])[-1]
+        return counts
+
+    def _byte_counts(self, words: list[str]) -> list[int]:
+        """The recurrence: the number of tokens up to each byte of these words in a row."""
+        counts, root = [0], self._states[""][0]
+        for word in words:
+            moves, last_tokens = root, [""]
+            for byte in word:
+                moves, endings = moves[byte]
+                for back, token, may_follow in endings:
+                    if may_follow[last_tokens[back]]:
+                        counts.append(counts[back] + 1)
+                        last_tokens.append(token)
                         break
-            else:
-                raise ValueError("the tokenizer cannot spell every byte")
-            counts.append(counts[start] + 1)
-            last_tokens.append(token)
-            earliest.append(first)
-        self._word = word
-        return [before + count for count in counts]
+        return counts
+
+    def _forget(self) -> None:
+        self._states, self._pairs = _Memo(self._state), 0
+        self._may_follow = _Memo(lambda token: _Memo(partial(self._stays_last, token)))
+
+    def _state(self, stem: str) -> tuple[_Memo, list[tuple]]:
+        """The state after the beginning of a token: the next states, and the tokens ending here."""
+
+        def move(byte: str) -> tuple:
+            longer = stem + byte
+            while longer not in self._stems:
+                longer = longer[1:]
+            return self._states[longer]
+
+        tokens = filter(None, (self._tokens.get(stem[start:]) for start in range(len(stem))))
+        return _Memo(move), [(-len(token), token, self._may_follow[token]) for token in tokens]
+
+    def _stays_last(self, token: str, previous: str) -> bool:
+        self._pairs += 1
+        return self._merge(previous + token)[-1].value == token
+
 
-    def _check_pair(self, pair: tuple[str, str]) -> bool:
-        if len(self._can_follow) >= _REMEMBERED_PAIRS:
-            self._can_follow.clear()
-        fits = self._can_follow[pair] = self._merge("".join(pair))[-1].value == pair[1]
-        return fits
+def _character_offsets(text: str) -> np.ndarray:
+    """The byte at which each character begins, and the one after the last."""
+    return np.flatnonzero(np.frombuffer(f"{text} ".encode(), np.uint8) & 0xC0 != 0x80)
 
 
 def prefix_counts(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -123,8 +141,9 @@ def prefix_counts(documents: DataFrame, tokenizer_path: str | None = None) -> Da
 
     Element ``n`` of ``prefix_tokens`` is the number of tokens that the tokenizer gives for the
     first ``n`` characters alone, without begin or end tokens. A special token's string in a text
-    counts as one. An empty or null text has ``[0]``. The shared rules of this package cover the
-    other odd inputs.
+    counts as one. An empty or null text has ``[0]``. Any other is counted whole. A null id is
+    carried along, a repeated row is counted again, other columns are ignored, and an empty table
+    gives no rows.
     """
     definition = read_tokenizer(tokenizer_path)
     if not is_plain_byte_bpe(definition):

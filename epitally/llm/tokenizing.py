@@ -69,7 +69,7 @@ class ChunkCache:
     A chunk ends where whitespace follows another character. No token of plain byte-level BPE
     crosses such a seam, so a text's values are those of its chunks in a row. ``compute`` takes
     texts and returns all their values in a row, with the number of bytes that each one covers. It
-    gets the new chunks in sorted order.
+    gets the new chunks in sorted order, which keeps its own tables warm.
     """
 
     def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], dtype: str):

@@ -33,7 +33,7 @@ def counter():
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(PIECES) | st.text(max_size=3), max_size=10).map("".join))
 def test_the_recurrence_counts_every_prefix_as_the_tokenizer_does(tokenizer, counter, text):
-    assert counter.counts(text) == recount(tokenizer, text)
+    assert counter.counts(text).tolist() == recount(tokenizer, text)
 
 
 def test_stored_tables_answer_budgets_exactly(spark, tmp_path, tokenizer):
