@@ -1,6 +1,4 @@
-"""How many rows the jobs read and shuffle, as Spark's own bookkeeping of its stages has it."""
-
-from contextlib import contextmanager
+"""How often the jobs parse and how many rows they shuffle, by Spark's event log."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,37 +10,7 @@ from epitally.streaming.corrected_weekly import CorrectedWeekly
 from epitally.streaming.live_tables import SlidingSums
 from epitally.streaming.poll_delivery import PollDelivery
 from tests.building import add_file, feed_line, message
-
-
-@contextmanager
-def stages_run(spark):
-    """A list that afterwards holds the rows that each stage within the block shuffled."""
-    context = spark.sparkContext._jsc.sc()
-
-    def next_stage():
-        return context.dagScheduler().nextStageId()
-
-    first, shuffled = next_stage(), []
-    yield shuffled
-    context.listenerBus().waitUntilEmpty()
-    for stage in range(first, next_stage()):
-        shuffled.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
-
-
-@contextmanager
-def plans_run(spark):
-    """A list that afterwards holds the action or micro-batch and the plan of each execution."""
-    store = spark._jsparkSession.sharedState().statusStore()
-
-    def newest():
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return store.executionsList().last().executionId()
-
-    spark.range(1).collect()
-    before, plans = newest(), []
-    yield plans
-    executions = (store.execution(number).get() for number in range(before + 1, newest() + 1))
-    plans += [(each.rootExecutionId(), each.physicalPlanDescription()) for each in executions]
+from tests.events import logged_events, most_rows_shuffled
 
 
 @pytest.mark.parametrize("name", ["weekly", "deliveries"])
@@ -59,9 +27,9 @@ def test_a_small_batch_shuffles_only_the_rows_of_its_own_keys(spark, tmp_path, s
     history = pq.read_table(table_path(small_data, "feed_messages")).sort_by("broker_time")
     run(0, history[::2])
     run(1, history[1::2])
-    with stages_run(spark) as shuffled:
+    with logged_events(spark, tmp_path) as events:
         run(2, history[:: -len(history) // 10])
-    assert 0 < max(shuffled) < len(history) / 30
+    assert 0 < most_rows_shuffled(events) < len(history) / 30
 
 
 def test_a_code_that_turns_frequent_reaches_a_large_lookup_as_a_few_rows(
@@ -74,17 +42,19 @@ def test_a_code_that_turns_frequent_reaches_a_large_lookup_as_a_few_rows(
     for code, count in [("FR", 1), ("JP", 5000)]:
         messages = [message(feed_line(code, "2020-01-02", 1))] * count
         add_file(tmp_path / "feed", "feed_messages", messages)
-        with stages_run(spark) as shuffled:
+        with logged_events(spark, tmp_path) as events:
             weekly.run(feed, continents)
             SlidingSums(spark, f"{tmp_path}/c").job(feed, continents).run()
-        assert max(shuffled) <= continents.count()
+        assert 0 < most_rows_shuffled(events) <= continents.count()
 
 
 @pytest.mark.parametrize(
     "name",
     ["stream_all_analyses", "polls_to_report", "window_json_messages", "merge_feed_into_archive"],
 )
-def test_the_feed_is_cut_into_fields_only_once(spark, tiny_data, name):
-    with plans_run(spark) as plans:
+def test_the_feed_is_cut_into_fields_only_once(spark, tmp_path, tiny_data, name):
+    with logged_events(spark, tmp_path) as events:
         catalog.all_queries()[name](spark, tiny_data).collect()
-    assert len({action for action, plan in plans if "split(cast(payload" in plan}) == 1
+    starts = [event for event in events if event["Event"].endswith("SQLExecutionStart")]
+    parsing = [each for each in starts if "split(cast(payload" in each["physicalPlanDescription"]]
+    assert len({each["rootExecutionId"] for each in parsing}) == 1
