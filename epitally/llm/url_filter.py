@@ -157,8 +157,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 URL_VERDICTS_SQL = rf"""
 WITH rules(verdict, host, path) AS (VALUES {", ".join(map(str, SITE_RULES))}),
-soft(term, weight) AS (VALUES {", ".join(map(str, VOCABULARY.soft.items()))}),
-parsed AS (
+vocabulary(term, weight) AS (
+    VALUES {", ".join(map(str, VOCABULARY.soft.items()))}
+    UNION ALL SELECT unnest({list(VOCABULARY.strict)}), NULL
+), parsed AS (
     SELECT page_id,
         translate(regexp_extract(whole, '://([^/?#]*)', 1),
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
@@ -170,13 +172,22 @@ parsed AS (
         SELECT arg_max(r, length(r.host || r.path)) FROM rules r
         WHERE ends_with('.' || parsed.host, '.' || r.host) AND starts_with(parsed.path, r.path)
     ) AS best, (
-        SELECT count(*) >= {VOCABULARY.min_soft_terms}
-            AND sum(weight) >= {VOCABULARY.min_soft_weight}
-        FROM soft WHERE list_contains(regexp_extract_all(plain, '\pL+'), term)
-    ) OR regexp_matches(plain, '(^|\PL)({"|".join(VOCABULARY.strict)})(\PL|$)') AS rejected
+        SELECT struct_pack(
+            strict_hits := (count(*) - count(weight))::INT,
+            soft_hits := count(weight)::INT,
+            soft_weight := coalesce(sum(weight), 0)::DOUBLE,
+            terms := coalesce(string_agg(term, ',' ORDER BY term), ''))
+        FROM vocabulary
+        WHERE CASE WHEN contains(plain, term)
+            THEN regexp_matches(plain, '(^|\PL)' || term || '(\PL|$)') END
+    ) AS hits
     FROM parsed
 )
 SELECT page_id, host, path, best.host || best.path AS rule,
-    coalesce(best.verdict, if(rejected, 'block', 'allow')) AS verdict
+    coalesce(best.verdict, if(
+        hits.strict_hits > 0 OR hits.soft_hits >= {VOCABULARY.min_soft_terms}
+            AND hits.soft_weight >= {VOCABULARY.min_soft_weight},
+        'block', 'allow')) AS verdict,
+    unnest(hits)
 FROM ruled
 """

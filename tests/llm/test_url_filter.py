@@ -51,5 +51,5 @@ def test_of_equal_rules_the_blocking_one_wins(spark):
 def test_the_query_gives_the_rows_of_its_sql(spark, medium_data):
     wanted = by_sql(url_filter.URL_VERDICTS_SQL, medium_data)
     found = url_filter.url_verdicts(spark, medium_data)
-    assert_same_rows(found.select(wanted.column_names), wanted)
+    assert_same_rows(found, wanted)
     assert not found.where("rule IS NULL AND verdict = 'block'").isEmpty()
