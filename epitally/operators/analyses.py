@@ -86,7 +86,7 @@ def country_weeks(figures: DataFrame, of: Aggregates = OF_VALUES) -> DataFrame:
         weekly_new_cases=of.total(cases),
         weekly_new_deaths=of.total("country_new_deaths"),
         weekly_death_rate=of.mean("death_rate"),
-        weekly_growth_rate=measures.growth_rate(of.least(cases), of.greatest(cases)),
+        weekly_growth_rate=measures.growth_rate(*of.extremes(cases)),
     )
 
 

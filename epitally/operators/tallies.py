@@ -4,7 +4,7 @@ The *tally* of a measure is a struct of its sum, count, least and greatest value
 leaves one row per code, so no code is frequent in whatever follows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,38 +12,39 @@ from pyspark.sql import functions as F
 
 
 class Aggregates(NamedTuple):
-    """The aggregates of a measure by its name. A total that overflows is null and stays null."""
+    """The aggregates of a measure, each given as SQL in which ``{0}`` stands for its name."""
 
-    total: Callable[[str], Column]
-    count: Callable[[str], Column]
-    least: Callable[[str], Column]
-    greatest: Callable[[str], Column]
-    rough_total: Callable[[str], Column]
+    total_sql: str
+    count_sql: str
+    least_sql: str
+    greatest_sql: str
+    rough_total_sql: str
 
-    def mean(self, name: str) -> Column:
-        """The mean, which is known even if the exact total overflows."""
-        return F.try_divide(self.rough_total(name), self.count(name))
+    def total(self, name: str) -> Column:
+        """The sum. One that overflows is null and stays null."""
+        return F.expr(self.total_sql.format(name))
 
-    def tally(self, name: str) -> Column:
-        """All these aggregates as one struct, under the measure's name."""
-        parts = (aggregate(name).alias(part) for part, aggregate in self._asdict().items())
-        return F.struct(*parts).alias(name)
+    def mean(self, name: str) -> Column:
+        """The mean, which is known even if the exact sum overflows."""
+        return F.expr(f"try_divide({self.rough_total_sql}, {self.count_sql})".format(name))
 
+    def extremes(self, name: str) -> tuple[Column, Column]:
+        """The least and the greatest value."""
+        return F.expr(self.least_sql.format(name)), F.expr(self.greatest_sql.format(name))
 
-def _total_of_tallies(name: str) -> Column:
-    overflowed = F.isnull(f"{name}.total") & (F.col(f"{name}.count") > 0)
-    return F.when(~F.bool_or(overflowed), F.try_sum(f"{name}.total"))
+    def tally(self, name: str) -> Column:
+        """All the aggregates as one struct, under the measure's name."""
+        parts = (f"{sql} AS {part.removesuffix('_sql')}" for part, sql in self._asdict().items())
+        return F.expr(f"struct({', '.join(parts).format(name)}) AS {name}")
 
 
-OF_VALUES = Aggregates(
-    F.try_sum, F.count, F.min, F.max, lambda name: F.sum(F.col(name).cast("double"))
-)
+OF_VALUES = Aggregates("try_sum({0})", "count({0})", "min({0})", "max({0})", "sum(double({0}))")
 OF_TALLIES = Aggregates(
-    _total_of_tallies,
-    lambda name: F.sum(f"{name}.count"),
-    lambda name: F.min(f"{name}.least"),
-    lambda name: F.max(f"{name}.greatest"),
-    lambda name: F.sum(f"{name}.rough_total"),
+    "if(bool_or({0}.total IS NULL AND {0}.count > 0), NULL, try_sum({0}.total))",
+    "sum({0}.count)",
+    "min({0}.least)",
+    "max({0}.greatest)",
+    "sum({0}.rough_total)",
 )
 
 

@@ -169,7 +169,8 @@ def _continent_job(
     tallies = ContinentTallies(continents, f"{checkpoint}/weeks", utc.WEEK_DAYS, analyses.MEASURES)
 
     def publish(figures: DataFrame, batch: BatchId) -> None:
-        weeks = tallies.add(figures, batch)
+        # There is one row per continent and week, which is not worth a shuffle.
+        weeks = tallies.add(figures, batch).coalesce(1)
         weeks = weeks if sending is Sending.EVERYTHING else weeks.where("changed")
         rows = analyses.continent_weeks(weeks, OF_TALLIES)
         topic.publish(result_messages.encode(rows, model.CONTINENT_METRICS), batch)
