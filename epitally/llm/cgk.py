@@ -8,6 +8,10 @@ with independent walks are added until the recall is high enough (Zhang and Zhan
 
 Items are grouped into size classes, each with windows of its own size. A window begins at every
 word of a text, and an item is indexed from every word at which the walk stays inside it.
+
+Items that share a prompt template crowd the same buckets. A window that meets a crowded bucket is
+not compared with all of them, but with those that have one of their rarest words near it. No
+occurrence is lost that way, because ``k`` edits leave one of any ``k + 1`` words as it is.
 """
 
 import itertools
@@ -28,8 +32,11 @@ _WORD_ODDS, _WINDOW_ODDS = 200, 100_000
 
 _TRIALS, _MAX_TABLES = 1000, 500
 
-# Windows that walk together, and cells of the edit matrices that are filled together.
-_WINDOWS_AT_ONCE, _CELLS_AT_ONCE = 32_768, 1_000_000
+# A bucket with more entries is crowded.
+_CROWD = 8
+
+# Windows that walk together, and pairs and cells of edit matrices that are verified together.
+_WINDOWS_AT_ONCE, _PAIRS_AT_ONCE, _CELLS_AT_ONCE = 32_768, 500_000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -65,6 +72,23 @@ def _walk_leg(
     return places, (keys + words.take(places, mode="clip")) * GOLDEN
 
 
+class _Buckets:
+    """Places among the items, the *anchors*, by a 64-bit key."""
+
+    def __init__(self, keys: np.ndarray, anchors: np.ndarray):
+        self._keys, anchors = np.unique([keys, anchors.view(np.uint64)], axis=1)
+        self.anchors = anchors.astype(np.int32)
+
+    def sizes(self, keys: np.ndarray) -> np.ndarray:
+        """The number of anchors under each key."""
+        return np.searchsorted(self._keys, keys, "right") - np.searchsorted(self._keys, keys)
+
+    def pairs(self, places: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Two rows: each place as often as its key has anchors, and those anchors."""
+        first, sizes = np.searchsorted(self._keys, keys), self.sizes(keys)
+        return np.array([np.repeat(places, sizes), self.anchors[ranges(first, sizes)]])
+
+
 class _Table:
     """The items' keys under one sampled walk."""
 
@@ -76,31 +100,28 @@ class _Table:
         # A key made of very few words would match all over the corpus.
         usable = (np.diff(places, axis=0) > 0).sum(axis=0) + 1 >= min_words
         usable &= places[-1] < items.bounds[owners + 1]
-        keys, anchors = keys[:, usable], places[-1, usable].view(np.uint64)
-        self._walk = walk
-        self._keys, anchors = np.unique([keys[-1], anchors], axis=1)
-        self.anchors = anchors.astype(np.int32)
+        keys = keys[:, usable]
+        self._walk, self.buckets = walk, _Buckets(keys[-1], places[-1, usable])
         # Marks the beginnings of all keys, so that a walk can stop once it cannot match any.
         self._shift = 64 - max(16, (8 * len(np.unique(keys))).bit_length())
         self._begun = np.zeros(2 ** (64 - self._shift), bool)
         self._begun[keys >> self._shift] = True
 
-    def probe(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Two rows: places among the words, and the places among the items that they match."""
+    def probe(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``pairs`` of the windows from these starts, and the places that meet a crowd."""
         places, keys = starts, np.zeros(len(starts), np.uint64)
         for leg in self._walk.legs:
             places, keys = _walk_leg(words, places, keys, leg)
             alive = np.flatnonzero(self._begun.take((keys >> self._shift).view(np.int64)))
             if not len(alive):
-                return np.empty((2, 0), np.int64)
+                return np.empty((2, 0), np.int64), alive
             places, keys = places[alive], keys[alive]
             # Walks that have met stay together, so one can go on for all.
             leads = np.flatnonzero(np.r_[True, (np.diff(places) > 0) | (keys[1:] != keys[:-1])])
             places, keys = places[leads], keys[leads]
         places, keys = places[places < len(words)], keys[places < len(words)]
-        first = np.searchsorted(self._keys, keys)
-        counts = np.searchsorted(self._keys, keys, "right") - first
-        return np.array([np.repeat(places, counts), self.anchors[ranges(first, counts)]])
+        crowded = self.buckets.sizes(keys) > _CROWD
+        return self.buckets.pairs(places[~crowded], keys[~crowded]), places[crowded]
 
 
 class ItemIndex:
@@ -114,6 +135,8 @@ class ItemIndex:
         self._items = items
         self.lengths = np.diff(items.bounds)
         self._budgets = self.lengths * edit_percent // 100
+        self._edit_percent = edit_percent
+        self._rarest = _rarest_words(items, np.minimum(self._budgets + 1, self.lengths))
         windows = np.array([_window_size(length) for length in self.lengths.tolist()])
         random = np.random.default_rng(seed)
         self.tables = {
@@ -126,11 +149,23 @@ class ItemIndex:
         found = [np.empty((3, 0), np.int64)]
         for first in range(0, len(texts.hashes), _WINDOWS_AT_ONCE):
             starts = np.arange(first, min(first + _WINDOWS_AT_ONCE, len(texts.hashes)))
-            for tables in self.tables.values():
-                matches = np.hstack([table.probe(texts.hashes, starts) for table in tables])
-                found.append(self._verify(texts, *matches))
-        ordered = np.unique(np.hstack(found), axis=1)
-        return ordered[:, np.unique(ordered[:2], axis=1, return_index=True)[1]]
+            found += [self._find(texts, starts, *size_class) for size_class in self.tables.items()]
+        return _fewest_edits(np.hstack(found))
+
+    def _find(
+        self, texts: Words, starts: np.ndarray, window: int, tables: list[_Table]
+    ) -> np.ndarray:
+        """The verified occurrences to which these tables lead the windows from these starts."""
+        probes = [table.probe(texts.hashes, starts) for table in tables]
+        pairs, crowded = map(np.hstack, zip(*probes, strict=True))
+        found = [self._verify(texts, *pairs)]
+        if len(crowded):
+            # An item is shorter than two windows, and its edits add at most their share to that.
+            places = _surroundings(texts, crowded, 2 * window * (100 + self._edit_percent) // 100)
+            portions = np.cumsum(self._rarest.sizes(texts.hashes[places])) // _PAIRS_AT_ONCE
+            for part in np.split(places, np.flatnonzero(np.diff(portions)) + 1):
+                found.append(self._verify(texts, *self._rarest.pairs(part, texts.hashes[part])))
+        return np.hstack(found)
 
     def _draw_tables(
         self, members: np.ndarray, window: int, recall: float, random: np.random.Generator
@@ -148,9 +183,9 @@ class ItemIndex:
             walk = SampledWalk.draw(int(_STEPS_PER_WORD * window), samples, random)
             table = _Table(walk, self._items, members, min(samples - 1, window // 2 + 1))
             starts = ranges(copies.bounds[missed], np.diff(copies.bounds)[missed])
-            texts, items, _ = self._verify(copies, *table.probe(copies.hashes, starts))
+            texts, items, _ = self._find(copies, starts, window, [table])
             missed = np.setdiff1d(missed, texts[originals[texts] == items])
-            unindexed = np.setdiff1d(unindexed, _owners(self._items, table.anchors))
+            unindexed = np.setdiff1d(unindexed, _owners(self._items, table.buckets.anchors))
             tables.append(table)
         return tables
 
@@ -181,7 +216,7 @@ class ItemIndex:
             patterns = _padded(self._items.hashes, self._items.bounds[items[part]], lengths[part])
             stretches = _padded(texts.hashes, starts[part], sizes[part])
             edits[part] = infix_distances(patterns, lengths[part], stretches)
-        return np.array([rows, items, edits])[:, edits <= budgets]
+        return _fewest_edits(np.array([rows, items, edits])[:, edits <= budgets])
 
 
 def infix_distances(patterns: np.ndarray, lengths: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -197,6 +232,29 @@ def infix_distances(patterns: np.ndarray, lengths: np.ndarray, texts: np.ndarray
     return distances
 
 
+def _fewest_edits(found: np.ndarray) -> np.ndarray:
+    """Of the columns of text, item and edits, the least for each text and item."""
+    ordered = np.unique(found, axis=1)
+    return ordered[:, np.unique(ordered[:2], axis=1, return_index=True)[1]]
+
+
+def _rarest_words(items: Words, counts: np.ndarray) -> _Buckets:
+    """By word, the places of so many of each item's words that are rarest among all items."""
+    _, words, frequencies = np.unique(items.hashes, return_inverse=True, return_counts=True)
+    rarest_first = np.lexsort((frequencies[words], _owners(items, np.arange(len(words)))))
+    anchors = rarest_first[ranges(items.bounds[:-1], counts)]
+    return _Buckets(items.hashes[anchors], anchors)
+
+
+def _surroundings(texts: Words, places: np.ndarray, reach: int) -> np.ndarray:
+    """Once each, the places at most ``reach`` words from one of these in the same text."""
+    places = np.unique(places)
+    rows = _owners(texts, places)
+    ends = np.minimum(places + reach + 1, texts.bounds[rows + 1])
+    starts = np.maximum.reduce([places - reach, texts.bounds[rows], np.r_[0, ends[:-1]]])
+    return ranges(starts, ends - starts)
+
+
 def _window_size(length: int) -> int:
     """The length rounded down to a power of two."""
     return 1 << length.bit_length() >> 1

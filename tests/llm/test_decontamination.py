@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from epitally.llm.cgk import ItemIndex
+from epitally.llm import cgk
+from epitally.llm.cgk import ItemIndex, infix_distances
 from epitally.llm.corpus import read_corpus
 from epitally.llm.decontamination import (
     benchmark_matches,
@@ -64,6 +65,32 @@ def test_recall_reaches_its_target_and_every_match_is_true():
     assert len(at_limit) > 300 and np.mean(at_limit) >= 0.95
 
 
+def test_items_with_one_template_are_found_without_comparing_all_pairs(monkeypatch):
+    chance, template, compared = random.Random(2), prose(9000, 40), []
+    items = [f"{template} {prose(number, 20)}" for number in range(100)]
+    quotes = [f"{prose(9001, 30)} {edited(chance, item, 9)}" for item in items]
+    index = ItemIndex(plain_words(pa.array(items)), edit_percent=15, recall=0.95)
+
+    def counting(patterns, *rest):
+        compared.append(len(patterns))
+        return infix_distances(patterns, *rest)
+
+    monkeypatch.setattr(cgk, "infix_distances", counting)
+    found = index.search(plain_words(pa.array(items + quotes + [template] * 100))).T.tolist()
+    assert found[:100] == [[number, number, 0] for number in range(100)]
+    assert len(found) >= 195
+    for row, item, edits in found[100:]:
+        assert row - 100 == item and distance(items[item], quotes[item]) == edits
+    assert sum(compared) < 300 * len(items) / 3
+
+
+def test_every_item_of_a_crowded_bucket_is_found():
+    items = [f"{prose(1, 30)} {word}" for word in WORDS[:200]]
+    index = ItemIndex(plain_words(pa.array(items)), edit_percent=15, recall=0.95)
+    found = index.search(plain_words(pa.array([prose(2, 50), items[0], prose(3, 50)])))
+    assert found.T.tolist() == [[1, number, min(number, 1)] for number in range(200)]
+
+
 def test_a_walk_that_runs_off_the_last_text_matches_nothing():
     index = ItemIndex(plain_words(pa.array([prose(1, 12) + " end" * 20])), 15, 0.999)
     assert not index.search(plain_words(pa.array([prose(1, 12) + " end"]))).size
