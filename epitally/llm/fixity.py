@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from epitally.llm.corpus import Batches, stored
-from epitally.llm.warc import find_records
-from epitally.sources import files
+from epitally.llm.raw_files import RawFile, map_files
+from epitally.llm.warc import Record, find_records
 
-# Level 1 has ranges of 32 KB. Level 5 spans 2 GB, the most that Spark reads as one binary file.
+# Level 1 has ranges of 32 KB and level 4 of 128 MB. Level 5 spans the file, whatever its size.
 RANGE_BYTES, FANOUT, FILE_LEVEL = 32 * 1024, 16, 5
 
 # A replica's root is hashed from so many groups of files.
@@ -41,47 +41,57 @@ _NODES = pa.schema(
 )
 
 
-def file_tree(content: memoryview) -> Iterator[dict]:
+def file_tree(file: RawFile) -> Iterator[dict]:
     """The nodes of one file, leaves first. A leaf's number is its offset.
 
     An inner node hashes its level and its children's numbers and digests in order, so a record that
     has only moved changes it too.
     """
-    children = []
-    for record in find_records(content):
-        leaf = hashlib.sha256(b"\0")
-        leaf.update(content[record.offset : record.offset + record.length])
-        place = {"level": 0, "node": record.offset, "parent": record.offset // RANGE_BYTES}
-        children.append(record._asdict() | place | {"digest": leaf.digest()})
+    children = list(map(_leaf, find_records(file)))
+    if file.skipped:
+        children.insert(0, _leaf(Record(0, bytearray(file.skipped))))
+    offset = 0
+    for leaf in children:
+        leaf |= {"node": offset, "parent": offset // RANGE_BYTES}
+        offset += leaf["length"]
     yield from children
     for level in range(1, FILE_LEVEL + 1):
         parents = []
         for node, own in itertools.groupby(children, lambda child: child["parent"]):
             listed = b"".join(child["node"].to_bytes(8) + child["digest"] for child in own)
             digest = hashlib.sha256(bytes([level]) + listed).digest()
-            parents.append(dict(level=level, node=node, parent=node // FANOUT, digest=digest))
+            parent = node // FANOUT if level + 1 < FILE_LEVEL else 0
+            parents.append(dict(level=level, node=node, parent=parent, digest=digest))
         yield from parents
         children = parents
 
 
+def _leaf(record: Record) -> dict:
+    return {
+        "level": 0,
+        "digest": hashlib.sha256(b"\0" + record.content).digest(),
+        "length": len(record.content),
+        "readable": record.readable,
+        "record_id": record.record_id,
+        "target_uri": record.target_uri,
+    }
+
+
 def hash_replica(spark: SparkSession, folder: str) -> DataFrame:
     """The trees of all ``.warc`` and ``.warc.gz`` files below the folder, stored by level.
 
-    A task holds one file at a time, or a few small ones. Bytes that are no readable record become
-    leaves of their own, and an empty file counts as absent.
+    A file of any size streams through its task, which holds one record at a time and the file's
+    nodes. Bytes that are no readable record become leaves of their own. A file that is empty, or
+    holds nothing but a byte order mark, counts as absent.
     """
 
-    def hash_files(batches: Batches) -> Batches:
-        for batch in batches:
-            for name, content in zip(batch["file"].to_pylist(), batch["content"], strict=True):
-                nodes = file_tree(memoryview(content.as_buffer()).cast("B"))
-                yield pa.RecordBatch.from_pylist([node | {"file": name} for node in nodes], _NODES)
-
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    depth = files.qualified(spark, folder).rstrip("/").count("/") + 1
-    name = F.regexp_replace("path", f"^(?:[^/]*/){{{depth}}}", "").alias("file")
-    archives = reader.format("binaryFile").load(folder).select(name, "content")
-    return stored(archives.mapInArrow(hash_files, from_arrow_schema(_NODES)), "tree", "level")
+    def hash_file(file: RawFile) -> Batches:
+        nodes = file_tree(file)
+        while some := [node | {"file": file.name} for node in itertools.islice(nodes, 10_000)]:
+            yield pa.RecordBatch.from_pylist(some, _NODES)
+
+    nodes = map_files(spark, folder, (".warc", ".warc.gz"), hash_file, from_arrow_schema(_NODES))
+    return stored(nodes, "tree", "level")
 
 
 def replica_root(tree: DataFrame) -> str:

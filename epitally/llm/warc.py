@@ -3,7 +3,7 @@
 import gzip
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,7 +19,7 @@ _RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n)+)\r\n")
 _FIELD = re.compile(rb"([\w-]+):[ \t]*([^\r\n]*)")
 
-# A header must end within so many bytes. Compressed records are inflated in steps of a few.
+# A header must end within so many bytes. A file is searched and inflated in steps of a few.
 _HEADER_BYTES, _STEP_BYTES = 1024 * 1024, 16 * 1024
 
 
@@ -27,30 +27,56 @@ class Record(NamedTuple):
     """A stretch of a file. It is ``readable`` if it is a whole record that passes its checks."""
 
     offset: int
-    length: int
-    readable: bool
-    record_id: str | None
-    target_uri: str | None
+    content: bytearray
+    readable: bool = False
+    record_id: str | None = None
+    target_uri: str | None = None
 
 
-def find_records(content: memoryview) -> Iterator[Record]:
+class _Window:
+    """A file that arrives in chunks, of which only the bytes from ``start`` on are held."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks, self._held, self.start = iter(chunks), bytearray(), 0
+
+    def read(self, offset: int, length: int) -> bytearray:
+        """So many bytes from an offset of the file, or fewer at its end."""
+        first = offset - self.start
+        while len(self._held) < first + length and (chunk := next(self._chunks, None)) is not None:
+            self._held += chunk
+        return self._held[first : first + length]
+
+    def release(self, end: int) -> tuple[int, bytearray]:
+        """Let go of the bytes before an offset. Returns where they began, and the bytes."""
+        offset, content = self.start, self.read(self.start, end - self.start)
+        del self._held[: len(content)]
+        self.start += len(content)
+        return offset, content
+
+
+def find_records(chunks: Iterable[bytes]) -> Iterator[Record]:
     """Cut a file of plain or gzip-compressed records into stretches that cover every byte.
 
-    After damage, the search goes on at the next place where a whole record begins.
+    The file may come in chunks of any size, and only one stretch is held at a time. After damage,
+    the search goes on at the next place where a whole record begins.
     """
-    covered = place = 0
-    while start := _RECORD_START.search(content, place):
-        read = _read_compressed if start[0] == _GZIP else _read_plain
-        place = start.start() + 1
-        if whole := read(content, start.start()):
-            if covered < start.start():
-                yield Record(covered, start.start() - covered, False, None, None)
-            covered, fields = whole
+    file, place = _Window(chunks), 0
+    # The steps overlap, so that no beginning of a record is cut in two.
+    while step := file.read(place, 2 * _STEP_BYTES):
+        if not (mark := _RECORD_START.search(step)):
+            place += _STEP_BYTES
+            continue
+        start = place + mark.start()
+        place = start + 1
+        read = _read_compressed if mark[0] == _GZIP else _read_plain
+        if whole := read(file, start):
+            if file.start < start:
+                yield Record(*file.release(start))
+            place, fields = whole
             names = fields.get("warc-record-id"), fields.get("warc-target-uri")
-            yield Record(start.start(), covered - start.start(), True, *names)
-            place = covered
-    if covered < len(content):
-        yield Record(covered, len(content) - covered, False, None, None)
+            yield Record(*file.release(place), True, *names)
+    if file.start < place:
+        yield Record(*file.release(place))
 
 
 def _fields(header: re.Match | None) -> dict[str, str]:
@@ -58,21 +84,23 @@ def _fields(header: re.Match | None) -> dict[str, str]:
     return {name.decode().lower(): value.decode(errors="replace") for name, value in pairs}
 
 
-def _read_plain(content: memoryview, start: int) -> tuple[int, dict[str, str]] | None:
+def _read_plain(file: _Window, start: int) -> tuple[int, dict[str, str]] | None:
     """Where the record ends and its header's fields, if its stated length leads to a blank line."""
-    header = _HEADER.match(content, start, start + _HEADER_BYTES)
+    header = _HEADER.match(file.read(start, _STEP_BYTES))
+    header = header or _HEADER.match(file.read(start, _HEADER_BYTES))
     fields = _fields(header)
     if not re.fullmatch("[0-9]{1,18} *", fields.get("content-length", "")):
         return None
-    end = header.end() + int(fields["content-length"]) + len(_BLANK_LINE)
-    return (end, fields) if content[end - len(_BLANK_LINE) : end] == _BLANK_LINE else None
+    end = start + header.end() + int(fields["content-length"])
+    is_closed = file.read(end, len(_BLANK_LINE)) == _BLANK_LINE
+    return (end + len(_BLANK_LINE), fields) if is_closed else None
 
 
-def _read_compressed(content: memoryview, start: int) -> tuple[int, dict[str, str]] | None:
+def _read_compressed(file: _Window, start: int) -> tuple[int, dict[str, str]] | None:
     """Where the gzip member ends and its header's fields, if it is whole and its checksum holds."""
     inflater, head, end = zlib.decompressobj(zlib.MAX_WBITS | 16), b"", start
     while not inflater.eof:
-        step = content[end : end + _STEP_BYTES]
+        step = file.read(end, _STEP_BYTES)
         if not step:
             return None
         try:

@@ -2,6 +2,7 @@
 
 import gzip
 import itertools
+from codecs import BOM_UTF8
 
 import pytest
 from hypothesis import given
@@ -43,17 +44,31 @@ def tree_of(spark, tmp_path):
     return build
 
 
-@given(st.lists(st.sampled_from(WHOLE_AND_CUT) | st.binary()))
-def test_the_stretches_of_any_file_cover_every_byte_once(parts):
-    content, covered = b"".join(parts), 0
-    for stretch in find_records(memoryview(content)):
-        assert stretch.offset == covered and stretch.length > 0
-        covered += stretch.length
-    assert covered == len(content)
+@given(st.lists(st.sampled_from(WHOLE_AND_CUT) | st.binary()), st.integers(1, 5000))
+def test_the_stretches_of_any_file_cover_every_byte_once_however_it_arrives(parts, size):
+    content, covered = b"".join(parts), b""
+    stretches = list(find_records(content[at : at + size] for at in range(0, len(content), size)))
+    for stretch in stretches:
+        assert stretch.offset == len(covered) and stretch.content
+        covered += stretch.content
+    assert covered == content
+    assert stretches == list(find_records([content]))
+
+
+@pytest.mark.parametrize("gap", [16_380, 32_763, 32_768, 100_000])
+def test_a_record_is_found_after_any_stretch_of_damage(gap):
+    found = find_records([bytes(gap), PLAIN[0], bytes(gap)])
+    wanted = [(gap, False), (len(PLAIN[0]), True), (gap, False)]
+    assert [(len(each.content), each.readable) for each in found] == wanted
+
+
+def test_records_are_found_without_reading_to_the_end_of_the_file():
+    found = itertools.islice(find_records(itertools.cycle([PLAIN[0], ZIPPED[1]])), 100)
+    assert [each.record_id for each in found] == ["<0>", "<1>"] * 50
 
 
 def test_a_record_inside_a_record_is_no_record():
-    found = list(find_records(memoryview(record(1, record(2)) + record(3))))
+    found = list(find_records([record(1, record(2)), record(3)]))
     assert [(each.record_id, each.readable) for each in found] == [("<1>", True), ("<3>", True)]
 
 
@@ -64,11 +79,10 @@ def test_odd_pages_come_back_from_standard_gzip_members(spark, tmp_path):
     write_archive(pages, str(tmp_path), "2024-01-01T00:00:00Z", pages_per_file=4)
     bodies = []
     for path in tmp_path.glob("*.warc.gz"):
-        content = path.read_bytes()
-        for each in find_records(memoryview(content)):
+        for each in find_records([path.read_bytes()]):
             assert each.readable
-            if whole := gzip.decompress(content[each.offset :][: each.length]):
-                assert [plain.readable for plain in find_records(memoryview(whole))] == [True]
+            if whole := gzip.decompress(each.content):
+                assert [plain.readable for plain in find_records([whole])] == [True]
                 bodies.append(whole.split(b"\r\n\r\n", 2)[2][:-4].decode())
     assert sorted(bodies) == sorted(html or "" for *_, html in rows)
 
@@ -100,6 +114,12 @@ def test_the_audit_locates_every_kind_of_damage(tree_of):
     assert places[0] == ("a.warc", len(b"".join(PLAIN[:500])), len(PLAIN[500]))
 
 
+def test_a_byte_order_mark_before_a_file_is_damage_like_any_other(tree_of):
+    intact, marked = tree_of({"a.warc": PLAIN[:1]}), tree_of({"a.warc": [BOM_UTF8, PLAIN[0]]})
+    found = fixity.audit(intact, marked).select("status", "found_offset", "found_length")
+    assert tuples(found) == [("extra", 0, 3), ("moved", 3, len(PLAIN[0]))]
+
+
 def test_the_descent_reaches_only_the_range_with_the_damage(tree_of):
     intact = {"a.warc": PLAIN, "b.warc": PLAIN}
     damaged = intact | {"b.warc": [*PLAIN[:300], flipped(PLAIN[300], 99), *PLAIN[301:]]}
