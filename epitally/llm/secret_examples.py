@@ -13,10 +13,20 @@ from pyspark.sql import functions as F
 _PASSWORD_KEYS = ("password=", "password: ", 'password = "', "DB_PASSWORD=", "pwd=", "passwd: '")
 _TOKEN_KEYS = ('token = "', "api_key=", '"secret": "', "AUTH_TOKEN=", "client_secret: ", "apiKey='")
 _URL_USERS = ("postgres://app:", "https://deploy:", "amqp://worker:")
+_HEADERS = ("Authorization: Bearer ", "Authorization: Basic ", "Bearer ")
+_PROSE_KEYS = ("one key: ", "a secret: ", "Key: ", "no token: ", "Donkey: ", "a password: ")
+_FIELD_KEYS = ("key=", '"key": "', "key: '", "sort_key = ", 'key="', "token=", "auth=")
 _HARMLESS_KEYS = ("commit ", "sha256: ", "md5 ", "checksum = ", "rev ", '"integrity": "', "id ")
 _PROSE = ("", "", "and then ", "of the ", "which was ", "see ", "und die ", "de la ", "\n")
 _ENDINGS = ("", "\n", '"\n', " and the", " to be", ", which", '" in a', " en el", ";")
 _WORDS = ("user", "config", "service", "client", "default", "value", "manager", "request", "data")
+_PLAIN_WORDS = (
+    *("although", "listening", "simplicity", "strength", "whatever", "Friendship", "through"),
+    *("responsibility", "nobody", "Exercise", "quickly", "knowledge.", "rhythm", "however,"),
+    *("International", "always", "Vertrauen", "natürlich", "wichtig", "después", "confianza"),
+    *("beaucoup", "qualité", "travail.", "NOTHING", "well-being", "there's", "people", "improve"),
+)
+_TOKEN_PREFIXES = ("ghp_", "sk_live_", "sk-", "npm_", "hf_", "AIza")
 _NAMES = ("Winter", "dragon", "Sunshine", "hunter", "Tr0ub4dor", "maverick", "Qwerty", "m0nkey")
 _PLACEHOLDERS = (
     *("changeme", "your_api_key_here", "YOUR_PASSWORD", "xxxxxxxxxxxx", "********", "required"),
@@ -40,6 +50,10 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
 
     hexes, mixed, base64 = F.col("hexes"), F.col("mixed"), F.col("base64")
     words = [pick(salt, _WORDS) for salt in range(10, 14)]
+    plain, prefix = pick(8, _PLAIN_WORDS), pick(9, _TOKEN_PREFIXES)
+    suffixes = ("", "size", "Width", "label)", "0))")
+    letters = F.lower(F.regexp_replace(mixed, "[0-9]", ""))
+    set_passwords = tuple(key for key in _PASSWORD_KEYS if key != "password: ") + _URL_USERS
     passwords, any_key = _PASSWORD_KEYS + _URL_USERS, _PASSWORD_KEYS + _TOKEN_KEYS
     anywhere, ids = _PROSE + _TOKEN_KEYS[:3], _PROSE + _HARMLESS_KEYS
     uuid = F.regexp_replace(F.left(hexes, F.lit(32)), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
@@ -49,16 +63,24 @@ def starter_findings(spark: SparkSession, count: int = 6000) -> DataFrame:
         (True, F.left(hexes, number(1, 8, 64)), any_key),
         (True, F.left(hexes, number(1, 12, 40)), any_key),
         (True, F.left(mixed, number(1, 8, 48)), any_key + _URL_USERS),
-        (True, F.left(base64, number(1, 24, 64)), (*_TOKEN_KEYS, "Authorization: Bearer ")),
+        (True, F.left(base64, number(1, 24, 64)), _TOKEN_KEYS + _HEADERS * 2),
+        (True, F.left(F.translate(base64, "+/aeiAEI", "!#$%^*@?"), number(1, 8, 24)), passwords),
+        (True, F.left(letters, number(1, 12, 32)), any_key),
+        (True, F.lower(pick(1, _NAMES)), set_passwords),
+        (True, uuid, _TOKEN_KEYS),
         (True, F.concat(pick(1, _NAMES), number(2, 1, 2030), pick(3, ("", "!", "#"))), passwords),
         (True, F.format_string("AKIA%.16s", F.upper(mixed)), anywhere),
-        (True, F.format_string("%s%.36s", pick(1, ("ghp_", "sk_live_", "AIza")), mixed), anywhere),
+        (True, F.concat(prefix, F.left(mixed, number(1, 35, 70))), anywhere),
         (True, F.format_string("xoxb-%d-%.24s", number(1, 10**8, 10**9), mixed), anywhere),
         (True, F.format_string("eyJ%.17s.eyJ%s.%.43s", mixed, F.reverse(mixed), hexes), anywhere),
         (True, F.format_string(key_block, F.repeat(base64, number(1, 1, 20))), _PROSE),
         (False, pick(1, _PLACEHOLDERS), any_key + _URL_USERS),
         (False, pick(2, _PLACEHOLDERS), any_key),
         (False, F.format_string("%s.%s_%s", *words[:3]), any_key),
+        (False, plain, _PROSE_KEYS),
+        (False, F.concat(plain, pick(1, ("", "_", "-", ".", "(")), pick(2, suffixes)), _FIELD_KEYS),
+        (False, F.format_string("%s%s_%s_%s_%s", prefix, *words), anywhere),
+        (False, F.concat(prefix, F.repeat(pick(1, ("x", "X", "0")), number(2, 20, 48))), anywhere),
         (False, F.left(hexes, pick(1, ("32", "40", "64")).cast("int")), ids),
         (False, F.left(base64, number(1, 24, 76)), _HARMLESS_KEYS),
         (False, uuid, ids),

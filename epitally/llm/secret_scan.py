@@ -14,11 +14,15 @@ from epitally.llm.secret_examples import starter_findings
 
 MASK = "[REDACTED]"
 
+# A private key ends at its closing line or, if it was cut off, with its last line of Base64.
+_KEY_BODY = r"(?:[\s\S]{0,16384}?-----END [A-Z ]+-----|(?:\s++[A-Za-z0-9+/=]{20,}+)++)"
+_TOKEN_PREFIX = r"gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|hf_|npm_|pypi-"
+
 # Formats that their issuers publish, by the kind of finding.
 _FORMATS = {
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\s\S]{0,16384}?-----END [A-Z ]+-----",
+    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----" + _KEY_BODY,
     "cloud_key": r"(?:(?:AKIA|ASIA)[0-9A-Z]{16}\b|AIza[\w-]{35,}+)",
-    "service_token": r"(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|hf_)[\w-]{20,}+",
+    "service_token": rf"(?:{_TOKEN_PREFIX}|SG\.[\w-]{{22}}\.)[\w-]{{20,}}+",
     "web_token": r"eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]*+",
 }
 _KEY_NAME = "pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|auth"
@@ -30,7 +34,7 @@ _CANDIDATE = "|".join(
     (
         _URL_USER + r"[^\s/@]{4,256}+(?=@)",
         rf"""(?=[=:])(?<=(?i:{_KEY_NAME})["']?[ \t]{{0,8}}){_ASSIGNMENT}[^\s"'`,;&<>]{{6,}}+""",
-        r"(?<![\w+/-])(?=[\w+/-]{10})(?:"
+        r"(?<![\w+/-])(?=[\w+/.-]{10})(?:"
         + "|".join(_FORMATS.values())
         + r"|(?=[A-Za-z_+/-]*+\d)(?=[\d_+/-]*+[A-Za-z])[\w+/-]{20,}+={0,2}+(?!\w))",
     )
@@ -48,7 +52,9 @@ _DICTIONARY = """
 """.split()
 _DICTIONARY_WORD = "|".join(sorted(_DICTIONARY, key=len, reverse=True))
 
-_CREDENTIAL_WORD = f"(?i)(?:{_KEY_NAME}|bearer|authorization)(?![a-z])|{_URL_USER}"
+_CREDENTIAL_WORD = f"(?i)(?:{_KEY_NAME}|bearer|authorization(?:: basic)?)(?![a-z])|{_URL_USER}"
+_PASSWORD_SETTING = rf"""(?i)(?:(?:passw(?:or)?d|pwd)(?:=|\W*["'])|{_URL_USER})\z"""
+_CREDENTIAL_NAME = r"(?i)(?:api|access|auth|client|secret)[_ -]?(?:key|token|secret)\W*\z"
 _HARMLESS_WORD = r"(?i)\b(?:commit|sha\d*|md5|hash|checksum|digest|integrity|revision|uuid|id)\b"
 _CONFIG_PATH = r"(?i)\.env|secret|credential|config|settings|deploy"
 _SAMPLE_PATH = r"(?i)test|example|sample|demo|docs?/|\.md$|lock"
@@ -67,16 +73,22 @@ def features(value: Column, before: Column, after: Column, path: Column) -> Colu
     before, after = F.right(before, F.lit(_CONTEXT_CHARS)), F.left(after, F.lit(_CONTEXT_CHARS))
     described = {
         "length": length,
-        "class transitions": count(value, "[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+") / length,
+        "class transitions": count(value, r"\p{Ll}+|\p{Lu}+|\d+|[^\p{Ll}\p{Lu}\d]+") / length,
+        "consonants before a vowel": count(value, "(?i)[b-df-hj-np-tv-z][aeiouy]") / length,
+        "consonants before two more": count(value, "(?i)(?=[b-df-hj-np-tv-xz]{3})") / length,
+        "rare letters": count(value, "(?i)[jkqvwxz]") / length,
         "repeated characters": count(value, r"(.)(?=\1)") / length,
         "digits": count(value, "[0-9]") / length,
-        "punctuation": count(value, "[^a-zA-Z0-9]") / length,
+        "punctuation": count(value, r"[^\pL\d]") / length,
         "dictionary coverage": 1
         - F.length(F.regexp_replace(F.lower(value), _DICTIONARY_WORD, "")) / length,
         "published format": value.rlike(f"^(?:{'|'.join(_FORMATS.values())})"),
         "configuration path": path.rlike(_CONFIG_PATH),
         "sample path": path.rlike(_SAMPLE_PATH),
         "follows a credential word": before.rlike(rf"(?:{_CREDENTIAL_WORD})\W*\z"),
+        "follows the name of a credential": before.rlike(_CREDENTIAL_NAME),
+        "is set as a password": before.rlike(_PASSWORD_SETTING),
+        "follows a colon as in prose": before.rlike(r"(?<!\S)\pL+: \z"),
         "credential words before": count(before, _CREDENTIAL_WORD),
         "harmless words around": count(F.concat_ws(" ", before, after), _HARMLESS_WORD),
     }
