@@ -1,5 +1,8 @@
 """Reading a corpus, handing its texts to Python in bounded slices, and acting on verdicts."""
 
+import ctypes
+import gc
+import platform
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -52,7 +55,20 @@ def keyed_texts(documents: DataFrame, *more: Column) -> DataFrame:
 
 def map_texts(texts: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Run ``work`` once per partition, on slices of about 2 MB of the column ``text``."""
-    return texts.mapInArrow(lambda batches: work(_in_slices(batches)), schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from work(_in_slices(batches))
+        gc.collect()
+        release_memory()
+
+    return texts.mapInArrow(run, schema)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A reused worker would keep it through all later stages."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def _in_slices(batches: Batches) -> Batches:
@@ -61,7 +77,9 @@ def _in_slices(batches: Batches) -> Batches:
         _, starts, counts = np.unique(
             (np.cumsum(sizes) - sizes) // _SLICE_BYTES, return_index=True, return_counts=True
         )
-        yield from map(batch.slice, starts, counts)
+        for start, count in zip(starts, counts, strict=True):
+            yield batch.slice(start, count)
+            release_memory()
 
 
 def only(documents: DataFrame, keys: DataFrame) -> DataFrame:
