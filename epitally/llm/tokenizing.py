@@ -16,7 +16,7 @@ from epitally.llm.words import WHITESPACE, packed, text_bytes, translate
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # A cache starts afresh beyond this size. An entry takes its bytes and Python's overhead.
-_CACHE_BYTES, _ENTRY_BYTES = 96 * 1024 * 1024, 130
+_CACHE_BYTES, _ENTRY_BYTES = 64 * 1024 * 1024, 130
 
 # New chunks are joined into texts of at most this many, which keeps a tokenizer's buffers small.
 _CHUNKS_PER_TEXT = 256
